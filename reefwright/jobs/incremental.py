@@ -1,5 +1,6 @@
 """Stored tables that take in batches of messages without reading their history again."""
 
+from datetime import date, datetime, time, timedelta, timezone
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,16 +18,29 @@ from reefwright.sources.stored import DailyTable, StoredTable
 _ARCHIVE_LABEL = "archive"
 
 
+def _received_between(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    return messages.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+
+
+def received_on(messages: DataFrame, day: date) -> DataFrame:
+    """The batch of messages received on a UTC day, which must be over so that the batch is complete."""
+    start = datetime.combine(day, time.min, timezone.utc)
+    end = start + timedelta(days=1)
+    if end > datetime.now(timezone.utc):
+        raise ValueError(f"messages can still arrive on {day}")
+    return _received_between(messages, start, end)
+
+
 def batches_by_arrival(messages: DataFrame, n_batches: int) -> dict[str, DataFrame]:
     """Cut messages into equal spans of ``received_at``, each under an id made from its bounds."""
-    arrival = F.unix_micros("received_at")
+    arrival = F.unix_seconds("received_at")
     first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return {}
     bounds = [first + (last + 1 - first) * step // n_batches for step in range(n_batches + 1)]
+    instants = {bound: datetime.fromtimestamp(bound, timezone.utc) for bound in bounds}
     return {
-        f"{start}-{end}": messages.where(F.col("received_at").between(*(F.timestamp_micros(F.lit(t)) for t in (start, end - 1))))
-        for start, end in pairwise(bounds)
+        f"{start}-{end}": _received_between(messages, instants[start], instants[end]) for start, end in pairwise(bounds)
     }
 
 

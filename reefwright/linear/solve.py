@@ -20,7 +20,7 @@ from reefwright.linear.problems import (
     with_leading_rules,
 )
 from reefwright.operators.skew import salted_join, spread
-from reefwright.sources.scratch import checkpoint
+from reefwright.sources.scratch import checkpoint, written_table
 
 # A problem's working set starts with at most this many rules and grows by at most as many per pass.
 WORKING_RULES = 256
@@ -40,7 +40,7 @@ def solve_problems(problems: DataFrame, constraints: DataFrame) -> DataFrame:
     checking = not later_rules.isEmpty()
     while checking:
         attempts = checkpoint(attempts)
-        refuted = checkpoint(_with_broken_rules(attempts, later_rules))
+        refuted = written_table(_with_broken_rules(attempts, later_rules))
         if checking := not refuted.isEmpty():
             finished.append(attempts.join(refuted, "problem_id", "anti"))
             attempts = _attempt(refuted.select(shaped.columns))

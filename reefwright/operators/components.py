@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, _depth: int = 0) -> DataFrame:
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = [batch[["a", "b"]].to_numpy() for batch in batches]
         if pairs:
-            yield _stars(np.concatenate(pairs), _depth)
+            yield stars_of(np.concatenate(pairs), _depth)
 
     stars = checkpoint(edges.repartitionByRange("a", "b").mapInPandas(contract, "node bigint, component bigint"))
     if stars.rdd.getNumPartitions() <= 1:
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, _depth: int = 0) -> DataFrame:
     return nodes.join(merged, "a", "left").select("node", F.coalesce("component", "a").alias("component"))
 
 
-def _stars(pairs: np.ndarray, seed: int) -> pd.DataFrame:
+def stars_of(pairs: np.ndarray, seed: int = 0) -> pd.DataFrame:
     """Point every node of one task's edges at the lowest-hashing node that it is connected to."""
     nodes, positions = np.unique(pairs, return_inverse=True)
     by_hash = np.argsort(pd.util.hash_array(nodes ^ (seed << 48)))

@@ -1,134 +1,120 @@
-"""Who lies within a given distance of whom on the globe, without listing all pairs of a crowd.
+"""Who lies within a given distance of whom on the globe, without ever listing pairs of zones.
 
-Positions become points in space, which removes the date line and the poles as special cases. Equal
-positions are one *site*. A site looks only into the grid cubes that its radius touches. In a quiet
-cube it checks each site. A crowded cube is taken as one *group* if it lies wholly inside the radius,
-skipped if wholly outside, and otherwise divided into smaller cubes that are treated the same way.
+Equal positions are one *site*. Sites are sorted along a space-filling curve and cut into *blocks* of
+equal size, so a crowd becomes many compact blocks and an empty sea none. Spark finds the blocks that
+come close to each other. Where all of one is near all of the other, their totals are all that matters;
+otherwise a task compares the two as a matrix of fixed size. Positions are points in space, which
+removes the date line and the poles as special cases.
 """
 
 import math
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count, product
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reefwright.operators.shipping import ship_with_tasks
 from reefwright.operators.skew import salted_join
 from reefwright.sources.scratch import checkpoint
 
+ship_with_tasks(__name__)
+
 EARTH_RADIUS_KM = 6371.0
 
-# A cube with more sites than this is crowded.
-QUIET_CUBE_SITES = 64
+# A power of two.
+SITES_PER_BLOCK = 512
 
 _AXES = ("x", "y", "z")
-_DIVISIONS_PER_SIDE = 4
-_SINGLE_SITE = -1
 
 
 @dataclass(frozen=True)
-class Neighbourhoods:
-    """The sites near each site, as groups that do not overlap. A site is near itself.
+class Blocks:
+    """Sites in blocks, and which blocks hold neighbours. A block is named after its first site.
 
-    A ``group`` is a struct whose ``leader`` field is one of its sites.
+    Pairs appear in both directions, and a block is paired with itself too.
     """
 
     sites: DataFrame
-    """``site, lat, lon``: one row per distinct position."""
-    nearby: DataFrame
-    """``site, group``: every site of the group is within the radius."""
-    members: DataFrame
-    """``group, site``: the sites of each group."""
-
-
-def neighbourhoods(positions: DataFrame, radius_km: float) -> Neighbourhoods:
-    """Find what lies within ``radius_km``, along the surface, of every distinct ``lat, lon``."""
-    chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
-    side = 2.001 * chord
-    sites = _sites(positions)
-    residents = sites.select("site", "point", _cube("point", side).alias("cube"))
-    visitors = sites.select("site", "point", F.explode(_touched_cubes(side)).alias("cube"))
-    nearby, members = [], [sites.select(_group("site", _SINGLE_SITE), "site")]
-
-    for depth in count():
-        side /= _DIVISIONS_PER_SIDE
-        crowds = checkpoint(_crowded_cubes(residents, side, depth))
-        if crowds.isEmpty():
-            nearby.append(_site_by_site(visitors, residents, chord))
-            break
-        residents = checkpoint(salted_join(residents, crowds.select("cube", "group"), ["cube"], "site", "left"))
-        nearby.append(_site_by_site(visitors, residents.where(F.col("group").isNull()), chord))
-        residents = residents.where(F.col("group").isNotNull())
-        members.append(residents.select("group", "site"))
-
-        visits = checkpoint(_visits_in_reach(visitors, crowds, chord))
-        nearby.append(visits.where("covers_all").select("site", "group"))
-        visitors = visits.where(~F.col("covers_all")).select("site", "point", F.explode("parts").alias("cube"))
-        if visitors.isEmpty():
-            break
-        residents = residents.select("site", "point", _cube("point", side).alias("cube"))
-
-    return Neighbourhoods(sites.drop("point"), reduce(DataFrame.union, nearby), reduce(DataFrame.union, members))
-
-
-def _sites(positions: DataFrame) -> DataFrame:
-    """Number the distinct positions from south to north, so that neighbours get close numbers."""
-    lat, lon = F.radians("lat"), F.radians("lon")
-    directions = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    point = F.struct(*[(EARTH_RADIUS_KM * value).alias(axis) for axis, value in zip(_AXES, directions)])
-    distinct = positions.select("lat", "lon").dropna().distinct().orderBy("lat", "lon")
-    return checkpoint(distinct.select(F.monotonically_increasing_id().alias("site"), "lat", "lon", point.alias("point")))
-
-
-def _cube(point: str, side: float, shifts: tuple[float, ...] = (0.0, 0.0, 0.0)) -> Column:
-    return F.struct(*[F.floor(F.col(point)[axis] / side + shift).alias(axis) for axis, shift in zip(_AXES, shifts)])
+    """``site, block, lat, lon, n_zones``; ``site - block`` is the site's place in its block."""
+    wholly_near: DataFrame
+    """``block, other``: every site of one is near every site of the other."""
+    partly_near: DataFrame
+    """``block, other, points, other_points``: ``near_matrix`` tells which sites are near."""
+
+
+def near_matrix(points: np.ndarray, other_points: np.ndarray, radius_km: float) -> np.ndarray:
+    """Whether each site of one block (rows) is within the radius of each site of another (columns)."""
+    axes = zip(points.reshape(-1, len(_AXES)).T, other_points.reshape(-1, len(_AXES)).T)
+    return sum(np.subtract.outer(ours, theirs) ** 2 for ours, theirs in axes) <= _chord(radius_km) ** 2
+
+
+def blocks_of(zones: DataFrame, radius_km: float) -> Blocks:
+    """Arrange the distinct ``lat, lon`` of zones for finding all within ``radius_km`` along the surface."""
+    sites = _sites(zones)
+    in_order = F.sort_array(F.collect_list(F.struct("site", F.array(*_AXES).alias("point"))))
+    blocks = sites.groupBy("block").agg(
+        F.array(*map(F.min, _AXES)).alias("low"),
+        F.array(*map(F.max, _AXES)).alias("high"),
+        F.flatten(in_order["point"]).alias("points"),
+    )
+    others = blocks.toDF("other", "other_low", "other_high", "other_points")
+
+    # Per axis, how far one box begins beyond the end of the other, in both directions.
+    low, high, other_low, other_high = map(F.col, ("low", "high", "other_low", "other_high"))
+    gaps = [(low[axis] - other_high[axis], other_low[axis] - high[axis]) for axis in range(len(_AXES))]
+    nearest = [F.greatest(*both, F.lit(0.0)) for both in gaps]
+    farthest = [F.least(*both) for both in gaps]
+    is_whole = _within(farthest, radius_km)
+    pairs = checkpoint(
+        _adjacent_blocks(sites, radius_km)
+        .join(blocks, "block")
+        .join(others, "other")
+        .where(_within(nearest, radius_km))
+        .select("block", "other", *[F.when(~is_whole, F.col(name)).alias(name) for name in ("points", "other_points")])
+    )
+    wholly_near = pairs.where(F.col("points").isNull()).select("block", "other")
+    return Blocks(sites.drop(*_AXES), wholly_near, pairs.where(F.col("points").isNotNull()))
 
 
-def _touched_cubes(side: float) -> Column:
-    """The eight cubes around the nearest grid corner, which hold all points within half a side."""
-    own = _cube("point", side, (-0.5, -0.5, -0.5))
-    steps = product((0, 1), repeat=len(_AXES))
-    return F.array(*[F.struct(*[(own[axis] + by).alias(axis) for axis, by in zip(_AXES, step)]) for step in steps])
+def _chord(radius_km: float) -> float:
+    """The straight distance between two points that lie ``radius_km`` apart along the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
 
 
-def _group(leader: Column | str, depth: int) -> Column:
-    return F.named_struct(F.lit("leader"), leader, F.lit("depth"), F.lit(depth)).alias("group")
+def _within(gaps: list[Column], radius_km: float) -> Column:
+    return sum(gap * gap for gap in gaps) <= _chord(radius_km) ** 2
 
 
-def _within(gaps: list[Column], chord: float) -> Column:
-    return sum(gap * gap for gap in gaps) <= chord**2
+def _sites(zones: DataFrame) -> DataFrame:
+    """Number the distinct positions in Z-order. The numbers are consecutive within a partition."""
 
+    def spaced_bits(degrees: str) -> Column:
+        # Reading binary digits in base four puts a zero bit between every two.
+        return F.conv(F.bin(F.floor(F.pmod(degrees, 360) * 2**16)), 4, 10).cast("long")
 
-def _crowded_cubes(residents: DataFrame, part_side: float, depth: int) -> DataFrame:
-    """Each crowded cube's group, the box around its sites, and its occupied smaller cubes."""
-    return (
-        residents.groupBy("cube")
-        .agg(
-            F.count("*").alias("n_sites"),
-            _group(F.min("site"), depth),
-            F.struct(*[F.min(f"point.{axis}").alias(axis) for axis in _AXES]).alias("low"),
-            F.struct(*[F.max(f"point.{axis}").alias(axis) for axis in _AXES]).alias("high"),
-            F.collect_set(_cube("point", part_side)).alias("parts"),
-        )
-        .where(F.col("n_sites") > QUIET_CUBE_SITES)
+    lat, lon = F.radians("lat"), F.radians("lon")
+    directions = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return checkpoint(
+        zones.dropna(subset=["lat", "lon"])
+        .groupBy("lat", "lon")
+        .agg(F.count("*").alias("n_zones"))
+        .orderBy(2 * spaced_bits("lat") + spaced_bits("lon"), "lat", "lon")
+        .withColumn("site", F.monotonically_increasing_id())
+        .withColumn("block", F.col("site") - F.col("site") % SITES_PER_BLOCK)
+        .withColumns({axis: EARTH_RADIUS_KM * direction for axis, direction in zip(_AXES, directions)})
     )
 
 
-def _visits_in_reach(visitors: DataFrame, crowds: DataFrame, chord: float) -> DataFrame:
-    """Visits to crowded cubes whose box the radius reaches, and whether it covers the whole box."""
-    offsets = [(F.col(f"low.{a}") - F.col(f"point.{a}"), F.col(f"point.{a}") - F.col(f"high.{a}")) for a in _AXES]
-    nearest = [F.greatest(below, above, F.lit(0.0)) for below, above in offsets]
-    farthest = [F.least(below, above) for below, above in offsets]
-    return (
-        salted_join(visitors, crowds, ["cube"], "site")
-        .where(_within(nearest, chord))
-        .select("site", "point", "group", "parts", _within(farthest, chord).alias("covers_all"))
-    )
+def _adjacent_blocks(sites: DataFrame, radius_km: float) -> DataFrame:
+    """Pair a block with each ``other`` that has a site in a grid cube which its own sites can reach.
 
-
-def _site_by_site(visitors: DataFrame, residents: DataFrame, chord: float) -> DataFrame:
-    """Check visitors against each of the few sites of a quiet cube."""
-    hosts = residents.select("cube", _group("site", _SINGLE_SITE), F.col("point").alias("host"))
-    gaps = [F.col(f"point.{axis}") - F.col(f"host.{axis}") for axis in _AXES]
-    return salted_join(visitors, hosts, ["cube"], "site").where(_within(gaps, chord)).select("site", "group")
+    With cubes twice the radius wide, a site reaches only the eight around its nearest grid corner.
+    """
+    in_cubes = [F.col(axis) / (2.001 * _chord(radius_km)) for axis in _AXES]
+    steps = product((0, 1), repeat=len(_AXES))
+    reachable = [F.array(*[F.floor(place - 0.5) + by for place, by in zip(in_cubes, step)]) for step in steps]
+    reached = sites.select("block", F.explode(F.array(*reachable)).alias("cube")).distinct()
+    occupied = sites.select(F.col("block").alias("other"), F.array(*map(F.floor, in_cubes)).alias("cube")).distinct()
+    return salted_join(reached, occupied, ["cube"], "block", rows_per_salt=SITES_PER_BLOCK).drop("cube").distinct()

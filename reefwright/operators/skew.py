@@ -34,13 +34,20 @@ def _replicate(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str)
     return rows.join(hot, list(keys), "left").withColumn(salt, every_salt).drop("_ways")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    rows_per_salt: int | None = None,
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
     ``row_id`` names a column that varies within a key. ``how`` is inner, left, semi or anti.
     The keys of ``rows`` are read once more to count them, so checkpoint costly rows first.
     """
-    hot = _hot_keys(rows, keys, ROWS_PER_SALT)
+    hot = _hot_keys(rows, keys, rows_per_salt or ROWS_PER_SALT)
     scattered = _scatter(rows, hot, keys, row_id, "_salt")
     return scattered.join(_replicate(lookup, hot, keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
 

@@ -10,15 +10,14 @@ from reefwright.sources.scratch import new_folder
 from reefwright.sources.tables import Tables
 
 
-def plannable_zones_of(tables: Tables) -> DataFrame:
-    """The zones of a data folder that can be planned, with their parameters and budgets."""
+def _plannable(tables: Tables) -> DataFrame:
     return candidates.plannable_zones(tables["reef_zones"], tables["zone_params"], tables["portfolios"])
 
 
 def _candidates(tables: Tables, *extras: str) -> DataFrame:
     """The archive's candidates. Optional columns come only on request, as plans checkpoint their input."""
     unwanted = {"name", "min_area", "max_funds"}.difference(extras)
-    return candidates.plan_candidates(zone_scores(tables["reef_readings"]), plannable_zones_of(tables).drop(*unwanted))
+    return candidates.plan_candidates(zone_scores(tables["reef_readings"]), _plannable(tables).drop(*unwanted))
 
 
 def _plan_lines(tables: Tables, *extras: str) -> DataFrame:
@@ -158,16 +157,16 @@ def rank_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which zones gain or lose money once the topic's readings are counted with the archive's."""
     tables = Tables(spark, data_dir)
-    return history.plan_changes(tables["reef_readings"], decode_messages(tables.topic.read()), plannable_zones_of(tables))
+    return history.plan_changes(tables["reef_readings"], decode_messages(tables.topic.read()), _plannable(tables))
 
 
 def replay_daily_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan each portfolio would have had on every archived day, from what was known by then."""
     tables = Tables(spark, data_dir)
-    return history.replay_daily_plans(tables["reef_readings"], plannable_zones_of(tables))
+    return history.replay_daily_plans(tables["reef_readings"], _plannable(tables))
 
 
 def plan_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a plan made on one month's risk still pays off under the next month's."""
     tables = Tables(spark, data_dir)
-    return history.plan_backtest(tables["reef_readings"], plannable_zones_of(tables))
+    return history.plan_backtest(tables["reef_readings"], _plannable(tables))

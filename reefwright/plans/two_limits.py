@@ -19,7 +19,7 @@ from reefwright.operators.shipping import ship_with_tasks
 from reefwright.operators.skew import salted_join, with_group_values
 from reefwright.plans.allocation import has_plan
 from reefwright.plans.candidates import BY_PORTFOLIO
-from reefwright.sources.scratch import checkpoint
+from reefwright.sources.scratch import checkpoint, written_table
 
 ship_with_tasks(__name__)
 
@@ -52,7 +52,7 @@ def allocate_two_limits(candidates: DataFrame, area_limit: Column | None = None)
             area = F.col("fraction") * F.col("max_area")
             solved = reduce(DataFrame.unionByName, finished, priced)
             return solved.select("portfolio_id", "reef_id", area.alias("area"), "area_limit", "objective")
-        judged = checkpoint(salted_join(priced, gaps, BY_PORTFOLIO, "reef_id"))
+        judged = written_table(salted_join(priced, gaps, BY_PORTFOLIO, "reef_id"))
         finished.append(judged.where(~F.col("improvable")).drop("improvable"))
         zones = judged.where("improvable").withColumn("bundle", F.xxhash64("bundle", profit > 0)).select(zones.columns)
     raise ArithmeticError(f"some plans were still improving after {_MAX_STEPS} steps")

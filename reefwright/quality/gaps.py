@@ -1,15 +1,24 @@
 """Days on which a zone has no data: finding them, and estimating their temperature."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reefwright import defaults
 from reefwright.functions.exact import from_units, to_units
-from reefwright.operators.proximity import neighbourhoods
+from reefwright.operators.proximity import Blocks, blocks_of, near_matrix
 from reefwright.operators.skew import salted_join
 from reefwright.risk.daily import dated, period_of, zone_calendar
 from reefwright.sources.scratch import checkpoint
 
+_DAYS_PER_SHEET = 64
+
+# Zones at one position that a task hands the whole series of estimates to.
+_ZONES_PER_TASK = 1000
+
 
 def reporting_gaps(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """The runs of days, within the archive's period, on which a catalogued zone sent nothing."""
@@ -59,35 +68,70 @@ def interpolate_gaps(daily: DataFrame) -> DataFrame:
 def neighbour_gap_fill(daily: DataFrame, zones: DataFrame, radius_km: float = defaults.NEIGHBOUR_KM) -> DataFrame:
     """Estimate a zone's missing ``daily_sst`` as the mean of its neighbours that measured that day.
 
-    Temperatures are added up per group of sites before anyone asks for them, and zones at one
-    position share an estimate, so a crowd of zones does not multiply the work.
+    Zones at one position are added up first and share one estimate, and neighbours are summed block by
+    block, so a crowd of zones never turns into rows of pairs.
     """
-    near = neighbourhoods(zones, radius_km)
-    placed = checkpoint(salted_join(zones, near.sites, ["lat", "lon"], "reef_id").select("reef_id", "site"))
-    daily = checkpoint(daily)
-    group_totals = (
-        daily.join(salted_join(placed, near.members, ["site"], "reef_id"), "reef_id")
-        .groupBy("group", "day")
-        .agg(F.sum(to_units("daily_sst")).alias("units"), F.count("*").alias("n"))
+    blocks = blocks_of(zones, radius_km)
+    placed = checkpoint(salted_join(zones.select("reef_id", "lat", "lon"), blocks.sites, ["lat", "lon"], "reef_id"))
+    known = checkpoint(daily.join(placed.drop("lat", "lon"), "reef_id"))
+    site_days = known.groupBy("block", "site", "day").agg(
+        F.sum(to_units("daily_sst")).alias("units"),
+        F.count("*").alias("n"),
+        (F.count("*") == F.max("n_zones")).alias("complete"),
     )
-    missing = checkpoint(_missing_days(placed, daily))
     estimates = (
-        missing.select("site", "day")
-        .distinct()
-        .join(near.nearby, "site")
-        .join(group_totals, ["group", "day"])
+        _from_partly_near(blocks, site_days, radius_km)
+        .unionByName(_from_wholly_near(blocks, site_days))
         .groupBy("site", "day")
         .agg(from_units(F.sum("units") / F.sum("n")).alias("sst_celsius"), F.sum("n").alias("n_neighbours"))
     )
-    return salted_join(missing, estimates, ["site", "day"], "reef_id").select("reef_id", "day", "sst_celsius", "n_neighbours")
+    return (
+        salted_join(placed, estimates, ["site"], "reef_id", rows_per_salt=_ZONES_PER_TASK)
+        .join(known, ["reef_id", "day"], "anti")
+        .select("reef_id", "day", "sst_celsius", "n_neighbours")
+    )
 
 
-def _missing_days(zones: DataFrame, daily: DataFrame) -> DataFrame:
-    """One row per zone and ``day`` that some zone measured but this one did not."""
-    calendar = daily.agg(F.collect_set("day")).scalar()
-    own_days = daily.groupBy("reef_id").agg(F.collect_list("day").alias("days"))
-    return (
-        zones.join(own_days, "reef_id", "left")
-        .withColumn("days", F.array_except(calendar, F.coalesce("days", F.array())))
-        .select(*zones.columns, F.explode("days").alias("day"))
+def _from_wholly_near(blocks: Blocks, site_days: DataFrame) -> DataFrame:
+    """What each site and day gets from blocks that lie entirely within its radius."""
+    sums = [F.sum(name).alias(name) for name in ("units", "n")]
+    offered = site_days.groupBy(F.col("block").alias("other"), "day").agg(*sums)
+    received = blocks.wholly_near.join(offered, "other").groupBy("block", "day").agg(*sums)
+    return received.join(blocks.sites, "block").select("site", "day", "units", "n")
+
+
+def _from_partly_near(blocks: Blocks, site_days: DataFrame, radius_km: float) -> DataFrame:
+    """What each site and day with a gap gets from the other blocks, as one matrix product per pair.
+
+    A *sheet* holds a block's sums for a fixed number of days, as cells of a site-by-day matrix.
+    """
+    days = _DAYS_PER_SHEET
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples():
+                near = near_matrix(pair.points, pair.other_points, radius_km)
+                sheet = np.zeros((2, near.shape[1] * days))
+                sheet[:, pair.cell] = pair.units, pair.n
+                units, n = (near.astype(float) @ sheet.reshape(2, -1, days)).reshape(2, -1)
+                n[pair.complete_cells] = 0
+                cell = np.flatnonzero(n)
+                place = {"site": pair.block + cell // days, "day": pair.first_day + cell % days}
+                yield pd.DataFrame({**place, "units": units[cell], "n": n[cell].astype(np.int64)})
+
+    offset = F.pmod(F.unix_date("day"), days)
+    cell = ((F.col("site") - F.col("block")) * days + offset).cast("int").alias("cell")
+    sheets = checkpoint(
+        site_days.groupBy("block", (F.unix_date("day") - offset).alias("first_day")).agg(
+            F.collect_list(F.struct(cell, "units", "n")).alias("sums"),
+            F.collect_list(F.when(F.col("complete"), cell)).alias("complete_cells"),
+        )
+    )
+    offered = sheets.select(F.col("block").alias("other"), "first_day", "sums.cell", "sums.units", "sums.n")
+    pairs = (
+        blocks.partly_near.join(offered, "other")
+        .join(sheets.drop("sums"), ["block", "first_day"], "left")
+        .withColumn("complete_cells", F.coalesce("complete_cells", F.array()))
     )
+    products = pairs.mapInPandas(multiply, "site bigint, day int, units double, n bigint")
+    return products.withColumn("day", F.date_from_unix_date("day"))

@@ -1,13 +1,17 @@
 """Connected stretches of at-risk reef that one campaign could serve."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reefwright import defaults
 from reefwright.functions.thermal import is_at_risk
-from reefwright.operators.components import connected_components
-from reefwright.operators.proximity import Neighbourhoods, neighbourhoods
-from reefwright.operators.skew import salted_join, with_group_values
+from reefwright.operators.components import connected_components, stars_of
+from reefwright.operators.proximity import Blocks, blocks_of, near_matrix
+from reefwright.operators.skew import salted_join, spread, with_group_values
 from reefwright.sources.scratch import checkpoint
 
 
@@ -18,26 +22,28 @@ def hotspot_clusters(scores: DataFrame, zones: DataFrame, radius_km: float = def
     """
     placed = zones.select("reef_id", "lat", "lon").dropna()
     at_risk = checkpoint(scores.where(is_at_risk("risk_score")).join(placed, "reef_id"))
-    near = neighbourhoods(at_risk, radius_km)
-    components = connected_components(_links(near)).withColumnRenamed("node", "site")
-    sites = near.sites.join(components, "site", "left").withColumn("component", F.coalesce("component", "site"))
-    members = salted_join(at_risk, sites, ["lat", "lon"], "reef_id").select("reef_id", "risk_score", "component")
-    clustered = with_group_values(members, ["component"], "reef_id", cluster_id=F.min("reef_id"), cluster_size=F.count("*"))
-    return clustered.select("reef_id", "risk_score", "cluster_id", "cluster_size")
-
-
-def _links(near: Neighbourhoods) -> DataFrame:
-    """Edges with the same components as all pairs of neighbours.
-
-    A site near a whole group connects all of it, so that site and the members each need only one
-    edge, to the group's leader.
-    """
-    followers = near.members.where(F.col("site") != F.col("group.leader"))
-    joined_up = salted_join(followers, near.nearby.select("group").distinct(), ["group"], "site", "semi")
-    ends = ("site", "group.leader")
-    return (
-        near.nearby.unionByName(joined_up)
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
+    blocks = blocks_of(at_risk, radius_km)
+    components = connected_components(_links(blocks, radius_km)).withColumnRenamed("node", "site")
+    members = salted_join(at_risk, blocks.sites.join(components, "site"), ["lat", "lon"], "reef_id")
+    return with_group_values(
+        members.select("reef_id", "risk_score", "component"),
+        by=["component"],
+        row_id="reef_id",
+        cluster_id=F.min("reef_id"),
+        cluster_size=F.count("*"),
+    ).drop("component")
+
+
+def _links(blocks: Blocks, radius_km: float) -> DataFrame:
+    """Few edges that connect the same sites as all pairs of neighbours do. Every site has one."""
+
+    def spanning_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples():
+                near = np.argwhere(near_matrix(pair.points, pair.other_points, radius_km))
+                yield stars_of(near + [pair.block, pair.other]).set_axis(["a", "b"], axis="columns")
+
+    compared = spread(blocks.partly_near, "block", "other").mapInPandas(spanning_edges, "a bigint, b bigint")
+    # A block that is wholly near another is connected through it, so its first site can stand for it.
+    united = blocks.sites.join(blocks.wholly_near.select("block").distinct(), "block").select("block", "site")
+    return compared.union(blocks.wholly_near).union(united).distinct()

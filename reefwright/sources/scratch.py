@@ -47,6 +47,7 @@ def written_table(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, this tells Spark their true size before a join is planned. It broadcasts
     them only if they are under its threshold; otherwise it shuffles and splits skewed partitions.
+    Loops need it once per pass: a checkpoint inherits size estimates, which every join multiplies.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")

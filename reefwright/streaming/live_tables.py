@@ -1,7 +1,5 @@
 """Streams that keep one current table: the snapshot, the plan, the newest readings, and heat episodes."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +9,10 @@ from reefwright.functions.thermal import is_hot, risk_label, risk_score
 from reefwright.functions.utc import hours_after, utc_day
 from reefwright.ingest.messages import decode_messages, is_late
 from reefwright.plans.allocation import allocate_budget
-from reefwright.plans.candidates import plan_candidates
+from reefwright.plans.candidates import plan_candidates, plannable_zones
 from reefwright.risk.snapshot import zone_risk, zone_scores
 from reefwright.sources.scratch import checkpoint
+from reefwright.sources.tables import Tables
 from reefwright.streaming.sinks import Output
 
 LIVE_PLAN = "portfolio_id bigint, reef_id string, risk_score double, status string, spend bigint, area double"
@@ -32,11 +31,12 @@ def keep_snapshot(messages: DataFrame, output: Output) -> StreamingQuery:
     return output.replace(zone_risk(decode_messages(messages)), schemas.SNAPSHOT)
 
 
-def keep_plans(messages: DataFrame, output: Output, plannable: Callable[[], DataFrame]) -> StreamingQuery:
-    """Plan every portfolio afresh as risks change. ``plannable`` is read on each trigger, for new budgets."""
+def keep_plans(messages: DataFrame, output: Output, tables: Tables) -> StreamingQuery:
+    """Plan every portfolio afresh as risks change. Zones, costs and budgets are read again on each trigger."""
 
     def replan(scores: DataFrame) -> DataFrame:
-        return allocate_budget(plan_candidates(checkpoint(scores), plannable()))
+        plannable = plannable_zones(tables["reef_zones"], tables["zone_params"], tables["portfolios"])
+        return allocate_budget(plan_candidates(checkpoint(scores), plannable))
 
     return output.replace(zone_scores(decode_messages(messages)), LIVE_PLAN, replan)
 

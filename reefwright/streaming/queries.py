@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reefwright import schemas
-from reefwright.plans.queries import plannable_zones_of
 from reefwright.sources.scratch import new_folder
 from reefwright.sources.stored import StoredTable
 from reefwright.sources.tables import Tables
@@ -67,5 +66,5 @@ def stream_heat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_replan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's allocation, planned again whenever readings change the risks."""
-    path = _drain(spark, data_dir, live_tables.keep_plans, plannable=lambda: plannable_zones_of(Tables(spark, data_dir)))
+    path = _drain(spark, data_dir, live_tables.keep_plans, tables=Tables(spark, data_dir))
     return StoredTable(spark, path, live_tables.LIVE_PLAN).read_or_empty()
