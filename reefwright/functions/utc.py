@@ -8,10 +8,9 @@ from reefwright.functions.exact import ColumnOrName, as_column
 _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
 
-# ISO-8601 date and time of day, in the extended and the basic format, and the UTC offset.
-_EXTENDED = r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
-_BASIC = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:[.,]\d+)?)"
-_OFFSET = r"(Z|[+-]\d\d(?::?\d\d)?)"
+# ISO-8601 date and time: the spelling that senders mostly use, and any spelling with its parts as groups.
+_USUAL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_ANY_INSTANT = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def utc_day(instant: ColumnOrName) -> Column:
@@ -40,12 +39,12 @@ def parse_iso_instant(text: ColumnOrName) -> Column:
     Spark's cast alone would also take bare dates and times, and read them in the session's zone.
     """
     text = as_column(text)
-    extended = F.replace(text, F.lit(","), F.lit("."))
-    from_basic = F.regexp_replace(extended, f"^{_BASIC}", "$1-$2-$3T$4:$5:$6")
-    return (
-        F.when(text.rlike(rf"^{_EXTENDED}{_OFFSET}\z"), extended)
-        .when(text.rlike(rf"^{_EXTENDED}\z"), F.concat(extended, F.lit("Z")))
-        .when(text.rlike(rf"^{_BASIC}{_OFFSET}\z"), from_basic)
-        .when(text.rlike(rf"^{_BASIC}\z"), F.concat(from_basic, F.lit("Z")))
-        .try_cast("timestamp_ltz")
+    seconds, fraction, offset = (F.regexp_extract(text, _ANY_INSTANT, group) for group in (6, 7, 8))
+    respelt = F.concat(
+        F.regexp_replace(text, _ANY_INSTANT, "$1-$2-$3T$4:$5:"),
+        F.lpad(seconds, 2, "0"),
+        F.lit("."),
+        F.rpad(fraction, 6, "0"),
+        F.when(offset == "", "Z").otherwise(offset),
     )
+    return F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ANY_INSTANT), respelt).try_cast("timestamp_ltz")

@@ -1,10 +1,10 @@
 """The daily run that a scheduler calls: publish, score, check and plan, resumable at every step."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from time import sleep, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ class DailyRun:
                 return
             except Exception:
                 _log.exception("step %s failed; trying again in %s s", step, self.retry_delay_seconds)
-                time.sleep(self.retry_delay_seconds)
+                sleep(self.retry_delay_seconds)
         action()
 
     def _publish(self, day: date, record: Folder) -> None:
@@ -87,5 +87,5 @@ class DailyRun:
             since = F.timestamp_seconds(F.lit(min(attempts) - _CLOCK_SLACK_SECONDS))
             sent = self.topic.read().where(F.col("received_at") >= since).select("value").distinct()
             messages = messages.join(sent, "value", "anti")
-        record.add_marker(f"{_PUBLISH_BEGAN}{int(time.time())}")
+        record.add_marker(f"{_PUBLISH_BEGAN}{int(time())}")
         self.topic.publish(messages)

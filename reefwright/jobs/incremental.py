@@ -80,6 +80,8 @@ class MergedSnapshot:
         label = f"batch-{batch_id}"
         if self._table.has_applied(label):
             return False
+        if self._table.current_paths() and not self._table.current_label():
+            raise ValueError(f"the snapshot at {self._table.folder.path} was stored without the totals that merging needs")
         merged = (
             self._table.read_or_empty()
             .unionByName(snapshot_totals(decode_messages(messages)), allowMissingColumns=True)

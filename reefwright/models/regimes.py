@@ -1,10 +1,13 @@
 """Thermal regimes: zones grouped by how warm and how changeable their water is."""
 
+from itertools import groupby
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reefwright.functions.exact import from_units, to_units
 from reefwright.models.trends import MIN_DAYS
 from reefwright.sources.scratch import checkpoint
 
@@ -24,7 +27,11 @@ def thermal_regimes(daily: DataFrame, n_regimes: int = 5, seed: int = 7) -> tupl
     """
     zones = checkpoint(
         daily.groupBy("reef_id")
-        .agg(F.avg("daily_sst").alias("mean_sst"), F.stddev_pop("daily_sst").alias("sd_sst"), F.count("*").alias("n_days"))
+        .agg(
+            from_units(F.avg(to_units("daily_sst"))).alias("mean_sst"),
+            from_units(F.stddev_pop(to_units("daily_sst"))).alias("sd_sst"),
+            F.count("*").alias("n_days"),
+        )
         .where(F.col("n_days") >= MIN_DAYS)
         .drop("n_days")
     )
@@ -38,7 +45,7 @@ def thermal_regimes(daily: DataFrame, n_regimes: int = 5, seed: int = 7) -> tupl
     fitted = KMeans(k=n_regimes, seed=seed, maxIter=200, tol=5e-3).fit(points)
 
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
-    coolest_first = sorted(centres)
+    coolest_first = [centre for centre, _ in groupby(sorted(centres))]
     regime = F.lit([coolest_first.index(centre) for centre in centres])[F.col("prediction")]
     model = daily.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(coolest_first)).alias("regime", "centre"), F.lit(offset).alias("offset"), F.lit(scale).alias("scale")

@@ -70,7 +70,7 @@ def _choose_lots(in_lots: DataFrame, part: float) -> DataFrame:
         for batch in batches:
             choices = []
             for row in batch.itertuples():
-                taken = _knapsack(row.value, row.cost, row.budget, part)
+                taken = best_lots(row.value, row.cost, row.budget, part)
                 choices.append((row.portfolio_id, row.lot[taken], row.budget - row.cost[taken].sum()))
             yield pd.DataFrame(choices, columns=["portfolio_id", "chosen", "left"])
 
@@ -93,7 +93,7 @@ def _top_up(decided: DataFrame) -> DataFrame:
     return walked.select("reef_id", (F.col("chosen") | (F.col("cheaper") + cost <= F.col("left"))).alias("selected"))
 
 
-def _knapsack(value: np.ndarray, cost: np.ndarray, budget: int, slack: float) -> np.ndarray:
+def best_lots(value: np.ndarray, cost: np.ndarray, budget: int, slack: float) -> np.ndarray:
     """Positions of items, each within the budget, that together miss the best value by at most 2 * slack.
 
     Items are decided in order of value for money. A partial choice is kept only if it is the cheapest

@@ -15,6 +15,8 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
+    """The running session, left as it is, or else a new one. Without ``master``, spark-submit decides where."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("reefwright").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -43,6 +43,11 @@ class StoredTable:
         """Whether a write with this label was completed."""
         return label in self._commits().values()
 
+    def current_label(self) -> str:
+        """The label of the last complete write, if it has one."""
+        commits = self._commits()
+        return commits[max(commits)] if commits else ""
+
     def current_paths(self) -> list[str]:
         """The folders that hold the current rows. A plain folder of data files counts too."""
         if commits := self._commits():

@@ -12,6 +12,7 @@ def with_guarded_watermark(readings: DataFrame, messages: DataFrame, hours: int)
     ``received_at``, and passes no rows on, holds it back.
     """
     delay = f"{hours} hours"
-    clock = messages.select(F.col("received_at").alias("event_time")).withWatermark("event_time", delay)
-    no_rows = clock.where(F.col("event_time").isNull())
+    # The clock keeps received_at, or a later filter on that column would silence it before its watermark.
+    clock = messages.select("received_at", F.col("received_at").alias("event_time"))
+    no_rows = clock.withWatermark("event_time", delay).where(F.col("event_time").isNull())
     return readings.withWatermark("event_time", delay).unionByName(no_rows, allowMissingColumns=True)
