@@ -14,6 +14,7 @@ from reefwright.jobs.planning import InfeasiblePlan
 from reefwright.jobs.scoring import UnusableSnapshot
 from reefwright.named_queries import all_queries
 from reefwright.session import build_session
+from reefwright.sources.scans import scan
 from reefwright.sources.stored import TableNotWritten
 from reefwright.sources.topics import open_topic
 
@@ -78,7 +79,9 @@ def _parser() -> argparse.ArgumentParser:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             subparser.add_argument(f"--{_dashed(name)}", **_OPTIONS[name], **presence)
             if name == "topic":
-                subparser.add_argument("--topic-options", type=_read_options, help="file of key=value lines for the topic")
+                subparser.add_argument(
+                    "--topic-options", type=_read_options, help="file of key=value lines for the topic"
+                )
     return parser
 
 
@@ -102,5 +105,5 @@ def _opened(command: Callable[..., None], arguments: dict) -> dict:
         opened["topic"] = open_topic(build_session(), opened["topic"], opened.pop("topic_options"))
     for name, schema in _TABLES.items():
         if opened.get(name):
-            opened[name] = build_session().read.schema(schema).parquet(opened[name])
+            opened[name] = scan(build_session(), schema, opened[name])
     return opened

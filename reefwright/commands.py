@@ -34,12 +34,12 @@ STREAMS = {
 _SHOWN_ROWS = 20
 
 
-def poll(zones: DataFrame, grid_url: str, topic: Topic, unit: str = "K") -> None:
+def poll(zones: DataFrame, topic: Topic, grid_url: str = defaults.GRID_URL, unit: str = "K") -> None:
     """Fetch every zone's current temperature and publish it, imputing where the fetch fails."""
     publishing.poll_zones(zones, grid_url, topic, unit=unit)
 
 
-def fetch(zones: DataFrame, grid_url: str, first_day: date, last_day: date, output: str) -> None:
+def fetch(zones: DataFrame, first_day: date, last_day: date, output: str, grid_url: str = defaults.GRID_URL) -> None:
     """Fetch a period from the temperature service and append the replies to a Parquet folder."""
     requests = requests_for(daily_ticks(zones, first_day, last_day), grid_url)
     fetch_responses(requests).write.parquet(output, mode="append")

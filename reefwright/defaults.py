@@ -53,6 +53,9 @@ DAILY_TICK_HOUR = 6
 STEP_RETRIES = 2
 RETRY_DELAY_SECONDS = 300
 
+# NOAA's public gridded SST service.
+GRID_URL = "https://coastwatch.pfeg.noaa.gov/erddap/griddap/jplMURSST41.json"
+
 # Pace of the live feed, in seconds.
 FETCH_TIMEOUT_SECONDS = 10
 STREAM_TRIGGER_SECONDS = 60

@@ -19,7 +19,9 @@ def daily_ticks(zones: DataFrame, first_day: date | None, last_day: date | None)
     if first_day and last_day and first_day > last_day:
         raise ValueError(f"the period ends on {last_day}, before it begins on {first_day}")
     days = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    return zones.withColumn("day", F.explode(days)).withColumn("event_time", utc_instant("day", defaults.DAILY_TICK_HOUR))
+    return zones.withColumn("day", F.explode(days)).withColumn(
+        "event_time", utc_instant("day", defaults.DAILY_TICK_HOUR)
+    )
 
 
 def grid_url(base_url: str, instant: ColumnOrName, lat: ColumnOrName, lon: ColumnOrName) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reefwright.ingest import catalogue, messages, observations
 from reefwright.sources.grid_service import fetch_responses
+from reefwright.sources.scans import on_all_cores
 from reefwright.sources.tables import Tables
 
 GRID_URL_SETTING = "spark.reefwright.gridUrl"
@@ -23,7 +24,10 @@ def load_zone_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_grid(
-    spark: SparkSession, data_dir: str, period: tuple[date, date] = BACKFILL_PERIOD, base_url: str = PLACEHOLDER_GRID_URL
+    spark: SparkSession,
+    data_dir: str,
+    period: tuple[date, date] = BACKFILL_PERIOD,
+    base_url: str = PLACEHOLDER_GRID_URL,
 ) -> DataFrame:
     """The requests that a backfill would make: one URL per zone and day. Nothing is fetched."""
     return observations.requests_for(observations.daily_ticks(Tables(spark, data_dir)["reef_zones"], *period), base_url)
@@ -41,7 +45,7 @@ def fetch_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Celsius temperature in each recorded reply, or why it has none."""
-    return observations.parse_responses(Tables(spark, data_dir)["grid_responses"])
+    return observations.parse_responses(on_all_cores(Tables(spark, data_dir)["grid_responses"]))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ REQUEST_GRID = """
 SELECT reef_id, tick AT TIME ZONE 'UTC' AS event_time,
        printf('https://sst.example/grid.json?analysed_sst[(%sT00:00:00Z)][(%.4f):1:(%.4f)][(%.4f):1:(%.4f)]',
               tick::DATE::VARCHAR, lat + 0, lat + 0, lon + 0, lon + 0) AS url
-FROM reef_zones, generate_series(TIMESTAMP '2025-05-01 06:00', TIMESTAMP '2025-05-14 06:00', INTERVAL 1 DAY) AS ticks(tick)"""
+FROM reef_zones, generate_series(TIMESTAMP '2025-05-01 06:00', TIMESTAMP '2025-05-14 06:00', INTERVAL 1 DAY)
+    AS ticks(tick)"""
 
 PARSE_RESPONSES = f"""
 WITH {REPLIES}

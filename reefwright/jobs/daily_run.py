@@ -50,7 +50,10 @@ class DailyRun:
         return StoredPlan(self.zones.sparkSession, f"{self.output}/plan")
 
     def run(self, day: date, until: str = STEPS[-1]) -> list[str]:
-        """Run the day's unfinished steps up to and including ``until``, and return their names."""
+        """Run the day's unfinished steps up to and including ``until``, and return their names.
+
+        The run fails before planning if the snapshot has no rows, and at planning unless the plan is optimal.
+        """
         spark = self.zones.sparkSession
         record = Folder(spark, f"{self.output}/runs/{day}")
         actions = {
@@ -81,8 +84,10 @@ class DailyRun:
 
         A day's messages are the same bytes on every attempt, so the topic itself shows what is missing.
         """
-        messages = encode_readings(build_readings(daily_ticks(self.zones, day, day)))
-        attempts = [int(name.removeprefix(_PUBLISH_BEGAN)) for name in record.names() if name.startswith(_PUBLISH_BEGAN)]
+        messages = encode_readings(build_readings(daily_ticks(self.zones, day, day)).fillna({"bleaching_risk": 0.0}))
+        attempts = [
+            int(name.removeprefix(_PUBLISH_BEGAN)) for name in record.names() if name.startswith(_PUBLISH_BEGAN)
+        ]
         if attempts:
             since = F.timestamp_seconds(F.lit(min(attempts) - _CLOCK_SLACK_SECONDS))
             sent = self.topic.read().where(F.col("received_at") >= since).select("value").distinct()

@@ -81,7 +81,9 @@ class MergedSnapshot:
         if self._table.has_applied(label):
             return False
         if self._table.current_paths() and not self._table.current_label():
-            raise ValueError(f"the snapshot at {self._table.folder.path} was stored without the totals that merging needs")
+            raise ValueError(
+                f"the snapshot at {self._table.folder.path} was stored without the totals that merging needs"
+            )
         merged = (
             self._table.read_or_empty()
             .unionByName(snapshot_totals(decode_messages(messages)), allowMissingColumns=True)
@@ -109,7 +111,9 @@ class Archive:
 
     def seed(self, archive: DataFrame) -> None:
         """Start from the best copy of each archived reading."""
-        origin = {"seeded": F.lit(True), "received_at": F.lit(None).cast("timestamp"), "msg_id": F.lit(None).cast("long")}
+        origin = {
+            "seeded": F.lit(True), "received_at": F.lit(None).cast("timestamp"), "msg_id": F.lit(None).cast("long")
+        }
         _seed(self._table, dated(dedup_readings(archive, also=self._PLACE)).withColumns(origin))
 
     def upsert(self, messages: DataFrame) -> None:
@@ -127,14 +131,18 @@ class Archive:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("received_at", "msg_id", *MEASURES, *self._PLACE)).alias("latest")
-        return rows.groupBy(*self._KEY).agg(latest, F.max("seeded").alias("seeded")).select(*self._KEY, "seeded", "latest.*")
+        return rows.groupBy(*self._KEY).agg(latest, F.max("seeded").alias("seeded")).select(
+            *self._KEY, "seeded", "latest.*"
+        )
 
 
 class DailyRiskTable:
     """Each zone's stored figures per day of its readings, which late arrivals correct."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = DailyTable(spark, path, f"reef_id string, {TOTALS}, avg_sst double, avg_risk_score double, day date")
+        self._table = DailyTable(
+            spark, path, f"reef_id string, {TOTALS}, avg_sst double, avg_risk_score double, day date"
+        )
 
     def load(self, messages: DataFrame, batch_id: str) -> bool:
         """Add a batch to the days that it touches, unless it was loaded before; says whether it did."""
@@ -148,4 +156,6 @@ class DailyRiskTable:
 
     def read(self) -> DataFrame:
         """The figures of every zone and day."""
-        return self._table.read_or_empty().select("reef_id", "day", "n_readings", "avg_sst", "max_sst", "avg_risk_score")
+        return self._table.read_or_empty().select(
+            "reef_id", "day", "n_readings", "avg_sst", "max_sst", "avg_risk_score"
+        )

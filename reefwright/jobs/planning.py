@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from reefwright import defaults
 from reefwright.jobs.scoring import read_snapshot
 from reefwright.plans.allocation import pooled_allocation
-from reefwright.plans.candidates import screen_snapshot, with_values
+from reefwright.plans.candidates import REJECTED, accepted, rejected, screen_snapshot
 from reefwright.plans.costing import PLAN_LINE, SUMMARY, cost_lines, plan_totals, summarise
 from reefwright.sources.scratch import checkpoint
 from reefwright.sources.stored import StoredTable
 
-REJECTED = "reef_id string, reason string, n_snapshot_rows bigint, unit_cost bigint, max_area bigint"
-
 
 class InfeasiblePlan(ValueError):
     """No plan keeps within the budget."""
@@ -46,11 +44,10 @@ def plan_budget(
         raise InfeasiblePlan(f"{defaults.INFEASIBLE}: the budget of {budget} USD is negative")
     spark = params.sparkSession
     screened = checkpoint(screen_snapshot(read_snapshot(spark, snapshot_path, fallback), params))
-    is_accepted = F.col("reason").isNull()
     money = F.lit(budget).cast("long")
 
     plan = StoredPlan(spark, plan_path)
-    plan.lines.replace(cost_lines(pooled_allocation(with_values(screened.where(is_accepted)), money)))
-    plan.rejected.replace(screened.where(~is_accepted))
+    plan.lines.replace(cost_lines(pooled_allocation(accepted(screened), money)))
+    plan.rejected.replace(rejected(screened))
     plan.summary.replace(summarise(plan_totals(plan.lines.read(), by=[]).withColumn("budget", money), as_of))
     return plan

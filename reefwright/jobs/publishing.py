@@ -10,6 +10,7 @@ from reefwright.ingest.messages import OK, encode_readings, inspect_messages
 from reefwright.ingest.observations import daily_ticks, fill_gaps, parse_responses, requests_for
 from reefwright.risk.daily import period_of
 from reefwright.sources.grid_service import Transport, fetch_responses, http_get
+from reefwright.sources.scans import on_all_cores
 from reefwright.sources.scratch import checkpoint
 from reefwright.sources.stored import StoredTable
 from reefwright.sources.topics import Topic
@@ -25,11 +26,16 @@ def publish_readings(readings: DataFrame, topic: Topic) -> None:
 def ingest_readings(zones: DataFrame, responses: DataFrame, topic: Topic, unit: str = "K") -> None:
     """Publish a reading for every zone and every day that the recorded replies span."""
     ticks = daily_ticks(zones, *period_of(responses))
-    publish_readings(fill_gaps(ticks, parse_responses(responses, unit)), topic)
+    publish_readings(fill_gaps(ticks, parse_responses(on_all_cores(responses), unit)), topic)
 
 
 def poll_zones(
-    zones: DataFrame, base_url: str, topic: Topic, at: datetime | None = None, unit: str = "K", transport: Transport = http_get
+    zones: DataFrame,
+    base_url: str,
+    topic: Topic,
+    at: datetime | None = None,
+    unit: str = "K",
+    transport: Transport = http_get,
 ) -> None:
     """Ask the live service about every zone and publish one reading each, all with the same time."""
     ticks = zones.withColumn("event_time", F.lit(at or datetime.now(timezone.utc)))

@@ -5,6 +5,7 @@ Each returns what it stored. The command line runs the same jobs on lasting path
 
 from datetime import date, datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +52,9 @@ def check_output(spark: SparkSession, data_dir: str) -> DataFrame:
     store_snapshot(Tables(spark, data_dir)["reef_readings"], f"{root.path}/written")
     root.add_folder("empty")
     checks = {target: check_snapshot(spark, f"{root.path}/{target}") for target in ("written", "empty", "missing")}
-    return spark.createDataFrame(
-        [(target, check.found, check.passed, check.n_rows, check.n_files) for target, check in checks.items()],
-        "target string, found boolean, passed boolean, n_rows bigint, n_files bigint",
-    )
+    facts = ("found", "passed", "n_rows", "n_files")
+    rows = [{"target": target} | {fact: getattr(check, fact) for fact in facts} for target, check in checks.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def plan_budget_job(spark: SparkSession, data_dir: str) -> DataFrame:

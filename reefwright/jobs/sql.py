@@ -61,7 +61,8 @@ FROM (SELECT 500000::BIGINT AS budget) LEFT JOIN lines USING (budget) GROUP BY b
 UPSERT_ARCHIVE = f"""
 WITH {ARCHIVE_AND_TOPIC}
 SELECT reef_id, event_time, sst_celsius, bleaching_risk, data_source,
-       CASE WHEN archived THEN 'unchanged' WHEN bool_or(archived) OVER copies THEN 'updated' ELSE 'inserted' END AS change
+       CASE WHEN archived THEN 'unchanged'
+           WHEN bool_or(archived) OVER copies THEN 'updated' ELSE 'inserted' END AS change
 FROM scored WHERE event_time IS NOT NULL WINDOW copies AS (PARTITION BY reef_id, event_time)
 QUALIFY row_number() OVER (copies ORDER BY archived, received_at DESC, msg_id DESC, {BEST_COPY_FIRST}) = 1"""
 

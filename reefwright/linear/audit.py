@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reefwright.linear.problems import AT_LEAST, AT_MOST, NON_NEGATIVE, NON_POSITIVE, TOLERANCE, VALID, dot, has_null, with_shape
+from reefwright.linear.problems import (
+    AT_LEAST,
+    AT_MOST,
+    NON_NEGATIVE,
+    NON_POSITIVE,
+    TOLERANCE,
+    VALID,
+    dot,
+    has_null,
+    with_shape,
+)
 from reefwright.operators.skew import salted_join, tiled_join
 
 RULES_PER_BLOCK = 256
@@ -34,13 +44,20 @@ def audit_points(points: DataFrame, problems: DataFrame, constraints: DataFrame)
         salted_join(points, valid, ["problem_id"], "point_id", "left")
         .select("point_id", "problem_id", F.when(can_judge, in_bounds).alias("in_bounds"))
         .join(violations, "point_id", "left")
-        .select("point_id", "problem_id", n_violations.alias("n_violations"), (n_violations == 0).alias("feasible"), "in_bounds")
+        .select(
+            "point_id",
+            "problem_id",
+            n_violations.alias("n_violations"),
+            (n_violations == 0).alias("feasible"),
+            "in_bounds",
+        )
     )
 
 
 def _is_broken(rule: Column) -> Column:
     excess = dot(rule["coefs"], "coords") - rule["rhs"]
-    return F.when(rule["sense"] == AT_MOST, excess).when(rule["sense"] == AT_LEAST, -excess).otherwise(F.abs(excess)) > TOLERANCE
+    sense = rule["sense"]
+    return F.when(sense == AT_MOST, excess).when(sense == AT_LEAST, -excess).otherwise(F.abs(excess)) > TOLERANCE
 
 
 def _is_out_of_bound(value: Column, bound: Column) -> Column:

@@ -31,7 +31,9 @@ def maximise(gains: pd.Series, rules: pd.Series, signs: pd.Series) -> pd.DataFra
         stack = np.zeros((len(members), height * width))
         for row, flat in zip(stack, rules.iloc[members]):
             row[: len(flat)] = flat
-        status, x, ray = _solve(np.stack(gains.iloc[members]), stack.reshape(-1, height, width), np.stack(signs.iloc[members]))
+        status, x, ray = _solve(
+            np.stack(gains.iloc[members]), stack.reshape(-1, height, width), np.stack(signs.iloc[members])
+        )
         solutions.append(pd.DataFrame({"status": status, "x": list(x), "ray": list(ray)}, index=members))
     return pd.concat(solutions).sort_index()
 
@@ -92,7 +94,9 @@ class _Dictionaries:
             by_label = steps > 4 * (self.height + self.width)
             costs = self.cells[active, goal, :_VALUE]
             column = np.where(costs < -_ZERO, self.nonbasic[active] if by_label else costs, np.inf).argmin(axis=1)
-            rates, room = self.cells[active, :_OBJECTIVE, column], np.maximum(self.cells[active, :_OBJECTIVE, _VALUE], 0)
+            rates, room = self.cells[active, :_OBJECTIVE, column], np.maximum(
+                self.cells[active, :_OBJECTIVE, _VALUE], 0
+            )
             reach = np.divide(room, rates, out=np.full_like(room, np.inf), where=rates > _ZERO)
             tightest = reach <= reach.min(axis=1, keepdims=True) * (1 + _CANCELLED)
             row = np.where(tightest, self.basic[active] if by_label else -rates, np.inf).argmin(axis=1)

@@ -13,7 +13,8 @@ checked AS (
 
 
 def _breaks(left_side: str, right_side: str) -> str:
-    return f"((sense <> '>=' AND {left_side} - {right_side} > 1e-9) OR (sense <> '<=' AND {right_side} - ({left_side}) > 1e-9))"
+    excess = f"{left_side} - {right_side}"
+    return f"((sense <> '>=' AND {excess} > 1e-9) OR (sense <> '<=' AND {excess} < -1e-9))"
 
 
 _CORNERS = f"""{_CHECKED},
@@ -24,14 +25,17 @@ lines AS (
     SELECT problem_id, coefs[1] AS a1, coefs[2] AS a2, rhs AS b FROM rules SEMI JOIN planar USING (problem_id)
     UNION SELECT problem_id, 1, 0, 0 FROM planar UNION SELECT problem_id, 0, 1, 0 FROM planar),
 crossings AS (
-    SELECT problem_id, p.a1 * q.a2 - p.a2 * q.a1 AS det, (p.b * q.a2 - p.a2 * q.b) / det AS u, (p.a1 * q.b - p.b * q.a1) / det AS v
+    SELECT problem_id, p.a1 * q.a2 - p.a2 * q.a1 AS det, (p.b * q.a2 - p.a2 * q.b) / det AS u,
+           (p.a1 * q.b - p.b * q.a1) / det AS v
     FROM lines p JOIN lines q USING (problem_id) WHERE det >= 1e-9),
-points AS (SELECT problem_id, greatest(u, 0) AS u, greatest(v, 0) AS v FROM crossings c WHERE c.u >= -1e-9 AND c.v >= -1e-9),
+points AS (
+    SELECT problem_id, greatest(u, 0) AS u, greatest(v, 0) AS v FROM crossings c WHERE c.u >= -1e-9 AND c.v >= -1e-9),
 corners AS (
     SELECT problem_id, direction, round(u, 9) AS x1, round(v, 9) AS x2, min(c1 * u + c2 * v) AS f
     FROM points JOIN planar USING (problem_id)
     WHERE NOT EXISTS (
-        SELECT 1 FROM rules WHERE rules.problem_id = points.problem_id AND {_breaks("coefs[1] * u + coefs[2] * v", "rhs")})
+        SELECT 1 FROM rules WHERE rules.problem_id = points.problem_id
+            AND {_breaks("coefs[1] * u + coefs[2] * v", "rhs")})
     GROUP BY ALL)"""
 
 VALIDATE_PROBLEMS = f"WITH {_CHECKED} SELECT problem_id, n_vars, n_constraints, shape AS status FROM checked"
@@ -41,18 +45,22 @@ WITH {_CHECKED},
 judged AS MATERIALIZED (
     SELECT point_id, problem_id, coords, bounds FROM lp_points JOIN checked USING (problem_id)
     WHERE shape = 'ok' AND len(coords) = n_vars AND list_count(coords) = n_vars),
-terms AS (SELECT point_id, row_no, sense, rhs, unnest(coefs) * unnest(coords) AS term FROM judged LEFT JOIN rules USING (problem_id)),
+terms AS (
+    SELECT point_id, row_no, sense, rhs, unnest(coefs) * unnest(coords) AS term FROM judged
+    LEFT JOIN rules USING (problem_id)),
 sides AS (SELECT point_id, sense, rhs, sum(term) AS lhs FROM terms GROUP BY point_id, row_no, sense, rhs),
 broken AS (SELECT point_id, count(*) FILTER ({_breaks("lhs", "rhs")}) AS n_violations FROM sides GROUP BY point_id),
 bounded AS (
-    SELECT point_id, bool_and(CASE bound WHEN 'free' THEN true WHEN '<=0' THEN x <= 1e-9 ELSE x >= -1e-9 END) AS in_bounds
+    SELECT point_id, bool_and(CASE bound WHEN 'free' THEN true WHEN '<=0' THEN x <= 1e-9 ELSE x >= -1e-9 END)
+        AS in_bounds
     FROM (SELECT point_id, unnest(coords) AS x, unnest(bounds) AS bound FROM judged) GROUP BY point_id)
 SELECT point_id, problem_id, n_violations, n_violations = 0 AS feasible, in_bounds
 FROM lp_points LEFT JOIN broken USING (point_id) LEFT JOIN bounded USING (point_id)"""
 
 FEASIBLE_VERTICES = f"""
 WITH {_CORNERS}
-SELECT problem_id, (row_number() OVER (PARTITION BY problem_id ORDER BY x1, x2))::INT AS vertex_no, x1, x2, round(f, 9) AS f_value
+SELECT problem_id, (row_number() OVER (PARTITION BY problem_id ORDER BY x1, x2))::INT AS vertex_no, x1, x2,
+       round(f, 9) AS f_value
 FROM corners"""
 
 BEST_VERTEX = f"""
@@ -65,7 +73,8 @@ rays AS (
     SELECT problem_id, max(direction * (c1 * abs(a2) + c2 * abs(a1))) AS gain
     FROM lines JOIN planar USING (problem_id)
     WHERE a1 * a2 <= 0 AND a1 <> a2 AND NOT EXISTS (
-        SELECT 1 FROM rules WHERE rules.problem_id = lines.problem_id AND {_breaks("coefs[1] * abs(a2) + coefs[2] * abs(a1)", "0")})
+        SELECT 1 FROM rules WHERE rules.problem_id = lines.problem_id
+            AND {_breaks("coefs[1] * abs(a2) + coefs[2] * abs(a1)", "0")})
     GROUP BY problem_id),
 solved AS (
     SELECT problem_id, CASE WHEN gain > 1e-9 THEN NULL ELSE best END AS point,

@@ -76,7 +76,9 @@ def forecast_sst(daily: DataFrame) -> tuple[Coefficients, DataFrame]:
 def onset_features(daily: DataFrame) -> DataFrame:
     """Add how far the day's value and recent means lie below the threshold, limited to where it matters."""
     margins = {days: defaults.BLEACHING_SST - _trailing_mean(days) for days in (1, 7, 28)}
-    return daily.withColumns({f"margin_{days}": F.least(F.greatest(gap, F.lit(-1.0)), F.lit(3.0)) for days, gap in margins.items()})
+    return daily.withColumns(
+        {f"margin_{days}": F.least(F.greatest(gap, F.lit(-1.0)), F.lit(3.0)) for days, gap in margins.items()}
+    )
 
 
 def onset_probability(model: Coefficients) -> Column:
@@ -85,7 +87,7 @@ def onset_probability(model: Coefficients) -> Column:
 
 
 def predict_heat_onset(daily: DataFrame) -> tuple[Coefficients, DataFrame]:
-    """Learn whether a cool zone turns hot within a week, and predict it for the last four weeks with a known outcome."""
+    """Learn whether a cool zone turns hot within a week, and predict it for the last four weeks of known outcomes."""
     coming_peak = F.max("daily_sst").over(zone_calendar().rangeBetween(1, ONSET_HORIZON_DAYS))
     series = checkpoint(onset_features(daily.withColumn("crossed", is_hot(coming_peak))))
     horizon = timedelta(days=ONSET_HORIZON_DAYS)

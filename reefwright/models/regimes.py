@@ -35,7 +35,8 @@ def thermal_regimes(daily: DataFrame, n_regimes: int = 5, seed: int = 7) -> tupl
         .where(F.col("n_days") >= MIN_DAYS)
         .drop("n_days")
     )
-    n_zones, offset, spread = zones.agg(F.count("*"), F.array(*map(F.avg, _TRAITS)), F.array(*map(F.stddev_pop, _TRAITS))).first()
+    moments = [F.array(*map(moment, _TRAITS)) for moment in (F.avg, F.stddev_pop)]
+    n_zones, offset, spread = zones.agg(F.count("*"), *moments).first()
     if n_zones == 0:
         return daily.sparkSession.createDataFrame([], REGIME_MODEL), zones.withColumn("regime", F.lit(0))
 
@@ -48,6 +49,8 @@ def thermal_regimes(daily: DataFrame, n_regimes: int = 5, seed: int = 7) -> tupl
     coolest_first = [centre for centre, _ in groupby(sorted(centres))]
     regime = F.lit([coolest_first.index(centre) for centre in centres])[F.col("prediction")]
     model = daily.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(coolest_first)).alias("regime", "centre"), F.lit(offset).alias("offset"), F.lit(scale).alias("scale")
+        F.posexplode(F.lit(coolest_first)).alias("regime", "centre"),
+        F.lit(offset).alias("offset"),
+        F.lit(scale).alias("scale"),
     )
     return model, fitted.transform(points).select(*zones.columns, regime.alias("regime"))

@@ -13,9 +13,12 @@ samples AS (
     SELECT date_trunc('month', day)::DATE AS month, CASE WHEN lat >= 0 THEN 'north' ELSE 'south' END AS hemisphere,
            abs(lat) AS x, sst_celsius AS y
     FROM measured WHERE lat IS NOT NULL),
-fits AS (SELECT month, hemisphere, regr_intercept(y, x) AS a, regr_slope(y, x) AS b FROM samples GROUP BY ALL HAVING min(x) < max(x))
+fits AS (
+    SELECT month, hemisphere, regr_intercept(y, x) AS a, regr_slope(y, x) AS b
+    FROM samples GROUP BY ALL HAVING min(x) < max(x))
 SELECT month, hemisphere, count(*) AS n_readings, {_denoised("a", "intercept")}, {_denoised("b", "slope")},
-       {_denoised("sqrt(avg(pow(y - a - b * x, 2)))", "rmse")}, {_denoised("sqrt(avg(pow(y - 28 + 0.1 * x, 2)))", "fixed_rmse")}
+       {_denoised("sqrt(avg(pow(y - a - b * x, 2)))", "rmse")},
+              {_denoised("sqrt(avg(pow(y - 28 + 0.1 * x, 2)))", "fixed_rmse")}
 FROM samples JOIN fits USING (month, hemisphere) GROUP BY month, hemisphere, a, b"""
 
 ZONE_WARMING_TREND = f"""

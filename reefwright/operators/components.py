@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reefwright.operators.shipping import ship_with_tasks
-from reefwright.sources.scratch import checkpoint
+from reefwright.sources.scratch import checkpoint, fits_one_task
 
 ship_with_tasks(__name__)
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, _depth: int = 0) -> DataFrame:
             yield stars_of(np.concatenate(pairs), _depth)
 
     stars = checkpoint(edges.repartitionByRange("a", "b").mapInPandas(contract, "node bigint, component bigint"))
-    if stars.rdd.getNumPartitions() <= 1:
+    if fits_one_task(stars):
         return stars
 
     # A node has at most one centre per task, and a centre at most one task's nodes: no key is hot.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefwright.functions.exact import ColumnOrName
-from reefwright.sources.scratch import checkpoint
+from reefwright.sources.scratch import checkpoint, fits_one_task
 
 _SLICE = "_slice"
 
@@ -46,7 +46,7 @@ def with_running(
 
 def _with_carried(sliced: DataFrame, by: Sequence[str], aggregates: _Aggregates) -> DataFrame:
     """Add, as ``_carried_<name>``, each aggregate over the group's rows in earlier slices."""
-    if sliced.rdd.getNumPartitions() <= 1:
+    if fits_one_task(sliced):
         return sliced.withColumns({f"_carried_{name}": F.lit(None) for name in aggregates})
 
     place = F.struct(*by, _SLICE)

@@ -8,16 +8,18 @@ row, so that a retried task sends every row to the same place.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reefwright.sources.scratch import checkpoint
+from reefwright.sources.scratch import checkpoint, fits_one_task
 
 ROWS_PER_SALT = 100_000
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
 
+_MERGE_LANES = 256
+
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_ways"))
@@ -68,8 +70,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def merge_lane() -> Column:
+    """An extra grouping key that lets many tasks merge the sketches of a large scan before one task does."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
+
 def with_group_values(rows: DataFrame, by: Sequence[str], row_id: str, **aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's whole group, without a window that holds the group in one task."""
+    """Add plain aggregates of each row's group, without sending a hot group to one task. Keys must not be null."""
     rows = checkpoint(rows)
+    if fits_one_task(rows):
+        return rows.withColumns({name: value.over(Window.partitionBy(*by)) for name, value in aggregates.items()})
     per_group = rows.groupBy(*by).agg(*[value.alias(name) for name, value in aggregates.items()])
     return salted_join(rows, per_group, by, row_id)

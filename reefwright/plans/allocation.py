@@ -23,7 +23,9 @@ def best_value_first() -> list[Column]:
     return [F.desc("value_per_usd"), F.desc("weight"), F.asc("reef_id")]
 
 
-def funding_order(candidates: DataFrame, by: Sequence[str] = BY_PORTFOLIO, need: ColumnOrName = "full_cost") -> DataFrame:
+def funding_order(
+    candidates: DataFrame, by: Sequence[str] = BY_PORTFOLIO, need: ColumnOrName = "full_cost"
+) -> DataFrame:
     """Add ``funding_rank`` and ``cost_before``, the money that better-ranked zones ``need``."""
     return with_running(candidates, by, best_value_first(), rank="funding_rank", sum_before={"cost_before": need})
 
@@ -62,7 +64,9 @@ def allocate_funds(candidates: DataFrame, by: Sequence[str] = BY_PORTFOLIO) -> D
     """Allocate money instead of area: highest risk first, each zone up to the ``cap`` it can absorb."""
     capped = candidates.withColumn("cap", F.coalesce("max_funds", "full_cost")).where(F.col("cap") >= 0)
     ordered = with_running(capped, by, [F.desc("risk_score"), "reef_id"], sum_before={"cost_before": "cap"})
-    return ordered.withColumns({"status": plan_status(has_plan()), "funds": F.when(has_plan(), _granted("cap", "budget"))})
+    return ordered.withColumns(
+        {"status": plan_status(has_plan()), "funds": F.when(has_plan(), _granted("cap", "budget"))}
+    )
 
 
 def allocate_with_minimums(candidates: DataFrame, by: Sequence[str] = BY_PORTFOLIO) -> DataFrame:
@@ -73,10 +77,9 @@ def allocate_with_minimums(candidates: DataFrame, by: Sequence[str] = BY_PORTFOL
     committed = F.col("unit_cost") * F.col("min_area")
     extra = F.col("full_cost") - committed
     ordered = funding_order(candidates.withColumn("min_area", F.greatest("min_area", F.lit(0))), by, extra)
-    checked = with_group_values(
-        ordered, by, "reef_id", spare=F.max("budget") - F.sum(committed), within_caps=F.bool_and(extra >= 0)
-    )
-    return _with_spend(checked, committed + _granted(extra, "spare"), F.col("within_caps") & (F.col("spare") >= 0))
+    checked = with_group_values(ordered, by, "reef_id", committed=F.sum(committed), least_extra=F.min(extra))
+    spare = F.col("budget") - F.col("committed")
+    return _with_spend(checked, committed + _granted(extra, spare), (F.col("least_extra") >= 0) & (spare >= 0))
 
 
 def total_of_budgets(portfolios: DataFrame) -> Column:
@@ -118,5 +121,7 @@ def proportional_funds(candidates: DataFrame, by: Sequence[str] = BY_PORTFOLIO)
     full_caps = F.col("all_caps") - F.col("later_caps") - F.col("cap")
     level = (F.col("budget") - full_caps) / (F.col("later_shares") + F.col("shares"))
     levelled = with_group_values(sized, by, "reef_id", level=F.max(level))
-    funds = F.when(F.col("budget") >= F.col("all_caps"), F.col("cap")).otherwise(F.least("cap", F.col("level") * F.col("shares")))
+    funds = F.when(F.col("budget") >= F.col("all_caps"), F.col("cap")).otherwise(
+        F.least("cap", F.col("level") * F.col("shares"))
+    )
     return levelled.select(*candidates.columns, "cap", funds.alias("funds"))

@@ -11,9 +11,12 @@ from reefwright import defaults
 from reefwright.functions.exact import to_units
 from reefwright.functions.thermal import objective_weight
 from reefwright.ingest.catalogue import attach_params, has_usable_params
+from reefwright.schemas import column_names
 
 BY_PORTFOLIO = ("portfolio_id",)
 
+REJECTED = "reef_id string, reason string, risk_score double, n_snapshot_rows bigint, unit_cost bigint, max_area bigint"
+
 
 def with_default_budget(portfolios: DataFrame) -> DataFrame:
     """The portfolios, with the standard budget where none was entered."""
@@ -58,3 +61,13 @@ def screen_snapshot(snapshot: DataFrame, params: DataFrame) -> DataFrame:
     )
     reason = F.when(F.col("n_snapshot_rows") > 1, "several_identities").when(~has_usable_params(), "bad_params")
     return attach_params(zones, params.select("reef_id", "unit_cost", "max_area")).withColumn("reason", reason)
+
+
+def accepted(screened: DataFrame) -> DataFrame:
+    """The candidates among the zones of a screened snapshot."""
+    return with_values(screened.where(F.col("reason").isNull()).drop("reason", "n_snapshot_rows"))
+
+
+def rejected(screened: DataFrame) -> DataFrame:
+    """The other zones of a screened snapshot, each with the highest risk of its rows."""
+    return screened.where(F.col("reason").isNotNull()).select(column_names(REJECTED))

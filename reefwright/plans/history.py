@@ -36,7 +36,9 @@ def plan_changes(old_readings: DataFrame, new_readings: DataFrame, plannable: Da
         return F.max(F.when(F.col("stage") == stage, F.col(figure)))
 
     before, after = F.col("spend_before"), F.col("spend_after")
-    change = F.when(before == after, "same").when(before == 0, "funded").when(after == 0, "dropped").otherwise("resized")
+    change = (
+        F.when(before == after, "same").when(before == 0, "funded").when(after == 0, "dropped").otherwise("resized")
+    )
     return (
         _plan_each("stage", scores, plannable)
         .groupBy("reef_id", "portfolio_id")

@@ -4,8 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefwright.ingest.messages import decode_messages
-from reefwright.plans import allocation, candidates, costing, history, proposals, stored, two_limits, what_if, whole_zones
-from reefwright.risk.snapshot import zone_scores
+from reefwright.plans import (
+    allocation,
+    candidates,
+    costing,
+    history,
+    proposals,
+    stored,
+    two_limits,
+    what_if,
+    whole_zones,
+)
+from reefwright.risk.snapshot import zone_risk, zone_scores
 from reefwright.sources.scratch import new_folder
 from reefwright.sources.tables import Tables
 
@@ -20,6 +30,10 @@ def _candidates(tables: Tables, *extras: str) -> DataFrame:
     return candidates.plan_candidates(zone_scores(tables["reef_readings"]), _plannable(tables).drop(*unwanted))
 
 
+def _screened(tables: Tables) -> DataFrame:
+    return candidates.screen_snapshot(zone_risk(tables["reef_readings"]), tables["zone_params"])
+
+
 def _plan_lines(tables: Tables, *extras: str) -> DataFrame:
     return costing.cost_lines(allocation.allocate_budget(_candidates(tables, *extras)))
 
@@ -116,6 +130,17 @@ def budget_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.budget_scenarios(_candidates(tables), tables["scenarios"])
 
 
+def worldwide_budget_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of the planning job's one plan under every trial budget, to compare them at a glance."""
+    tables = Tables(spark, data_dir)
+    return what_if.budget_scenarios(candidates.accepted(_screened(tables)), tables["scenarios"], by=[])
+
+
+def rejected_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that the planning job sets aside, why, and how much risk goes unplanned until they are fixed."""
+    return candidates.rejected(_screened(Tables(spark, data_dir)))
+
+
 def impact_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's curve of impact against budget, to read any budget off without planning."""
     return what_if.impact_frontier(_candidates(Tables(spark, data_dir)))

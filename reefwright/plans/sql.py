@@ -1,7 +1,18 @@
 """The portfolio plans restated in DuckDB SQL, for the tests."""
 
 from reefwright import sql_parts
-from reefwright.sql_parts import ARCHIVE, ARCHIVE_AND_TOPIC, CANDIDATES, SUMMARY_FIGURES, ZONE_RISKS, allocated, half_even, mean_e4
+from reefwright.sql_parts import (
+    ARCHIVE,
+    ARCHIVE_AND_TOPIC,
+    CANDIDATES,
+    SNAPSHOT,
+    SNAPSHOT_CANDIDATES,
+    SUMMARY_FIGURES,
+    ZONE_RISKS,
+    allocated,
+    half_even,
+    mean_e4,
+)
 
 _CANDIDATES = f"{ARCHIVE}, {ZONE_RISKS}, {CANDIDATES}"
 _PLANS = f"{_CANDIDATES}, {allocated()}"
@@ -40,7 +51,8 @@ SELECT portfolio_id, budget, {SUMMARY_FIGURES}
 FROM budgets LEFT JOIN lines USING (portfolio_id, budget) GROUP BY portfolio_id, budget"""
 
 SPEND_SHARE = f"""
-WITH {_PLANS}, funded AS (SELECT *, sum(cost_e2) OVER (PARTITION BY portfolio_id) AS spent_e2 FROM lines WHERE area_e2 > 0)
+WITH {_PLANS},
+funded AS (SELECT *, sum(cost_e2) OVER (PARTITION BY portfolio_id) AS spent_e2 FROM lines WHERE area_e2 > 0)
 SELECT portfolio_id, reef_id, name, area_restored, cost_used, budget_pct, impact,
        {half_even("1000 * cost_e2", "spent_e2")} / 1e1 AS spend_pct
 FROM funded"""
@@ -70,13 +82,15 @@ SELECT portfolio_id, reef_id, min_area, CASE WHEN spend IS NULL THEN 'Infeasible
 FROM spent"""
 
 POOLED_ALLOCATION = f"""
-WITH {_CANDIDATES}, pooled AS (SELECT * REPLACE ({_ALL_BUDGETS} AS budget) FROM candidates), {allocated("budget", "pooled")}
+WITH {_CANDIDATES},
+pooled AS (SELECT * REPLACE ({_ALL_BUDGETS} AS budget) FROM candidates), {allocated("budget", "pooled")}
 SELECT reef_id, portfolio_id, funding_rank, spend, area FROM allocated"""
 
 NESTED_ALLOCATION = f"""
 WITH {_PLANS}, claims AS (SELECT * EXCLUDE (spend, area), coalesce(spend, 0) AS claim FROM allocated),
 granted AS (
-    SELECT *, greatest(0, least(claim, {_ALL_BUDGETS} // 2 + claim - sum(claim) OVER ({_ORDER})))::BIGINT AS spend FROM claims)
+    SELECT *, greatest(0, least(claim, {_ALL_BUDGETS} // 2 + claim - sum(claim) OVER ({_ORDER})))::BIGINT AS spend
+    FROM claims)
 SELECT reef_id, portfolio_id, spend, spend / unit_cost AS area FROM granted"""
 
 PROPORTIONAL_FUNDS = f"""
@@ -88,7 +102,8 @@ zones AS (
     GROUP BY a.portfolio_id, a.reef_id, a.budget, a.weight_e4, a.full_cost)
 SELECT portfolio_id, reef_id, cap,
        CASE WHEN is_full THEN cap
-            ELSE weight_e4 * (budget - sum(cap * is_full::INT) OVER whole) / sum(weight_e4 * (NOT is_full)::INT) OVER whole
+            ELSE weight_e4 * (budget - sum(cap * is_full::INT) OVER whole)
+                 / sum(weight_e4 * (NOT is_full)::INT) OVER whole
        END::DOUBLE AS funds
 FROM zones WINDOW whole AS (PARTITION BY portfolio_id)"""
 
@@ -96,11 +111,26 @@ BUDGET_SCENARIOS = f"""
 WITH {_CANDIDATES}, trials AS (SELECT c.* EXCLUDE (budget), s.* FROM candidates c, scenarios s),
 {allocated("scenario_id, portfolio_id", "trials")}
 SELECT scenario_id, portfolio_id, budget, {SUMMARY_FIGURES}
-FROM (SELECT DISTINCT scenario_id, portfolio_id, budget FROM trials) LEFT JOIN lines USING (scenario_id, portfolio_id, budget)
+FROM (SELECT DISTINCT scenario_id, portfolio_id, budget FROM trials)
+LEFT JOIN lines USING (scenario_id, portfolio_id, budget)
 GROUP BY scenario_id, portfolio_id, budget"""
 
+WORLDWIDE_BUDGET_SCENARIOS = f"""
+WITH {ARCHIVE}, {SNAPSHOT}, {SNAPSHOT_CANDIDATES},
+trials AS (SELECT c.* EXCLUDE (budget), s.* FROM candidates c, scenarios s), {allocated("scenario_id", "trials")}
+SELECT scenario_id, budget, {SUMMARY_FIGURES}
+FROM scenarios LEFT JOIN lines USING (scenario_id, budget) GROUP BY scenario_id, budget"""
+
+REJECTED_ZONES = f"""
+WITH {ARCHIVE}, {SNAPSHOT},
+zones AS (SELECT reef_id, max(avg_risk_score) AS risk_score, count(*) AS n_snapshot_rows FROM snapshot GROUP BY ALL)
+SELECT zones.*, CASE WHEN n_snapshot_rows > 1 THEN 'several_identities' ELSE 'bad_params' END AS reason,
+       coalesce(p.unit_cost, 15000) AS unit_cost, coalesce(p.max_area, 100) AS max_area
+FROM zones LEFT JOIN zone_params p USING (reef_id) WHERE n_snapshot_rows > 1 OR p.unit_cost <= 0 OR p.max_area < 0"""
+
 IMPACT_FRONTIER = f"""
-WITH {_CANDIDATES}, zones AS (SELECT *, weight_e4 / (unit_cost * 10000) AS value_per_usd FROM candidates WHERE max_area > 0)
+WITH {_CANDIDATES},
+zones AS (SELECT *, weight_e4 / (unit_cost * 10000) AS value_per_usd FROM candidates WHERE max_area > 0)
 SELECT DISTINCT portfolio_id, dense_rank() OVER so_far AS step, value_per_usd, count(*) OVER so_far AS n_zones,
        (sum(full_cost) OVER so_far)::BIGINT AS budget, (sum(max_area) OVER so_far)::BIGINT AS total_area,
        sum(risk_e4 * max_area) OVER so_far / 1e4 AS total_impact
@@ -109,7 +139,8 @@ FROM zones WINDOW so_far AS (PARTITION BY portfolio_id ORDER BY value_per_usd DE
 MARGINAL_VALUE = f"""
 WITH {_PLANS},
 waiting AS (
-    SELECT * FROM lines WHERE spend < full_cost QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY funding_rank) = 1),
+    SELECT * FROM lines WHERE spend < full_cost
+    QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY funding_rank) = 1),
 idle AS (SELECT portfolio_id, (budget - sum(spend))::BIGINT AS unspent FROM lines GROUP BY portfolio_id, budget)
 SELECT portfolio_id, reef_id AS next_reef_id, coalesce(weight / unit_cost, 0) AS value_per_usd,
        coalesce(full_cost - spend, 0) AS headroom, unspent
@@ -130,14 +161,16 @@ FROM needs"""
 APPROX_FUNDING_CUTOFF = f"""
 WITH {_CANDIDATES},
 walked AS (
-    SELECT weight / unit_cost AS ratio, sum(full_cost) OVER ({_ORDER}) AS cost, (sum(full_cost) OVER ())::BIGINT AS capacity
+    SELECT weight / unit_cost AS ratio, sum(full_cost) OVER ({_ORDER}) AS cost,
+           (sum(full_cost) OVER ())::BIGINT AS capacity
     FROM candidates)
 SELECT scenario_id, budget, capacity, max(ratio) AS cutoff
 FROM scenarios JOIN walked ON cost >= budget WHERE budget > 0 AND budget < capacity GROUP BY ALL"""
 
 CONSTRAINT_TABLE = f"""
 WITH {_CANDIDATES}
-SELECT portfolio_id, 'budget' AS rule_id, reef_id, unit_cost::DOUBLE AS coef, '<=' AS sense, budget::DOUBLE AS rhs FROM candidates
+SELECT portfolio_id, 'budget' AS rule_id, reef_id, unit_cost::DOUBLE AS coef, '<=' AS sense, budget::DOUBLE AS rhs
+FROM candidates
 UNION ALL SELECT portfolio_id, 'cap:' || reef_id, reef_id, 1, '<=', max_area FROM candidates"""
 
 AUDIT_PLANS = f"""
@@ -145,8 +178,10 @@ WITH {_CANDIDATES}, {_AUDITED}
 SELECT proposal_id, portfolio_id, total_cost, n_violations, n_violations = 0 AS feasible FROM audited"""
 
 RANK_PROPOSALS = f"""
-WITH {_PLANS}, {_AUDITED}, optima AS (SELECT portfolio_id, sum(weight * area) AS best FROM allocated GROUP BY portfolio_id)
-SELECT proposal_id, portfolio_id, objective, coalesce(best, 0) AS best_objective, objective / nullif(best, 0) AS efficiency,
+WITH {_PLANS}, {_AUDITED},
+optima AS (SELECT portfolio_id, sum(weight * area) AS best FROM allocated GROUP BY portfolio_id)
+SELECT proposal_id, portfolio_id, objective, coalesce(best, 0) AS best_objective,
+       objective / nullif(best, 0) AS efficiency,
        row_number() OVER (PARTITION BY portfolio_id ORDER BY objective DESC, proposal_id) AS proposal_rank
 FROM audited LEFT JOIN optima USING (portfolio_id) WHERE n_violations = 0"""
 
@@ -167,7 +202,8 @@ WITH {ARCHIVE},
 known AS (SELECT reef_id, score_e4, unnest(generate_series(day, {_LAST_DAY}, INTERVAL 1 DAY))::DATE AS day FROM scored),
 risks AS (SELECT day, reef_id, {mean_e4("score_e4")} AS risk_e4 FROM known GROUP BY ALL),
 {CANDIDATES}, {allocated("day, portfolio_id")}
-SELECT day, portfolio_id, count(*) AS n_candidates, count(*) FILTER (spend > 0) AS n_funded, sum(spend)::BIGINT AS total_spend,
+SELECT day, portfolio_id, count(*) AS n_candidates, count(*) FILTER (spend > 0) AS n_funded,
+       sum(spend)::BIGINT AS total_spend,
        sum(area * risk_score) AS total_impact, arg_min(reef_id, funding_rank) AS top_reef_id
 FROM lines GROUP BY ALL"""
 

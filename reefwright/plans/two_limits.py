@@ -30,7 +30,6 @@ USD_PER_CREW_KM2 = 16_000
 GRID_BANDS = 64
 
 _RELATIVE_GAP = 1e-9
-_MAX_STEPS = 100
 _SOLVED = "portfolio_id bigint, bundle bigint, fraction double, money_price double, crew_price double, objective double"
 
 
@@ -42,20 +41,38 @@ def allocate_two_limits(candidates: DataFrame, area_limit: Column | None = None)
             "portfolio_id", "reef_id", "weight", "unit_cost", "max_area", "budget", area_limit.alias("area_limit")
         )
     )
+    priced = _priced(zones)
+    finished = []
+    while not (improvable := _improvable(priced)).isEmpty():
+        judged = written_table(salted_join(priced, improvable, BY_PORTFOLIO, "reef_id", "left"))
+        finished.append(judged.where(F.col("forgone").isNull()).drop("forgone"))
+        split = judged.dropna(subset="forgone").withColumn("bundle", F.xxhash64("bundle", F.col("profit") > 0))
+        priced = _priced(split.select(zones.columns))
+    area = F.col("fraction") * F.col("max_area")
+    solved = reduce(DataFrame.unionByName, finished, priced)
+    return solved.select("portfolio_id", "reef_id", area.alias("area"), "area_limit", "objective")
+
+
+def _priced(zones: DataFrame) -> DataFrame:
+    """Add each zone's ``fraction``, and its ``profit`` per km² after paying for money and crews."""
     profit = F.col("weight") - F.col("money_price") * F.col("unit_cost") - F.col("crew_price")
+    solved = salted_join(zones, _solve_bundles(zones), ["portfolio_id", "bundle"], "reef_id")
+    return checkpoint(solved.withColumn("profit", profit))
+
+
+def _improvable(priced: DataFrame) -> DataFrame:
+    """The portfolios that forgo real profit in bundles which mix profitable and unprofitable zones."""
+    profit = F.col("profit")
     forgone = F.col("max_area") * (F.greatest(profit, F.lit(0.0)) - F.col("fraction") * profit)
-    finished = []
-    for _ in range(_MAX_STEPS):
-        priced = checkpoint(salted_join(zones, _solve_bundles(zones), ["portfolio_id", "bundle"], "reef_id"))
-        gaps = priced.groupBy(*BY_PORTFOLIO).agg((F.sum(forgone) > _RELATIVE_GAP * F.max("objective")).alias("improvable"))
-        if gaps.where("improvable").isEmpty():
-            area = F.col("fraction") * F.col("max_area")
-            solved = reduce(DataFrame.unionByName, finished, priced)
-            return solved.select("portfolio_id", "reef_id", area.alias("area"), "area_limit", "objective")
-        judged = written_table(salted_join(priced, gaps, BY_PORTFOLIO, "reef_id"))
-        finished.append(judged.where(~F.col("improvable")).drop("improvable"))
-        zones = judged.where("improvable").withColumn("bundle", F.xxhash64("bundle", profit > 0)).select(zones.columns)
-    raise ArithmeticError(f"some plans were still improving after {_MAX_STEPS} steps")
+    is_mixed = (F.min(profit) <= 0) & (F.max(profit) > 0)
+    return (
+        priced.groupBy("portfolio_id", "objective", "bundle")
+        .agg(F.when(is_mixed, F.sum(forgone)).alias("forgone"))
+        .groupBy("portfolio_id", "objective")
+        .agg(F.sum("forgone").alias("forgone"))
+        .where(F.col("forgone") > _RELATIVE_GAP * F.col("objective"))
+        .drop("objective")
+    )
 
 
 def _in_first_bundles(zones: DataFrame) -> DataFrame:
@@ -80,7 +97,8 @@ def _solve_bundles(zones: DataFrame) -> DataFrame:
                 for row in batch.itertuples()
             ]
             solved = pd.DataFrame(solutions, columns=["fraction", "money_price", "crew_price", "objective"])
-            yield solved.assign(portfolio_id=batch["portfolio_id"], bundle=batch["bundles"]).explode(["bundle", "fraction"])
+            solved = solved.assign(portfolio_id=batch["portfolio_id"], bundle=batch["bundles"])
+            yield solved.explode(["bundle", "fraction"])
 
     amounts = F.array(*[F.sum(F.col("max_area") * per_km2) for per_km2 in (F.col("weight"), F.col("unit_cost"), 1)])
     return (
@@ -113,8 +131,7 @@ def _best_fractions(
 
     too_much, money_price = greedy(0.0)
     if too_much @ area <= area_limit:
-        # With nothing to spend, any price at which no zone is profitable proves the empty plan optimal.
-        return too_much, money_price if budget > 0 else 2 * money_price, 0.0, too_much @ value
+        return too_much, money_price, 0.0, too_much @ value
     too_little = np.zeros_like(value)
     while True:
         difference = too_much - too_little
@@ -122,5 +139,5 @@ def _best_fractions(
         plan, money_price = greedy(crew_price)
         if (plan - too_much) @ (value - crew_price * area) <= 1e-12 * (too_much @ value):
             mix = too_little + difference * (area_limit - too_little @ area) / (difference @ area)
-            return np.clip(mix, 0, 1), money_price, crew_price if area_limit > 0 else 2 * crew_price, mix @ value
+            return np.clip(mix, 0, 1), money_price, crew_price, mix @ value
         too_much, too_little = (plan, too_little) if plan @ area > area_limit else (too_much, plan)

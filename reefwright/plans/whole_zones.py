@@ -35,10 +35,10 @@ def select_whole_zones(candidates: DataFrame, tolerance: float = 0.01) -> DataFr
     fits = F.col("full_cost").between(1, F.col("budget"))
     zones = candidates.where(has_plan()).withColumn("full_value", from_units(to_units("weight") * F.col("max_area")))
     ordered = funding_order(zones, need=F.when(fits, F.col("full_cost")))
-    greedy_value = F.sum(F.when(F.col("cost_before") + F.col("full_cost") <= F.col("budget"), F.col("full_value")))
+    greedy_value = F.when(F.col("cost_before") + F.col("full_cost") <= F.col("budget"), F.col("full_value"))
     options = with_group_values(
-        ordered.where(fits), BY_PORTFOLIO, "reef_id", lot_value=part * F.greatest(greedy_value, F.max("full_value"))
-    )
+        ordered.where(fits), BY_PORTFOLIO, "reef_id", greedy=F.sum(greedy_value), best_single=F.max("full_value")
+    ).withColumn("lot_value", part * F.greatest("greedy", "best_single"))
     in_lots = _in_lots(options, part)
     decided = salted_join(in_lots, _choose_lots(in_lots, part), BY_PORTFOLIO, "reef_id")
     selected = _top_up(decided.withColumn("chosen", F.array_contains("chosen", F.col("lot")).eqNullSafe(True)))
@@ -60,7 +60,9 @@ def _in_lots(options: DataFrame, part: float) -> DataFrame:
     )
     lot = F.when(is_small, -F.floor("class_size")).otherwise(F.col("funding_rank"))
     affordable = F.col("class_cost") + F.col("full_cost") <= F.col("budget")
-    return walked.select("portfolio_id", "reef_id", "budget", "full_cost", "full_value", F.when(affordable, lot).alias("lot"))
+    return walked.select(
+        "portfolio_id", "reef_id", "budget", "full_cost", "full_value", F.when(affordable, lot).alias("lot")
+    )
 
 
 def _choose_lots(in_lots: DataFrame, part: float) -> DataFrame:

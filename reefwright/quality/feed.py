@@ -1,11 +1,14 @@
 """The health of the message topic."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reefwright import defaults
 from reefwright.functions.utc import utc_day
 from reefwright.ingest.messages import MALFORMED, MISSING_KEY, decode_messages, inspect_messages, is_late
+from reefwright.operators.skew import merge_lane
 
 
 def feed_health(messages: DataFrame) -> DataFrame:
@@ -55,14 +58,20 @@ def _new_values_per_day(messages: DataFrame) -> DataFrame:
 def heavy_senders(messages: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The zones that send at least ``share`` of the readings, and none below ``share - error``.
 
-    One pass fills a frequent-items sketch of fixed size. Its counts are off by at most 3.5 divided by
+    One pass fills frequent-items sketches of fixed size. Their counts are off by at most 3.5 divided by
     the number of counters, as a share of all readings; that is kept under half of ``error``.
     """
-    cutoff = share - error / 2
-    top = F.call_function("approx_top_k", F.col("reef_id"), F.lit(int(1 / (share - error)) + 1), F.lit(round(8 / error)))
+    n_counters, most_senders = F.lit(round(8 / error)), F.lit(math.ceil(1 / (share - error)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("reef_id"), n_counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_counters)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_senders)
     return (
         decode_messages(messages)
-        .agg(top.alias("top"), F.count("*").alias("n_total"))
-        .select(F.inline("top").alias("reef_id", "approx_count"), "n_total")
-        .where(F.col("approx_count") >= cutoff * F.col("n_total"))
+        .groupBy(merge_lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # Grouping gives an empty topic no row, where combining no sketches would fail.
+        .groupBy(F.lit("topic"))
+        .agg(merged.alias("sketch"), F.sum("n").alias("n_total"))
+        .select(F.inline(top).alias("reef_id", "approx_count"), "n_total")
+        .where(F.col("approx_count") >= (share - error / 2) * F.col("n_total"))
     )

@@ -12,10 +12,12 @@ from reefwright.functions.utc import utc_month
 from reefwright.ingest.messages import drop_unkeyed
 from reefwright.operators.running import with_running
 from reefwright.risk.daily import dated
-from reefwright.sources.scratch import written_table
+from reefwright.sources.scratch import checkpoint, written_table
 
 MEASURES = ("sst_celsius", "bleaching_risk", "data_source")
 
+_ID_HASHES = 2**22
+
 
 def dedup_readings(readings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One reading per zone and time, with the number of rows it stands for.
@@ -25,7 +27,9 @@ def dedup_readings(readings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     further columns to take from the winner.
     """
     sst, bleaching, source = map(F.col, MEASURES)
-    drawbacks = [sst.isNull(), ~source.eqNullSafe(defaults.MEASURED), -sst, bleaching.isNull(), -bleaching, source.isNull()]
+    drawbacks = [
+        sst.isNull(), ~source.eqNullSafe(defaults.MEASURED), -sst, bleaching.isNull(), -bleaching, source.isNull()
+    ]
     best = F.min(F.struct(*drawbacks, *MEASURES, *also))
     return (
         dated(readings)
@@ -95,21 +99,31 @@ def sst_outliers(readings: DataFrame, max_deviation: float = 3.0) -> DataFrame:
 def zone_identity_changes(readings: DataFrame) -> DataFrame:
     """The history of each zone's name and position, as numbered versions with their validity.
 
-    Most zones only ever had one identity, and an aggregate settles them. Just the readings of the
-    others are put in time order.
+    Most zones only ever had one identity, and an aggregate settles them. The readings of the others are
+    picked out by a hash of their id, which bounds the broadcast and at worst lets a few more through,
+    and only those are put in time order.
     """
     sightings = readings.select(*schemas.ZONE_IDENTITY, "event_time").dropna()
     identity = F.struct("name", "lat", "lon")
-    zones = written_table(
+    zones = checkpoint(
         sightings.groupBy(*schemas.ZONE_IDENTITY)
         .agg(F.min("event_time").alias("event_time"))
         .groupBy("reef_id")
-        .agg(F.min(F.struct("event_time", identity.alias("identity"))).alias("first"), F.count("*").alias("n_identities"))
+        .agg(F.min(F.struct("event_time", identity.alias("identity"))).alias("first"), F.count("*").alias("n"))
+    )
+    id_hash = F.pmod(F.xxhash64("reef_id"), _ID_HASHES).alias("id_hash")
+    changed = F.broadcast(zones.where(F.col("n") > 1).select(id_hash).distinct())
+    ticks = (
+        sightings.select("*", id_hash)
+        .join(changed, "id_hash", "semi")
+        .groupBy("reef_id", "event_time")
+        .agg(F.min(identity).alias("identity"))
+    )
+    changes = (
+        with_running(ticks, ["reef_id"], ["event_time"], max_before={"previous": F.struct("event_time", "identity")})
+        .where(F.col("identity") != F.col("previous.identity"))
+        .drop("previous")
     )
-    changed = written_table(zones.where(F.col("n_identities") > 1).select("reef_id"))
-    ticks = sightings.join(changed, "reef_id", "semi").groupBy("reef_id", "event_time").agg(F.min(identity).alias("identity"))
-    with_previous = with_running(ticks, ["reef_id"], ["event_time"], max_before={"previous": F.struct("event_time", "identity")})
-    changes = with_previous.where(F.col("identity") != F.col("previous.identity")).drop("previous")
 
     starts = zones.select("reef_id", "first.*").unionByName(changes)
     versions = with_running(starts, ["reef_id"], ["event_time"], rank="version")

@@ -61,7 +61,8 @@ span AS (
     SELECT (min(event_time) AT TIME ZONE 'UTC')::DATE AS opens, (max(event_time) AT TIME ZONE 'UTC')::DATE AS closes
     FROM reef_readings),
 expected AS (
-    SELECT reef_id, opens, closes, unnest(generate_series(opens, closes, INTERVAL 1 DAY))::DATE AS day FROM reef_zones, span),
+    SELECT reef_id, opens, closes, unnest(generate_series(opens, closes, INTERVAL 1 DAY))::DATE AS day
+    FROM reef_zones, span),
 silent AS (
     SELECT *, day - (row_number() OVER (PARTITION BY reef_id ORDER BY day))::INT AS run
     FROM expected ANTI JOIN scored USING (reef_id, day))
@@ -73,7 +74,8 @@ FROM silent GROUP BY reef_id, run, opens, closes"""
 INTERPOLATE_GAPS = f"""
 WITH {DAILY},
 calendar AS (
-    SELECT reef_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM daily GROUP BY reef_id)
+    SELECT reef_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM daily GROUP BY reef_id)
 SELECT c.reef_id, c.day, greatest(b.day - a.day - 1, 0)::INT AS gap_days,
        a.daily_sst + (b.daily_sst - a.daily_sst) * (c.day - a.day) / greatest(b.day - a.day, 1) AS sst_celsius
 FROM calendar c

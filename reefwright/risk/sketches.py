@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reefwright.functions.thermal import is_hot
 from reefwright.ingest.messages import drop_unkeyed
+from reefwright.operators.skew import merge_lane
 from reefwright.risk.daily import dated
 from reefwright.risk.windows import WINDOW_DAYS, window_bounds, windows_of_day
 
@@ -31,7 +32,8 @@ def reporting_zones(readings: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     Each reading updates one day's HyperLogLog sketch; a window is the union of its days' sketches.
     """
     zone = F.xxhash64("reef_id")
-    per_day = dated(readings).groupBy("day").agg(
+    by_day = dated(readings).groupBy("day", merge_lane())
+    per_day = by_day.agg(
         F.count("*").alias("n_readings"),
         F.hll_sketch_agg(zone, _HLL_BITS).alias("zones"),
         F.hll_sketch_agg(F.when(is_hot("sst_celsius"), zone), _HLL_BITS).alias("hot_zones"),

@@ -46,7 +46,8 @@ WITH {ARCHIVE},
 monthly AS (
     SELECT reef_id, portfolio_id, date_trunc('month', day)::DATE AS month, {mean_e4("score_e4")} / 1e4 AS risk
     FROM scored JOIN reef_zones USING (reef_id) WHERE day IS NOT NULL AND portfolio_id IS NOT NULL GROUP BY ALL)
-SELECT ['portfolio_month', 'portfolio', 'month', 'all'][1 + grouping(portfolio_id, month)] AS level, portfolio_id, month,
+SELECT ['portfolio_month', 'portfolio', 'month', 'all'][1 + grouping(portfolio_id, month)] AS level, portfolio_id,
+       month,
        count(DISTINCT reef_id) AS n_zones, count(DISTINCT reef_id) FILTER (risk > 0.02) AS n_at_risk,
        avg(risk) AS mean_risk, max(risk) AS max_risk
 FROM monthly GROUP BY CUBE (portfolio_id, month) HAVING count(*) > 0"""
@@ -61,7 +62,9 @@ SELECT reef_id, window_start, window_end, {HEAT_FIGURES} FROM in_weeks GROUP BY
 
 HOT_SPELLS = f"""
 WITH {DAILY},
-hot AS (SELECT *, day - (row_number() OVER (PARTITION BY reef_id ORDER BY day))::INT AS spell FROM daily WHERE daily_sst > 29)
+hot AS (
+    SELECT *, day - (row_number() OVER (PARTITION BY reef_id ORDER BY day))::INT AS spell
+    FROM daily WHERE daily_sst > 29)
 SELECT reef_id, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days, max(daily_sst) AS peak_sst,
        sum(daily_e4 - 290000) / 1e4 AS degree_days
 FROM hot GROUP BY reef_id, spell"""

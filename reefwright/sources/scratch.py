@@ -42,6 +42,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_one_task(checkpointed: DataFrame) -> bool:
+    """Whether Spark, having measured these rows, found them small enough for a single partition."""
+    return checkpointed.rdd.getNumPartitions() <= 1
+
+
 def written_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder.
 

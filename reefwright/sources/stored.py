@@ -30,7 +30,9 @@ class StoredTable:
     ones exist. Versions left by other runs are never touched.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", keep: int | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", keep: int | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema

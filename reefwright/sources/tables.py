@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reefwright import schemas
+from reefwright.sources.scans import scan
 from reefwright.sources.topics import FolderTopic
 
 TABLE_SCHEMAS = {
@@ -35,7 +36,7 @@ class Tables:
         return f"{self.data_dir}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        return scan(self.spark, TABLE_SCHEMAS[table], self.path(table))
 
     @property
     def topic(self) -> FolderTopic:

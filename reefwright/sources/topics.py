@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reefwright import schemas
 from reefwright.sources.files import Folder
+from reefwright.sources.scans import on_all_cores, scan
 
 # A Kafka message's id is its offset times this number plus its partition.
 _MAX_KAFKA_PARTITIONS = 2**16
@@ -51,9 +52,8 @@ class KafkaTopic:
         return self._as_messages(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select("value").write.format("kafka").options(**self._with_connection(topic=self.name)).save(
-            mode="append"
-        )
+        options = self._with_connection(topic=self.name)
+        messages.select("value").write.format("kafka").options(**options).save(mode="append")
 
     def _with_connection(self, **options: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options, **self.options}
@@ -78,10 +78,7 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        messages = self._scan()
-        # Decoding costs far more than reading, so a topic of a few files is first spread over the cores.
-        cores = self.spark.sparkContext.defaultParallelism
-        return messages.repartition(cores) if 2 * messages.rdd.getNumPartitions() <= cores else messages
+        return on_all_cores(self._scan())
 
     def stream(self) -> DataFrame:
         return reduce(DataFrame.unionByName, [self._stream_from(path) for path in self._paths()])
@@ -102,7 +99,7 @@ class FolderTopic:
         return [*self.history, self.path]
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(schemas.MESSAGES).parquet(*self._paths())
+        return scan(self.spark, schemas.MESSAGES, *self._paths())
 
     def _stream_from(self, path: str) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.MESSAGES).options(**self.options)

@@ -38,7 +38,8 @@ def scored(readings: str) -> str:
 
 
 def _number(field: str) -> str:
-    return f"CASE WHEN json_type(body, '$.{field}') IN {JSON_NUMBERS} THEN (body ->> '$.{field}')::DOUBLE END AS {field}"
+    path = f"'$.{field}'"
+    return f"CASE WHEN json_type(body, {path}) IN {JSON_NUMBERS} THEN (body ->> {path})::DOUBLE END AS {field}"
 
 
 def _is_mistyped(field: str) -> str:
@@ -84,7 +85,9 @@ MEASURED = """measured AS (
     SELECT * FROM scored WHERE data_source = 'NOAA_ERDDAP' AND sst_celsius BETWEEN -2 AND 40 AND day IS NOT NULL)"""
 
 DAILY = f"""{ARCHIVE}, {MEASURED},
-daily AS (SELECT reef_id, day, {mean_e4("sst_e4")} AS daily_e4, daily_e4 / 1e4 AS daily_sst FROM measured GROUP BY reef_id, day)"""
+daily AS (
+    SELECT reef_id, day, {mean_e4("sst_e4")} AS daily_e4, daily_e4 / 1e4 AS daily_sst
+    FROM measured GROUP BY reef_id, day)"""
 
 IN_WEEKS = """in_weeks AS (
     SELECT scored.*, (day - back::INT)::TIMESTAMP AT TIME ZONE 'UTC' AS window_start,

@@ -76,7 +76,10 @@ def extend_episodes(episodes: DataFrame, hot_readings: DataFrame) -> DataFrame:
         F.sum("n_readings").alias("n_readings"),
         F.max("peak_sst").alias("peak_sst"),
     ]
-    singles = hot_readings.select("reef_id", "event_time", "event_time", F.lit(1), "sst_celsius").toDF(*episodes.columns)
+    time = F.col("event_time")
+    singles = hot_readings.withColumns(
+        {"first_time": time, "last_time": time, "n_readings": F.lit(1), "peak_sst": F.col("sst_celsius")}
+    )
     days = singles.groupBy("reef_id", utc_day("first_time")).agg(*combined).select(episodes.columns)
 
     in_order = Window.partitionBy("reef_id").orderBy("first_time")

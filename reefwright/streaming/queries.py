@@ -39,7 +39,9 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_windowed_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's final temperature and risk figures for every sliding week that has closed."""
-    return logs.read_log(spark, _drain(spark, data_dir, logs.append_window_figures, topic_ended=True), logs.WINDOW_FIGURES)
+    return logs.read_log(
+        spark, _drain(spark, data_dir, logs.append_window_figures, topic_ended=True), logs.WINDOW_FIGURES
+    )
 
 
 def stream_thermal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ class Output:
         writer = rows.writeStream.format("parquet").option("path", self.path)
         return self._start(writer.partitionBy(split_by) if split_by else writer)
 
-    def replace(self, aggregate: DataFrame, schema: str, derive: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    def replace(
+        self, aggregate: DataFrame, schema: str, derive: Callable[[DataFrame], DataFrame] | None = None
+    ) -> StreamingQuery:
         """Replace a stored table, on every trigger, by a running aggregate or what is derived from it."""
         table = StoredTable(aggregate.sparkSession, self.path, schema, keep=_VERSIONS_KEPT)
 
@@ -38,7 +40,9 @@ class Output:
 
         return self._start(aggregate.writeStream.outputMode("complete").foreachBatch(write))
 
-    def merge(self, rows: DataFrame, schema: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> StreamingQuery:
+    def merge(
+        self, rows: DataFrame, schema: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> StreamingQuery:
         """Replace a stored table by ``combine(stored, batch)``. A batch replayed after a crash is skipped."""
         table = StoredTable(rows.sparkSession, self.path, schema, keep=_VERSIONS_KEPT)
 

@@ -18,38 +18,47 @@ _ON_TIME = "received_at <= event_time + INTERVAL 24 HOURS"
 _IN_CLOSED_WEEKS = f"""{TOPIC}, {IN_WEEKS},
 counted AS (
     SELECT * FROM in_weeks
-    WHERE received_at < window_end + INTERVAL 24 HOURS AND window_end + INTERVAL 24 HOURS <= (SELECT max(event_time) FROM scored))"""
+    WHERE received_at < window_end + INTERVAL 24 HOURS
+        AND window_end + INTERVAL 24 HOURS <= (SELECT max(event_time) FROM scored))"""
 
 STREAM_SCORES_WITHOUT_CLOCK = f"""
-WITH {TOPIC} SELECT msg_id, reef_id, event_time, sst_celsius, bleaching_risk, score_e4 / 1e4 AS risk_score FROM scored"""
+WITH {TOPIC}
+SELECT msg_id, reef_id, event_time, sst_celsius, bleaching_risk, score_e4 / 1e4 AS risk_score FROM scored"""
 
 STREAM_QUARANTINE = f"""
-WITH {MESSAGES} SELECT msg_id, received_at, status, octet_length(value)::INT AS n_bytes FROM messages WHERE status <> 'ok'"""
+WITH {MESSAGES}
+SELECT msg_id, received_at, status, octet_length(value)::INT AS n_bytes FROM messages WHERE status <> 'ok'"""
 
 STREAM_DEDUP = f"""
-WITH {TOPIC} SELECT DISTINCT reef_id, event_time, sst_celsius, bleaching_risk, data_source FROM scored WHERE {_ON_TIME}"""
+WITH {TOPIC}
+SELECT DISTINCT reef_id, event_time, sst_celsius, bleaching_risk, data_source FROM scored WHERE {_ON_TIME}"""
 
 STREAM_WINDOWED_RISK = f"""
 WITH {_IN_CLOSED_WEEKS} SELECT reef_id, window_start, window_end, {PERIOD_FIGURES} FROM counted GROUP BY ALL"""
 
 STREAM_THERMAL_ANOMALIES = f"""
-WITH {_IN_CLOSED_WEEKS} SELECT reef_id, window_start, window_end, {HEAT_FIGURES} FROM counted GROUP BY ALL HAVING n_above > 0"""
+WITH {_IN_CLOSED_WEEKS}
+SELECT reef_id, window_start, window_end, {HEAT_FIGURES} FROM counted GROUP BY ALL HAVING n_above > 0"""
 
 STREAM_ZONE_RISK = f"WITH {TOPIC}, {SNAPSHOT} SELECT * FROM snapshot"
 
 STREAM_LATEST_STATUS = f"""
 WITH {TOPIC}
-SELECT reef_id, msg_id, event_time, sst_celsius, data_source, score_e4 / 1e4 AS risk_score, {label("score_e4")} AS status
+SELECT reef_id, msg_id, event_time, sst_celsius, data_source, score_e4 / 1e4 AS risk_score,
+       {label("score_e4")} AS status
 FROM scored WHERE event_time IS NOT NULL AND sst_celsius IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY reef_id ORDER BY event_time DESC, msg_id DESC) = 1"""
 
 STREAM_HEAT_EPISODES = f"""
 WITH {TOPIC},
 hot AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY reef_id ORDER BY event_time) + INTERVAL 48 HOURS AS after_quiet
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY reef_id ORDER BY event_time) + INTERVAL 48 HOURS
+        AS after_quiet
     FROM scored WHERE sst_celsius > 29 AND {_ON_TIME}),
-numbered AS (SELECT *, count(*) FILTER (after_quiet) OVER (PARTITION BY reef_id ORDER BY event_time) AS episode FROM hot)
-SELECT reef_id, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS n_readings, max(sst_celsius) AS peak_sst
+numbered AS (
+    SELECT *, count(*) FILTER (after_quiet) OVER (PARTITION BY reef_id ORDER BY event_time) AS episode FROM hot)
+SELECT reef_id, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS n_readings,
+       max(sst_celsius) AS peak_sst
 FROM numbered GROUP BY reef_id, episode"""
 
 STREAM_REPLAN = f"""

@@ -60,7 +60,9 @@ def _zones(rng: random.Random) -> list[tuple]:
     across_date_line = [(-17.0, round((179.9 + 0.04 * step + 180) % 360 - 180, 4)) for step in range(12)]
     around_pole = [(89.99, lon) for lon in (-120.0, 0.0, 120.0)]
     scattered = [(round(rng.uniform(9.9, 10.1), 4), round(rng.uniform(-0.1, 0.1), 4)) for _ in range(14)]
-    positions = [*across_date_line, *around_pole, *scattered, *[(10.05, 0.0)] * 5, (None, 1.0), (0.0, None), (95.0, 0.0)]
+    positions = [
+        *across_date_line, *around_pole, *scattered, *[(10.05, 0.0)] * 5, (None, 1.0), (0.0, None), (95.0, 0.0)
+    ]
     names = ["Great Barrier Reef Cay", "great barrier reef", 'Récif "Été"\nNord', " padded ", "\U0001fab8", "Ａ", None]
     return [
         (f"Z{number:02}", rng.choice(names), lat, lon, rng.choice([1, 1, 1, 1, 2, 2, 3, 4, 5, 6, 99, None]))
@@ -87,7 +89,9 @@ def _readings(rng: random.Random, zones: list[tuple], start, n_days: int) -> lis
             source = rng.choice(["NOAA_ERDDAP"] * 8 + ["mock", "Mock"])
             time = start + timedelta(days=day, hours=rng.choice([0, 6, 6]), microseconds=rng.choice([0, 0, 0, -1]))
             renamed = reef_id == "Z03" and day // 10 % 2
-            row = (reef_id, "renamed" if renamed else name, lat, lon, *_sometimes_null(rng, (sst, bleaching, source, time)))
+            row = (
+                reef_id, "renamed" if renamed else name, lat, lon, *_sometimes_null(rng, (sst, bleaching, source, time))
+            )
             rows.append(_sometimes_null(rng, row) if reef_id == "Z00" else row)
     return _with_repeats(rng, rows)
 
@@ -96,7 +100,9 @@ def _messages(rng: random.Random, readings: list[tuple]) -> list[tuple]:
     arrivals = [(TOPIC_START + timedelta(days=day), value) for day in (0, 9) for value in BROKEN_VALUES]
     for *fields, time in readings:
         body = dict(zip(schemas.column_names(schemas.MESSAGE_BODY), [*fields, time and time.isoformat()]))
-        oddities = [{"sst_celsius": "30.5"}, {"lat": [1]}, {"reef_id": 7}, {"relay": {"reef_id": "R"}}, {"timestamp": "n/a"}]
+        oddities = [
+            {"sst_celsius": "30.5"}, {"lat": [1]}, {"reef_id": 7}, {"relay": {"reef_id": "R"}}, {"timestamp": "n/a"}
+        ]
         body |= rng.choice(oddities + [{}] * 60)
         delay = timedelta(hours=rng.choice([0] * 12 + [18, 24, 25, 48, 200]))
         arrivals.append(((time or TOPIC_START) + delay, json.dumps(body, ensure_ascii=rng.random() < 0.5).encode()))
@@ -107,7 +113,9 @@ def _messages(rng: random.Random, readings: list[tuple]) -> list[tuple]:
 def _responses(rng: random.Random, ids: list[str]) -> list[tuple]:
     cells = [302.155, 302.165, 301, 304.999, 28.5, "302.1", None]
     bodies = [json.dumps({"table": {"rows": [["t", 0, 0, cell], ["t", 0, 0, 1]]}}) for cell in cells]
-    bodies += [None, "<html>", '{"table": {"rows": []}}', '{"table": {"rows": [["t", 0]]}}', bodies[0][:-2], bodies[0] + "x"]
+    bodies += [
+        None, "<html>", '{"table": {"rows": []}}', '{"table": {"rows": [["t", 0]]}}', bodies[0][:-2], bodies[0] + "x"
+    ]
     times = [utc("2025-05-01T06:00") + timedelta(days=day, hours=hours) for day in (0, 1, 4) for hours in (0, 17)]
     statuses = [200] * 5 + [503, None]
     rows = [tuple(map(rng.choice, ([*ids, "unknown"], times, statuses, bodies))) for _ in range(400)]
@@ -138,7 +146,9 @@ def linear_problems(rng: random.Random, count: int) -> tuple[list[tuple], list[t
         for row_no in range(first_row, first_row + rng.randint(0, 5)):
             coefs = [float(rng.randint(-1, 2)) for _ in range(width - (rng.random() < 0.01))]
             rule = (rng.choice(["<="] * 60 + [">="] * 25 + ["="] * 10 + ["<"]), float(rng.randint(-1, 6)))
-            constraints.append((problem_id, row_no, _sometimes_null(rng, coefs, 0.005), *_sometimes_null(rng, rule, 0.005)))
+            constraints.append(
+                (problem_id, row_no, _sometimes_null(rng, coefs, 0.005), *_sometimes_null(rng, rule, 0.005))
+            )
     return problems, _with_repeats(rng, constraints)
 
 

@@ -28,7 +28,9 @@ def spark(tmp_path_factory):
 def like_a_cluster(spark, monkeypatch):
     """Keep every shuffle in several partitions, broadcast nothing unasked, and treat small keys as hot."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
-    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"
+    }
     with settings(spark, as_if_large):
         yield
 

@@ -14,7 +14,9 @@ from tests.support import frame, records, tuples, utc
 
 def evaluate(spark, kind, values, expression):
     """The expression of a column ``x``, for each of the values."""
-    return [row["y"] for row in records(frame(spark, f"x {kind}", [(x,) for x in values]).select(expression.alias("y")))]
+    return [
+        row["y"] for row in records(frame(spark, f"x {kind}", [(x,) for x in values]).select(expression.alias("y")))
+    ]
 
 
 def rounded(value: Decimal, places: int, rule: str) -> float:

@@ -66,9 +66,9 @@ def test_messages_are_validated_and_decoded(spark):
 
 
 def test_no_beginning_of_a_message_passes_for_a_reading(spark):
-    whole = b'{"relay": {"hops": [1, {"a": "]"}]}, "reef_id": "A\\"\\u00e9", "lat": [1.5], "name": {"x": ["y"]}, "lon": 1e1}'
+    whole = b'{"via": [1, {"a": "]"}], "reef_id": "A\\"\\u00e9", "lat": [1.5], "name": {"x": ["y"]}, "lon": 1e1}'
     parts = frame(spark, "value binary", [(whole[:length],) for length in range(len(whole))])
-    assert tuples(inspect_messages(parts).select("status", "reef_id").distinct(), "status", "reef_id") == [("malformed", None)]
+    assert set(tuples(inspect_messages(parts), "status", "reef_id")) == {("malformed", None)}
 
 
 def test_publishing_loses_nothing(spark, awkward_dir):

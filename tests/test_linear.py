@@ -38,7 +38,9 @@ TRADE_OFFS = [
 
 def test_worked_trade_offs(spark):
     problems = frame(spark, schemas.PROBLEMS, [(i, case[0], case[1], None) for i, case in enumerate(TRADE_OFFS)])
-    rules = [(i, row_no, rule[:2], *rule[2:]) for i, case in enumerate(TRADE_OFFS) for row_no, rule in enumerate(case[2])]
+    rules = [
+        (i, row_no, rule[:2], *rule[2:]) for i, case in enumerate(TRADE_OFFS) for row_no, rule in enumerate(case[2])
+    ]
     constraints = frame(spark, schemas.CONSTRAINTS, rules)
     assert tuples(corners.feasible_vertices(problems, constraints), "problem_id", "vertex_no", "x1", "x2") == [
         (i, number, *corner) for i, case in enumerate(TRADE_OFFS) for number, corner in enumerate(case[3], 1)
@@ -66,7 +68,9 @@ def large_problems_dir(spark, tmp_path_factory):
     ]
     tables = {
         "lp_problems": [(i, True, [1.0, 2.0], None) for i in range(len(rule_sets))],
-        "lp_constraints": [(i, row_no, *rule) for i, rules in enumerate(rule_sets) for row_no, rule in enumerate(rules)],
+        "lp_constraints": [
+            (i, row_no, *rule) for i, rules in enumerate(rule_sets) for row_no, rule in enumerate(rules)
+        ],
         "lp_points": [(i, rng.choice([0, 0, 0, 1, 7]), [rng.randint(0, 25), rng.randint(0, 25)]) for i in range(100)],
     }
     return awkward_data.write(tmp_path_factory.mktemp("large-problems"), tables)
@@ -126,7 +130,9 @@ def test_solutions_equal_exact_brute_force(spark, awkward_dir, monkeypatch, work
 def test_small_working_sets_agree_with_the_best_corner(spark, large_problems_dir, monkeypatch):
     monkeypatch.setattr(solve, "WORKING_RULES", 4)
     as_solved = f"SELECT problem_id, split_part(status, ' ', 1) AS status, f_value FROM ({sql.BEST_VERTEX})"
-    assert_same_rows(queries.solve_problems(spark, large_problems_dir).drop("x"), run_sql(as_solved, large_problems_dir))
+    assert_same_rows(
+        queries.solve_problems(spark, large_problems_dir).drop("x"), run_sql(as_solved, large_problems_dir)
+    )
 
 
 def maximise(gains, rules, sign):

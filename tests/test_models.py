@@ -21,7 +21,11 @@ LAST_DAY = "(SELECT max(day) FROM daily)"
 
 def series(spark, values_by_zone):
     start = date(2025, 1, 1)
-    rows = [(zone, start + timedelta(days=i), sst) for zone, values in values_by_zone.items() for i, sst in enumerate(values)]
+    rows = [
+        (zone, start + timedelta(days=i), sst)
+        for zone, values in values_by_zone.items()
+        for i, sst in enumerate(values)
+    ]
     return frame(spark, SERIES, rows)
 
 
@@ -33,7 +37,9 @@ def test_the_forecast_beats_repeating_the_previous_day(spark, tmp_path):
         FROM daily a JOIN daily b ON a.reef_id = b.reef_id AND a.day + 1 = b.day WHERE b.day > {LAST_DAY} - 28"""
     assert_same_rows(forecast.drop("predicted_sst"), run_sql(expected, folder))
     rows = forecast.toArrow().to_pandas()
-    assert np.linalg.norm(rows.predicted_sst - rows.actual_sst) <= 0.92 * np.linalg.norm(rows.previous_sst - rows.actual_sst)
+    assert np.linalg.norm(rows.predicted_sst - rows.actual_sst) <= 0.92 * np.linalg.norm(
+        rows.previous_sst - rows.actual_sst
+    )
 
     features = forecasts.forecast_features(daily_sst(Tables(spark, folder)["reef_readings"]))
     stored = forecasts.next_day_sst(Coefficients.load(spark, str(tmp_path))).alias("predicted_sst")

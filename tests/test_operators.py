@@ -102,14 +102,17 @@ def crowded_zones(monkeypatch):
 def neighbours_by_haversine(zones):
     def kilometres(here, there):
         (lat1, lon1), (lat2, lon2) = (map(math.radians, position) for position in (here, there))
-        haversine = math.sin((lat1 - lat2) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon1 - lon2) / 2) ** 2
+        haversine = math.sin((lat1 - lat2) / 2) ** 2
+        haversine += math.cos(lat1) * math.cos(lat2) * math.sin((lon1 - lon2) / 2) ** 2
         return 2 * 6371 * math.asin(math.sqrt(haversine))
 
     return {zone: {other for other in zones if kilometres(zones[zone], zones[other]) <= 5} for zone in zones}
 
 
 def zone_frame(spark, zones):
-    return frame(spark, "reef_id string, lat double, lon double", [(zone, *position) for zone, position in zones.items()])
+    return frame(
+        spark, "reef_id string, lat double, lon double", [(zone, *position) for zone, position in zones.items()]
+    )
 
 
 def test_neighbour_estimates_in_crowds(spark, crowded_zones):

@@ -41,7 +41,7 @@ def test_growing_tables_are_neither_force_broadcast_nor_cross_joined(plan_of, na
 
 @pytest.mark.parametrize(
     "name, shuffles",
-    {"score_readings": 0, "zone_risk": 1, "rank_zones": 1, "windowed_risk": 2, "hot_spells": 2, "heat_stress": 2}.items(),
+    dict(score_readings=0, zone_risk=1, rank_zones=1, windowed_risk=2, hot_spells=2, heat_stress=2).items(),
 )
 def test_no_needless_shuffles(plan_of, name, shuffles):
     assert plan_of(name).count(") Exchange") == shuffles

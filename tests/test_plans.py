@@ -85,12 +85,20 @@ def test_worked_plans(spark):
 def test_commitments_come_first_or_make_a_plan_infeasible(spark):
     zones = candidates_of(spark, [(500_000, FIVE_ZONES), (100_000, FIVE_ZONES), (10**9, [("gulf", 20_000, 9, 0.0)])])
     plans = allocate_with_minimums(zones.withColumn("min_area", F.when(F.col("reef_id") == "gulf", 10)))
-    assert tuples(plans.where("area > 0"), "portfolio_id", "reef_id", "area") == [(0, "gulf", 10), (0, "islands", 18.75)]
+    assert tuples(plans.where("area > 0"), "portfolio_id", "reef_id", "area") == [
+        (0, "gulf", 10), (0, "islands", 18.75)
+    ]
     assert set(tuples(plans.where("portfolio_id > 0"), "status", "spend", "area")) == {("Infeasible", None, None)}
 
 
 def test_equal_ratios_tie_exactly_and_no_risk_beats_a_tiny_one(spark):
-    zones = [("a", 10_000, 1, 0.02), ("c", 15_000, 1, 0.03), ("b", 15_000, 1, 0.03), ("d", 9000, 1, 0.0005), ("e", 9000, 1, 0.0)]
+    zones = [
+        ("a", 10_000, 1, 0.02),
+        ("c", 15_000, 1, 0.03),
+        ("b", 15_000, 1, 0.03),
+        ("d", 9000, 1, 0.0005),
+        ("e", 9000, 1, 0.0),
+    ]
     ranked = tuples(funding_order(candidates_of(spark, [(0, zones)])), "funding_rank", "reef_id")
     assert "".join(zone for _, zone in ranked) == "bcaed"
 
@@ -111,7 +119,9 @@ def test_nested_limits_equal_handing_out_money_zone_by_zone(spark):
     candidates, ceilings = candidates_of(spark, portfolios), [budget for budget, _ in portfolios]
     fund = left = sum(ceilings) // 3
     expected = []
-    for zone in sorted(records(candidates), key=lambda zone: (-zone["value_per_usd"], -zone["weight"], zone["reef_id"])):
+    for zone in sorted(
+        records(candidates), key=lambda zone: (-zone["value_per_usd"], -zone["weight"], zone["reef_id"])
+    ):
         spend = min(zone["full_cost"], ceilings[zone["portfolio_id"]], left)
         ceilings[zone["portfolio_id"]] -= spend
         left -= spend
@@ -212,8 +222,12 @@ def assert_good_selections(selection, candidates, tolerance):
 def test_whole_zones_come_within_the_tolerance(spark, tolerance):
     greedy_trap = (100_000, [("bait", 1000, 1, 0.9), ("prize", 1000, 100, 0.8)])
     no_room_for_both = (100_000, [("big", 1000, 51, 0.51), ("half", 1000, 50, 0.5), ("other half", 1000, 50, 0.5)])
-    specks = (900_000, [("boulder", 1000, 700, 0.3), *[(f"speck {i}", 1000, 1, (200 + i % 120) / 1000) for i in range(900)]])
-    portfolios = [*random_portfolios(4, [1, 3, 8, 15] * 10 + [300]), greedy_trap, no_room_for_both, specks, (-1, FIVE_ZONES)]
+    specks = (
+        900_000, [("boulder", 1000, 700, 0.3), *[(f"speck {i}", 1000, 1, (200 + i % 120) / 1000) for i in range(900)]]
+    )
+    portfolios = [
+        *random_portfolios(4, [1, 3, 8, 15] * 10 + [300]), greedy_trap, no_room_for_both, specks, (-1, FIVE_ZONES)
+    ]
     candidates = candidates_of(spark, portfolios)
     assert_good_selections(select_whole_zones(candidates, tolerance), candidates, tolerance)
 
@@ -223,7 +237,9 @@ def test_whole_zones_on_sample_data(spark):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(1, 10**5), st.integers(1, 1000)), min_size=1, max_size=25), st.integers(1000, 9000))
+@given(
+    st.lists(st.tuples(st.integers(1, 10**5), st.integers(1, 1000)), min_size=1, max_size=25), st.integers(1000, 9000)
+)
 def test_the_search_among_lots_keeps_its_bound(lots, budget):
     value, cost = np.array(lots).T
     taken = best_lots(value.astype(float), cost, budget, slack=0.002)

@@ -20,7 +20,8 @@ def folder(request, awkward_dir):
 
 
 def test_quantiles_are_within_their_rank_error(spark, folder):
-    exact = f"WITH {ARCHIVE} SELECT reef_id, list(sst_celsius) AS ssts FROM scored WHERE sst_e4 IS NOT NULL GROUP BY ALL"
+    exact = f"""WITH {ARCHIVE}
+        SELECT reef_id, list(sst_celsius) AS ssts FROM scored WHERE sst_celsius IS NOT NULL GROUP BY ALL"""
     values = {row["reef_id"]: np.array(row["ssts"]) for row in run_sql(exact, folder).to_pylist()}
     for row in records(approx_sst_quantiles(spark, folder)):
         ssts = values.pop(row["reef_id"])
@@ -47,7 +48,9 @@ def assert_heavy_senders(found, counts):
     estimates = {row["reef_id"]: row["approx_count"] for row in found}
     assert len(estimates) == len(found) and {row["n_total"] for row in found} == {total}
     assert all(zone in estimates for zone, count in counts.items() if count >= 0.005 * total)
-    assert all(counts[zone] >= 0.004 * total and abs(n - counts[zone]) <= 0.001 * total for zone, n in estimates.items())
+    assert all(
+        counts[zone] >= 0.004 * total and abs(n - counts[zone]) <= 0.001 * total for zone, n in estimates.items()
+    )
 
 
 def test_heavy_senders_of_a_topic(spark, folder):

@@ -43,7 +43,9 @@ def test_a_kafka_topic_passes_on_the_callers_options(spark):
     messages = MagicMock()
     topic.publish(messages)
     messages.select.assert_called_once_with("value")
-    messages.select.return_value.write.format.return_value.options.assert_called_once_with(**connection, topic="readings")
+    messages.select.return_value.write.format.return_value.options.assert_called_once_with(
+        **connection, topic="readings"
+    )
 
 
 def test_credentials_are_escaped_and_never_printed(spark):

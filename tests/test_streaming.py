@@ -73,8 +73,12 @@ JOBS = {
     "weeks": (logs.append_window_figures, partial(logs.read_log, schema=logs.WINDOW_FIGURES), sql.STREAM_WINDOWED_RISK),
     "alerts": (logs.append_alerts, partial(logs.read_log, schema=logs.ALERTS), sql.STREAM_THERMAL_ANOMALIES),
     "snapshot": (live_tables.keep_snapshot, partial(read_table, schema=schemas.SNAPSHOT), sql.STREAM_ZONE_RISK),
-    "latest": (live_tables.keep_latest_status, partial(read_table, schema=live_tables.LATEST_STATUS), sql.STREAM_LATEST_STATUS),
-    "episodes": (live_tables.keep_heat_episodes, partial(read_table, schema=live_tables.EPISODES), sql.STREAM_HEAT_EPISODES),
+    "latest": (
+        live_tables.keep_latest_status, partial(read_table, schema=live_tables.LATEST_STATUS), sql.STREAM_LATEST_STATUS
+    ),
+    "episodes": (
+        live_tables.keep_heat_episodes, partial(read_table, schema=live_tables.EPISODES), sql.STREAM_HEAT_EPISODES
+    ),
     "plans": (live_tables.keep_plans, partial(read_table, schema=live_tables.LIVE_PLAN), sql.STREAM_REPLAN),
 }
 
@@ -101,15 +105,21 @@ def test_every_message_is_either_accepted_or_quarantined(spark, awkward_dir, fee
     feed.deliver(pq.read_table(tables.path("reef_messages")))
     feed.run(logs.append_validated)
     accepted, quarantine = logs.read_validated(spark, str(feed.output))
-    assert_same_rows(accepted.select("msg_id").union(quarantine.select("msg_id")), tables["reef_messages"].select("msg_id"))
+    assert_same_rows(
+        accepted.select("msg_id").union(quarantine.select("msg_id")), tables["reef_messages"].select("msg_id")
+    )
     assert accepted.where("reef_id IS NULL").isEmpty()
     assert quarantine.drop("status").exceptAll(tables["reef_messages"]).isEmpty()
 
 
 def test_a_clock_far_ahead_neither_closes_weeks_nor_drops_readings(spark, feed):
-    feed.deliver_readings(("2025-04-01T06:00", "2025-04-01T06:00:00Z", 28), ("2025-04-01T07:00", "2099-01-01T00:00:00Z", 28))
+    feed.deliver_readings(
+        ("2025-04-01T06:00", "2025-04-01T06:00:00Z", 28), ("2025-04-01T07:00", "2099-01-01T00:00:00Z", 28)
+    )
     feed.run(logs.append_window_figures)
-    feed.deliver_readings(("2025-04-02T23:59", "2025-04-01T07:00:00Z", 30), ("2025-04-03T00:00", "2025-04-01T08:00:00Z", 35))
+    feed.deliver_readings(
+        ("2025-04-02T23:59", "2025-04-01T07:00:00Z", 30), ("2025-04-03T00:00", "2025-04-01T08:00:00Z", 35)
+    )
     feed.deliver_readings(("2025-04-03T00:00", "2025-04-03T00:00:00Z", 28))
     feed.run(logs.append_window_figures)
     closed = logs.read_log(spark, str(feed.output), logs.WINDOW_FIGURES)
@@ -137,7 +147,9 @@ def test_a_copy_is_recognised_after_a_restart_and_then_forgotten(spark, feed):
 
 def test_a_reading_out_of_order_unites_two_episodes(spark, feed):
     first = utc("2025-04-01T06:00")
-    feed.deliver_readings(("2025-04-01T06:00", "2025-04-01T06:00:00Z", 30), ("2025-04-03T07:00", "2025-04-03T06:00:01Z", 31))
+    feed.deliver_readings(
+        ("2025-04-01T06:00", "2025-04-01T06:00:00Z", 30), ("2025-04-03T07:00", "2025-04-03T06:00:01Z", 31)
+    )
     feed.run(live_tables.keep_heat_episodes)
     assert read_table(spark, str(feed.output), live_tables.EPISODES).count() == 2
     feed.deliver_readings(("2025-04-03T08:00", "2025-04-03T06:00:00Z", 29.01))
