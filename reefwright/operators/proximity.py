@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefwright.operators.shipping import ship_with_tasks
-from reefwright.operators.skew import salted_join
+from reefwright.operators.skew import fan_out_join
 from reefwright.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
@@ -27,6 +27,7 @@ EARTH_RADIUS_KM = 6371.0
 SITES_PER_BLOCK = 512
 
 _AXES = ("x", "y", "z")
+_BLOCKS_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -117,4 +118,4 @@ def _adjacent_blocks(sites: DataFrame, radius_km: float) -> DataFrame:
     reachable = [F.array(*[F.floor(place - 0.5) + by for place, by in zip(in_cubes, step)]) for step in steps]
     reached = sites.select("block", F.explode(F.array(*reachable)).alias("cube")).distinct()
     occupied = sites.select(F.col("block").alias("other"), F.array(*map(F.floor, in_cubes)).alias("cube")).distinct()
-    return salted_join(reached, occupied, ["cube"], "block", rows_per_salt=SITES_PER_BLOCK).drop("cube").distinct()
+    return fan_out_join(reached, occupied, ["cube"], "block", _BLOCKS_PER_TASK).drop("cube").distinct()

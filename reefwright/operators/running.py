@@ -1,16 +1,17 @@
 """Ranks and running totals over groups of any size."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefwright.functions.exact import ColumnOrName
+from reefwright.operators.skew import Aggregate
 from reefwright.sources.scratch import checkpoint, fits_one_task
 
-_SLICE = "_slice"
+SMALL_GROUP_ROWS = 100_000
 
-_Aggregates = Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]]
+_SLICE = "_slice"
 
 
 def with_running(
@@ -20,35 +21,41 @@ def with_running(
     rank: str | None = None,
     sum_before: Mapping[str, ColumnOrName] | None = None,
     max_before: Mapping[str, ColumnOrName] | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add each row's rank from 1, and sums (0 if none) and maxima over the earlier rows of its group.
 
     A plain window would sort a whole group in one task. Here the table is range-partitioned into
     even slices, the window runs within a slice, and a group that spans slices carries its totals
-    from one to the next. ``order`` must be free of ties within a group.
+    from one to the next. ``order`` must be free of ties within a group. A caller who knows a
+    small bound on the ``largest_group`` saves the slicing.
     """
     sums = {**(sum_before or {}), **({rank: F.lit(1)} if rank else {})}
     aggregates = {name: (F.sum, value) for name, value in sums.items()}
     aggregates |= {name: (F.max, value) for name, value in (max_before or {}).items()}
 
-    # The checkpoint fixes the slices, whose bounds come from a sample, for both of their readers.
-    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    earlier = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    if largest_group is not None and largest_group <= SMALL_GROUP_ROWS:
+        sliced, spans_slices = rows.withColumn(_SLICE, F.lit(0)), False
+    else:
+        # The checkpoint fixes the slices, whose bounds come from a sample, for both of their readers.
+        sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+        spans_slices = not fits_one_task(sliced)
+    if spans_slices:
+        sliced = _with_carried(sliced, by, aggregates)
 
+    earlier = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     results = {}
     for name, (aggregate, value) in aggregates.items():
-        local, carried = aggregate(value).over(earlier), F.col(f"_carried_{name}")
+        local = aggregate(value).over(earlier)
+        carried = F.col(f"_carried_{name}") if spans_slices else F.lit(None)
         results[name] = F.zeroifnull(local) + F.zeroifnull(carried) if name in sums else F.greatest(local, carried)
     if rank:
         results[rank] += 1
-    return _with_carried(sliced, by, aggregates).withColumns(results).select(*dict.fromkeys([*rows.columns, *results]))
+    return sliced.withColumns(results).select(*dict.fromkeys([*rows.columns, *results]))
 
 
-def _with_carried(sliced: DataFrame, by: Sequence[str], aggregates: _Aggregates) -> DataFrame:
+def _with_carried(sliced: DataFrame, by: Sequence[str], aggregates: Mapping[str, Aggregate]) -> DataFrame:
     """Add, as ``_carried_<name>``, each aggregate over the group's rows in earlier slices."""
-    if fits_one_task(sliced):
-        return sliced.withColumns({f"_carried_{name}": F.lit(None) for name in aggregates})
-
     place = F.struct(*by, _SLICE)
     in_order = Window.partitionBy(*by).orderBy(_SLICE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,19 +1,24 @@
 """Joins that split hot keys over many tasks.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
-rules out the common case of joining rows to their own group's aggregate. These helpers salt
-instead. Only hot keys are salted, each in proportion to its size, and the salt is a hash of the
-row, so that a retried task sends every row to the same place.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle and nothing
+downstream reuses its partitioning. These helpers salt instead, which always works. Only hot keys are
+salted, each in proportion to its size, and the salt is a hash of the row, so that a retried task sends
+every row to the same place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reefwright.functions.exact import ColumnOrName
 from reefwright.sources.scratch import checkpoint, fits_one_task
 
+Aggregate = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
+"""An aggregate function and its argument, such as ``(F.sum, "cost")``."""
+
 ROWS_PER_SALT = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
@@ -21,13 +26,17 @@ _MAX_HOT_KEYS = 100_000
 _MERGE_LANES = 256
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_ways"))
-    return F.broadcast(sizes.where(F.col("_ways") > 1).orderBy(F.desc("_ways"), *keys).limit(_MAX_HOT_KEYS))
+def _hot_keys(sizes: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The keys whose ``count`` is too large for one task, with the number of ``_ways`` to split each."""
+    ways = sizes.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_ways"))
+    return F.broadcast(ways.where(F.col("_ways") > 1).orderBy(F.desc("_ways"), *keys).limit(_MAX_HOT_KEYS))
 
 
 def _scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str], row_id: str, salt: str) -> DataFrame:
-    own_salt = F.zeroifnull(F.pmod(F.xxhash64(row_id), F.col("_ways")))
+    """Give each row a salt. Rows with a null key match nothing, so they may go anywhere."""
+    is_unmatchable = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    hashed = F.xxhash64(row_id)
+    own_salt = F.when(is_unmatchable, hashed).otherwise(F.zeroifnull(F.pmod(hashed, F.col("_ways"))))
     return rows.join(hot, list(keys), "left").withColumn(salt, own_salt).drop("_ways")
 
 
@@ -36,29 +45,50 @@ def _replicate(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str)
     return rows.join(hot, list(keys), "left").withColumn(salt, every_salt).drop("_ways")
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    how: str = "inner",
-    rows_per_salt: int | None = None,
+def _join_on_salt(
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: Sequence[str], row_id: str, how: str
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
-
-    ``row_id`` names a column that varies within a key. ``how`` is inner, left, semi or anti.
-    The keys of ``rows`` are read once more to count them, so checkpoint costly rows first.
-    """
-    hot = _hot_keys(rows, keys, rows_per_salt or ROWS_PER_SALT)
     scattered = _scatter(rows, hot, keys, row_id, "_salt")
     return scattered.join(_replicate(lookup, hot, keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` with one row per key.
+
+    ``row_id`` names a column that varies within a key, and ``how`` is inner, left, semi or anti. The keys
+    of ``rows`` are read once more to count them, so they should come from a scan or a checkpoint.
+    """
+    if fits_one_task(rows):
+        return rows.join(lookup, list(keys), how)
+    return _join_on_salt(rows, lookup, _hot_keys(rows.groupBy(*keys).count(), keys, ROWS_PER_SALT), keys, row_id, how)
+
+
+def join_back(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Inner join of rows to an aggregate of themselves that includes each group's ``count``.
+
+    The aggregate is measured. A small one is broadcast, so the rows stay where they are; otherwise its
+    counts tell which keys to salt.
+    """
+    per_group = checkpoint(per_group)
+    lookup = per_group.drop("count")
+    n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys))
+    return _join_on_salt(rows, lookup, _hot_keys(per_group, keys, ROWS_PER_SALT), keys, row_id, "inner")
+
+
+def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, rows_per_task: int) -> DataFrame:
+    """Inner join to a ``lookup`` with many rows per key, so that even ``rows_per_task`` of a key are enough."""
+    hot = _hot_keys(rows.groupBy(*keys).count(), keys, rows_per_task)
+    return _join_on_salt(rows, lookup, hot, keys, row_id, "inner")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], row_ids: tuple[str, str], tile: tuple[int, int]
 ) -> DataFrame:
     """Inner join in which a key may be hot on both sides; a task meets about ``tile`` rows of each."""
-    hot_left, hot_right = _hot_keys(left, keys, tile[0]), _hot_keys(right, keys, tile[1])
+    hot_left = _hot_keys(left.groupBy(*keys).count(), keys, tile[0])
+    hot_right = _hot_keys(right.groupBy(*keys).count(), keys, tile[1])
     left = _replicate(_scatter(left, hot_left, keys, row_ids[0], "_across"), hot_right, keys, "_down")
     right = _replicate(_scatter(right, hot_right, keys, row_ids[1], "_down"), hot_left, keys, "_across")
     tile_keys = [*keys, "_across", "_down"]
@@ -75,10 +105,11 @@ def merge_lane() -> Column:
     return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
 
 
-def with_group_values(rows: DataFrame, by: Sequence[str], row_id: str, **aggregates: Column) -> DataFrame:
-    """Add plain aggregates of each row's group, without sending a hot group to one task. Keys must not be null."""
+def with_group_values(rows: DataFrame, by: Sequence[str], row_id: str, **aggregates: Aggregate) -> DataFrame:
+    """Add aggregates of each row's group, without sending a hot group to one task. Keys must not be null."""
     rows = checkpoint(rows)
+    values = {name: function(argument) for name, (function, argument) in aggregates.items()}
     if fits_one_task(rows):
-        return rows.withColumns({name: value.over(Window.partitionBy(*by)) for name, value in aggregates.items()})
-    per_group = rows.groupBy(*by).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return salted_join(rows, per_group, by, row_id)
+        return rows.withColumns({name: value.over(Window.partitionBy(*by)) for name, value in values.items()})
+    named = [value.alias(name) for name, value in values.items()]
+    return join_back(rows, rows.groupBy(*by).agg(F.count("*").alias("count"), *named), by, row_id)

@@ -24,10 +24,17 @@ def best_value_first() -> list[Column]:
 
 
 def funding_order(
-    candidates: DataFrame, by: Sequence[str] = BY_PORTFOLIO, need: ColumnOrName = "full_cost"
+    candidates: DataFrame,
+    by: Sequence[str] = BY_PORTFOLIO,
+    need: ColumnOrName = "full_cost",
+    largest_plan: int | None = None,
 ) -> DataFrame:
-    """Add ``funding_rank`` and ``cost_before``, the money that better-ranked zones ``need``."""
-    return with_running(candidates, by, best_value_first(), rank="funding_rank", sum_before={"cost_before": need})
+    """Add ``funding_rank`` and ``cost_before``, the money that better-ranked zones ``need``.
+
+    ``largest_plan``, if known, bounds the number of zones in one plan.
+    """
+    order = best_value_first()
+    return with_running(candidates, by, order, "funding_rank", {"cost_before": need}, largest_group=largest_plan)
 
 
 def _granted(need: ColumnOrName, money: ColumnOrName) -> Column:
@@ -77,7 +84,7 @@ def allocate_with_minimums(candidates: DataFrame, by: Sequence[str] = BY_PORTFOL
     committed = F.col("unit_cost") * F.col("min_area")
     extra = F.col("full_cost") - committed
     ordered = funding_order(candidates.withColumn("min_area", F.greatest("min_area", F.lit(0))), by, extra)
-    checked = with_group_values(ordered, by, "reef_id", committed=F.sum(committed), least_extra=F.min(extra))
+    checked = with_group_values(ordered, by, "reef_id", committed=(F.sum, committed), least_extra=(F.min, extra))
     spare = F.col("budget") - F.col("committed")
     return _with_spend(checked, committed + _granted(extra, spare), (F.col("least_extra") >= 0) & (spare >= 0))
 
@@ -117,10 +124,10 @@ def proportional_funds(candidates: DataFrame, by: Sequence[str] = BY_PORTFOLIO)
     order = [F.desc(F.col("cap") / F.col("shares")), "reef_id"]
     # Walking from the last zone to fill, the running sums cover the zones that are still open.
     walked = with_running(zones, by, order, sum_before={"later_caps": "cap", "later_shares": "shares"})
-    sized = with_group_values(walked, by, "reef_id", all_caps=F.sum("cap"))
+    sized = with_group_values(walked, by, "reef_id", all_caps=(F.sum, "cap"))
     full_caps = F.col("all_caps") - F.col("later_caps") - F.col("cap")
     level = (F.col("budget") - full_caps) / (F.col("later_shares") + F.col("shares"))
-    levelled = with_group_values(sized, by, "reef_id", level=F.max(level))
+    levelled = with_group_values(sized, by, "reef_id", level=(F.max, level))
     funds = F.when(F.col("budget") >= F.col("all_caps"), F.col("cap")).otherwise(
         F.least("cap", F.col("level") * F.col("shares"))
     )

@@ -11,6 +11,7 @@ from reefwright import defaults
 from reefwright.functions.exact import to_units
 from reefwright.functions.thermal import objective_weight
 from reefwright.ingest.catalogue import attach_params, has_usable_params
+from reefwright.operators.skew import salted_join
 from reefwright.schemas import column_names
 
 BY_PORTFOLIO = ("portfolio_id",)
@@ -24,11 +25,9 @@ def with_default_budget(portfolios: DataFrame) -> DataFrame:
 
 
 def plannable_zones(zones: DataFrame, params: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """The catalogued zones with usable parameters in a known portfolio, with its budget.
-
-    Both sides of the portfolio join are plain scans, so adaptive execution can split a hot portfolio.
-    """
-    budgeted = zones.select("reef_id", "name", "portfolio_id").join(with_default_budget(portfolios), "portfolio_id")
+    """The catalogued zones with usable parameters in a known portfolio, with its budget."""
+    members = zones.select("reef_id", "name", "portfolio_id")
+    budgeted = salted_join(members, with_default_budget(portfolios), BY_PORTFOLIO, "reef_id")
     return attach_params(budgeted, params).where(has_usable_params())
 
 

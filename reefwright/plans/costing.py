@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reefwright.functions.exact import divide_half_even, exact_sum, from_units, to_units
+from reefwright.functions.exact import ColumnOrName, divide_half_even, exact_sum, from_units, to_units
 from reefwright.operators.running import with_running
 from reefwright.operators.skew import with_group_values
 from reefwright.plans.allocation import has_plan, plan_status
@@ -22,7 +22,7 @@ SUMMARY = (
 )
 
 
-def _percentage(money: str, of: str) -> Column:
+def _percentage(money: str, of: ColumnOrName) -> Column:
     """One amount as a percentage of another, half-even to one place; 0 of nothing."""
     return from_units(F.zeroifnull(divide_half_even(1000 * to_units(money, 2), to_units(of, 2))), 1)
 
@@ -61,8 +61,8 @@ def rank_by_impact(lines: DataFrame, by: Sequence[str] = BY_PORTFOLIO) -> DataFr
 
 def spend_share(lines: DataFrame, by: Sequence[str] = BY_PORTFOLIO) -> DataFrame:
     """The funded lines with ``spend_pct``, their share of the money that their plan really spends."""
-    funded = with_group_values(lines.where(is_funded()), by, "reef_id", total_cost=exact_sum("cost_used", 2))
-    return funded.withColumn("spend_pct", _percentage("cost_used", of="total_cost")).drop("total_cost")
+    funded = with_group_values(lines.where(is_funded()), by, "reef_id", cents=(F.sum, to_units("cost_used", 2)))
+    return funded.withColumn("spend_pct", _percentage("cost_used", of=from_units("cents", 2))).drop("cents")
 
 
 def unfunded_zones(lines: DataFrame) -> DataFrame:

@@ -7,15 +7,18 @@ from reefwright.functions.exact import exact_mean, mean_of_units
 from reefwright.functions.thermal import risk_score
 from reefwright.functions.utc import utc_month
 from reefwright.ingest.messages import drop_unkeyed
-from reefwright.plans.allocation import allocate_budget, has_plan
+from reefwright.plans.allocation import funding_order, has_plan, spend_in_order
 from reefwright.plans.candidates import plan_candidates
 from reefwright.risk.daily import daily_totals, dated, period_of, zone_calendar
 from reefwright.risk.snapshot import zone_scores
+from reefwright.sources.scratch import written_table
 
 
 def _plan_each(period: str, scores: DataFrame, plannable: DataFrame) -> DataFrame:
     zones = plannable.where(has_plan()).select("reef_id", "portfolio_id", "budget", "unit_cost", "max_area")
-    return allocate_budget(plan_candidates(scores, zones), by=[period, "portfolio_id"])
+    zones = written_table(zones)
+    largest = zones.groupBy("portfolio_id").count().agg(F.max("count")).first()[0]
+    return spend_in_order(funding_order(plan_candidates(scores, zones), [period, "portfolio_id"], largest_plan=largest))
 
 
 def plan_changes(old_readings: DataFrame, new_readings: DataFrame, plannable: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from reefwright.operators.running import with_running
 from reefwright.operators.skew import salted_join
 from reefwright.plans.allocation import allocate_budget, has_plan
 from reefwright.plans.candidates import BY_PORTFOLIO, with_default_budget
+from reefwright.sources.scratch import checkpoint
 
 _PROPOSAL = ("proposal_id", "portfolio_id")
 
@@ -31,15 +32,14 @@ def audit_plans(proposals: DataFrame, candidates: DataFrame, portfolios: DataFra
     """Each proposal's cost and ``objective``, and how many rules it breaks.
 
     Overspending is one violation. So is each zone whose area is negative, above its cap, or not
-    zero although the zone is no candidate of the portfolio. Neither side of the two joins is an
-    aggregate by the join key, so adaptive execution can split a popular zone or portfolio.
+    zero although the zone is no candidate of the portfolio.
     """
     hundredths = F.col("hundredths")
     areas = proposals.groupBy(*_PROPOSAL, "reef_id").agg(F.sum(to_units("area", 2)).alias("hundredths"))
     limits = candidates.select("portfolio_id", "reef_id", "unit_cost", "max_area", "weight")
     out_of_range = F.col("reef_id").isNotNull() & ~hundredths.between(0, to_units(F.zeroifnull("max_area"), 2))
     totals = (
-        areas.join(limits, ["portfolio_id", "reef_id"], "left")
+        salted_join(checkpoint(areas), limits, ["portfolio_id", "reef_id"], "proposal_id", "left")
         .groupBy(*_PROPOSAL)
         .agg(
             from_units(F.zeroifnull(F.sum(hundredths * F.col("unit_cost"))), 2).alias("total_cost"),
@@ -48,7 +48,7 @@ def audit_plans(proposals: DataFrame, candidates: DataFrame, portfolios: DataFra
         )
     )
     n_violations = F.col("n_bad_zones") + (F.col("total_cost") > F.col("budget")).cast("long")
-    return totals.join(with_default_budget(portfolios), "portfolio_id").select(
+    return salted_join(checkpoint(totals), with_default_budget(portfolios), BY_PORTFOLIO, "proposal_id").select(
         *_PROPOSAL, "total_cost", "objective", n_violations.alias("n_violations"), (n_violations == 0).alias("feasible")
     )
 
@@ -57,9 +57,9 @@ def rank_proposals(proposals: DataFrame, candidates: DataFrame, portfolios: Data
     """Each portfolio's feasible proposals, best first, with their share of the optimal objective."""
     optimal = allocate_budget(candidates.where(has_plan()))
     best = optimal.groupBy(*BY_PORTFOLIO).agg(F.sum(F.col("weight") * F.col("area")).alias("best_objective"))
-    feasible = audit_plans(proposals, optimal, portfolios).where("feasible").select(*_PROPOSAL, "objective")
-    ranked = with_running(feasible, BY_PORTFOLIO, [F.desc("objective"), "proposal_id"], rank="proposal_rank")
-    return salted_join(ranked, best, BY_PORTFOLIO, "proposal_id", "left").select(
+    feasible = checkpoint(audit_plans(proposals, optimal, portfolios).where("feasible").select(*_PROPOSAL, "objective"))
+    compared = salted_join(feasible, best, BY_PORTFOLIO, "proposal_id", "left")
+    return with_running(compared, BY_PORTFOLIO, [F.desc("objective"), "proposal_id"], rank="proposal_rank").select(
         *_PROPOSAL,
         "objective",
         F.zeroifnull("best_objective").alias("best_objective"),

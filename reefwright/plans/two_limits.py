@@ -81,8 +81,8 @@ def _in_first_bundles(zones: DataFrame) -> DataFrame:
         return F.zeroifnull(F.floor(GRID_BANDS * F.try_divide(F.log(F.col(name) / low), F.log(high / low))))
 
     axes = ("weight", "unit_cost")
-    ranges = {f"{end}_{name}": pick(name) for name in axes for end, pick in (("low", F.min), ("high", F.max))}
-    sized = with_group_values(zones, BY_PORTFOLIO, "reef_id", n_zones=F.count("*"), **ranges)
+    ranges = {f"{end}_{name}": (pick, name) for name in axes for end, pick in (("low", F.min), ("high", F.max))}
+    sized = with_group_values(zones, BY_PORTFOLIO, "reef_id", n_zones=(F.count, "*"), **ranges)
     bundle = F.when(F.col("n_zones") <= GRID_BANDS**2, F.xxhash64(*axes)).otherwise(F.xxhash64(*map(band, axes)))
     return checkpoint(sized.select(*zones.columns, bundle.alias("bundle")))
 

@@ -21,6 +21,7 @@ from reefwright.operators.shipping import ship_with_tasks
 from reefwright.operators.skew import salted_join, with_group_values
 from reefwright.plans.allocation import funding_order, has_plan
 from reefwright.plans.candidates import BY_PORTFOLIO
+from reefwright.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
 
@@ -37,9 +38,9 @@ def select_whole_zones(candidates: DataFrame, tolerance: float = 0.01) -> DataFr
     ordered = funding_order(zones, need=F.when(fits, F.col("full_cost")))
     greedy_value = F.when(F.col("cost_before") + F.col("full_cost") <= F.col("budget"), F.col("full_value"))
     options = with_group_values(
-        ordered.where(fits), BY_PORTFOLIO, "reef_id", greedy=F.sum(greedy_value), best_single=F.max("full_value")
+        ordered.where(fits), BY_PORTFOLIO, "reef_id", greedy=(F.sum, greedy_value), best_single=(F.max, "full_value")
     ).withColumn("lot_value", part * F.greatest("greedy", "best_single"))
-    in_lots = _in_lots(options, part)
+    in_lots = checkpoint(_in_lots(options, part))
     decided = salted_join(in_lots, _choose_lots(in_lots, part), BY_PORTFOLIO, "reef_id")
     selected = _top_up(decided.withColumn("chosen", F.array_contains("chosen", F.col("lot")).eqNullSafe(True)))
     return ordered.join(selected, "reef_id", "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reefwright import defaults
 from reefwright.functions.exact import from_units, to_units
 from reefwright.operators.proximity import Blocks, blocks_of, near_matrix
-from reefwright.operators.skew import salted_join
+from reefwright.operators.skew import fan_out_join, salted_join
 from reefwright.risk.daily import dated, period_of, zone_calendar
 from reefwright.sources.scratch import checkpoint
 
@@ -86,7 +86,7 @@ def neighbour_gap_fill(daily: DataFrame, zones: DataFrame, radius_km: float = de
         .agg(from_units(F.sum("units") / F.sum("n")).alias("sst_celsius"), F.sum("n").alias("n_neighbours"))
     )
     return (
-        salted_join(placed, estimates, ["site"], "reef_id", rows_per_salt=_ZONES_PER_TASK)
+        fan_out_join(placed, estimates, ["site"], "reef_id", _ZONES_PER_TASK)
         .join(known, ["reef_id", "day"], "anti")
         .select("reef_id", "day", "sst_celsius", "n_neighbours")
     )

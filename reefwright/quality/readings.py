@@ -11,8 +11,9 @@ from reefwright.functions.thermal import bleaching_risk, risk_label, risk_score
 from reefwright.functions.utc import utc_month
 from reefwright.ingest.messages import drop_unkeyed
 from reefwright.operators.running import with_running
+from reefwright.operators.skew import join_back
 from reefwright.risk.daily import dated
-from reefwright.sources.scratch import checkpoint, written_table
+from reefwright.sources.scratch import checkpoint
 
 MEASURES = ("sst_celsius", "bleaching_risk", "data_source")
 
@@ -76,15 +77,16 @@ def sst_outliers(readings: DataFrame, max_deviation: float = 3.0) -> DataFrame:
         .withColumns({"month": utc_month("event_time"), "units": to_units("sst_celsius")})
     )
     limit, median = to_units(F.lit(max_deviation)), F.col("median")
+    reach = F.greatest(F.max("units") - F.median("units"), F.median("units") - F.min("units"))
     suspect_months = (
         values.groupBy("reef_id", "month")
-        .agg(F.median("units").alias("median"), F.min("units").alias("lowest"), F.max("units").alias("highest"))
-        .where(F.greatest(F.col("highest") - median, median - F.col("lowest")) > limit)
-        .select("reef_id", "month", "median")
+        .agg(F.median("units").alias("median"), reach.alias("reach"), F.count("*").alias("count"))
+        .where(F.col("reach") > limit)
+        .drop("reach")
     )
     deviation = F.col("units") - median
     return (
-        values.join(written_table(suspect_months), ["reef_id", "month"])
+        join_back(values, suspect_months, ["reef_id", "month"], "event_time")
         .where(F.abs(deviation) > limit)
         .select(
             "reef_id",

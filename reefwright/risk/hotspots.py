@@ -29,8 +29,8 @@ def hotspot_clusters(scores: DataFrame, zones: DataFrame, radius_km: float = def
         members.select("reef_id", "risk_score", "component"),
         by=["component"],
         row_id="reef_id",
-        cluster_id=F.min("reef_id"),
-        cluster_size=F.count("*"),
+        cluster_id=(F.min, "reef_id"),
+        cluster_size=(F.count, "*"),
     ).drop("component")
 
 

@@ -8,10 +8,11 @@ def scan(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def on_all_cores(scanned: DataFrame) -> DataFrame:
+def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Spread a scan that would leave most cores idle, for rows that cost far more to parse than to move.
 
-    A large table has enough splits already and is not shuffled.
+    A large table has enough splits already and is not shuffled. A stream is judged by a scan ``like`` it.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if 0 < 2 * splits <= cores else rows

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reefwright.sources.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -18,8 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
     process ends. A cluster must name one, because no local folder is shared by its machines.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(_SETTING, None) or _temporary_folder(context.master))
+    configured, current = spark.conf.get(_SETTING, None), context.getCheckpointDir() or ""
+    if configured and not current.startswith(f"{Folder(spark, configured).uri()}/"):
+        context.setCheckpointDir(configured)
+    elif not current:
+        context.setCheckpointDir(_temporary_folder(context.master))
     return context.getCheckpointDir()
 
 
@@ -42,9 +47,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def fits_one_task(checkpointed: DataFrame) -> bool:
-    """Whether Spark, having measured these rows, found them small enough for a single partition."""
-    return checkpointed.rdd.getNumPartitions() <= 1
+def fits_one_task(stored: DataFrame) -> bool:
+    """Whether Spark, knowing the size of a scan or a checkpoint, gives it a single partition."""
+    return stored.rdd.getNumPartitions() <= 1
 
 
 def written_table(rows: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class FolderTopic:
         return on_all_cores(self._scan())
 
     def stream(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, [self._stream_from(path) for path in self._paths()])
+        return on_all_cores(reduce(DataFrame.unionByName, map(self._stream_from, self._paths())), like=self._scan())
 
     def publish(self, messages: DataFrame) -> None:
         Folder(self.spark, self.path).create()

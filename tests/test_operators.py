@@ -63,7 +63,7 @@ def test_a_tiled_join_equals_a_plain_one(skewed):
 
 def test_group_values_reach_a_hot_group_in_several_tasks(skewed):
     keyed = skewed.dropna(subset="key")
-    joined = with_group_values(keyed, ["key"], "id", total=F.sum("amount"))
+    joined = with_group_values(keyed, ["key"], "id", total=(F.sum, "amount"))
     assert_same_rows(joined, keyed.withColumn("total", F.sum("amount").over(Window.partitionBy("key"))))
     assert largest_task_share(joined) < 0.6
 

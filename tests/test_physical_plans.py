@@ -3,6 +3,7 @@
 import pytest
 
 from reefwright.named_queries import all_queries
+from reefwright.operators import skew
 from tests.support import data_dir, settings
 
 
@@ -33,12 +34,19 @@ def test_filters_on_measured_readings_reach_the_scan(plan_of):
     assert "EqualTo(data_source,NOAA_ERDDAP)" in plan_of("heat_stress")
 
 
-@pytest.mark.parametrize("name", ["plan_candidates", "audit_plans", "sst_outliers", "request_grid", "budget_scenarios"])
+@pytest.mark.parametrize("name", ["plan_candidates", "audit_plans", "request_grid", "budget_scenarios"])
 def test_growing_tables_are_neither_force_broadcast_nor_cross_joined(plan_of, name):
     plan = plan_of(name)
     assert "Broadcast" not in plan and "Cartesian" not in plan
 
 
+def test_medians_are_broadcast_only_while_they_are_small(plan_of, monkeypatch):
+    assert "SortMergeJoin" not in plan_of("sst_outliers")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10)
+    salted = plan_of("sst_outliers")
+    assert "SortMergeJoin" in salted and "_salt" in salted
+
+
 @pytest.mark.parametrize(
     "name, shuffles",
     dict(score_readings=0, zone_risk=1, rank_zones=1, windowed_risk=2, hot_spells=2, heat_stress=2).items(),
