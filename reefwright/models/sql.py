@@ -1,4 +1,4 @@
-"""The least-squares fits restated in DuckDB SQL, for the tests."""
+"""The least-squares fits, and the rows that the other models must label, in DuckDB SQL, for the tests."""
 
 from reefwright.sql_parts import ARCHIVE, DAILY, MEASURED
 
@@ -26,3 +26,20 @@ WITH {DAILY}, series AS (SELECT *, day - DATE '2025-01-01' AS x FROM daily)
 SELECT reef_id, count(*) AS n_days, max(day) AS last_day, {_denoised("regr_slope(daily_sst, x)", "slope_per_day")},
        regr_intercept(daily_sst, x) + regr_slope(daily_sst, x) * (max(x) + 30) AS projected_sst
 FROM series GROUP BY reef_id HAVING count(*) >= 14"""
+
+FORECAST_DAYS = f"""
+WITH {DAILY}
+SELECT b.reef_id, b.day, a.daily_sst AS previous_sst, b.daily_sst AS actual_sst
+FROM daily a JOIN daily b ON a.reef_id = b.reef_id AND a.day + 1 = b.day
+WHERE b.day > (SELECT max(day) FROM daily) - 28"""
+
+ONSET_OUTCOMES = f"""
+WITH {DAILY}
+SELECT a.reef_id, a.day, a.daily_sst, max(b.daily_sst) > 29 AS crossed
+FROM daily a JOIN daily b ON a.reef_id = b.reef_id AND b.day BETWEEN a.day + 1 AND a.day + 7
+WHERE a.daily_sst <= 29 AND (SELECT max(day) FROM daily) - a.day BETWEEN 7 AND 34 GROUP BY ALL"""
+
+THERMAL_TRAITS = f"""
+WITH {DAILY}
+SELECT reef_id, avg(daily_sst) AS mean_sst, stddev_pop(daily_sst) AS sd_sst
+FROM daily GROUP BY reef_id HAVING count(*) >= 14"""

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefwright import defaults
@@ -12,46 +12,36 @@ from reefwright.operators.skew import merge_lane
 
 
 def feed_health(messages: DataFrame) -> DataFrame:
-    """Per day of receipt: rejected and re-sent messages, zones heard, and imputed, undated and late readings."""
+    """Per day of receipt: rejected and re-sent messages, zones heard, and imputed, undated and late readings.
+
+    One pass over the topic groups messages in two ways: by day and zone for the counts, and by a digest of
+    their bytes to find the day on which each value was new.
+    """
     is_reading = F.col("reef_id").isNotNull()
     counted = {
         "n_messages": F.lit(True),
-        "n_values": F.col("value").isNotNull(),
         "n_malformed": F.col("status") == MALFORMED,
         "n_missing_key": F.col("status") == MISSING_KEY,
+        "n_values": F.col("value").isNotNull(),
         "n_mock": is_reading & (F.col("data_source") == defaults.IMPUTED),
         "n_undated": is_reading & F.col("event_time").isNull(),
         "n_late": is_reading & is_late(),
     }
-    per_day = (
+    groups = (
         inspect_messages(messages)
-        .groupBy(utc_day("received_at").alias("day"), "reef_id")
-        .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
-        .groupBy("day")
-        .agg(F.count("reef_id").alias("n_zones"), *[F.sum(name).alias(name) for name in counted])
-    )
-    n_resent = F.col("n_values") - F.zeroifnull("n_new")
-    return per_day.join(_new_values_per_day(messages), "day", "left").select(
-        "day",
-        "n_messages",
-        "n_malformed",
-        "n_missing_key",
-        n_resent.alias("n_resent"),
-        "n_zones",
-        "n_mock",
-        "n_undated",
-        "n_late",
+        .withColumns({**counted, "day": utc_day("received_at"), "digest": F.unhex(F.sha2("value", 256))})
+        .groupingSets([["day", "reef_id"], ["digest"]], "day", "reef_id", "digest")
+        .agg(F.min("received_at").alias("first_received"), *[F.count_if(name).alias(name) for name in counted])
     )
 
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("day").isNotNull(), F.col(name)))
 
-def _new_values_per_day(messages: DataFrame) -> DataFrame:
-    """How many distinct values were first received on each day. Only their digests are shuffled."""
-    return (
-        messages.where(F.col("value").isNotNull())
-        .groupBy(F.unhex(F.sha2("value", 256)))
-        .agg(utc_day(F.min("received_at")).alias("day"))
-        .groupBy("day")
-        .agg(F.count("*").alias("n_new"))
+    return groups.groupBy(utc_day("first_received").alias("day")).agg(
+        *[total(name).alias(name) for name in ("n_messages", "n_malformed", "n_missing_key")],
+        (total("n_values") - F.count("digest")).alias("n_resent"),
+        F.count("reef_id").alias("n_zones"),
+        *[total(name).alias(name) for name in ("n_mock", "n_undated", "n_late")],
     )
 
 

@@ -72,8 +72,10 @@ def append_distinct(messages: DataFrame, output: Output) -> StreamingQuery:
 
     A reading is remembered for an hour longer than a copy of it could still be accepted.
     """
-    timely = decode_messages(messages).where(~is_late()).select(column_names(DISTINCT_READINGS))
-    thinned = timely.mapInArrow(_distinct_per_batch, DISTINCT_READINGS)
+    # Adding zero turns -0.0 into 0.0, which the state store would tell apart.
+    measures = {name: F.col(name) + 0.0 for name in ("sst_celsius", "bleaching_risk")}
+    timely = decode_messages(messages).where(~is_late()).withColumns(measures)
+    thinned = timely.select(column_names(DISTINCT_READINGS)).mapInArrow(_distinct_per_batch, DISTINCT_READINGS)
     return output.append(with_guarded_watermark(thinned, messages, defaults.LATE_HOURS + 1).dropDuplicates())
 
 

@@ -5,7 +5,7 @@ import pytest
 from reefwright.operators import running, skew
 from reefwright.session import build_session
 from tests import awkward_data
-from tests.support import settings
+from tests.support import data_dir, settings
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +42,9 @@ def like_a_cluster(spark, monkeypatch):
 def awkward_dir(spark, tmp_path_factory):
     """A data folder full of nulls, repeats, ties and boundary values."""
     return awkward_data.write(tmp_path_factory.mktemp("awkward"), awkward_data.tables())
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request, awkward_dir):
+    """The largest sample data folder, and then the awkward one."""
+    return data_dir("sf0.1") if request.param == "sample" else awkward_dir

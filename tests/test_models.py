@@ -7,16 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reefwright import schemas
-from reefwright.models import forecasts, queries, regimes, trends
+from reefwright.models import forecasts, queries, regimes, sql, trends
 from reefwright.models.coefficients import Coefficients
 from reefwright.risk.daily import daily_sst
 from reefwright.sources.stored import StoredTable
 from reefwright.sources.tables import Tables
-from reefwright.sql_parts import DAILY
 from tests.support import assert_same_rows, data_dir, frame, records, run_sql, tuples, utc
 
 SERIES = "reef_id string, day date, daily_sst double"
-LAST_DAY = "(SELECT max(day) FROM daily)"
 
 
 def series(spark, values_by_zone):
@@ -29,13 +27,25 @@ def series(spark, values_by_zone):
     return frame(spark, SERIES, rows)
 
 
+@pytest.mark.parametrize(
+    "query, learnt, lowest, highest, rest",
+    [
+        (queries.forecast_sst, "predicted_sst", -2, 40, sql.FORECAST_DAYS),
+        (queries.predict_heat_onset, "probability", 0, 1, sql.ONSET_OUTCOMES),
+        (queries.thermal_regimes, "regime", 0, 4, sql.THERMAL_TRAITS),
+    ],
+    ids=["forecast", "onset", "regimes"],
+)
+def test_exactly_the_right_rows_get_a_learnt_value(spark, awkward_dir, query, learnt, lowest, highest, rest):
+    for folder in (data_dir("sf0.001"), awkward_dir):
+        result = query(spark, folder)
+        assert_same_rows(result.drop(learnt), run_sql(rest, folder))
+        assert all(lowest <= value <= highest for (value,) in tuples(result, learnt))
+
+
 def test_the_forecast_beats_repeating_the_previous_day(spark, tmp_path):
     folder = data_dir("sf0.01")
     forecast = queries.forecast_sst(spark, folder, str(tmp_path))
-    expected = f"""WITH {DAILY}
-        SELECT b.reef_id, b.day, a.daily_sst AS previous_sst, b.daily_sst AS actual_sst
-        FROM daily a JOIN daily b ON a.reef_id = b.reef_id AND a.day + 1 = b.day WHERE b.day > {LAST_DAY} - 28"""
-    assert_same_rows(forecast.drop("predicted_sst"), run_sql(expected, folder))
     rows = forecast.toArrow().to_pandas()
     assert np.linalg.norm(rows.predicted_sst - rows.actual_sst) <= 0.92 * np.linalg.norm(
         rows.previous_sst - rows.actual_sst
@@ -50,11 +60,6 @@ def test_the_forecast_beats_repeating_the_previous_day(spark, tmp_path):
 def test_onset_probabilities_beat_the_base_rate(spark, tmp_path):
     folder = data_dir("sf0.01")
     predictions = queries.predict_heat_onset(spark, folder, str(tmp_path))
-    expected = f"""WITH {DAILY}
-        SELECT a.reef_id, a.day, a.daily_sst, max(b.daily_sst) > 29 AS crossed
-        FROM daily a JOIN daily b ON a.reef_id = b.reef_id AND b.day BETWEEN a.day + 1 AND a.day + 7
-        WHERE a.daily_sst <= 29 AND a.day BETWEEN {LAST_DAY} - 34 AND {LAST_DAY} - 7 GROUP BY ALL"""
-    assert_same_rows(predictions.drop("probability"), run_sql(expected, folder))
     rows = predictions.toArrow().to_pandas()
     assert rows.probability.between(0, 1).all()
     assert np.mean((rows.probability - rows.crossed) ** 2) <= 0.7 * np.var(rows.crossed)
@@ -92,11 +97,6 @@ def test_too_little_or_too_dull_a_history_still_gives_predictions(spark, n_days)
 def test_regimes_are_tight_and_follow_from_the_stored_model(spark, tmp_path):
     folder = data_dir("sf0.01")
     zones = queries.thermal_regimes(spark, folder, str(tmp_path))
-    expected = f"""WITH {DAILY}
-        SELECT reef_id, avg(daily_sst) AS mean_sst, stddev_pop(daily_sst) AS sd_sst
-        FROM daily GROUP BY reef_id HAVING count(*) >= 14"""
-    assert_same_rows(zones.drop("regime"), run_sql(expected, folder))
-
     rows = zones.toArrow().to_pandas()
     traits = rows[["mean_sst", "sd_sst"]].to_numpy()
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)

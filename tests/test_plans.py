@@ -16,7 +16,7 @@ from reefwright.plans.candidates import with_values
 from reefwright.plans.costing import cost_lines, plan_totals, summarise
 from reefwright.plans.whole_zones import best_lots, select_whole_zones
 from tests import exact_lp
-from tests.support import assert_same_rows, data_dir, frame, records, run_sql, tuples, utc
+from tests.support import assert_same_rows, frame, records, run_sql, tuples, utc
 
 ZONE = "reef_id string, unit_cost bigint, max_area bigint, risk_score double"
 
@@ -183,15 +183,14 @@ def test_two_limits_refine_the_bundles_of_large_portfolios(spark, monkeypatch):
         assert zones[0]["objective"] == pytest.approx(dual_bound(zones), rel=1e-8, abs=1e-10)
 
 
-def sample_candidates(spark):
-    folder = data_dir("sf0.01")
+def candidates_in(spark, folder):
     budgets = spark.read.parquet(f"{folder}/portfolios.parquet").fillna({"budget": 500_000})
     return with_values(queries.plan_candidates(spark, folder).join(budgets, "portfolio_id"))
 
 
-def test_two_limits_on_sample_data(spark):
-    plans = queries.allocate_two_limits(spark, data_dir("sf0.01"))
-    for zones in by_portfolio(plans.join(sample_candidates(spark), ["portfolio_id", "reef_id"])):
+def test_two_limits_on_a_data_folder(spark, folder):
+    plans = queries.allocate_two_limits(spark, folder)
+    for zones in by_portfolio(plans.join(candidates_in(spark, folder), ["portfolio_id", "reef_id"])):
         assert_within_both_limits(zones)
         assert zones[0]["objective"] == pytest.approx(dual_bound(zones), rel=1e-8, abs=1e-10)
 
@@ -232,8 +231,8 @@ def test_whole_zones_come_within_the_tolerance(spark, tolerance):
     assert_good_selections(select_whole_zones(candidates, tolerance), candidates, tolerance)
 
 
-def test_whole_zones_on_sample_data(spark):
-    assert_good_selections(queries.whole_zone_selection(spark, data_dir("sf0.01")), sample_candidates(spark), 0.01)
+def test_whole_zones_on_a_data_folder(spark, folder):
+    assert_good_selections(queries.whole_zone_selection(spark, folder), candidates_in(spark, folder), 0.01)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)

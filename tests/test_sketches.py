@@ -11,12 +11,7 @@ from reefwright.quality.feed import heavy_senders
 from reefwright.quality.queries import approx_heavy_senders
 from reefwright.risk.queries import approx_reporting_zones, approx_sst_quantiles
 from reefwright.sql_parts import ARCHIVE, IN_WEEKS, TOPIC
-from tests.support import data_dir, frame, records, run_sql
-
-
-@pytest.fixture(params=["sample", "awkward"])
-def folder(request, awkward_dir):
-    return data_dir("sf0.1") if request.param == "sample" else awkward_dir
+from tests.support import frame, records, run_sql
 
 
 def test_quantiles_are_within_their_rank_error(spark, folder):
