@@ -34,33 +34,35 @@ def solve_problems(problems: DataFrame, constraints: DataFrame) -> DataFrame:
     none is broken (constraint generation). A typical problem fits into its first working set.
     """
     shaped = with_leading_rules(problems, constraints, WORKING_RULES)
-    attempts = _attempt(shaped)
-    finished = []
+    answers = _attempt(shaped)
     later_rules = constraints.where(~is_leading(WORKING_RULES))
-    checking = not later_rules.isEmpty()
-    while checking:
+    if not later_rules.isEmpty():
+        answers = _until_unrefuted(answers, checkpoint(upper_rules(later_rules).distinct()))
+    x = F.when(F.col("status") == defaults.OPTIMAL, F.col("x"))
+    return answers.select("problem_id", "status", zero_if_tiny(dot("objective", x)).alias("f_value"), x.alias("x"))
+
+
+def _until_unrefuted(attempts: DataFrame, later_rules: DataFrame) -> DataFrame:
+    """Solve again, with larger working sets, the problems whose answers a later rule refutes."""
+    finished = []
+    while True:
         attempts = checkpoint(attempts)
         refuted = written_table(_with_broken_rules(attempts, later_rules))
-        if checking := not refuted.isEmpty():
-            finished.append(attempts.join(refuted, "problem_id", "anti"))
-            attempts = _attempt(refuted.select(shaped.columns))
-
-    x = F.when(F.col("status") == defaults.OPTIMAL, F.col("x"))
-    return reduce(DataFrame.unionByName, finished, attempts).select(
-        "problem_id", "status", zero_if_tiny(dot("objective", x)).alias("f_value"), x.alias("x")
-    )
+        if refuted.isEmpty():
+            return reduce(DataFrame.unionByName, finished, attempts)
+        finished.append(attempts.join(refuted, "problem_id", "anti"))
+        attempts = _attempt(refuted)
 
 
 def _attempt(shaped: DataFrame) -> DataFrame:
     """Add the ``status, x, ray`` of each problem's working set. An invalid problem is solved as a blank."""
     is_valid = F.col("shape") == VALID
     signs = F.transform("bounds", lambda bound: F.when(bound == FREE, 0).when(bound == NON_POSITIVE, -1).otherwise(1))
-    arguments = {
-        "gains": F.when(is_valid, gains()).otherwise(F.lit([0.0])),
-        "flat_rules": F.when(is_valid, F.flatten("rules")).otherwise(F.array()),
-        "signs": F.when(is_valid, F.coalesce(signs, F.array_repeat(F.lit(1), "n_vars"))).otherwise(F.lit([1])),
-    }
-    solution = F.pandas_udf(simplex.maximise, simplex.SOLUTION)(*arguments.values())
+    solution = F.pandas_udf(simplex.maximise, simplex.SOLUTION)(
+        F.when(is_valid, gains()).otherwise(F.lit([0.0])),
+        F.when(is_valid, F.flatten("rules")).otherwise(F.array()),
+        F.when(is_valid, F.coalesce(signs, F.array_repeat(F.lit(1), "n_vars"))).otherwise(F.lit([1])),
+    )
     status = F.when(is_valid, F.col("solution.status")).otherwise(defaults.INVALID)
     solved = spread(shaped, "problem_id").withColumn("solution", solution)
     return solved.select(*shaped.columns, status.alias("status"), "solution.x", "solution.ray")
@@ -79,7 +81,7 @@ def _with_broken_rules(attempts: DataFrame, later_rules: DataFrame) -> DataFrame
         "excess": (dot("rule", "x") - limit - TOLERANCE * (1 + F.abs(limit))) / length,
     }
     broken = (
-        salted_join(upper_rules(later_rules), unproven.select("problem_id", "x", "ray"), ["problem_id"], "rule")
+        salted_join(later_rules, unproven.select("problem_id", "x", "ray"), ["problem_id"], "rule")
         .withColumns(measures)
         .where(F.greatest(*measures) > 0)
         .groupBy("problem_id", F.pmod(F.xxhash64("rule"), WORKING_RULES))
@@ -87,9 +89,9 @@ def _with_broken_rules(attempts: DataFrame, later_rules: DataFrame) -> DataFrame
         .groupBy("problem_id")
         .agg(F.sort_array(F.collect_list("rule")).alias("broken"))
     )
-    grown = F.array_union("rules", "broken")
     return (
         unproven.join(broken, "problem_id")
         .where(F.size(F.array_except("broken", "rules")) > 0)
-        .withColumn("rules", grown)
+        .withColumn("rules", F.array_union("rules", "broken"))
+        .drop("broken", "status", "x", "ray")
     )

@@ -1,9 +1,10 @@
 """Joins that split hot keys over many tasks.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle and nothing
-downstream reuses its partitioning. These helpers salt instead, which always works. Only hot keys are
-salted, each in proportion to its size, and the salt is a hash of the row, so that a retried task sends
-every row to the same place.
+downstream reuses its partitioning. These helpers salt instead. Only hot keys are salted, each in
+proportion to its size. The salt is a hash of ``row_id``, a value that varies within a key, so that a
+retried task sends every row to the same place. For scanned rows that may be exact copies, the number of
+their input split serves.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,7 +33,7 @@ def _hot_keys(sizes: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Data
     return F.broadcast(ways.where(F.col("_ways") > 1).orderBy(F.desc("_ways"), *keys).limit(_MAX_HOT_KEYS))
 
 
-def _scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str], row_id: str, salt: str) -> DataFrame:
+def _scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str], row_id: ColumnOrName, salt: str) -> DataFrame:
     """Give each row a salt. Rows with a null key match nothing, so they may go anywhere."""
     is_unmatchable = F.array_contains(F.array(*map(F.isnull, keys)), True)
     hashed = F.xxhash64(row_id)
@@ -46,24 +47,26 @@ def _replicate(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str)
 
 
 def _join_on_salt(
-    rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: Sequence[str], row_id: str, how: str
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: Sequence[str], row_id: ColumnOrName, how: str
 ) -> DataFrame:
     scattered = _scatter(rows, hot, keys, row_id, "_salt")
     return scattered.join(_replicate(lookup, hot, keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: ColumnOrName, how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with one row per key.
 
-    ``row_id`` names a column that varies within a key, and ``how`` is inner, left, semi or anti. The keys
-    of ``rows`` are read once more to count them, so they should come from a scan or a checkpoint.
+    ``how`` is inner, left, semi or anti. The keys of ``rows`` are read once more to count them, so the
+    rows should come from a scan or a checkpoint.
     """
     if fits_one_task(rows):
         return rows.join(lookup, list(keys), how)
     return _join_on_salt(rows, lookup, _hot_keys(rows.groupBy(*keys).count(), keys, ROWS_PER_SALT), keys, row_id, how)
 
 
-def join_back(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+def join_back(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], row_id: ColumnOrName) -> DataFrame:
     """Inner join of rows to an aggregate of themselves that includes each group's ``count``.
 
     The aggregate is measured. A small one is broadcast, so the rows stay where they are; otherwise its
@@ -77,8 +80,10 @@ def join_back(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], row_id
     return _join_on_salt(rows, lookup, _hot_keys(per_group, keys, ROWS_PER_SALT), keys, row_id, "inner")
 
 
-def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, rows_per_task: int) -> DataFrame:
-    """Inner join to a ``lookup`` with many rows per key, so that even ``rows_per_task`` of a key are enough."""
+def fan_out_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: ColumnOrName, rows_per_task: int
+) -> DataFrame:
+    """Inner join to a ``lookup`` with many rows per key; a task gets about ``rows_per_task`` rows of a key."""
     hot = _hot_keys(rows.groupBy(*keys).count(), keys, rows_per_task)
     return _join_on_salt(rows, lookup, hot, keys, row_id, "inner")
 
@@ -105,10 +110,12 @@ def merge_lane() -> Column:
     return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
 
 
-def with_group_values(rows: DataFrame, by: Sequence[str], row_id: str, **aggregates: Aggregate) -> DataFrame:
+def with_group_values(rows: DataFrame, by: Sequence[str], row_id: ColumnOrName, **aggregates: Aggregate) -> DataFrame:
     """Add aggregates of each row's group, without sending a hot group to one task. Keys must not be null."""
     rows = checkpoint(rows)
     values = {name: function(argument) for name, (function, argument) in aggregates.items()}
+    if not by:
+        return rows.withColumns({name: rows.agg(value).scalar() for name, value in values.items()})
     if fits_one_task(rows):
         return rows.withColumns({name: value.over(Window.partitionBy(*by)) for name, value in values.items()})
     named = [value.alias(name) for name, value in values.items()]

@@ -128,7 +128,6 @@ def proportional_funds(candidates: DataFrame, by: Sequence[str] = BY_PORTFOLIO)
     full_caps = F.col("all_caps") - F.col("later_caps") - F.col("cap")
     level = (F.col("budget") - full_caps) / (F.col("later_shares") + F.col("shares"))
     levelled = with_group_values(sized, by, "reef_id", level=(F.max, level))
-    funds = F.when(F.col("budget") >= F.col("all_caps"), F.col("cap")).otherwise(
-        F.least("cap", F.col("level") * F.col("shares"))
-    )
+    share = F.least("cap", F.col("level") * F.col("shares"))
+    funds = F.when(F.col("budget") >= F.col("all_caps"), F.col("cap")).otherwise(share)
     return levelled.select(*candidates.columns, "cap", funds.alias("funds"))

@@ -86,7 +86,7 @@ def sst_outliers(readings: DataFrame, max_deviation: float = 3.0) -> DataFrame:
     )
     deviation = F.col("units") - median
     return (
-        join_back(values, suspect_months, ["reef_id", "month"], "event_time")
+        join_back(values, suspect_months, ["reef_id", "month"], F.spark_partition_id())
         .where(F.abs(deviation) > limit)
         .select(
             "reef_id",

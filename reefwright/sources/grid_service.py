@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from reefwright import defaults, schemas
 from reefwright.operators.shipping import ship_with_tasks
 from reefwright.operators.skew import salted_join
-from reefwright.sources.scratch import checkpoint
+from reefwright.sources.scratch import written_table
 
 ship_with_tasks(__name__)
 
@@ -45,7 +45,7 @@ def fetch_responses(
 ) -> DataFrame:
     """The service's reply to each ``reef_id, event_time, url``; a failed call has no status code.
 
-    Each distinct URL is fetched once, and the replies are checkpointed so that later stages and
+    Each distinct URL is fetched once, and the replies are written down so that later stages and
     their retries do not call again. The service sees at most ``tasks`` (by default one per core)
     times ``connections_per_task`` calls at a time.
     """
@@ -58,5 +58,5 @@ def fetch_responses(
 
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
     urls = requests.select("url").dropna().distinct().repartition(tasks, "url")
-    replies = checkpoint(urls.mapInPandas(fetch, "url string, status_code int, body string"))
+    replies = written_table(urls.mapInPandas(fetch, "url string, status_code int, body string"))
     return salted_join(requests, replies, ["url"], "reef_id", "left").select(schemas.column_names(schemas.RESPONSES))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reefwright.plans import queries, sql, two_limits, what_if
 from reefwright.plans.allocation import allocate_budget, allocate_with_minimums, funding_order, nested_allocation
 from reefwright.plans.candidates import with_values
-from reefwright.plans.costing import cost_lines, plan_totals, summarise
+from reefwright.plans.costing import cost_lines, plan_totals, spend_share, summarise
 from reefwright.plans.whole_zones import best_lots, select_whole_zones
 from tests import exact_lp
 from tests.support import assert_same_rows, frame, records, run_sql, tuples, utc
@@ -91,6 +91,13 @@ def test_commitments_come_first_or_make_a_plan_infeasible(spark):
     assert set(tuples(plans.where("portfolio_id > 0"), "status", "spend", "area")) == {("Infeasible", None, None)}
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_single_plan_needs_no_portfolio(spark):
+    zones = candidates_of(spark, [(500_000, FIVE_ZONES)]).drop("portfolio_id")
+    plan = allocate_with_minimums(zones.withColumn("min_area", F.when(F.col("reef_id") == "gulf", 10)), by=[])
+    assert tuples(spend_share(cost_lines(plan), by=[]), "reef_id", "spend_pct") == [("gulf", 40), ("islands", 60)]
+
+
 def test_equal_ratios_tie_exactly_and_no_risk_beats_a_tiny_one(spark):
     zones = [
         ("a", 10_000, 1, 0.02),
