@@ -109,7 +109,7 @@ def merge(spark: SparkSession, topic: Topic, day: date, snapshot: str, readings:
     merged = MergedSnapshot(spark, snapshot)
     if readings is not None:
         merged.seed(readings)
-    print("merged" if merged.merge(received_on(topic.read(), day), str(day)) else "already merged")
+    print("merged" if merged.merge(received_on(topic, day), str(day)) else "already merged")
 
 
 def upsert(spark: SparkSession, topic: Topic, day: date, output: str, readings: DataFrame | None = None) -> None:
@@ -117,12 +117,12 @@ def upsert(spark: SparkSession, topic: Topic, day: date, output: str, readings:
     archive = Archive(spark, output)
     if readings is not None:
         archive.seed(readings)
-    archive.upsert(received_on(topic.read(), day))
+    archive.upsert(received_on(topic, day))
 
 
 def load_daily_risk(spark: SparkSession, topic: Topic, day: date, output: str) -> None:
     """Add the messages received on a past day to the stored table of daily risk per zone."""
-    loaded = DailyRiskTable(spark, output).load(received_on(topic.read(), day), str(day))
+    loaded = DailyRiskTable(spark, output).load(received_on(topic, day), str(day))
     print("loaded" if loaded else "already loaded")
 
 

@@ -3,11 +3,10 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 from time import sleep, time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reefwright import defaults
 from reefwright.ingest.messages import encode_readings
@@ -89,8 +88,7 @@ class DailyRun:
             int(name.removeprefix(_PUBLISH_BEGAN)) for name in record.names() if name.startswith(_PUBLISH_BEGAN)
         ]
         if attempts:
-            since = F.timestamp_seconds(F.lit(min(attempts) - _CLOCK_SLACK_SECONDS))
-            sent = self.topic.read().where(F.col("received_at") >= since).select("value").distinct()
-            messages = messages.join(sent, "value", "anti")
+            since = datetime.fromtimestamp(min(attempts) - _CLOCK_SLACK_SECONDS, timezone.utc)
+            messages = messages.join(self.topic.read(since).select("value").distinct(), "value", "anti")
         record.add_marker(f"{_PUBLISH_BEGAN}{int(time())}")
         self.topic.publish(messages)

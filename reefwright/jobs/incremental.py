@@ -14,6 +14,7 @@ from reefwright.risk.snapshot import snapshot_totals
 from reefwright.risk.totals import TOTALS, merged_totals, with_means
 from reefwright.sources.scratch import checkpoint
 from reefwright.sources.stored import DailyTable, StoredTable
+from reefwright.sources.topics import Topic
 
 _ARCHIVE_LABEL = "archive"
 
@@ -22,13 +23,13 @@ def _received_between(messages: DataFrame, start: datetime, end: datetime) -> Da
     return messages.where((F.col("received_at") >= start) & (F.col("received_at") < end))
 
 
-def received_on(messages: DataFrame, day: date) -> DataFrame:
+def received_on(topic: Topic, day: date) -> DataFrame:
     """The batch of messages received on a UTC day, which must be over so that the batch is complete."""
     start = datetime.combine(day, time.min, timezone.utc)
     end = start + timedelta(days=1)
     if end > datetime.now(timezone.utc):
         raise ValueError(f"messages can still arrive on {day}")
-    return _received_between(messages, start, end)
+    return _received_between(topic.read(since=start), start, end)
 
 
 def batches_by_arrival(messages: DataFrame, n_batches: int) -> dict[str, DataFrame]:

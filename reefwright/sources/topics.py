@@ -7,6 +7,7 @@ either. Connection options and credentials always come from the caller.
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import reduce
 from typing import Protocol
 
@@ -24,8 +25,8 @@ _MAX_KAFKA_PARTITIONS = 2**16
 class Topic(Protocol):
     """What jobs need from a message log."""
 
-    def read(self) -> DataFrame:
-        """Every message from the earliest to the latest."""
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """Every message up to the latest. With ``since``, those received earlier are not even fetched."""
 
     def stream(self) -> DataFrame:
         """Every message from the earliest on, as a streaming DataFrame."""
@@ -43,9 +44,13 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self) -> DataFrame:
-        options = self._with_connection(subscribe=self.name, startingOffsets="earliest", endingOffsets="latest")
-        return self._as_messages(self.spark.read.format("kafka").options(**options).load())
+    def read(self, since: datetime | None = None) -> DataFrame:
+        start = {"startingOffsets": "earliest"}
+        if since:
+            milliseconds = str(int(since.timestamp() * 1000))
+            start = {"startingTimestamp": milliseconds, "startingOffsetsByTimestampStrategy": "latest"}
+        options = self._with_connection(subscribe=self.name, endingOffsets="latest", **start)
+        return _received_since(self._as_messages(self.spark.read.format("kafka").options(**options).load()), since)
 
     def stream(self) -> DataFrame:
         options = self._with_connection(subscribe=self.name, startingOffsets="earliest")
@@ -77,8 +82,8 @@ class FolderTopic:
     history: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        return on_all_cores(self._scan())
+    def read(self, since: datetime | None = None) -> DataFrame:
+        return on_all_cores(_received_since(self._scan(), since))
 
     def stream(self) -> DataFrame:
         return on_all_cores(reduce(DataFrame.unionByName, map(self._stream_from, self._paths())), like=self._scan())
@@ -108,6 +113,10 @@ class FolderTopic:
         return reader.parquet(f"{parent}{slash}{{{name}}}" if Folder(self.spark, path).is_file() else path)
 
 
+def _received_since(messages: DataFrame, since: datetime | None) -> DataFrame:
+    return messages.where(F.col("received_at") >= since) if since else messages
+
+
 def sasl_plain_options(username: str, password: str) -> dict[str, str]:
     """Kafka options that sign in with a user name and password over TLS."""
     user, secret = (re.sub(r'(["\\])', r"\\\1", text) for text in (username, password))

@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from reefwright.functions.utc import utc_day
 from reefwright.ingest.messages import decode_messages
 from reefwright.jobs import daily_run, queries, sql
 from reefwright.jobs.daily_run import DailyRun
@@ -170,6 +171,11 @@ def test_daily_risk_counts_each_batch_once(spark, tables, deliveries, tmp_path):
     assert_same_rows(table.read(), run_sql(sql.DAILY_RISK_TABLE, tables.data_dir))
 
 
+def test_a_days_batch_holds_just_that_days_messages(tables):
+    expected = tables["reef_messages"].where(utc_day("received_at") == date(2025, 4, 3))
+    assert_same_rows(received_on(tables.topic, date(2025, 4, 3)), expected)
+
+
 def test_an_unfinished_day_is_no_batch(tables):
     with pytest.raises(ValueError, match="can still arrive"):
-        received_on(tables["reef_messages"], datetime.now(timezone.utc).date())
+        received_on(tables.topic, datetime.now(timezone.utc).date())

@@ -38,6 +38,8 @@ def test_a_kafka_topic_passes_on_the_callers_options(spark):
     connection = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.client.id": "me"}
     from_the_start = {**connection, "subscribe": "readings", "startingOffsets": "earliest"}
     reader.options.assert_called_once_with(**from_the_start, endingOffsets="latest")
+    assert topic.read(since=now).count() == 2
+    assert reader.options.call_args.kwargs["startingTimestamp"] == "1743465600000"
     topic.stream()
     session.readStream.format.return_value.options.assert_called_once_with(**from_the_start)
     messages = MagicMock()
