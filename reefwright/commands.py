@@ -126,9 +126,9 @@ def load_daily_risk(spark: SparkSession, topic: Topic, day: date, output: str) -
     print("loaded" if loaded else "already loaded")
 
 
-def stream(job: str, topic: Topic, output: str, once: bool = False) -> None:
+def stream(job: str, topic: Topic, output: str, once: bool = False, buckets: int = Output.buckets) -> None:
     """Keep a stored table current from the topic. Starting it again on the same output resumes it."""
-    STREAMS[job](topic.stream(), Output(output, once)).awaitTermination()
+    STREAMS[job](topic.stream(), Output(output, once, buckets=buckets)).awaitTermination()
 
 
 def stream_plans(spark: SparkSession, topic: Topic, data_dir: str, output: str, once: bool = False) -> None:

@@ -13,7 +13,7 @@ from reefwright.risk.daily import daily_totals, dated
 from reefwright.risk.snapshot import snapshot_totals
 from reefwright.risk.totals import TOTALS, merged_totals, with_means
 from reefwright.sources.scratch import checkpoint
-from reefwright.sources.stored import DailyTable, StoredTable
+from reefwright.sources.stored import SplitTable, StoredTable
 from reefwright.sources.topics import Topic
 
 _ARCHIVE_LABEL = "archive"
@@ -49,11 +49,6 @@ def _change(in_archive: Column, in_topic: Column) -> Column:
     return F.when(~in_archive, "inserted").when(~in_topic, "unchanged").otherwise("updated").alias("change")
 
 
-def _days_of(rows: DataFrame) -> list[str]:
-    """The distinct days of a batch, a list that the calendar bounds."""
-    return [row.day for row in rows.select("day").distinct().select(F.col("day").cast("string")).collect()]
-
-
 def _seed(table: StoredTable, rows: DataFrame) -> None:
     """Write a table's first content. Doing so again changes nothing; doing so too late is refused."""
     if table.has_applied(_ARCHIVE_LABEL):
@@ -108,7 +103,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{schemas.READINGS}, seeded boolean, received_at timestamp, msg_id bigint, day date"
-        self._table = DailyTable(spark, path, schema)
+        self._table = SplitTable(spark, path, schema, "day")
 
     def seed(self, archive: DataFrame) -> None:
         """Start from the best copy of each archived reading."""
@@ -123,7 +118,7 @@ class Archive:
         The message received last wins, whichever batch brings it, so batches may repeat or come in any order.
         """
         incoming = checkpoint(self._latest(dated(decode_messages(messages)).withColumn("seeded", F.lit(False))))
-        self._table.replace(self._latest(self._table.read_days(_days_of(incoming)).unionByName(incoming)))
+        self._table.replace(self._latest(self._table.read_parts_of(incoming).unionByName(incoming)))
 
     def read(self) -> DataFrame:
         """The readings, with what the upserts did to each."""
@@ -141,9 +136,8 @@ class DailyRiskTable:
     """Each zone's stored figures per day of its readings, which late arrivals correct."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = DailyTable(
-            spark, path, f"reef_id string, {TOTALS}, avg_sst double, avg_risk_score double, day date"
-        )
+        schema = f"reef_id string, {TOTALS}, avg_sst double, avg_risk_score double, day date"
+        self._table = SplitTable(spark, path, schema, "day")
 
     def load(self, messages: DataFrame, batch_id: str) -> bool:
         """Add a batch to the days that it touches, unless it was loaded before; says whether it did."""
@@ -151,7 +145,7 @@ class DailyRiskTable:
         if self._table.has_applied(label):
             return False
         incoming = checkpoint(daily_totals(decode_messages(messages)))
-        known = self._table.read_days(_days_of(incoming)).select(incoming.columns)
+        known = self._table.read_parts_of(incoming).select(incoming.columns)
         self._table.replace(with_means(known.union(incoming).groupBy("reef_id", "day").agg(*merged_totals())), label)
         return True
 

@@ -7,16 +7,15 @@ batch has been applied, so that delivering it again changes nothing.
 """
 
 from collections.abc import Collection
-from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reefwright.schemas import column_names
 from reefwright.sources.files import Folder
 
 _VERSION = "version="
-_DAY = "day="
 
 
 class TableNotWritten(FileNotFoundError):
@@ -26,10 +25,12 @@ class TableNotWritten(FileNotFoundError):
 class StoredTable:
     """A Parquet or JSON table that is replaced as a whole.
 
-    A writer that replaces it many times, such as a stream, removes its own writes once ``keep`` newer
-    ones exist. Versions left by other runs are never touched.
+    A writer that replaces it many times, such as a stream, can ``keep`` only the last few states
+    readable. It then removes older writes of its own; those of other runs are never touched.
     """
 
+    split_by: str | None = None
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", keep: int | None = None
     ):
@@ -39,7 +40,7 @@ class StoredTable:
         self.file_format = file_format
         self._keep = keep
         self._markers = self.folder / "_commits"
-        self._own_writes: list[tuple[str, str]] = []
+        self._own_markers: dict[int, str] = {}
 
     def has_applied(self, label: str) -> bool:
         """Whether a write with this label was completed."""
@@ -53,7 +54,7 @@ class StoredTable:
     def current_paths(self) -> list[str]:
         """The folders that hold the current rows. A plain folder of data files counts too."""
         if commits := self._commits():
-            return [f"{self.folder.path}/{_VERSION}{max(commits)}"]
+            return [f"{self.folder.path}/{_VERSION}{number}/{part}" for part, number in self._holders(commits).items()]
         names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
         is_plain = names and not any(name.startswith(_VERSION) for name in names)
         return [self.folder.path] if is_plain else []
@@ -71,55 +72,60 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows``, which may be derived from the current ones, the table's content."""
-        self._own_writes.append(self._commit(rows, label))
-        if self._keep and len(self._own_writes) > self._keep:
-            version, marker = self._own_writes.pop(0)
-            self._markers.remove_own(marker)
-            self.folder.remove_own(version)
+        begun = [int(name.removeprefix(_VERSION)) for name in self.folder.names() if name.startswith(_VERSION)]
+        number = max([0, *begun, *self._commits()]) + 1
+        version = self.folder.add_folder(f"{_VERSION}{number}")
+        writer = rows.select(column_names(self.schema)).write.option("ignoreNullFields", False)
+        writer.save(version.path, self.file_format, mode="append", partitionBy=self.split_by)
+        self._own_markers[number] = f"{number:010d}-{quote(label, safe='')}"
+        self._markers.add_marker(self._own_markers[number])
+        if self._keep:
+            self._prune(self._keep)
 
     def _commits(self) -> dict[int, str]:
+        """The label of each complete version."""
         parts = (name.partition("-") for name in self._markers.names())
         return {int(number): unquote(label) for number, _, label in parts if number.isdigit()}
 
-    def _commit(self, rows: DataFrame, label: str, split_by: str | None = None) -> tuple[str, str]:
-        begun = [int(name.removeprefix(_VERSION)) for name in self.folder.names() if name.startswith(_VERSION)]
-        number = max([0, *begun, *self._commits()]) + 1
-        version, marker = f"{_VERSION}{number}", f"{number:010d}-{quote(label, safe='')}"
-        writer = rows.select(column_names(self.schema)).write.option("ignoreNullFields", False)
-        writer.save(self.folder.add_folder(version).path, self.file_format, mode="append", partitionBy=split_by)
-        self._markers.add_marker(marker)
-        return version, marker
+    def _holders(self, versions: Collection[int]) -> dict[str, int]:
+        """For each part of the table, which of these versions wrote it last. Here there is one, unnamed part."""
+        return {"": max(versions)}
+
+    def _prune(self, keep: int) -> None:
+        up_to_oldest_kept = sorted(self._commits(), reverse=True)[keep - 1 :]
+        if own := self._own_markers.keys() & up_to_oldest_kept:
+            for number in own.difference(self._holders(up_to_oldest_kept).values()):
+                self._markers.remove_own(self._own_markers.pop(number))
+                self.folder.remove_own(f"{_VERSION}{number}")
 
-    def _load(self, paths: list[str], **options: str) -> DataFrame:
+    def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
+        options = {"basePath": self.folder.path} if self.split_by else {}
         return self.spark.read.load(paths, self.file_format, self.schema, **options).select(column_names(self.schema))
 
 
-class DailyTable(StoredTable):
-    """A Parquet table split by its ``day`` column, in which a write replaces only the days it holds."""
+class SplitTable(StoredTable):
+    """A Parquet table in parts, one per day or bucket number, in which a write replaces only the parts it holds."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema)
-
-    def current_paths(self) -> list[str]:
-        return list(self._day_paths().values())
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str, keep: int | None = None):
+        super().__init__(spark, path, schema, keep=keep)
+        self.split_by = split_by
 
-    def read_days(self, days: Collection[date | str]) -> DataFrame:
-        """The current rows of these days. No other day's files are opened."""
-        wanted = {f"{_DAY}{day}" for day in days}
-        return self._load([path for name, path in self._day_paths().items() if name in wanted])
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the parts that ``rows`` fall into. No other part's files are opened."""
+        names = rows.select(self.split_by).distinct().select(F.col(self.split_by).cast("string"))
+        wanted = {f"{self.split_by}={name}" for (name,) in names.collect()}
+        return self._load([path for path in self.current_paths() if path.rpartition("/")[2] in wanted])
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Replace the days that occur in ``rows``. A large day is split over several tasks."""
-        self._commit(rows.hint("rebalance", "day"), label, split_by="day")
-
-    def _day_paths(self) -> dict[str, str]:
-        paths = {}
-        for number in sorted(self._commits()):
-            version = self.folder / f"{_VERSION}{number}"
-            paths |= {name: f"{version.path}/{name}" for name in version.names() if name.startswith(_DAY)}
-        return paths
-
-    def _load(self, paths: list[str], **options: str) -> DataFrame:
-        return super()._load(paths, basePath=self.folder.path, **options)
+        """Replace the parts that occur in ``rows``. A large part is written by several tasks."""
+        super().replace(rows.hint("rebalance", self.split_by), label)
+
+    def _holders(self, versions: Collection[int]) -> dict[str, int]:
+        return {
+            part: number
+            for number in sorted(versions)
+            for part in (self.folder / f"{_VERSION}{number}").names()
+            if part.startswith(f"{self.split_by}=")
+        }

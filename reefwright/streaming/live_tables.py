@@ -43,32 +43,34 @@ def keep_plans(messages: DataFrame, output: Output, tables: Tables) -> Streaming
 
 def keep_latest_status(messages: DataFrame, output: Output) -> StreamingQuery:
     """Upsert each zone's newest reading and its label. A late arrival never replaces a newer reading."""
-    fields = ("event_time", "msg_id", "sst_celsius", "data_source", "risk_score")
+    usable = decode_messages(messages).dropna(subset=["event_time", "sst_celsius"])
+    labelled = usable.withColumn("risk_score", risk_score()).withColumn("status", risk_label("risk_score"))
+    return output.merge(labelled, LATEST_STATUS, _newest_per_zone)
 
-    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return (
-            stored.drop("status")
-            .unionByName(batch)
-            .groupBy("reef_id")
-            .agg(F.max(F.struct(*fields)).alias("newest"))
-            .select("reef_id", "newest.*", risk_label("newest.risk_score").alias("status"))
-        )
 
-    usable = decode_messages(messages).dropna(subset=["event_time", "sst_celsius"])
-    return output.merge(usable.withColumn("risk_score", risk_score()).select("reef_id", *fields), LATEST_STATUS, newest)
+def _newest_per_zone(statuses: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("event_time", "msg_id", "sst_celsius", "data_source", "risk_score", "status"))
+    return statuses.groupBy("reef_id").agg(newest.alias("newest")).select("reef_id", "newest.*")
 
 
 def keep_heat_episodes(messages: DataFrame, output: Output) -> StreamingQuery:
     """Keep each zone's episodes of hot readings, open ones included. Readings over a day late do not count."""
     hot = decode_messages(messages).where(is_hot("sst_celsius") & ~is_late())
-    return output.merge(hot.select("reef_id", "event_time", "sst_celsius"), EPISODES, extend_episodes)
+    time = F.col("event_time")
+    of_one_reading = {
+        "first_time": time,
+        "last_time": time,
+        "n_readings": F.lit(1).cast("long"),
+        "peak_sst": F.col("sst_celsius"),
+    }
+    return output.merge(hot.withColumns(of_one_reading), EPISODES, _unite_episodes)
 
 
-def extend_episodes(episodes: DataFrame, hot_readings: DataFrame) -> DataFrame:
-    """Add hot readings to episodes; one that falls between two episodes may unite them.
+def _unite_episodes(episodes: DataFrame) -> DataFrame:
+    """Unite a zone's episodes that no quiet period separates.
 
-    A day's readings always share an episode, so they are combined first. The window then sees at most
-    two rows per zone and calendar day.
+    Those that begin on the same day always belong together and are combined first, so the window sees
+    at most one row per zone and calendar day.
     """
     combined = [
         F.min("first_time").alias("first_time"),
@@ -76,16 +78,11 @@ def extend_episodes(episodes: DataFrame, hot_readings: DataFrame) -> DataFrame:
         F.sum("n_readings").alias("n_readings"),
         F.max("peak_sst").alias("peak_sst"),
     ]
-    time = F.col("event_time")
-    singles = hot_readings.withColumns(
-        {"first_time": time, "last_time": time, "n_readings": F.lit(1), "peak_sst": F.col("sst_celsius")}
-    )
-    days = singles.groupBy("reef_id", utc_day("first_time")).agg(*combined).select(episodes.columns)
-
     in_order = Window.partitionBy("reef_id").orderBy("first_time")
     reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        episodes.union(days)
+        episodes.groupBy("reef_id", utc_day("first_time").alias("day"))
+        .agg(*combined)
         .withColumn("after_quiet", F.col("first_time") > hours_after(reach, QUIET_HOURS))
         .withColumn("episode", F.count_if("after_quiet").over(in_order))
         .groupBy("reef_id", "episode")

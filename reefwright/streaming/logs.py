@@ -16,7 +16,7 @@ from reefwright.risk.scoring import score_readings
 from reefwright.risk.totals import reading_totals
 from reefwright.risk.windows import WINDOW_DAYS, window_anomalies, window_figures
 from reefwright.schemas import column_names
-from reefwright.streaming.sinks import Output
+from reefwright.streaming.sinks import Output, read_appended
 from reefwright.streaming.watermarks import with_guarded_watermark
 
 ship_with_tasks(__name__)
@@ -31,11 +31,6 @@ WINDOW_FIGURES = f"{_WINDOW}, avg_sst double, max_sst double, avg_risk_score dou
 ALERTS = f"{_WINDOW}, n_above bigint, max_excess double"
 
 
-def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The committed rows of a table that a stream appends to."""
-    return spark.read.schema(schema).parquet(path)
-
-
 def append_scores(messages: DataFrame, output: Output) -> StreamingQuery:
     """Append every reading with its risk score. Messages that are no readings are passed over."""
     return output.append(score_readings(decode_messages(messages)).select(column_names(SCORES)))
@@ -61,7 +56,7 @@ def append_validated(messages: DataFrame, output: Output) -> StreamingQuery:
 def read_validated(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The accepted readings and the quarantine that ``append_validated`` keeps."""
     accepted, quarantine = (
-        read_log(spark, path, f"{schema}, table string").where(F.col("table") == name).drop("table")
+        read_appended(spark, path, f"{schema}, table string").where(F.col("table") == name).drop("table")
         for name, schema in (("accepted", ACCEPTED), ("quarantine", QUARANTINE))
     )
     return accepted, quarantine

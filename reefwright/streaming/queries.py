@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reefwright import schemas
 from reefwright.sources.scratch import new_folder
-from reefwright.sources.stored import StoredTable
 from reefwright.sources.tables import Tables
 from reefwright.streaming import live_tables, logs
-from reefwright.streaming.sinks import Output
+from reefwright.streaming.sinks import Output, read_appended, read_merged, read_replaced
 
 
 def _drain(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], **arguments: object) -> str:
@@ -23,7 +22,7 @@ def _drain(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery
 
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score readings as they arrive, storing each exactly once."""
-    return logs.read_log(spark, _drain(spark, data_dir, logs.append_scores), logs.SCORES)
+    return read_appended(spark, _drain(spark, data_dir, logs.append_scores), logs.SCORES)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,39 +33,39 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop re-sent readings from the stream, so that a producer's retries do not count twice."""
-    return logs.read_log(spark, _drain(spark, data_dir, logs.append_distinct), logs.DISTINCT_READINGS)
+    return read_appended(spark, _drain(spark, data_dir, logs.append_distinct), logs.DISTINCT_READINGS)
 
 
 def stream_windowed_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's final temperature and risk figures for every sliding week that has closed."""
-    return logs.read_log(
+    return read_appended(
         spark, _drain(spark, data_dir, logs.append_window_figures, topic_ended=True), logs.WINDOW_FIGURES
     )
 
 
 def stream_thermal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per zone and closed sliding week with a reading above the bleaching threshold."""
-    return logs.read_log(spark, _drain(spark, data_dir, logs.append_alerts, topic_ended=True), logs.ALERTS)
+    return read_appended(spark, _drain(spark, data_dir, logs.append_alerts, topic_ended=True), logs.ALERTS)
 
 
 def stream_zone_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk snapshot kept current from the stream, instead of being recomputed daily."""
-    return StoredTable(spark, _drain(spark, data_dir, live_tables.keep_snapshot), schemas.SNAPSHOT).read_or_empty()
+    return read_replaced(spark, _drain(spark, data_dir, live_tables.keep_snapshot), schemas.SNAPSHOT)
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's newest reading and label, for a live status board."""
     path = _drain(spark, data_dir, live_tables.keep_latest_status)
-    return StoredTable(spark, path, live_tables.LATEST_STATUS).read_or_empty()
+    return read_merged(spark, path, live_tables.LATEST_STATUS)
 
 
 def stream_heat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's episodes of hot readings, separated by more than two quiet days."""
     path = _drain(spark, data_dir, live_tables.keep_heat_episodes)
-    return StoredTable(spark, path, live_tables.EPISODES).read_or_empty()
+    return read_merged(spark, path, live_tables.EPISODES)
 
 
 def stream_replan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's allocation, planned again whenever readings change the risks."""
     path = _drain(spark, data_dir, live_tables.keep_plans, tables=Tables(spark, data_dir))
-    return StoredTable(spark, path, live_tables.LIVE_PLAN).read_or_empty()
+    return read_replaced(spark, path, live_tables.LIVE_PLAN)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reefwright.sources import scratch
 from reefwright.sources.files import Folder
-from reefwright.sources.stored import DailyTable, StoredTable, TableNotWritten
+from reefwright.sources.stored import SplitTable, StoredTable, TableNotWritten
 from reefwright.sources.topics import FolderTopic, KafkaTopic, open_topic, sasl_plain_options
 from tests.support import frame, tuples, utc
 
@@ -99,14 +99,17 @@ def test_a_writer_prunes_only_its_own_versions(spark, tmp_path):
         Folder(spark, str(tmp_path)).remove_own("version=1")
 
 
-def test_a_daily_table_rewrites_only_the_days_given(spark, tmp_path):
+def test_a_split_table_rewrites_only_the_parts_given(spark, tmp_path):
     schema, first, second = "id int, day date", date(2025, 4, 1), date(2025, 4, 2)
-    table = DailyTable(spark, str(tmp_path), schema)
+    table = SplitTable(spark, str(tmp_path), schema, "day", keep=1)
     table.replace(frame(spark, schema, [(1, first), (2, second)]))
-    untouched = table.read_days([first]).inputFiles()
-    table.replace(frame(spark, schema, [(3, second)]))
-    assert tuples(table.read(), "id", "day") == [(1, first), (3, second)]
-    assert table.read_days([first]).inputFiles() == untouched
+    first_day = frame(spark, "day date", [(first,)])
+    untouched = table.read_parts_of(first_day).inputFiles()
+    for new_id in (3, 4):
+        table.replace(frame(spark, schema, [(new_id, second)]))
+    assert tuples(table.read(), "id", "day") == [(1, first), (4, second)]
+    assert len(untouched) == 1 and table.read_parts_of(first_day).inputFiles() == untouched
+    assert sorted(path.name for path in tmp_path.glob("version=*")) == ["version=1", "version=3"]
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

@@ -10,11 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reefwright import schemas
-from reefwright.sources.stored import StoredTable
 from reefwright.sources.tables import Tables
 from reefwright.sources.topics import FolderTopic
 from reefwright.streaming import live_tables, logs, sql
-from reefwright.streaming.sinks import Output
+from reefwright.streaming.sinks import Output, read_appended, read_merged, read_replaced
 from tests.support import arrow_table, assert_same_rows, run_sql, tuples, utc
 
 
@@ -34,8 +33,8 @@ class Feed:
         rows = [(i, utc(reading[0]), body.encode()) for i, (reading, body) in enumerate(zip(readings, bodies))]
         self.deliver(arrow_table(schemas.MESSAGES, rows))
 
-    def run(self, job):
-        query = job(FolderTopic(self.spark, str(self.topic)).stream(), Output(str(self.output), once=True))
+    def run(self, job, **options):
+        query = job(FolderTopic(self.spark, str(self.topic)).stream(), Output(str(self.output), once=True, **options))
         query.awaitTermination()
         return query
 
@@ -52,12 +51,8 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
-def read_table(spark, path, schema):
-    return StoredTable(spark, path, schema).read()
-
-
 def read_scores(spark, path):
-    scores = logs.read_log(spark, path, logs.SCORES)
+    scores = read_appended(spark, path, logs.SCORES)
     return scores.where(F.col("processed_at").isNotNull()).drop("processed_at")
 
 
@@ -69,17 +64,17 @@ def read_quarantine(spark, path):
 JOBS = {
     "scores": (logs.append_scores, read_scores, sql.STREAM_SCORES_WITHOUT_CLOCK),
     "validated": (logs.append_validated, read_quarantine, sql.STREAM_QUARANTINE),
-    "distinct": (logs.append_distinct, partial(logs.read_log, schema=logs.DISTINCT_READINGS), sql.STREAM_DEDUP),
-    "weeks": (logs.append_window_figures, partial(logs.read_log, schema=logs.WINDOW_FIGURES), sql.STREAM_WINDOWED_RISK),
-    "alerts": (logs.append_alerts, partial(logs.read_log, schema=logs.ALERTS), sql.STREAM_THERMAL_ANOMALIES),
-    "snapshot": (live_tables.keep_snapshot, partial(read_table, schema=schemas.SNAPSHOT), sql.STREAM_ZONE_RISK),
+    "distinct": (logs.append_distinct, partial(read_appended, schema=logs.DISTINCT_READINGS), sql.STREAM_DEDUP),
+    "weeks": (logs.append_window_figures, partial(read_appended, schema=logs.WINDOW_FIGURES), sql.STREAM_WINDOWED_RISK),
+    "alerts": (logs.append_alerts, partial(read_appended, schema=logs.ALERTS), sql.STREAM_THERMAL_ANOMALIES),
+    "snapshot": (live_tables.keep_snapshot, partial(read_replaced, schema=schemas.SNAPSHOT), sql.STREAM_ZONE_RISK),
     "latest": (
-        live_tables.keep_latest_status, partial(read_table, schema=live_tables.LATEST_STATUS), sql.STREAM_LATEST_STATUS
+        live_tables.keep_latest_status, partial(read_merged, schema=live_tables.LATEST_STATUS), sql.STREAM_LATEST_STATUS
     ),
     "episodes": (
-        live_tables.keep_heat_episodes, partial(read_table, schema=live_tables.EPISODES), sql.STREAM_HEAT_EPISODES
+        live_tables.keep_heat_episodes, partial(read_merged, schema=live_tables.EPISODES), sql.STREAM_HEAT_EPISODES
     ),
-    "plans": (live_tables.keep_plans, partial(read_table, schema=live_tables.LIVE_PLAN), sql.STREAM_REPLAN),
+    "plans": (live_tables.keep_plans, partial(read_replaced, schema=live_tables.LIVE_PLAN), sql.STREAM_REPLAN),
 }
 
 
@@ -122,7 +117,7 @@ def test_a_clock_far_ahead_neither_closes_weeks_nor_drops_readings(spark, feed):
     )
     feed.deliver_readings(("2025-04-03T00:00", "2025-04-03T00:00:00Z", 28))
     feed.run(logs.append_window_figures)
-    closed = logs.read_log(spark, str(feed.output), logs.WINDOW_FIGURES)
+    closed = read_appended(spark, str(feed.output), logs.WINDOW_FIGURES)
     assert tuples(closed, "window_end", "n_readings", "max_sst") == [(utc("2025-04-02T00:00"), 2, 30)]
 
 
@@ -141,7 +136,7 @@ def test_a_copy_is_recognised_after_a_restart_and_then_forgotten(spark, feed):
     ):
         feed.deliver_readings((received_at, time, 28))
         [state] = feed.run(logs.append_distinct).lastProgress["stateOperators"]
-    assert logs.read_log(spark, str(feed.output), logs.DISTINCT_READINGS).count() == 3
+    assert read_appended(spark, str(feed.output), logs.DISTINCT_READINGS).count() == 3
     assert state["numRowsTotal"] == 1
 
 
@@ -151,13 +146,27 @@ def test_a_reading_out_of_order_unites_two_episodes(spark, feed):
         ("2025-04-01T06:00", "2025-04-01T06:00:00Z", 30), ("2025-04-03T07:00", "2025-04-03T06:00:01Z", 31)
     )
     feed.run(live_tables.keep_heat_episodes)
-    assert read_table(spark, str(feed.output), live_tables.EPISODES).count() == 2
+    assert read_merged(spark, str(feed.output), live_tables.EPISODES).count() == 2
     feed.deliver_readings(("2025-04-03T08:00", "2025-04-03T06:00:00Z", 29.01))
     feed.run(live_tables.keep_heat_episodes)
-    episodes = read_table(spark, str(feed.output), live_tables.EPISODES)
+    episodes = read_merged(spark, str(feed.output), live_tables.EPISODES)
     assert tuples(episodes, *episodes.columns) == [("A", first, first + timedelta(hours=48, seconds=1), 3, 31)]
 
 
+def test_an_upsert_rewrites_only_the_bucket_of_the_changed_zone(spark, awkward_dir, feed):
+    def files():
+        return set(read_merged(spark, str(feed.output), live_tables.LATEST_STATUS).inputFiles())
+
+    feed.deliver(pq.read_table(Tables(spark, awkward_dir).path("reef_messages")))
+    feed.run(live_tables.keep_latest_status, buckets=4)
+    before = files()
+    feed.deliver_readings(("2025-05-01T06:00", "2025-05-01T06:00:00Z", 28))
+    feed.run(live_tables.keep_latest_status, buckets=4)
+    assert (len(before), len(before & files())) == (4, 3)
+    with pytest.raises(ValueError, match="4 buckets"):
+        feed.run(live_tables.keep_latest_status, buckets=8)
+
+
 def test_a_continuous_stream_picks_up_new_messages(spark, feed):
     query = logs.append_scores(FolderTopic(spark, str(feed.topic)).stream(), Output(str(feed.output), every_seconds=1))
     try:
