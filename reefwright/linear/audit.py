@@ -23,7 +23,7 @@ TILE = (2048, 8)
 
 
 def audit_points(points: DataFrame, problems: DataFrame, constraints: DataFrame) -> DataFrame:
-    """How many rules each point breaks and whether it keeps its bounds; null if it cannot be judged.
+    """How many rules a point breaks and whether it is in bounds; null if it or its problem is malformed.
 
     Rules travel in blocks of bounded size, and a point meets a block as one row, so a problem with
     many points and many rules is spread over tasks in both directions.
@@ -37,12 +37,12 @@ def audit_points(points: DataFrame, problems: DataFrame, constraints: DataFrame)
         .agg(F.sum(F.size(F.filter("rules", _is_broken))).alias("n_broken"))
     )
     valid = with_shape(problems, constraints).where(F.col("shape") == VALID).select("problem_id", "n_vars", "bounds")
-    can_judge = (F.size("coords") == F.col("n_vars")) & ~has_null("coords")
+    is_usable = (F.size("coords") == F.col("n_vars")) & ~has_null("coords")
     in_bounds = ~F.array_contains(F.zip_with("coords", F.coalesce("bounds", F.array()), _is_out_of_bound), True)
     n_violations = F.when(F.col("in_bounds").isNotNull(), F.zeroifnull("n_broken"))
     return (
         salted_join(points, valid, ["problem_id"], "point_id", "left")
-        .select("point_id", "problem_id", F.when(can_judge, in_bounds).alias("in_bounds"))
+        .select("point_id", "problem_id", F.when(is_usable, in_bounds).alias("in_bounds"))
         .join(violations, "point_id", "left")
         .select(
             "point_id",

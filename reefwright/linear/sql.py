@@ -42,18 +42,18 @@ VALIDATE_PROBLEMS = f"WITH {_CHECKED} SELECT problem_id, n_vars, n_constraints,
 
 AUDIT_POINTS = f"""
 WITH {_CHECKED},
-judged AS MATERIALIZED (
+usable AS MATERIALIZED (
     SELECT point_id, problem_id, coords, bounds FROM lp_points JOIN checked USING (problem_id)
     WHERE shape = 'ok' AND len(coords) = n_vars AND list_count(coords) = n_vars),
 terms AS (
-    SELECT point_id, row_no, sense, rhs, unnest(coefs) * unnest(coords) AS term FROM judged
+    SELECT point_id, row_no, sense, rhs, unnest(coefs) * unnest(coords) AS term FROM usable
     LEFT JOIN rules USING (problem_id)),
 sides AS (SELECT point_id, sense, rhs, sum(term) AS lhs FROM terms GROUP BY point_id, row_no, sense, rhs),
 broken AS (SELECT point_id, count(*) FILTER ({_breaks("lhs", "rhs")}) AS n_violations FROM sides GROUP BY point_id),
 bounded AS (
     SELECT point_id, bool_and(CASE bound WHEN 'free' THEN true WHEN '<=0' THEN x <= 1e-9 ELSE x >= -1e-9 END)
         AS in_bounds
-    FROM (SELECT point_id, unnest(coords) AS x, unnest(bounds) AS bound FROM judged) GROUP BY point_id)
+    FROM (SELECT point_id, unnest(coords) AS x, unnest(bounds) AS bound FROM usable) GROUP BY point_id)
 SELECT point_id, problem_id, n_violations, n_violations = 0 AS feasible, in_bounds
 FROM lp_points LEFT JOIN broken USING (point_id) LEFT JOIN bounded USING (point_id)"""
 

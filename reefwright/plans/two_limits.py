@@ -44,9 +44,9 @@ def allocate_two_limits(candidates: DataFrame, area_limit: Column | None = None)
     priced = _priced(zones)
     finished = []
     while not (improvable := _improvable(priced)).isEmpty():
-        judged = written_table(salted_join(priced, improvable, BY_PORTFOLIO, "reef_id", "left"))
-        finished.append(judged.where(F.col("forgone").isNull()).drop("forgone"))
-        split = judged.dropna(subset="forgone").withColumn("bundle", F.xxhash64("bundle", F.col("profit") > 0))
+        flagged = written_table(salted_join(priced, improvable, BY_PORTFOLIO, "reef_id", "left"))
+        finished.append(flagged.where(F.col("forgone").isNull()).drop("forgone"))
+        split = flagged.dropna(subset="forgone").withColumn("bundle", F.xxhash64("bundle", F.col("profit") > 0))
         priced = _priced(split.select(zones.columns))
     area = F.col("fraction") * F.col("max_area")
     solved = reduce(DataFrame.unionByName, finished, priced)

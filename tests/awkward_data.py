@@ -14,6 +14,7 @@ from tests.support import arrow_table, utc
 ARCHIVE_START = utc("2025-01-20T00:00")
 TOPIC_START = utc("2025-04-01T00:00")
 
+# Corrupted messages, made up for the tests.
 BROKEN_VALUES = [None, b"", b"  ", b"ping", b"[1]", b"null", b"{}", b'{"reef_id": "Z01", "lat"', b"\x80\xff"]
 
 

@@ -1,4 +1,4 @@
-"""The wire format and the temperature service. All payloads, the corrupted ones too, are made up for the tests."""
+"""The wire format and the temperature service."""
 
 import io
 import json
@@ -21,7 +21,7 @@ from tests.support import assert_same_rows, frame, records, tuples, utc
 
 MAY_DAY = date(2025, 5, 1)
 
-# Payload, status, reef_id and sst_celsius.
+# Payloads made up for the test, many corrupted on purpose, with their status, reef_id and sst_celsius.
 PAYLOADS = [
     (b'{"reef_id":"A","sst_celsius":30.5,"x":1}', "ok", "A", 30.5),
     (b' {"sst_celsius":3e1,\n"reef_id":" \\u00e9\\""}\n', "ok", ' é"', 30.0),

@@ -1,4 +1,4 @@
-"""Learnt models, judged on held-out days."""
+"""Learnt models, measured on held-out days."""
 
 from datetime import date, timedelta
 
