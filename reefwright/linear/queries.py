@@ -22,7 +22,7 @@ def audit_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feasible_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corners of each two-variable trade-off with their values, from which its region is drawn."""
+    """The corners of each two-variable trade-off with their values: the only points that can be best."""
     return corners.feasible_vertices(*_problems_and_rules(spark, data_dir))
 
 
@@ -31,6 +31,11 @@ def best_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
     return corners.best_vertex(*_problems_and_rules(spark, data_dir))
 
 
+def feasible_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a chart of each two-variable trade-off needs: its region's outline and its optimal corner or edge."""
+    return corners.feasible_outline(*_problems_and_rules(spark, data_dir))
+
+
 def solve_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The optimum of every problem, in any number of signed or free variables."""
     return solve.solve_problems(*_problems_and_rules(spark, data_dir))

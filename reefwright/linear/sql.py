@@ -38,6 +38,14 @@ corners AS (
             AND {_breaks("coefs[1] * u + coefs[2] * v", "rhs")})
     GROUP BY ALL)"""
 
+_RAYS = f"""rays AS (
+    SELECT problem_id, max(direction * (c1 * abs(a2) + c2 * abs(a1))) AS gain
+    FROM lines JOIN planar USING (problem_id)
+    WHERE a1 * a2 <= 0 AND a1 <> a2 AND NOT EXISTS (
+        SELECT 1 FROM rules WHERE rules.problem_id = lines.problem_id
+            AND {_breaks("coefs[1] * abs(a2) + coefs[2] * abs(a1)", "0")})
+    GROUP BY problem_id)"""
+
 VALIDATE_PROBLEMS = f"WITH {_CHECKED} SELECT problem_id, n_vars, n_constraints, shape AS status FROM checked"
 
 AUDIT_POINTS = f"""
@@ -69,16 +77,20 @@ optima AS (
     SELECT problem_id, count(*) AS n, min([x1, x2, round(f, 9)]) AS best
     FROM (SELECT * FROM corners QUALIFY direction * f >= max(direction * f) OVER (PARTITION BY problem_id) - 1e-9)
     GROUP BY problem_id),
-rays AS (
-    SELECT problem_id, max(direction * (c1 * abs(a2) + c2 * abs(a1))) AS gain
-    FROM lines JOIN planar USING (problem_id)
-    WHERE a1 * a2 <= 0 AND a1 <> a2 AND NOT EXISTS (
-        SELECT 1 FROM rules WHERE rules.problem_id = lines.problem_id
-            AND {_breaks("coefs[1] * abs(a2) + coefs[2] * abs(a1)", "0")})
-    GROUP BY problem_id),
+{_RAYS},
 solved AS (
     SELECT problem_id, CASE WHEN gain > 1e-9 THEN NULL ELSE best END AS point,
            CASE WHEN n IS NULL THEN 'Infeasible' WHEN gain > 1e-9 THEN 'Unbounded'
                 WHEN n > 1 OR gain >= -1e-9 THEN 'Optimal (infinite solutions)' ELSE 'Optimal' END AS status
     FROM planar LEFT JOIN optima USING (problem_id) LEFT JOIN rays USING (problem_id))
 SELECT problem_id, status, point[1] AS x1, point[2] AS x2, point[3] AS f_value FROM solved"""
+
+FEASIBLE_OUTLINE = f"""
+WITH {_CORNERS}, {_RAYS},
+anchored AS (
+    SELECT *, min([x1, x2]) OVER whole AS anchor, max(direction * f) OVER whole AS best
+    FROM corners LEFT JOIN rays USING (problem_id) WINDOW whole AS (PARTITION BY problem_id))
+SELECT problem_id, (row_number() OVER around)::INT AS outline_no, x1, x2, round(f, 9) AS f_value,
+       direction * f >= best - 1e-9 AND coalesce(gain, 0) <= 1e-9 AS is_optimal
+FROM anchored
+WINDOW around AS (PARTITION BY problem_id ORDER BY [x1, x2] <> anchor, (x2 - anchor[2]) / nullif(x1 - anchor[1], 0))"""

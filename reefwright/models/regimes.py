@@ -1,10 +1,8 @@
 """Thermal regimes: zones grouped by how warm and how changeable their water is."""
 
-from itertools import groupby
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefwright.functions.exact import from_units, to_units
@@ -35,22 +33,24 @@ def thermal_regimes(daily: DataFrame, n_regimes: int = 5, seed: int = 7) -> tupl
         .where(F.col("n_days") >= MIN_DAYS)
         .drop("n_days")
     )
-    moments = [F.array(*map(moment, _TRAITS)) for moment in (F.avg, F.stddev_pop)]
-    n_zones, offset, spread = zones.agg(F.count("*"), *moments).first()
-    if n_zones == 0:
-        return daily.sparkSession.createDataFrame([], REGIME_MODEL), zones.withColumn("regime", F.lit(0))
-
+    moments = [F.array(*[F.zeroifnull(moment(trait)) for trait in _TRAITS]) for moment in (F.avg, F.stddev_pop)]
+    offset, spread = zones.agg(*moments).first()
     scale = [1 / value if value > _CONSTANT else 0.0 for value in spread]
-    point = F.array(*[(F.col(trait) - shift) * factor for trait, shift, factor in zip(_TRAITS, offset, scale)])
-    points = zones.withColumn("features", array_to_vector(point))
-    fitted = KMeans(k=n_regimes, seed=seed, maxIter=200, tol=5e-3).fit(points)
+    point = [(F.col(trait) - shift) * factor for trait, shift, factor in zip(_TRAITS, offset, scale)]
+    centres = _fit_centres(zones, point, n_regimes, seed) if any(scale) else [[0.0] * len(_TRAITS)]
 
-    centres = [centre.tolist() for centre in fitted.clusterCenters()]
-    coolest_first = [centre for centre, _ in groupby(sorted(centres))]
-    regime = F.lit([coolest_first.index(centre) for centre in centres])[F.col("prediction")]
     model = daily.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(coolest_first)).alias("regime", "centre"),
+        F.posexplode(F.lit(centres)).alias("regime", "centre"),
         F.lit(offset).alias("offset"),
         F.lit(scale).alias("scale"),
     )
-    return model, fitted.transform(points).select(*zones.columns, regime.alias("regime"))
+    distances = F.array(*[F.hypot(*[ours - theirs for ours, theirs in zip(point, centre)]) for centre in centres])
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return model, zones.withColumn("regime", nearest.cast("int"))
+
+
+def _fit_centres(zones: DataFrame, point: list[Column], n_regimes: int, seed: int) -> list[list[float]]:
+    """The distinct k-means centres, coolest first. MLlib needs at least two different points."""
+    points = zones.select(array_to_vector(F.array(*point)).alias("features"))
+    fitted = KMeans(k=n_regimes, seed=seed, maxIter=200, tol=5e-3).fit(points)
+    return [list(centre) for centre in sorted({tuple(centre.tolist()) for centre in fitted.clusterCenters()})]

@@ -11,7 +11,7 @@ def scan(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
 def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Spread a scan that would leave most cores idle, for rows that cost far more to parse than to move.
 
-    A large table has enough splits already and is not shuffled. A stream is judged by a scan ``like`` it.
+    A large table has enough splits already and is not shuffled. A stream goes by a scan ``like`` it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if like is None else like).rdd.getNumPartitions()

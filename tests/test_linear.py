@@ -48,6 +48,14 @@ def test_worked_trade_offs(spark):
     assert tuples(corners.best_vertex(problems, constraints), "problem_id", "status", "x1", "x2", "f_value") == [
         (i, *case[4]) for i, case in enumerate(TRADE_OFFS)
     ]
+    outline = corners.feasible_outline(problems, constraints).where("problem_id = 1")
+    assert tuples(outline, "outline_no", "x1", "x2", "is_optimal") == [
+        (1, 0, 5, False),
+        (2, 1.2, 1.4, False),
+        (3, 2, 1, True),
+        (4, 5, 4, True),
+        (5, 5, 5, False),
+    ]
 
 
 @pytest.fixture(scope="module")

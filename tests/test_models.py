@@ -114,6 +114,7 @@ def test_regimes_are_tight_and_follow_from_the_stored_model(spark, tmp_path):
 def test_fewer_kinds_of_zone_than_regimes(spark):
     daily = series(spark, {"cool": [25.1] * 14, "cool too": [25.1] * 20, "warm": [29.3] * 14, "brief": [27.0] * 13})
     assert tuples(regimes.thermal_regimes(daily)[1], "reef_id", "regime") == [("cool", 0), ("cool too", 0), ("warm", 1)]
+    assert tuples(regimes.thermal_regimes(daily.where("reef_id = 'warm'"))[1], "reef_id", "regime") == [("warm", 0)]
 
 
 def test_a_perfect_latitude_fit_has_no_error(spark):
