@@ -37,17 +37,18 @@ def plan_budget(
 ) -> StoredPlan:
     """Plan from the stored snapshot, or from ``fallback`` while there is none, and replace the stored plan.
 
-    Every budget from zero up has an optimal plan. A negative one raises ``InfeasiblePlan`` and leaves
-    the stored plan as it was.
+    Unless the new plan's status is optimal, this raises ``InfeasiblePlan`` and leaves the stored one as it was.
     """
-    if budget < 0:
-        raise InfeasiblePlan(f"{defaults.INFEASIBLE}: the budget of {budget} USD is negative")
     spark = params.sparkSession
     screened = checkpoint(screen_snapshot(read_snapshot(spark, snapshot_path, fallback), params))
     money = F.lit(budget).cast("long")
+    lines = cost_lines(pooled_allocation(accepted(screened), money))
+    summary = checkpoint(summarise(plan_totals(lines, by=[]).withColumn("budget", money), as_of))
+    if (status := summary.first()["status"]) != defaults.OPTIMAL:
+        raise InfeasiblePlan(f"the plan for a budget of {budget} USD is {status}")
 
     plan = StoredPlan(spark, plan_path)
-    plan.lines.replace(cost_lines(pooled_allocation(accepted(screened), money)))
+    plan.lines.replace(lines)
     plan.rejected.replace(rejected(screened))
-    plan.summary.replace(summarise(plan_totals(plan.lines.read(), by=[]).withColumn("budget", money), as_of))
+    plan.summary.replace(summary)
     return plan

@@ -97,7 +97,7 @@ PROPORTIONAL_FUNDS = f"""
 WITH {_CANDIDATES},
 zones AS (
     SELECT a.portfolio_id, a.reef_id, a.budget, a.weight_e4, a.full_cost AS cap,
-           sum(least(b.full_cost, b.weight_e4 * a.full_cost / a.weight_e4)) <= a.budget AS is_full
+           sum(least(b.full_cost, b.weight_e4::DOUBLE * a.full_cost / a.weight_e4)) <= a.budget AS is_full
     FROM candidates a JOIN candidates b USING (portfolio_id) WHERE a.budget >= 0
     GROUP BY a.portfolio_id, a.reef_id, a.budget, a.weight_e4, a.full_cost)
 SELECT portfolio_id, reef_id, cap,

@@ -133,6 +133,12 @@ def test_a_daily_run_stops_before_planning_from_nothing(run):
     assert not run.plan.lines.folder.exists()
 
 
+def test_a_daily_run_fails_unless_its_plan_is_optimal(run):
+    with pytest.raises(InfeasiblePlan):
+        replace(run, budget=-1, retries=0).run(DAY)
+    assert run.run(DAY) == ["plan"]
+
+
 @pytest.fixture
 def deliveries(tables):
     """The topic in three batches, out of order and with one of them delivered twice."""
