@@ -2,10 +2,9 @@
 
 import pytest
 
-from reefwright.operators import running, skew
 from reefwright.session import build_session
 from tests import awkward_data
-from tests.support import data_dir, settings
+from tests.support import as_if_large, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -25,16 +24,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def like_a_cluster(spark, monkeypatch):
-    """Keep every shuffle in several partitions, broadcast nothing unasked, and treat small keys as hot."""
-    monkeypatch.setattr(running, "SMALL_GROUP_ROWS", 0)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(skew, "fits_one_task", lambda rows: False)
-    as_if_large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"
-    }
-    with settings(spark, as_if_large):
+def like_a_cluster(spark):
+    """Run one test on the routes meant for large data."""
+    with as_if_large(spark):
         yield
 
 

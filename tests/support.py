@@ -8,10 +8,12 @@ from datetime import datetime, timezone
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reefwright.operators import running, skew
 from reefwright.sources.tables import TABLE_SCHEMAS
 
 
@@ -58,10 +60,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order, up to the last digits of doubles."""
-    got = actual.toArrow()
-    want = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, want = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert sorted(got.column_names) == sorted(want.column_names)
     assert got.num_rows == want.num_rows
 
@@ -90,3 +91,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Keep every shuffle in several partitions, broadcast nothing that can grow, and treat small keys as hot."""
+    spread_out = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"
+    }
+    with settings(spark, spread_out), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(running, "SMALL_GROUP_ROWS", 0)
+        patch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+        patch.setattr(skew, "ROWS_PER_SALT", 5)
+        patch.setattr(skew, "fits_one_task", lambda rows: False)
+        yield

@@ -1,46 +1,72 @@
-"""Every query that plain SQL can state is compared with that SQL."""
+"""Every query that plain SQL can state is compared with that SQL, and every query must cope with no data."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from reefwright.named_queries import AREAS, all_queries, queries_of
+from reefwright.named_queries import AREAS, all_queries
 from tests import awkward_data
-from tests.support import assert_same_rows, data_dir, run_sql
+from tests.support import as_if_large, assert_same_rows, data_dir, run_sql
 
-CLOCK_COLUMNS = ("processed_at", "timestamp")
+QUERIES = all_queries()
 
-# The queries that have rows even when no table has any, with how many.
-ROWS_FROM_NOTHING = {"risk_overview": 1, "check_output": 3}
+# Columns that hold the time of the run, which SQL cannot restate.
+CLOCKS = {"score_readings": "processed_at", "stream_scores": "processed_at", "plan_summary": "timestamp"}
 
+SQL = {
+    name: statement
+    for area in AREAS
+    for constant, statement in vars(importlib.import_module(f"reefwright.{area}.sql")).items()
+    if (name := constant.removesuffix("_WITHOUT_CLOCK").lower()) in QUERIES
+}
 
-def _cases():
-    for area in AREAS:
-        statements = vars(importlib.import_module(f"reefwright.{area}.sql"))
-        for name, query in queries_of(area).items():
-            if name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], (), id=name)
-            elif f"{name.upper()}_WITHOUT_CLOCK" in statements:
-                yield pytest.param(query, statements[f"{name.upper()}_WITHOUT_CLOCK"], CLOCK_COLUMNS, id=name)
 
+def run_selected(request, spark, folder):
+    """Run the queries that a test class is about to check, several at a time, as each mostly waits on Spark."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
 
-each_query = pytest.mark.parametrize("query, sql, clock_columns", list(_cases()))
 
+def assert_matches_sql(name, result, folder):
+    if name in CLOCKS:
+        assert result[CLOCKS[name]].null_count == 0 and len(result[CLOCKS[name]].unique()) == 1
+        result = result.drop_columns(CLOCKS[name])
+    expected = run_sql(SQL[name], folder)
+    assert expected.num_rows > 0
+    assert_same_rows(result, expected)
 
-@each_query
-def test_sample_data(spark, query, sql, clock_columns):
-    folder = data_dir("sf0.001")
-    assert_same_rows(query(spark, folder).drop(*clock_columns), run_sql(sql, folder))
 
+class TestSampleData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark):
+        return run_selected(request, spark, data_dir("sf0.001"))
+
+    @pytest.mark.parametrize("name", SQL)
+    def test_matches_sql(self, results, name):
+        assert_matches_sql(name, results[name].result(), data_dir("sf0.001"))
+
+
+class TestAwkwardDataSplitOverTasks:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, awkward_dir):
+        with as_if_large(spark):
+            return run_selected(request, spark, awkward_dir)
+
+    @pytest.mark.parametrize("name", SQL)
+    def test_matches_sql(self, results, awkward_dir, name):
+        assert_matches_sql(name, results[name].result(), awkward_dir)
 
-@each_query
-@pytest.mark.usefixtures("like_a_cluster")
-def test_awkward_data_split_over_tasks(spark, awkward_dir, query, sql, clock_columns):
-    expected = run_sql(sql, awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_dir).drop(*clock_columns), expected)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, tmp_path_factory):
+        return run_selected(request, spark, awkward_data.write(tmp_path_factory.mktemp("empty"), {}))
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if not name.startswith("daily_run")])
-def test_empty_tables(spark, tmp_path, name):
-    assert all_queries()[name](spark, awkward_data.write(tmp_path, {})).count() == ROWS_FROM_NOTHING.get(name, 0)
+    @pytest.mark.parametrize("name", [name for name in QUERIES if not name.startswith("daily_run")])
+    def test_only_fixed_reports_have_rows(self, results, name):
+        assert results[name].result().num_rows == {"risk_overview": 1, "check_output": 3}.get(name, 0)
