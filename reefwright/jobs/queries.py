@@ -17,6 +17,7 @@ from reefwright.jobs.planning import plan_budget
 from reefwright.jobs.publishing import ingest_readings, publish_readings, quarantine_rejects
 from reefwright.jobs.scoring import check_snapshot, read_snapshot, score_topic, store_snapshot
 from reefwright.sources.files import Folder
+from reefwright.sources.scans import on_all_cores
 from reefwright.sources.scratch import new_folder
 from reefwright.sources.tables import Tables
 from reefwright.sources.topics import FolderTopic
@@ -32,7 +33,7 @@ def ingest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive to a topic, and return each message's text beside what it decodes to."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
-    publish_readings(Tables(spark, data_dir)["reef_readings"], topic)
+    publish_readings(on_all_cores(Tables(spark, data_dir)["reef_readings"]), topic)
     return inspect_messages(topic.read()).select(F.col("value").cast("string"), *schemas.column_names(schemas.READINGS))
 
 

@@ -12,7 +12,7 @@ from reefwright.functions.exact import from_units, to_units
 from reefwright.operators.proximity import Blocks, blocks_of, near_matrix
 from reefwright.operators.skew import fan_out_join, salted_join
 from reefwright.risk.daily import dated, period_of, zone_calendar
-from reefwright.sources.scratch import checkpoint
+from reefwright.sources.scratch import checkpoint, written_table
 
 _DAYS_PER_SHEET = 64
 
@@ -72,32 +72,34 @@ def neighbour_gap_fill(daily: DataFrame, zones: DataFrame, radius_km: float = de
     block, so a crowd of zones never turns into rows of pairs.
     """
     blocks = blocks_of(zones, radius_km)
-    placed = checkpoint(salted_join(zones.select("reef_id", "lat", "lon"), blocks.sites, ["lat", "lon"], "reef_id"))
+    placed = written_table(salted_join(zones.select("reef_id", "lat", "lon"), blocks.sites, ["lat", "lon"], "reef_id"))
     known = checkpoint(daily.join(placed.drop("lat", "lon"), "reef_id"))
     site_days = known.groupBy("block", "site", "day").agg(
         F.sum(to_units("daily_sst")).alias("units"),
         F.count("*").alias("n"),
         (F.count("*") == F.max("n_zones")).alias("complete"),
     )
-    estimates = (
-        _from_partly_near(blocks, site_days, radius_km)
-        .unionByName(_from_wholly_near(blocks, site_days))
-        .groupBy("site", "day")
-        .agg(from_units(F.sum("units") / F.sum("n")).alias("sst_celsius"), F.sum("n").alias("n_neighbours"))
+    parts = _from_partly_near(blocks, site_days, radius_km)
+    if not blocks.wholly_near.isEmpty():
+        parts = parts.unionByName(_from_wholly_near(blocks, site_days))
+    estimates = parts.groupBy("site", "day").agg(
+        from_units(F.sum("units") / F.sum("n")).alias("sst_celsius"), F.sum("n").alias("n_neighbours")
     )
+    # A site has an estimate only if one of its zones lacks the day, so a lone zone needs no further check.
     return (
         fan_out_join(placed, estimates, ["site"], "reef_id", _ZONES_PER_TASK)
-        .join(known, ["reef_id", "day"], "anti")
+        .join(known.where(F.col("n_zones") > 1), ["reef_id", "day"], "anti")
         .select("reef_id", "day", "sst_celsius", "n_neighbours")
     )
 
 
 def _from_wholly_near(blocks: Blocks, site_days: DataFrame) -> DataFrame:
-    """What each site and day gets from blocks that lie entirely within its radius."""
+    """What each site and day with a gap gets from blocks that lie entirely within its radius."""
     sums = [F.sum(name).alias(name) for name in ("units", "n")]
     offered = site_days.groupBy(F.col("block").alias("other"), "day").agg(*sums)
     received = blocks.wholly_near.join(offered, "other").groupBy("block", "day").agg(*sums)
-    return received.join(blocks.sites, "block").select("site", "day", "units", "n")
+    per_site = received.join(blocks.sites, "block").select("site", "day", "units", "n")
+    return per_site.join(site_days.where("complete"), ["site", "day"], "anti")
 
 
 def _from_partly_near(blocks: Blocks, site_days: DataFrame, radius_km: float) -> DataFrame:
