@@ -1,13 +1,13 @@
 """DataFrame steps that the operators share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefwright.operators import skew
 from reefwright.sources.scratch import written_table
 
 
-def texts_of(docs: DataFrame, *more: str) -> DataFrame:
+def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """Just ``doc_id``, ``text`` and ``more``. Null text becomes empty, and bytes that are not UTF-8 become U+FFFD."""
     text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
@@ -32,3 +32,9 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     stored = written_table(rows)
     n_bytes = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(stored) if n_bytes <= skew.MAX_BROADCAST_BYTES else stored
+
+
+def row_key(docs: DataFrame, *more: str) -> Column:
+    """Tells rows apart without their texts, even if ids are null or repeat. Equal keys join, nulls and all."""
+    content = F.xxhash64(*[docs[name].cast("string") for name in ("text", *more)])
+    return F.struct(docs["doc_id"].cast("long").alias("doc_id"), content.alias("content"))

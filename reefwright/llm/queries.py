@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefwright.llm import bpe, packing, token_files
-from reefwright.llm.tables import documents
+from reefwright.llm import bpe, licenses, line_dedup, near_dedup, neighbours, packing, token_files, toxicity
+from reefwright.llm.embedding_dedup import embedding_classes
+from reefwright.llm.tables import documents, embeddings, labels
 from reefwright.llm.tokenizer import Tokenizer, count_tokens, vocabulary_path
 from reefwright.sources.scratch import new_folder
 
@@ -13,13 +14,26 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_TOKENS = 2048
 
 
-def _tokenizer() -> Tokenizer:
+def corpus_tokenizer() -> Tokenizer:
+    """The tokenizer with which the corpus is counted, stored and packed."""
     return Tokenizer.from_file(vocabulary_path(TOKENIZER_FILE))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every notice of a common licence in any document, with its place in the text."""
+    return licenses.scan_licenses(documents(spark, data_dir), licenses.TemplateIndex())
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because many documents repeat them, and a digest of what stays."""
+    docs = documents(spark, data_dir)
+    kept = line_dedup.kept_texts(docs, line_dedup.keep_bitmaps(docs, min_length=40, min_documents=5))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a context of 1,024 tokens."""
-    return count_tokens(documents(spark, data_dir), _tokenizer(), limit=1024)
+    return count_tokens(documents(spark, data_dir), corpus_tokenizer(), limit=1024)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +50,41 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as seekable token files, and give each document's place and checksum as read back."""
     path = new_folder(spark, "tokens")
-    token_files.write_token_files(documents(spark, data_dir), path, _tokenizer(), end_id=2)
+    token_files.write_token_files(documents(spark, data_dir), path, corpus_tokenizer(), end_id=2)
     read_back = token_files.read_token_files(spark, path)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, the plain prediction, and the verdict under its language's threshold."""
+    return toxicity.judge_toxicity(documents(spark, data_dir), labels(spark, data_dir)).select(
+        "doc_id",
+        toxicity.is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at a similarity of 0.85 in shingles of five words."""
+    return near_dedup.near_duplicate_classes(documents(spark, data_dir), near_dedup.Similarity(threshold=0.85))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all vectors for each one whose id is divisible by 20."""
+    vectors = embeddings(spark, data_dir)
+    index, queries = neighbours.build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(index, queries, 20, neighbours.probes_for_recall(index, queries, 20, recall=0.97))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    pieces = packing.cut_into_pieces(documents(spark, data_dir), _tokenizer(), SEQUENCE_TOKENS, end_id=0)
+    pieces = packing.cut_into_pieces(documents(spark, data_dir), corpus_tokenizer(), SEQUENCE_TOKENS, end_id=0)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links and its class, at a cosine of 0.98 within its label."""
+    return embedding_classes(embeddings(spark, data_dir), threshold=0.98)
