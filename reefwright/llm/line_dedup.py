@@ -33,7 +33,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5)
     laned = laned.withColumn("lane", F.when(F.col("hot_documents").isNotNull(), F.col("doc_id")))
 
     # The ranges may part a hot line between its documents. Its totals then come with it.
-    in_order = Window.partitionBy("high", "low", "lane").orderBy(F.desc("doc_id"), "position")
+    in_order = Window.partitionBy("high", "low", "lane").orderBy(F.desc("doc_id"))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     streamed = (
         laned.repartitionByRange("high", "low", "lane")
