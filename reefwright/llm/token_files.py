@@ -7,6 +7,7 @@ S3 or GCS. The Parquet table ``_manifest`` in it is written last and lists the f
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from itertools import groupby
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Collection[int] |
         return wanted is None or (first is not None and wanted.searchsorted(first) < wanted.searchsorted(last, "right"))
 
     def read(batches: Batches) -> Batches:
-        file_system, root = FileSystem.from_uri(uri)
+        file_system, root = _open_folder(uri)
         for batch in batches:
             for file in filter(may_hold_wanted, batch.to_pylist()):
                 with file_system.open_input_file(f"{root}/{file['file']}") as opened:
@@ -88,6 +89,12 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Collection[int] |
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a folder as Spark spells it."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def _file_contents(encoded: Iterable[Encoded], file_tokens: int) -> Iterator[Iterator[Encoded]]:
     seen = 0
 
@@ -101,7 +108,7 @@ def _file_contents(encoded: Iterable[Encoded], file_tokens: int) -> Iterator[Ite
 
 def _write_file(uri: str, name: str, parts: Iterable[Encoded], id_bytes: int, frame_tokens: int) -> pa.RecordBatch:
     """Write one file, and return its row of the manifest."""
-    file_system, root = FileSystem.from_uri(uri)
+    file_system, root = _open_folder(uri)
     unfinished, extremes, n_tokens = f"{root}/.{name}.{uuid.uuid4().hex}", [], 0
     with file_system.open_output_stream(unfinished, compression=None) as stream:
         writer = TokenFileWriter(stream, id_bytes, frame_tokens)
