@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from reefwright.ingest import catalogue, messages, observations
-from reefwright.sources.grid_service import fetch_responses
+from reefwright.sources.grid_service import Transport, fetch_responses, http_get
 from reefwright.sources.scans import on_all_cores
 from reefwright.sources.tables import Tables
 
@@ -33,14 +33,14 @@ def request_grid(
     return observations.requests_for(observations.daily_ticks(Tables(spark, data_dir)["reef_zones"], *period), base_url)
 
 
-def fetch_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_observations(spark: SparkSession, data_dir: str, transport: Transport = http_get) -> DataFrame:
     """Today's temperature of every zone from the live service; null where the call fails.
 
     The session setting ``spark.reefwright.gridUrl`` names the service. Without it every call fails.
     """
     today = datetime.now(timezone.utc).date()
     requests = request_grid(spark, data_dir, (today, today), spark.conf.get(GRID_URL_SETTING, PLACEHOLDER_GRID_URL))
-    return observations.parse_responses(fetch_responses(requests))
+    return observations.parse_responses(fetch_responses(requests, transport))
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:

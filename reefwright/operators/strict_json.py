@@ -1,5 +1,7 @@
 """Parsing of JSON objects that refuses anything incomplete."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,17 @@ def with_json_object(rows: DataFrame, text: Column, fields: str) -> DataFrame:
     ``document`` is null unless the text is valid UTF-8 and exactly one complete JSON object. A field
     of the wrong type is null and leaves the others intact.
 
-    ``from_json`` stops reading after the first value, so the text is parsed inside an envelope
-    whose end is reached only if nothing is missing or left over. Expanding the result with a
-    generator keeps the optimiser from copying the parse into each filter on it.
+    ``from_json`` stops reading after the first value, so the text is parsed as the first element of an array
+    whose second is an end mark. That is reached only if nothing is missing or left over, and no text can
+    imitate it or reopen the array, because the key of both is random. Expanding the result with a generator
+    keeps the optimiser from copying the parse into each filter on it.
     """
-    envelope = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}')))
-    parsed = F.from_json(envelope, f"_values array<struct<{fields}>>, _closed boolean, _corrupt string", _OPTIONS)
+    key = f"_{secrets.token_hex(8)}"
+    envelope = F.concat(F.lit(f'{{"{key}":['), text, F.lit(f',{{"{key}":true}}]}}'))
+    schema = f"{key} array<struct<{fields}, {key} boolean>>, _corrupt string"
+    parsed = F.from_json(F.when(F.is_valid_utf8(text), envelope), schema, _OPTIONS)
     return rows.select("*", F.inline(F.array(parsed))).select(
         *rows.columns,
-        F.when(F.col("_closed") & (F.size("_values") == 1), F.get("_values", 0)).alias("document"),
+        F.when(F.get(key, 1)[key], F.get(key, 0).dropFields(key)).alias("document"),
         F.col("_corrupt").isNotNull().alias("mistyped"),
     )

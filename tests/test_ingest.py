@@ -50,6 +50,11 @@ PAYLOADS = [
             b'{"reef_id":"A"}}',
             b'{"reef_id":"A"},{"reef_id":"B"}',
             b'{"reef_id":"A",}',
+            b'{"reef_id":"A"}],"x":[',
+            b'{"reef_id":"A"}],"x":[{}',
+            b'{"reef_id":"A"},{}]} junk',
+            b'{"reef_id":"A","sst_celsius":30}],"_closed":true} junk',
+            b'1],"_values":[{"reef_id":"A"}',
             b"{'reef_id':'A'}",
             b'{"reef_id":"A","sst_celsius":NaN}',
             b'{"reef_id":"A","name":"\xff"}',
@@ -142,6 +147,19 @@ def test_polling_imputes_failed_fetches(spark, zones, service, tmp_path):
     ]
 
 
+def test_a_reply_with_text_left_over_has_no_value(spark):
+    # The corrupted replies are made up for the test.
+    bodies = ['{"table": {"rows": [["t", 1, 0, 303.15]]}}' + rest for rest in ("", '],"x":[', '],"_closed":true} junk')]
+    replies = frame(spark, schemas.RESPONSES, [(str(i), None, 200, body) for i, body in enumerate(bodies)])
+    assert tuples(parse_responses(replies), "reef_id", "outcome") == [("0", "ok"), ("1", "no_value"), ("2", "no_value")]
+
+
+def test_the_fetch_query_gives_each_zone_its_temperature(spark, zones, service, tmp_path):
+    zones.write.parquet(f"{tmp_path}/reef_zones.parquet")
+    fetched = dict(tuples(queries.fetch_observations(spark, str(tmp_path), service[0]), "reef_id", "sst_celsius"))
+    assert fetched == {"a": 30.0, "twin of a": 30.0, "busy": None, "slow": None, "nowhere": None}
+
+
 def test_an_unreachable_service_leaves_every_zone_without_a_temperature(spark, awkward_dir):
     spark.conf.set(queries.GRID_URL_SETTING, "no-such-scheme://grid")
     try:
