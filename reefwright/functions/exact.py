@@ -1,9 +1,9 @@
 """Exact decimal arithmetic at the speed of doubles.
 
-A value with a fixed number of decimals is scaled to a whole number of its smallest unit. Doubles
-hold whole numbers exactly up to 2**53, so sums do not depend on row order and ties in a quotient
-are real ties. Past that size they lose the last digits instead of overflowing, so an absurd value
-from a sender cannot fail a job.
+A value with a fixed number of decimals is scaled to a whole number of its smallest unit. Doubles hold whole
+numbers exactly up to 2**53, so ties in a quotient are real ties. Sums can grow beyond that, so they are taken
+in 64-bit integers and do not depend on row order. Outsize values are summed apart, as doubles, so that an absurd
+one from a sender cannot overflow and fail a job.
 """
 
 from pyspark.sql import Column
@@ -13,6 +13,9 @@ ColumnOrName = Column | str
 
 PLACES = 4
 
+# Two million million values of up to this many units fit into a 64-bit sum.
+_ORDINARY_UNITS = 2**22
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -41,19 +44,28 @@ def divide_half_up(dividend: Column, divisor: Column | float) -> Column:
     return F.when(F.abs(quotient - nearest) == 0.5, quotient + F.signum(quotient) / 2).otherwise(nearest)
 
 
-def mean_of_units(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """The mean, half-up to four places, of ``count`` values whose units add up to ``total``."""
-    return from_units(divide_half_up(as_column(total), as_column(count)))
+def unit_sums(value: ColumnOrName, places: int = PLACES) -> tuple[Column, Column]:
+    """Aggregates: the units of the ordinary values as a bigint, and those of any outsize ones as a double."""
+    units, is_ordinary = to_units(value, places), F.abs(value) <= _ORDINARY_UNITS / 10**places
+    return F.sum(F.when(is_ordinary, units.cast("long"))), F.sum(F.when(~is_ordinary, units))
+
+
+def mean_of_units(ordinary: ColumnOrName, outsize: ColumnOrName, count: ColumnOrName) -> Column:
+    """The mean, half-up to four places, of ``count`` values with these ``unit_sums``."""
+    total, outsize, count = as_column(ordinary), as_column(outsize), F.nullifzero(count)
+    whole = F.call_function("div", total, count) + F.call_function("div", 2 * (total % count), count)
+    return from_units(F.when(outsize.isNull(), whole).otherwise(divide_half_up(F.zeroifnull(total) + outsize, count)))
 
 
 def exact_mean(value: ColumnOrName) -> Column:
     """Aggregate: the mean of the non-null values, half-up to four places."""
-    return mean_of_units(F.sum(to_units(value)), F.count(value))
+    return mean_of_units(*unit_sums(value), F.count(value))
 
 
 def exact_sum(value: ColumnOrName, places: int = PLACES) -> Column:
     """Aggregate: the sum of values that have at most ``places`` decimals."""
-    return from_units(F.sum(to_units(value, places)), places)
+    ordinary, outsize = unit_sums(value, places)
+    return from_units(F.coalesce(ordinary + outsize, ordinary, outsize), places)
 
 
 def zero_if_tiny(value: Column, below: float = 1e-7) -> Column:

@@ -13,6 +13,8 @@ from reefwright.risk.daily import daily_totals, dated, period_of, zone_calendar
 from reefwright.risk.snapshot import zone_scores
 from reefwright.sources.scratch import written_table
 
+_SCORE_TOTALS = ("score_units", "score_outsize", "n_readings")
+
 
 def _plan_each(period: str, scores: DataFrame, plannable: DataFrame) -> DataFrame:
     zones = plannable.where(has_plan()).select("reef_id", "portfolio_id", "budget", "unit_cost", "max_area")
@@ -62,7 +64,7 @@ def scores_to_date(readings: DataFrame) -> DataFrame:
     standing = daily_totals(readings).select(
         "reef_id",
         "day",
-        mean_of_units(F.sum("score_units").over(so_far), F.sum("n_readings").over(so_far)).alias("risk_score"),
+        mean_of_units(*[F.sum(total).over(so_far) for total in _SCORE_TOTALS]).alias("risk_score"),
         F.coalesce(F.lead("day").over(zone_calendar()) - 1, last_day).alias("stands_until"),
     )
     return standing.select("reef_id", F.explode(F.sequence("day", "stands_until")).alias("day"), "risk_score")

@@ -4,27 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefwright import defaults
-from reefwright.functions.exact import mean_of_units, to_units
+from reefwright.functions.exact import mean_of_units, unit_sums
 from reefwright.functions.thermal import is_hot, risk_score
 from reefwright.schemas import column_names
 
 TOTALS = (
-    "n_readings bigint, n_above bigint, n_sst bigint, sst_units double, max_sst double, "
-    "n_bleaching bigint, bleaching_units double, score_units double"
+    "n_readings bigint, n_above bigint, n_sst bigint, max_sst double, n_bleaching bigint, sst_units bigint, "
+    "sst_outsize double, bleaching_units bigint, bleaching_outsize double, score_units bigint, score_outsize double"
 )
 
 
 def reading_totals(threshold: float = defaults.BLEACHING_SST) -> list[Column]:
     """Aggregates that turn readings into totals; ``n_above`` counts those hotter than ``threshold``."""
+    measures = {"sst": "sst_celsius", "bleaching": "bleaching_risk", "score": risk_score()}
     return [
         F.count("*").alias("n_readings"),
         F.count_if(is_hot("sst_celsius", threshold)).alias("n_above"),
         F.count("sst_celsius").alias("n_sst"),
-        F.sum(to_units("sst_celsius")).alias("sst_units"),
         F.max("sst_celsius").alias("max_sst"),
         F.count("bleaching_risk").alias("n_bleaching"),
-        F.sum(to_units("bleaching_risk")).alias("bleaching_units"),
-        F.sum(to_units(risk_score())).alias("score_units"),
+        *[
+            total.alias(f"{name}_{kind}")
+            for name, value in measures.items()
+            for kind, total in zip(("units", "outsize"), unit_sums(value))
+        ],
     ]
 
 
@@ -37,8 +40,8 @@ def with_means(totals: DataFrame) -> DataFrame:
     """Add the mean SST, bleaching risk and risk score, half-up to four places."""
     return totals.withColumns(
         {
-            "avg_sst": mean_of_units("sst_units", "n_sst"),
-            "avg_bleaching_risk": mean_of_units("bleaching_units", "n_bleaching"),
-            "avg_risk_score": mean_of_units("score_units", "n_readings"),
+            "avg_sst": mean_of_units("sst_units", "sst_outsize", "n_sst"),
+            "avg_bleaching_risk": mean_of_units("bleaching_units", "bleaching_outsize", "n_bleaching"),
+            "avg_risk_score": mean_of_units("score_units", "score_outsize", "n_readings"),
         }
     )

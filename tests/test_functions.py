@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reefwright.functions import exact, thermal
 from reefwright.functions.utc import hours_after, parse_iso_instant, utc_day, utc_instant, utc_month
+from reefwright.risk.totals import TOTALS, merged_totals, with_means
 from tests.support import frame, records, tuples, utc
 
 
@@ -112,3 +113,12 @@ def test_the_calendar_is_utc(spark):
 
 def test_hours_ignore_daylight_saving_time(spark):
     assert evaluate(spark, "timestamp", [utc("2025-04-05T06:00")], hours_after("x", 24)) == [utc("2025-04-06T06:00")]
+
+
+def test_merged_totals_stay_exact_past_the_whole_numbers_of_doubles(spark):
+    """Forty thousand million readings of mean 28.00005, but for one ten-thousandth, which decides the rounding."""
+    count = 4 * 10**10
+    totals = frame(spark, "zone int, n_sst bigint, sst_units bigint", [(1, count, 280_000 * count + count // 2), (1, 0, -1)])
+    totals = totals.unionByName(frame(spark, TOTALS, []), allowMissingColumns=True)
+    assert tuples(with_means(totals.groupBy("zone").agg(*merged_totals())), "avg_sst") == [(28.0,)]
+    assert tuples(with_means(totals.where("n_sst > 0")), "avg_sst") == [(28.0001,)]
