@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefwright.functions.exact import ColumnOrName
-from reefwright.operators.skew import Aggregate
+from reefwright.operators.skew import Aggregate, is_small_group, oversized_groups
 from reefwright.sources.scratch import checkpoint, fits_one_task
 
-SMALL_GROUP_ROWS = 100_000
-
 _SLICE = "_slice"
 
 
@@ -25,33 +23,43 @@ def with_running(
 ) -> DataFrame:
     """Add each row's rank from 1, and sums (0 if none) and maxima over the earlier rows of its group.
 
-    A plain window would sort a whole group in one task. Here the table is range-partitioned into
-    even slices, the window runs within a slice, and a group that spans slices carries its totals
-    from one to the next. ``order`` must be free of ties within a group. A caller who knows a
-    small bound on the ``largest_group`` saves the slicing.
+    Ordinary groups take one window, and so one shuffle. That would sort an oversized group in one task, so
+    those are range-partitioned into even slices, the window runs within a slice, and a group carries its
+    totals from one slice to the next. ``order`` must be free of ties within a group, or they fall either way.
+    A caller who knows a small bound on the ``largest_group`` saves the counting of groups.
     """
     sums = {**(sum_before or {}), **({rank: F.lit(1)} if rank else {})}
     aggregates = {name: (F.sum, value) for name, value in sums.items()}
     aggregates |= {name: (F.max, value) for name, value in (max_before or {}).items()}
 
-    if largest_group is not None and largest_group <= SMALL_GROUP_ROWS:
-        sliced, spans_slices = rows.withColumn(_SLICE, F.lit(0)), False
-    else:
-        # The checkpoint fixes the slices, whose bounds come from a sample, for both of their readers.
-        sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-        spans_slices = not fits_one_task(sliced)
-    if spans_slices:
-        sliced = _with_carried(sliced, by, aggregates)
+    def windowed(part: DataFrame, is_sliced: bool = False) -> DataFrame:
+        within = Window.partitionBy(*by, _SLICE) if is_sliced else Window.partitionBy(*by)
+        earlier = within.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        results = {}
+        for name, (aggregate, value) in aggregates.items():
+            local = aggregate(value).over(earlier)
+            carried = F.col(f"_carried_{name}") if is_sliced else F.lit(None)
+            results[name] = F.zeroifnull(local) + F.zeroifnull(carried) if name in sums else F.greatest(local, carried)
+        if rank:
+            results[rank] += 1
+        return part.withColumns(results).select(*dict.fromkeys([*rows.columns, *results]))
+
+    if is_small_group(largest_group):
+        return windowed(rows)
+    stored = checkpoint(rows)
+    if fits_one_task(stored):
+        return windowed(stored)
 
-    earlier = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    results = {}
-    for name, (aggregate, value) in aggregates.items():
-        local = aggregate(value).over(earlier)
-        carried = F.col(f"_carried_{name}") if spans_slices else F.lit(None)
-        results[name] = F.zeroifnull(local) + F.zeroifnull(carried) if name in sums else F.greatest(local, carried)
-    if rank:
-        results[rank] += 1
-    return sliced.withColumns(results).select(*dict.fromkeys([*rows.columns, *results]))
+    # As a struct, a null key joins like any other.
+    keyed = stored.withColumn("_group", F.struct(F.lit(0), *by))
+    oversized = checkpoint(oversized_groups(keyed, "_group"))
+    if oversized.isEmpty():
+        return windowed(stored)
+    large = keyed.join(F.broadcast(oversized), "_group", "semi") if by else stored
+    # The checkpoint fixes the slices, whose bounds come from a sample, for both of their readers.
+    sliced = checkpoint(large.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+    result = windowed(_with_carried(sliced, by, aggregates), is_sliced=True)
+    return result.unionByName(windowed(keyed.join(F.broadcast(oversized), "_group", "anti"))) if by else result
 
 
 def _with_carried(sliced: DataFrame, by: Sequence[str], aggregates: Mapping[str, Aggregate]) -> DataFrame:

@@ -19,6 +19,7 @@ Aggregate = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 """An aggregate function and its argument, such as ``(F.sum, "cost")``."""
 
 ROWS_PER_SALT = 100_000
+SMALL_GROUP_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/100,000 of the rows.
@@ -81,11 +82,16 @@ def join_back(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], row_id
 
 
 def fan_out_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: ColumnOrName, rows_per_task: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: ColumnOrName,
+    rows_per_task: int,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join to a ``lookup`` with many rows per key; a task gets about ``rows_per_task`` rows of a key."""
+    """Join to a ``lookup`` with many or large rows per key; a task gets about ``rows_per_task`` rows of a key."""
     hot = _hot_keys(rows.groupBy(*keys).count(), keys, rows_per_task)
-    return _join_on_salt(rows, lookup, hot, keys, row_id, "inner")
+    return _join_on_salt(rows, lookup, hot, keys, row_id, how)
 
 
 def tiled_join(
@@ -105,18 +111,35 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def is_small_group(largest_group: int | None) -> bool:
+    """Whether a known bound on a group's rows lets one task take it whole."""
+    return largest_group is not None and largest_group <= SMALL_GROUP_ROWS
+
+
+def oversized_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` with too many rows for one task: few enough to broadcast."""
+    sizes = rows.groupBy(key).count().where(F.col("count") > SMALL_GROUP_ROWS)
+    return sizes.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS).select(key)
+
+
 def merge_lane() -> Column:
     """An extra grouping key that lets many tasks merge the sketches of a large scan before one task does."""
     return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
 
 
-def with_group_values(rows: DataFrame, by: Sequence[str], row_id: ColumnOrName, **aggregates: Aggregate) -> DataFrame:
-    """Add aggregates of each row's group, without sending a hot group to one task. Keys must not be null."""
-    rows = checkpoint(rows)
+def with_group_values(
+    rows: DataFrame, by: Sequence[str], row_id: ColumnOrName, largest_group: int | None = None, **aggregates: Aggregate
+) -> DataFrame:
+    """Add aggregates of each row's group, without sending a hot group to one task. Keys must not be null.
+
+    A caller who knows a small bound on the ``largest_group`` gets a plain window.
+    """
+    is_small = bool(by) and is_small_group(largest_group)
+    rows = rows if is_small else checkpoint(rows)
     values = {name: function(argument) for name, (function, argument) in aggregates.items()}
     if not by:
         return rows.withColumns({name: rows.agg(value).scalar() for name, value in values.items()})
-    if fits_one_task(rows):
+    if is_small or fits_one_task(rows):
         return rows.withColumns({name: value.over(Window.partitionBy(*by)) for name, value in values.items()})
     named = [value.alias(name) for name, value in values.items()]
     return join_back(rows, rows.groupBy(*by).agg(F.count("*").alias("count"), *named), by, row_id)

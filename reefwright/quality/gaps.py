@@ -19,6 +19,9 @@ _DAYS_PER_SHEET = 64
 # Zones at one position that a task hands the whole series of estimates to.
 _ZONES_PER_TASK = 1000
 
+# Partners of one block that a task hands that block's sums to.
+_PARTNERS_PER_TASK = 64
+
 
 def reporting_gaps(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """The runs of days, within the archive's period, on which a catalogued zone sent nothing."""
@@ -97,7 +100,8 @@ def _from_wholly_near(blocks: Blocks, site_days: DataFrame) -> DataFrame:
     """What each site and day with a gap gets from blocks that lie entirely within its radius."""
     sums = [F.sum(name).alias(name) for name in ("units", "n")]
     offered = site_days.groupBy(F.col("block").alias("other"), "day").agg(*sums)
-    received = blocks.wholly_near.join(offered, "other").groupBy("block", "day").agg(*sums)
+    handed_out = fan_out_join(blocks.wholly_near, offered, ["other"], "block", _PARTNERS_PER_TASK)
+    received = handed_out.groupBy("block", "day").agg(*sums)
     per_site = received.join(blocks.sites, "block").select("site", "day", "units", "n")
     return per_site.join(site_days.where("complete"), ["site", "day"], "anti")
 
@@ -130,10 +134,8 @@ def _from_partly_near(blocks: Blocks, site_days: DataFrame, radius_km: float) ->
         )
     )
     offered = sheets.select(F.col("block").alias("other"), "first_day", "sums.cell", "sums.units", "sums.n")
-    pairs = (
-        blocks.partly_near.join(offered, "other")
-        .join(sheets.drop("sums"), ["block", "first_day"], "left")
-        .withColumn("complete_cells", F.coalesce("complete_cells", F.array()))
-    )
+    pairs = fan_out_join(blocks.partly_near, offered, ["other"], "block", _PARTNERS_PER_TASK)
+    pairs = fan_out_join(pairs, sheets.drop("sums"), ["block", "first_day"], "other", _PARTNERS_PER_TASK, "left")
+    pairs = pairs.withColumn("complete_cells", F.coalesce("complete_cells", F.array()))
     products = pairs.mapInPandas(multiply, "site bigint, day int, units double, n bigint")
     return products.withColumn("day", F.date_from_unix_date("day"))

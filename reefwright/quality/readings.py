@@ -13,7 +13,7 @@ from reefwright.ingest.messages import drop_unkeyed
 from reefwright.operators.running import with_running
 from reefwright.operators.skew import join_back
 from reefwright.risk.daily import dated
-from reefwright.sources.scratch import checkpoint
+from reefwright.sources.scratch import checkpoint, written_table
 
 MEASURES = ("sst_celsius", "bleaching_risk", "data_source")
 
@@ -102,8 +102,8 @@ def zone_identity_changes(readings: DataFrame) -> DataFrame:
     """The history of each zone's name and position, as numbered versions with their validity.
 
     Most zones only ever had one identity, and an aggregate settles them. The readings of the others are
-    picked out by a hash of their id, which bounds the broadcast and at worst lets a few more through,
-    and only those are put in time order.
+    picked out by a hash of their id, which at worst lets a few more through, and only those are put in time
+    order. The hashes are stored, so that Spark broadcasts them only if their true size allows.
     """
     sightings = readings.select(*schemas.ZONE_IDENTITY, "event_time").dropna()
     identity = F.struct("name", "lat", "lon")
@@ -114,7 +114,7 @@ def zone_identity_changes(readings: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("event_time", identity.alias("identity"))).alias("first"), F.count("*").alias("n"))
     )
     id_hash = F.pmod(F.xxhash64("reef_id"), _ID_HASHES).alias("id_hash")
-    changed = F.broadcast(zones.where(F.col("n") > 1).select(id_hash).distinct())
+    changed = written_table(zones.where(F.col("n") > 1).select(id_hash).distinct())
     ticks = (
         sightings.select("*", id_hash)
         .join(changed, "id_hash", "semi")

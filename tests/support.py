@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reefwright.operators import running, skew
+from reefwright.operators import skew
 from reefwright.sources.tables import TABLE_SCHEMAS
 
 
 def data_dir(name: str) -> str:
     """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -67,7 +69,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert got.num_rows == want.num_rows
 
     doubles_last = sorted(got.column_names, key=lambda name: pa.types.is_floating(got[name].type))
-    got, want = (table.sort_by([(name, "ascending") for name in doubles_last]) for table in (got, want))
+    order = [(name, "ascending") for name in doubles_last if not pa.types.is_list(got[name].type)]
+    got, want = got.sort_by(order), want.sort_by(order)
     for name in doubles_last:
         if pa.types.is_floating(got[name].type):
             assert pa.types.is_floating(want[name].type), name
@@ -100,7 +103,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"
     }
     with settings(spark, spread_out), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(running, "SMALL_GROUP_ROWS", 0)
+        patch.setattr(skew, "SMALL_GROUP_ROWS", 3)
         patch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
         patch.setattr(skew, "ROWS_PER_SALT", 5)
         patch.setattr(skew, "fits_one_task", lambda rows: False)

@@ -4,7 +4,8 @@ import pytest
 
 from reefwright.named_queries import all_queries
 from reefwright.operators import skew
-from tests.support import data_dir, settings
+from reefwright.operators.running import with_running
+from tests.support import as_if_large, data_dir, settings
 
 
 @pytest.fixture
@@ -53,3 +54,13 @@ def test_medians_are_broadcast_only_while_they_are_small(plan_of, monkeypatch):
 )
 def test_no_needless_shuffles(plan_of, name, shuffles):
     assert plan_of(name).count(") Exchange") == shuffles
+
+
+@pytest.mark.parametrize("small_group_rows, shuffles", [(1000, 1), (50, 4)])
+def test_only_oversized_groups_are_sliced_for_running_figures(spark, monkeypatch, capsys, small_group_rows, shuffles):
+    """Ordinary groups are shuffled once. A hot one adds its own window, and two shuffles of a row per slice."""
+    rows = spark.range(300, numPartitions=3).selectExpr("id", "if(id % 3 = 0, NULL, id % 20) AS key")
+    with as_if_large(spark), monkeypatch.context() as patch:
+        patch.setattr(skew, "SMALL_GROUP_ROWS", small_group_rows)
+        with_running(rows, ["key"], ["id"], rank="rank").explain("formatted")
+    assert capsys.readouterr().out.count(") Exchange") == shuffles
