@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reefwright.linear import audit, corners, problems, solve
+from reefwright.linear import audit, charts, corners, problems, solve, standard_form
 from reefwright.sources.tables import Tables
 
 
@@ -32,8 +32,18 @@ def best_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feasible_outline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a chart of each two-variable trade-off needs: its region's outline and its optimal corner or edge."""
-    return corners.feasible_outline(*_problems_and_rules(spark, data_dir))
+    """The outline of each two-variable trade-off's region, open ends included, with its optimal parts marked."""
+    return charts.feasible_outline(*_problems_and_rules(spark, data_dir))
+
+
+def boundary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frame of each two-variable trade-off's chart, each rule's line, and the objective's through the optimum."""
+    return charts.boundary_lines(*_problems_and_rules(spark, data_dir))
+
+
+def standardize_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid problem in standard form, for handing to an outside solver."""
+    return standard_form.standardize_problems(*_problems_and_rules(spark, data_dir))
 
 
 def solve_problems(spark: SparkSession, data_dir: str) -> DataFrame:

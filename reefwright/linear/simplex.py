@@ -10,6 +10,12 @@ ship_with_tasks(__name__)
 
 SOLUTION = "status string, x array<double>, ray array<double>"
 
+# Problems are pivoted in stacks of about this many coefficients, however many a batch holds.
+CELLS_AT_ONCE = 2**18
+
+# Far more pivots per row and column than any problem needs, unless rounding makes it cycle.
+PIVOTS_PER_LINE = 1000
+
 _ZERO = 1e-9
 _CANCELLED = 1e-11
 
@@ -27,14 +33,16 @@ def maximise(gains: pd.Series, rules: pd.Series, signs: pd.Series) -> pd.DataFra
     widths = gains.map(len).to_numpy() + 1
     heights = 2 ** np.ceil(np.log2(rules.map(len).to_numpy() // widths + 1)).astype(int)
     solutions = []
-    for (width, height), members in pd.Series(range(len(gains))).groupby([widths, heights]):
-        stack = np.zeros((len(members), height * width))
-        for row, flat in zip(stack, rules.iloc[members]):
-            row[: len(flat)] = flat
-        status, x, ray = _solve(
-            np.stack(gains.iloc[members]), stack.reshape(-1, height, width), np.stack(signs.iloc[members])
-        )
-        solutions.append(pd.DataFrame({"status": status, "x": list(x), "ray": list(ray)}, index=members))
+    for (width, height), alike in pd.Series(range(len(gains))).groupby([widths, heights]):
+        at_once = max(CELLS_AT_ONCE // (width * height), 1)
+        for members in np.split(alike.to_numpy(), range(at_once, len(alike), at_once)):
+            stack = np.zeros((len(members), height * width))
+            for row, flat in zip(stack, rules.iloc[members]):
+                row[: len(flat)] = flat
+            status, x, ray = _solve(
+                np.stack(gains.iloc[members]), stack.reshape(-1, height, width), np.stack(signs.iloc[members])
+            )
+            solutions.append(pd.DataFrame({"status": status, "x": list(x), "ray": list(ray)}, index=members))
     return pd.concat(solutions).sort_index()
 
 
@@ -91,6 +99,8 @@ class _Dictionaries:
         """
         endless, steps = np.full(len(self.cells), -1), 0
         while len(active := active[self.cells[active, goal, :_VALUE].min(axis=1) < -_ZERO]):
+            if steps > PIVOTS_PER_LINE * (self.height + self.width):
+                raise ArithmeticError(f"{len(active)} problems are still not solved after {steps} pivots")
             by_label = steps > 4 * (self.height + self.width)
             costs = self.cells[active, goal, :_VALUE]
             column = np.where(costs < -_ZERO, self.nonbasic[active] if by_label else costs, np.inf).argmin(axis=1)

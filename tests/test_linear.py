@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -84,7 +85,7 @@ def large_problems_dir(spark, tmp_path_factory):
     return awkward_data.write(tmp_path_factory.mktemp("large-problems"), tables)
 
 
-@pytest.mark.parametrize("name", ["feasible_vertices", "best_vertex", "audit_points"])
+@pytest.mark.parametrize("name", ["feasible_vertices", "best_vertex", "feasible_outline", "audit_points"])
 def test_large_problems_in_pieces_equal_brute_force(spark, large_problems_dir, monkeypatch, name):
     monkeypatch.setattr(corners, "RULES_IN_ONE_PIECE", 4)
     monkeypatch.setattr(strips, "RULES_PER_STRIP", 12)
@@ -178,3 +179,21 @@ def test_a_problem_that_makes_naive_pivoting_cycle():
 def test_figures_of_very_different_sizes():
     solution = maximise([1e-6, 0.026], [[1e-4, 16_000, 500_000], [0, 1, 150], [1, 0, 1e9], [-1e-3, 0, -1e-4]], sign=1)
     assert solution.status == "Optimal" and solution.x == pytest.approx([1e9, 25])
+
+
+def test_the_solvers_memory_does_not_grow_with_its_batch(monkeypatch):
+    monkeypatch.setattr(simplex, "CELLS_AT_ONCE", 2**15)
+    problem = (np.ones(20), np.random.default_rng(0).uniform(1, 2, 60 * 21), np.ones(20))
+    peaks = []
+    for count in (50, 500):
+        tracemalloc.start()
+        assert set(simplex.maximise(*(pd.Series([part] * count) for part in problem)).status) == {"Optimal"}
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_a_solver_that_cannot_finish_fails_instead_of_answering(monkeypatch):
+    monkeypatch.setattr(simplex, "PIVOTS_PER_LINE", 0)
+    with pytest.raises(ArithmeticError):
+        maximise([1, 1], [[1, 0, 1], [0, 1, 1]], sign=1)
