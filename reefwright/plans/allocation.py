@@ -6,6 +6,7 @@ Funding zones in order of value for money until the budget runs out solves it ex
 plans; with none, all candidates share one budget.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from reefwright.operators.running import with_running
 from reefwright.operators.skew import with_group_values
 from reefwright.plans.candidates import BY_PORTFOLIO, with_default_budget
 
+_BANDS_PER_DOUBLING = 64
+
 
 def best_value_first() -> list[Column]:
     """The order of funding. Among equal ratios the zone at higher risk goes first."""
@@ -99,6 +102,27 @@ def pooled_allocation(candidates: DataFrame, fund: Column | int) -> DataFrame:
     return spend_in_order(funding_order(candidates, by=[]).withColumn("budget", F.lit(fund)))
 
 
+def spend_one_budget(candidates: DataFrame, budget: int) -> DataFrame:
+    """Like ``pooled_allocation`` for stored candidates, but without ranks, and so without sorting them all.
+
+    Costs are added up per band of value for money, of which a few thousand cover all possible ratios. Better
+    bands are funded in full and worse ones not at all. Only the band in which the budget runs out is sorted.
+    """
+    band = F.floor(F.log2("value_per_usd") * _BANDS_PER_DOUBLING)
+    costs = sorted(candidates.groupBy(band).agg(F.sum(F.col("full_cost").cast("decimal(28)"))).collect(), reverse=True)
+    last_band, left = -math.inf, budget
+    for number, cost in costs:
+        if cost > left:
+            last_band = number
+            break
+        left -= int(cost)
+    budgeted = candidates.withColumn("budget", F.lit(budget).cast("long"))
+    all_or_nothing = F.when(band > last_band, F.col("full_cost")).otherwise(0)
+    decided = _with_spend(budgeted.where(band != last_band), all_or_nothing, has_plan())
+    contested = funding_order(budgeted.where(band == last_band), by=[])
+    return decided.union(_with_spend(contested, _granted("full_cost", F.lit(left)), has_plan()).select(decided.columns))
+
+
 def nested_allocation(candidates: DataFrame, fund: Column | int) -> DataFrame:
     """Spread one fund over all candidates while each portfolio's own budget is a ceiling too.
 

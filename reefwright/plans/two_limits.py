@@ -5,6 +5,9 @@ fraction. The small problem over a portfolio's bundles yields a price for each l
 prices Spark checks every zone for forgone profit. A portfolio with none is optimal by duality. In the
 others each bundle is split into its profitable and its unprofitable zones and the step is repeated
 (Bienstock and Zuckerberg, 2010). A small portfolio has a bundle per zone and needs one step.
+
+Bundles do not double. Profit is linear in weight and cost, so each step draws one more line across the grid
+of bands. After k steps a portfolio has at most (b + 1)² + k(2b + 1) + k(k - 1) / 2 bundles, for b bands.
 """
 
 from collections.abc import Iterator

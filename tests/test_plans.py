@@ -11,7 +11,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reefwright.plans import queries, sql, two_limits, what_if
-from reefwright.plans.allocation import allocate_budget, allocate_with_minimums, funding_order, nested_allocation
+from reefwright.plans.allocation import (
+    allocate_budget,
+    allocate_with_minimums,
+    funding_order,
+    nested_allocation,
+    pooled_allocation,
+    spend_one_budget,
+)
 from reefwright.plans.candidates import with_values
 from reefwright.plans.costing import cost_lines, plan_totals, spend_share, summarise
 from reefwright.plans.whole_zones import best_lots, select_whole_zones
@@ -184,10 +191,27 @@ def dual_bound(zones):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_two_limits_refine_the_bundles_of_large_portfolios(spark, monkeypatch):
+    solve_bundles, most_bundles = two_limits._solve_bundles, []
+
+    def counting(zones):
+        per_portfolio = zones.groupBy("portfolio_id").agg(F.count_distinct("bundle").alias("n"))
+        most_bundles.append(per_portfolio.agg(F.max("n")).first()[0])
+        return solve_bundles(zones)
+
+    monkeypatch.setattr(two_limits, "_solve_bundles", counting)
     monkeypatch.setattr(two_limits, "GRID_BANDS", 3)
     for zones in two_limit_plans(candidates_of(spark, random_portfolios(3, [200, 60, 60, 40, 40, 40, 40, 5]))):
         assert_within_both_limits(zones)
         assert zones[0]["objective"] == pytest.approx(dual_bound(zones), rel=1e-8, abs=1e-10)
+    assert len(most_bundles) > 2
+    assert all(count <= 16 + 7 * steps + steps * (steps - 1) / 2 for steps, count in enumerate(most_bundles))
+
+
+@pytest.mark.parametrize("budget", [-1, 0, 90, 2000, 10**15])
+def test_spending_by_bands_equals_sorting_all_zones(spark, budget):
+    candidates = candidates_of(spark, random_portfolios(4, [300]))
+    by_bands, by_sorting = (plan(candidates, budget) for plan in (spend_one_budget, pooled_allocation))
+    assert tuples(by_bands, "reef_id", "status", "spend") == tuples(by_sorting, "reef_id", "status", "spend")
 
 
 def candidates_in(spark, folder):
