@@ -50,7 +50,8 @@ _OPTIONS = {
     "retry_delay": {"help": "seconds between attempts (default %(default)s)", "type": float},
     "job": {"help": "which table to keep", "choices": list(STREAMS)},
     "once": {"help": "stop after what has arrived, instead of running every minute", "action": "store_true"},
-    "buckets": {"help": "parts of a 'latest' or 'episodes' table (default %(default)s)", "type": int},
+    "topic_ended": {"help": "no more messages will ever come, so close the last weeks too", "action": "store_true"},
+    "polls": {"help": "Parquet folder in which the temperature service's replies arrive"},
     "model": {"help": "which model to fit", "choices": _MODELS},
     "name": {"help": "a name from the 'queries' command", "choices": list(all_queries()), "metavar": "NAME"},
 }

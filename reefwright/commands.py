@@ -5,19 +5,23 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reefwright import defaults
+from reefwright import defaults, schemas
+from reefwright.ingest.messages import decode_messages
 from reefwright.ingest.observations import daily_ticks, requests_for
 from reefwright.jobs import publishing, scoring
 from reefwright.jobs.daily_run import STEPS, DailyRun
 from reefwright.jobs.incremental import Archive, DailyRiskTable, MergedSnapshot, received_on
-from reefwright.jobs.planning import plan_budget
+from reefwright.jobs.planning import plan_budget, refresh_results
+from reefwright.jobs.repair import repair_archive
 from reefwright.named_queries import all_queries
 from reefwright.plans.costing import is_funded
 from reefwright.risk import dashboard
 from reefwright.sources.grid_service import fetch_responses
+from reefwright.sources.scans import stream_scan
 from reefwright.sources.tables import Tables
 from reefwright.sources.topics import Topic
 from reefwright.streaming import live_tables, logs
+from reefwright.streaming.monitor import monitor
 from reefwright.streaming.sinks import Output
 
 STREAMS = {
@@ -87,6 +91,14 @@ def plan(
     stored.lines.read().where(is_funded()).orderBy("impact", ascending=False).show(_SHOWN_ROWS)
 
 
+def refresh(
+    readings: DataFrame, topic: Topic, params: DataFrame, snapshot: str, output: str, budget: int = defaults.BUDGET
+) -> None:
+    """Replace the snapshot, the plan and its summary by those of the archive and the topic together."""
+    everything = readings.unionByName(decode_messages(topic.read()), allowMissingColumns=True)
+    refresh_results(everything, params, snapshot, output, budget).summary.read().show(truncate=False)
+
+
 def daily_run(
     topic: Topic,
     zones: DataFrame,
@@ -126,9 +138,33 @@ def load_daily_risk(spark: SparkSession, topic: Topic, day: date, output: str) -
     print("loaded" if loaded else "already loaded")
 
 
-def stream(job: str, topic: Topic, output: str, once: bool = False, buckets: int = Output.buckets) -> None:
+def repair(readings: DataFrame, zones: DataFrame, output: str) -> None:
+    """Store a clean archive under catalogue identities, and a quarantine of all other readings."""
+    repair_archive(readings, zones, output).outcomes().groupBy("outcome").count().show()
+
+
+def stream(job: str, topic: Topic, output: str, once: bool = False, topic_ended: bool = False) -> None:
     """Keep a stored table current from the topic. Starting it again on the same output resumes it."""
-    STREAMS[job](topic.stream(), Output(output, once, buckets=buckets)).awaitTermination()
+    if topic_ended and job in ("weeks", "alerts"):
+        logs.finish_weeks(STREAMS[job], topic, output)
+    else:
+        STREAMS[job](topic.stream(), Output(output, once or topic_ended)).awaitTermination()
+
+
+def live(
+    spark: SparkSession, polls: str, zones: DataFrame, topic: Topic, snapshot: str, unit: str = "K", once: bool = False
+) -> None:
+    """Publish a reading for every reply of the service as it arrives, and keep the snapshot current."""
+    spark.streams.resetTerminated()
+    streams = monitor(stream_scan(spark, schemas.RESPONSES, polls), zones, topic, Output(snapshot, once), unit)
+    try:
+        if once:
+            streams[-1].awaitTermination()
+        else:
+            spark.streams.awaitAnyTermination()
+    finally:
+        for running in streams:
+            running.stop()
 
 
 def stream_plans(spark: SparkSession, topic: Topic, data_dir: str, output: str, once: bool = False) -> None:
@@ -166,11 +202,14 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     check,
     status,
     plan,
+    refresh,
     daily_run,
     merge,
     upsert,
     load_daily_risk,
+    repair,
     stream,
+    live,
     stream_plans,
     train,
     query,

@@ -3,25 +3,25 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
-from time import sleep, time
+from datetime import date, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reefwright import defaults
 from reefwright.ingest.messages import encode_readings
-from reefwright.ingest.observations import build_readings, daily_ticks
+from reefwright.ingest.observations import build_readings
 from reefwright.jobs.planning import StoredPlan, plan_budget
+from reefwright.jobs.publishing import Attempts
 from reefwright.jobs.scoring import check_snapshot, score_topic
 from reefwright.sources.files import Folder
 from reefwright.sources.topics import Topic
 
 STEPS = ("publish", "score", "check", "plan")
 
-_PUBLISH_BEGAN = "publish.began."
-
 # How far the topic's clock may lag behind this machine's.
-_CLOCK_SLACK_SECONDS = 3600
+_CLOCK_SLACK = timedelta(hours=1)
 
 _log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ class DailyRun:
         spark = self.zones.sparkSession
         record = Folder(spark, f"{self.output}/runs/{day}")
         actions = {
-            "publish": lambda: self._publish(day, record),
+            "publish": lambda: self._publish(Attempts(record)),
             "score": lambda: score_topic(self.topic, self.snapshot_path),
             "check": lambda: check_snapshot(spark, self.snapshot_path).require(),
             "plan": lambda: plan_budget(self.snapshot_path, self.params, f"{self.output}/plan", self.budget),
@@ -78,17 +78,15 @@ class DailyRun:
                 sleep(self.retry_delay_seconds)
         action()
 
-    def _publish(self, day: date, record: Folder) -> None:
+    def _publish(self, attempts: Attempts) -> None:
         """Publish the day's imputed readings, leaving out those that an interrupted attempt already sent.
 
-        A day's messages are the same bytes on every attempt, so the topic itself shows what is missing.
+        They carry the time of the first attempt and so are the same bytes on every one, which lets the topic
+        itself show what is missing.
         """
-        messages = encode_readings(build_readings(daily_ticks(self.zones, day, day)).fillna({"bleaching_risk": 0.0}))
-        attempts = [
-            int(name.removeprefix(_PUBLISH_BEGAN)) for name in record.names() if name.startswith(_PUBLISH_BEGAN)
-        ]
-        if attempts:
-            since = datetime.fromtimestamp(min(attempts) - _CLOCK_SLACK_SECONDS, timezone.utc)
-            messages = messages.join(self.topic.read(since).select("value").distinct(), "value", "anti")
-        record.add_marker(f"{_PUBLISH_BEGAN}{int(time())}")
+        earlier = attempts.first("publish")
+        ticks = self.zones.withColumn("event_time", F.lit(earlier or attempts.begin("publish")))
+        messages = encode_readings(build_readings(ticks).fillna({"bleaching_risk": 0.0}))
+        if earlier:
+            messages = messages.join(self.topic.read(earlier - _CLOCK_SLACK).select("value").distinct(), "value", "anti")
         self.topic.publish(messages)

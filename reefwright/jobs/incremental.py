@@ -53,7 +53,7 @@ def _seed(table: StoredTable, rows: DataFrame) -> None:
     """Write a table's first content. Doing so again changes nothing; doing so too late is refused."""
     if table.has_applied(_ARCHIVE_LABEL):
         return
-    if table.current_paths():
+    if table.is_written():
         raise FileExistsError(f"{table.folder.path} already holds rows that the archive would replace")
     table.replace(rows, _ARCHIVE_LABEL)
 
@@ -76,7 +76,7 @@ class MergedSnapshot:
         label = f"batch-{batch_id}"
         if self._table.has_applied(label):
             return False
-        if self._table.current_paths() and not self._table.current_label():
+        if self._table.is_written() and not self._table.current_label():
             raise ValueError(
                 f"the snapshot at {self._table.folder.path} was stored without the totals that merging needs"
             )

@@ -1,30 +1,53 @@
 """The planning job: one budget over all zones of the stored snapshot."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefwright import defaults
-from reefwright.jobs.scoring import read_snapshot
-from reefwright.plans.allocation import pooled_allocation
+from reefwright.jobs.scoring import read_snapshot, store_snapshot
+from reefwright.plans.allocation import spend_one_budget
 from reefwright.plans.candidates import REJECTED, accepted, rejected, screen_snapshot
 from reefwright.plans.costing import PLAN_LINE, SUMMARY, cost_lines, plan_totals, summarise
 from reefwright.sources.scratch import checkpoint
-from reefwright.sources.stored import StoredTable
+from reefwright.sources.stored import StoredTable, replace_together
 
 
 class InfeasiblePlan(ValueError):
     """No plan keeps within the budget."""
 
 
+class Plan(NamedTuple):
+    """A plan that is not stored yet."""
+
+    lines: DataFrame
+    rejected: DataFrame
+    summary: DataFrame
+
+
 class StoredPlan:
     """A plan's folder: its ``lines`` and ``rejected`` zones as Parquet, and its ``summary`` as JSON."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.lines = StoredTable(spark, f"{path}/lines", PLAN_LINE)
-        self.rejected = StoredTable(spark, f"{path}/rejected", REJECTED)
-        self.summary = StoredTable(spark, f"{path}/summary", SUMMARY, "json")
+        self.lines = StoredTable(spark, path, PLAN_LINE, part="lines")
+        self.rejected = StoredTable(spark, path, REJECTED, part="rejected")
+        self.summary = StoredTable(spark, path, SUMMARY, "json", part="summary")
+
+    def replace(self, plan: Plan) -> None:
+        """Replace all three tables, or none if writing any of them fails."""
+        replace_together({self.lines: plan.lines, self.rejected: plan.rejected, self.summary: plan.summary})
+
+
+def make_plan(snapshot: DataFrame, params: DataFrame, budget: int, as_of: datetime | None = None) -> Plan:
+    """Spread a budget over a snapshot's zones. Raises ``InfeasiblePlan`` unless the plan's status is optimal."""
+    screened = checkpoint(screen_snapshot(snapshot, params))
+    lines = cost_lines(spend_one_budget(accepted(screened), budget))
+    summary = checkpoint(summarise(plan_totals(lines, by=[]).withColumn("budget", F.lit(budget).cast("long")), as_of))
+    if (status := summary.first()["status"]) != defaults.OPTIMAL:
+        raise InfeasiblePlan(f"the plan for a budget of {budget} USD is {status}")
+    return Plan(lines, rejected(screened), summary)
 
 
 def plan_budget(
@@ -37,18 +60,16 @@ def plan_budget(
 ) -> StoredPlan:
     """Plan from the stored snapshot, or from ``fallback`` while there is none, and replace the stored plan.
 
-    Unless the new plan's status is optimal, this raises ``InfeasiblePlan`` and leaves the stored one as it was.
+    If planning or writing fails, the stored plan stays as it was.
     """
-    spark = params.sparkSession
-    screened = checkpoint(screen_snapshot(read_snapshot(spark, snapshot_path, fallback), params))
-    money = F.lit(budget).cast("long")
-    lines = cost_lines(pooled_allocation(accepted(screened), money))
-    summary = checkpoint(summarise(plan_totals(lines, by=[]).withColumn("budget", money), as_of))
-    if (status := summary.first()["status"]) != defaults.OPTIMAL:
-        raise InfeasiblePlan(f"the plan for a budget of {budget} USD is {status}")
+    stored = StoredPlan(params.sparkSession, plan_path)
+    stored.replace(make_plan(read_snapshot(params.sparkSession, snapshot_path, fallback), params, budget, as_of))
+    return stored
+
 
-    plan = StoredPlan(spark, plan_path)
-    plan.lines.replace(lines)
-    plan.rejected.replace(rejected(screened))
-    plan.summary.replace(summary)
-    return plan
+def refresh_results(
+    readings: DataFrame, params: DataFrame, snapshot_path: str, plan_path: str, budget: int = defaults.BUDGET
+) -> StoredPlan:
+    """Replace the snapshot by that of these readings, and then the plan and its summary by those made from it."""
+    store_snapshot(readings, snapshot_path)
+    return plan_budget(snapshot_path, params, plan_path, budget)

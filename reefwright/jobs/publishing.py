@@ -9,6 +9,7 @@ from reefwright import schemas
 from reefwright.ingest.messages import OK, encode_readings, inspect_messages
 from reefwright.ingest.observations import daily_ticks, fill_gaps, parse_responses, requests_for
 from reefwright.risk.daily import period_of
+from reefwright.sources.files import Folder
 from reefwright.sources.grid_service import Transport, fetch_responses, http_get
 from reefwright.sources.scans import on_all_cores
 from reefwright.sources.scratch import checkpoint
@@ -18,6 +19,34 @@ from reefwright.sources.topics import Topic
 QUARANTINE = f"{schemas.MESSAGES}, status string"
 
 
+class Attempts:
+    """A folder that records when publishing each batch first began, so that a retry can see what got through."""
+
+    _TIME = "%Y%m%dT%H%M%S.%fZ"
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._own: list[str] = []
+
+    def first(self, batch: str) -> datetime | None:
+        """The time of the batch's first attempt, if there was one."""
+        records = (name.partition(".began.") for name in self._folder.names())
+        times = [datetime.strptime(time, self._TIME) for name, _, time in records if name == batch]
+        return min(times).replace(tzinfo=timezone.utc) if times else None
+
+    def begin(self, batch: str) -> datetime:
+        """Record a first attempt, and return its time."""
+        now = datetime.now(timezone.utc)
+        self._own.append(f"{batch}.began.{now:{self._TIME}}")
+        self._folder.add_marker(self._own[-1])
+        return now
+
+    def forget_own(self) -> None:
+        """Remove the records that this object made, once their batches can no longer be replayed."""
+        while self._own:
+            self._folder.remove_own(self._own.pop())
+
+
 def publish_readings(readings: DataFrame, topic: Topic) -> None:
     """Publish one message per reading."""
     topic.publish(encode_readings(readings))

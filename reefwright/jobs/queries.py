@@ -15,6 +15,7 @@ from reefwright.jobs.daily_run import DailyRun
 from reefwright.jobs.incremental import Archive, DailyRiskTable, batches_by_arrival
 from reefwright.jobs.planning import plan_budget
 from reefwright.jobs.publishing import ingest_readings, publish_readings, quarantine_rejects
+from reefwright.jobs.repair import repair_archive
 from reefwright.jobs.scoring import check_snapshot, read_snapshot, score_topic, store_snapshot
 from reefwright.sources.files import Folder
 from reefwright.sources.scans import on_all_cores
@@ -112,3 +113,9 @@ def daily_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch_id, messages in batches_by_arrival(Tables(spark, data_dir).topic.read(), 2).items():
         table.load(messages, batch_id)
     return table.read()
+
+
+def repair_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reunite renamed, moved and mistyped zones, keep one sound measurement per tick, and quarantine the rest."""
+    tables = Tables(spark, data_dir)
+    return repair_archive(tables["reef_readings"], tables["reef_zones"], new_folder(spark, "repair")).outcomes()

@@ -1,7 +1,12 @@
 """Folders on any file system that Spark can reach: local disks, HDFS or an object store."""
 
+from contextlib import closing
+from copy import copy
+
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """The few file operations that jobs need beside Spark's readers and writers."""
@@ -9,12 +14,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = self._new_path(self.path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_entries: set[str] = set()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        entry = copy(self)
+        entry.path, entry._own_entries = f"{self.path}/{name}".rstrip("/"), set()
+        entry._hadoop_path = self._new_path(entry.path)
+        return entry
 
     def uri(self) -> str:
         """The path in full, with its file system's scheme."""
@@ -38,6 +47,38 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def visible_names(self) -> list[str]:
+        """The names that readers of data do not skip."""
+        return [name for name in self.names() if not name.startswith(_HIDDEN)]
+
+    def data_files(self) -> list[str]:
+        """The relative paths of the visible files in this folder and all its subfolders."""
+        files = []
+        for entry in self._file_system.listStatus(self._hadoop_path):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                files += [f"{name}/{file}" for file in (self / name).data_files()]
+            elif not name.startswith(_HIDDEN):
+                files.append(name)
+        return files
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file that must not exist yet."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this entry, unless that was done before. Nothing is overwritten."""
+        if self.exists() and not target.exists():
+            self._file_system.mkdirs(target._hadoop_path.getParent())
+            if not self._file_system.rename(self._hadoop_path, target._hadoop_path) and not target.exists():
+                raise OSError(f"cannot move {self.path} to {target.path}")
+
     def add_marker(self, name: str) -> None:
         """Leave an empty file, which appears whole or not at all."""
         if self._file_system.createNewFile((self / name)._hadoop_path):

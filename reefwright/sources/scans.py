@@ -2,12 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reefwright.sources.files import Folder
+
 
 def scan(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     """Read Parquet files or folders without opening them to infer a schema."""
     return spark.read.schema(schema).parquet(*paths)
 
 
+def stream_scan(spark: SparkSession, schema: str, path: str, **options: str) -> DataFrame:
+    """Read a Parquet file, or a folder and the files that arrive in it, as a stream."""
+    reader = spark.readStream.schema(schema).options(**options)
+    # The file source refuses a plain path to a single file, but takes a pattern that matches one.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}" if Folder(spark, path).is_file() else path)
+
+
 def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Spread a scan that would leave most cores idle, for rows that cost far more to parse than to move.
 

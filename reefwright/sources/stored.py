@@ -1,21 +1,13 @@
-"""Stored results that are replaced safely, by one writer at a time.
+"""Stored results that are replaced safely, and that any Parquet or JSON reader can open at their path."""
 
-Overwriting a folder deletes the old rows before the new ones exist. Here each write goes to a new
-``version=N`` folder and counts only once its marker is in ``_commits``. Readers therefore never see
-half a write, a failed job leaves the last result readable, and a marker's label records which
-batch has been applied, so that delivering it again changes nothing.
-"""
-
-from collections.abc import Collection
-from urllib.parse import quote, unquote
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefwright.schemas import column_names
-from reefwright.sources.files import Folder
-
-_VERSION = "version="
+from reefwright.sources.scratch import checkpoint
+from reefwright.sources.versions import VersionedFolder
 
 
 class TableNotWritten(FileNotFoundError):
@@ -23,109 +15,121 @@ class TableNotWritten(FileNotFoundError):
 
 
 class StoredTable:
-    """A Parquet or JSON table that is replaced as a whole.
-
-    A writer that replaces it many times, such as a stream, can ``keep`` only the last few states
-    readable. It then removes older writes of its own; those of other runs are never touched.
-    """
+    """A Parquet or JSON table that is replaced as a whole. With a ``part``, it is that subfolder of ``path``."""
 
     split_by: str | None = None
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", keep: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        file_format: str = "parquet",
+        keep: int | None = None,
+        part: str = "",
     ):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.versions = VersionedFolder(spark, path, keep)
+        self.folder = self.versions.folder / part
         self.schema = schema
         self.file_format = file_format
-        self._keep = keep
-        self._markers = self.folder / "_commits"
-        self._own_markers: dict[int, str] = {}
+        self.part = part
 
     def has_applied(self, label: str) -> bool:
         """Whether a write with this label was completed."""
-        return label in self._commits().values()
+        return label in self.versions.labels().values()
 
     def current_label(self) -> str:
         """The label of the last complete write, if it has one."""
-        commits = self._commits()
-        return commits[max(commits)] if commits else ""
+        labels = self.versions.labels()
+        return labels[max(labels)] if labels else ""
 
-    def current_paths(self) -> list[str]:
-        """The folders that hold the current rows. A plain folder of data files counts too."""
-        if commits := self._commits():
-            return [f"{self.folder.path}/{_VERSION}{number}/{part}" for part, number in self._holders(commits).items()]
-        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
-        is_plain = names and not any(name.startswith(_VERSION) for name in names)
-        return [self.folder.path] if is_plain else []
+    def is_written(self) -> bool:
+        """Whether a write was ever completed. A plain folder of data files can be read too, but not replaced."""
+        return bool(self.versions.labels() or self.folder.visible_names())
 
     def read(self) -> DataFrame:
-        """The current rows; raises ``TableNotWritten`` if no write was ever completed."""
-        paths = self.current_paths()
-        if not paths and not self._commits():
+        """The current rows, readable until they are replaced; raises ``TableNotWritten`` if there never were any."""
+        if not self.is_written():
             raise TableNotWritten(f"no complete table at {self.folder.path}")
-        return self._load(paths)
+        return self.read_parts([self.part])
 
     def read_or_empty(self) -> DataFrame:
         """The current rows, or none."""
-        return self._load(self.current_paths())
+        return self.read_parts([self.part] if self.is_written() else [])
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows``, which may be derived from the current ones, the table's content."""
-        begun = [int(name.removeprefix(_VERSION)) for name in self.folder.names() if name.startswith(_VERSION)]
-        number = max([0, *begun, *self._commits()]) + 1
-        version = self.folder.add_folder(f"{_VERSION}{number}")
-        writer = rows.select(column_names(self.schema)).write.option("ignoreNullFields", False)
-        writer.save(version.path, self.file_format, mode="append", partitionBy=self.split_by)
-        self._own_markers[number] = f"{number:010d}-{quote(label, safe='')}"
-        self._markers.add_marker(self._own_markers[number])
-        if self._keep:
-            self._prune(self._keep)
-
-    def _commits(self) -> dict[int, str]:
-        """The label of each complete version."""
-        parts = (name.partition("-") for name in self._markers.names())
-        return {int(number): unquote(label) for number, _, label in parts if number.isdigit()}
-
-    def _holders(self, versions: Collection[int]) -> dict[str, int]:
-        """For each part of the table, which of these versions wrote it last. Here there is one, unnamed part."""
-        return {"": max(versions)}
-
-    def _prune(self, keep: int) -> None:
-        up_to_oldest_kept = sorted(self._commits(), reverse=True)[keep - 1 :]
-        if own := self._own_markers.keys() & up_to_oldest_kept:
-            for number in own.difference(self._holders(up_to_oldest_kept).values()):
-                self._markers.remove_own(self._own_markers.pop(number))
-                self.folder.remove_own(f"{_VERSION}{number}")
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts. No other part's files are opened."""
+        if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
+        paths = [f"{self.versions.folder.path}/{part}" for part in parts]
         options = {"basePath": self.folder.path} if self.split_by else {}
         return self.spark.read.load(paths, self.file_format, self.schema, **options).select(column_names(self.schema))
 
+    def replace(self, rows: DataFrame, label: str = "", dropping: Collection[str] = ()) -> None:
+        """Make ``rows``, which may be derived from the current ones, the table's content."""
+        with self.versions.new_version(label, dropping) as staging:
+            self.stage(rows, staging)
+
+    def stage(self, rows: DataFrame, staging: str) -> None:
+        """Write rows into a version that is not complete yet."""
+        writer = rows.select(column_names(self.schema)).write.option("ignoreNullFields", False)
+        writer.save(f"{staging}/{self.part}", self.file_format, mode="append", partitionBy=self.split_by)
+
+
+def replace_together(contents: dict[StoredTable, DataFrame]) -> None:
+    """Replace tables that are parts of one folder, all or none of them. They are written in the order given."""
+    with next(iter(contents)).versions.new_version() as staging:
+        for table, rows in contents.items():
+            table.stage(rows, staging)
+
 
 class SplitTable(StoredTable):
-    """A Parquet table in parts, one per day or bucket number, in which a write replaces only the parts it holds."""
+    """A Parquet table in parts, such as one per day. A write replaces only those that it holds or is ``dropping``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str, keep: int | None = None):
         super().__init__(spark, path, schema, keep=keep)
         self.split_by = split_by
 
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the parts that ``rows`` fall into. No other part's files are opened."""
+        """The current rows of the parts that ``rows`` fall into."""
         names = rows.select(self.split_by).distinct().select(F.col(self.split_by).cast("string"))
         wanted = {f"{self.split_by}={name}" for (name,) in names.collect()}
-        return self._load([path for path in self.current_paths() if path.rpartition("/")[2] in wanted])
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Replace the parts that occur in ``rows``. A large part is written by several tasks."""
-        super().replace(rows.hint("rebalance", self.split_by), label)
-
-    def _holders(self, versions: Collection[int]) -> dict[str, int]:
-        return {
-            part: number
-            for number in sorted(versions)
-            for part in (self.folder / f"{_VERSION}{number}").names()
-            if part.startswith(f"{self.split_by}=")
-        }
+        return self.read_parts([part for part in self.versions.parts() if part in wanted])
+
+    def stage(self, rows: DataFrame, staging: str) -> None:
+        """A large part is written by several tasks, and a small one by one."""
+        super().stage(rows.hint("rebalance", self.split_by), staging)
+
+
+class UpsertedTable:
+    """A Parquet table that equals ``condense`` of all rows ever added, which must work in stages.
+
+    Small changes are stored beside the table, under ``_changes``, so a write costs what it changes. They are
+    folded in once they amount to half of its rows or to ``max_pending`` writes. ``read`` includes them; an
+    ordinary reader finds the table as of the last folding.
+    """
+
+    def __init__(self, table: StoredTable, condense: Callable[[DataFrame], DataFrame], max_pending: int = 15):
+        self._table, self._condense, self._max_pending = table, condense, max_pending
+
+    def read(self) -> DataFrame:
+        """The current rows, or none."""
+        parts = self._table.versions.parts()
+        return self._condense(self._table.read_parts(parts)) if len(parts) > 1 else self._table.read_parts(parts)
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Add rows, unless a write with this label was completed before."""
+        table = self._table
+        if table.has_applied(label):
+            return
+        if not (parts := table.versions.parts()):
+            table.replace(self._condense(rows), label)
+            return
+        incoming, pending = checkpoint(self._condense(rows)), [part for part in parts if part]
+        n_changes = table.read_parts(pending).unionByName(incoming).count()
+        if len(pending) >= self._max_pending or 2 * n_changes >= table.read().count():
+            table.replace(self._condense(table.read_parts(parts).unionByName(incoming)), label, dropping=pending)
+        else:
+            with table.versions.new_version(label) as staging:
+                table.stage(incoming, f"{staging}/_changes/{len(pending)}")

@@ -11,12 +11,12 @@ from datetime import datetime
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reefwright import schemas
 from reefwright.sources.files import Folder
-from reefwright.sources.scans import on_all_cores, scan
+from reefwright.sources.scans import on_all_cores, scan, stream_scan
 
 # A Kafka message's id is its offset times this number plus its partition.
 _MAX_KAFKA_PARTITIONS = 2**16
@@ -34,6 +34,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append one message per row of a DataFrame with a binary ``value``."""
 
+    def create(self) -> None:
+        """Make the topic readable before its first message."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -60,6 +63,9 @@ class KafkaTopic:
         options = self._with_connection(topic=self.name)
         messages.select("value").write.format("kafka").options(**options).save(mode="append")
 
+    def create(self) -> None:
+        """A broker creates its topics itself."""
+
     def _with_connection(self, **options: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options, **self.options}
 
@@ -86,32 +92,37 @@ class FolderTopic:
         return on_all_cores(_received_since(self._scan(), since))
 
     def stream(self) -> DataFrame:
-        return on_all_cores(reduce(DataFrame.unionByName, map(self._stream_from, self._paths())), like=self._scan())
+        streams = [stream_scan(self.spark, schemas.MESSAGES, path, **self.options) for path in self._paths()]
+        return on_all_cores(reduce(DataFrame.unionByName, streams), like=self._scan())
 
     def publish(self, messages: DataFrame) -> None:
-        Folder(self.spark, self.path).create()
-        existing = self._scan()
-        last_id = existing.agg(F.max("msg_id")).first()[0] if existing.inputFiles() else None
-        messages.select(
-            (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("msg_id"),
+        """Each publication notes its last id under the number of files then, so the next need not scan them."""
+        self.create()
+        notes, existing, written = Folder(self.spark, self.path) / "_last_ids", self._scan(), Observation()
+        n_files = len(existing.inputFiles())
+        if noted := (notes / str(n_files)).names():
+            last_id = max(map(int, noted))
+        else:
+            last_id = n_files and existing.agg(F.zeroifnull(F.max("msg_id"))).first()[0]
+        numbered = messages.select(
+            (F.monotonically_increasing_id() + last_id + 1).alias("msg_id"),
             F.current_timestamp().alias("received_at"),
             "value",
-        ).write.parquet(self.path, mode="append")
+        )
+        numbered.observe(written, F.max("msg_id").alias("last_id")).write.parquet(self.path, mode="append")
+        (notes / str(len(self._scan().inputFiles()))).add_marker(str(written.get["last_id"] or last_id))
+
+    def create(self) -> None:
+        Folder(self.spark, self.path).create()
 
     def _paths(self) -> list[str]:
         if self.history:
-            Folder(self.spark, self.path).create()
+            self.create()
         return [*self.history, self.path]
 
     def _scan(self) -> DataFrame:
         return scan(self.spark, schemas.MESSAGES, *self._paths())
 
-    def _stream_from(self, path: str) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.MESSAGES).options(**self.options)
-        # The file source refuses a plain path to a single file, but takes a pattern that matches one.
-        parent, slash, name = path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}" if Folder(self.spark, path).is_file() else path)
-
 
 def _received_since(messages: DataFrame, since: datetime | None) -> DataFrame:
     return messages.where(F.col("received_at") >= since) if since else messages

@@ -1,6 +1,6 @@
 """Streams that keep one current table: the snapshot, the plan, the newest readings, and heat episodes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,8 +12,9 @@ from reefwright.plans.allocation import allocate_budget
 from reefwright.plans.candidates import plan_candidates, plannable_zones
 from reefwright.risk.snapshot import zone_risk, zone_scores
 from reefwright.sources.scratch import checkpoint
+from reefwright.sources.stored import SplitTable, StoredTable, UpsertedTable
 from reefwright.sources.tables import Tables
-from reefwright.streaming.sinks import Output
+from reefwright.streaming.sinks import VERSIONS_KEPT, Output
 
 LIVE_PLAN = "portfolio_id bigint, reef_id string, risk_score double, status string, spend bigint, area double"
 LATEST_STATUS = (
@@ -45,7 +46,13 @@ def keep_latest_status(messages: DataFrame, output: Output) -> StreamingQuery:
     """Upsert each zone's newest reading and its label. A late arrival never replaces a newer reading."""
     usable = decode_messages(messages).dropna(subset=["event_time", "sst_celsius"])
     labelled = usable.withColumn("risk_score", risk_score()).withColumn("status", risk_label("risk_score"))
-    return output.merge(labelled, LATEST_STATUS, _newest_per_zone)
+    table = latest_status_table(messages.sparkSession, output.path)
+    return output.each_batch(labelled.select(schemas.column_names(LATEST_STATUS)), table.upsert)
+
+
+def latest_status_table(spark: SparkSession, path: str) -> UpsertedTable:
+    """The table that ``keep_latest_status`` keeps. A trigger that changes few zones writes only those."""
+    return UpsertedTable(StoredTable(spark, path, LATEST_STATUS, keep=VERSIONS_KEPT), _newest_per_zone)
 
 
 def _newest_per_zone(statuses: DataFrame) -> DataFrame:
@@ -54,7 +61,11 @@ def _newest_per_zone(statuses: DataFrame) -> DataFrame:
 
 
 def keep_heat_episodes(messages: DataFrame, output: Output) -> StreamingQuery:
-    """Keep each zone's episodes of hot readings, open ones included. Readings over a day late do not count."""
+    """Keep each zone's episodes of hot readings, open ones included. Readings over a day late do not count.
+
+    Episodes are stored by the day on which they end. A trigger rewrites only the days that its earliest reading
+    can reach, so closed episodes are left alone, and yet messages may come in any order.
+    """
     hot = decode_messages(messages).where(is_hot("sst_celsius") & ~is_late())
     time = F.col("event_time")
     of_one_reading = {
@@ -63,7 +74,28 @@ def keep_heat_episodes(messages: DataFrame, output: Output) -> StreamingQuery:
         "n_readings": F.lit(1).cast("long"),
         "peak_sst": F.col("sst_celsius"),
     }
-    return output.merge(hot.withColumns(of_one_reading), EPISODES, _unite_episodes)
+    table = _episode_table(messages.sparkSession, output.path)
+
+    def merge(batch: DataFrame, label: str) -> None:
+        if table.has_applied(label):
+            return
+        incoming = checkpoint(_unite_episodes(batch))
+        reach = F.unix_date(utc_day(hours_after("first_time", -QUIET_HOURS)))
+        if (first_day := incoming.agg(F.min(reach)).first()[0]) is not None:
+            reached = [part for part in table.versions.parts() if int(part.partition("=")[2]) >= first_day]
+            united = _unite_episodes(table.read_parts(reached).drop("end_day").unionByName(incoming))
+            table.replace(united.withColumn("end_day", F.unix_date(utc_day("last_time"))), label, dropping=reached)
+
+    return output.each_batch(hot.withColumns(of_one_reading).select(schemas.column_names(EPISODES)), merge)
+
+
+def read_episodes(spark: SparkSession, path: str) -> DataFrame:
+    """The episodes that ``keep_heat_episodes`` keeps."""
+    return _episode_table(spark, path).read_or_empty().drop("end_day")
+
+
+def _episode_table(spark: SparkSession, path: str) -> SplitTable:
+    return SplitTable(spark, path, f"{EPISODES}, end_day int", "end_day", keep=VERSIONS_KEPT)
 
 
 def _unite_episodes(episodes: DataFrame) -> DataFrame:

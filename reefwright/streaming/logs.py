@@ -1,6 +1,6 @@
 """Streams that append: scored readings, validated readings, distinct readings and closed windows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,9 @@ from reefwright.risk.scoring import score_readings
 from reefwright.risk.totals import reading_totals
 from reefwright.risk.windows import WINDOW_DAYS, window_anomalies, window_figures
 from reefwright.schemas import column_names
+from reefwright.sources.topics import Topic
 from reefwright.streaming.sinks import Output, read_appended
-from reefwright.streaming.watermarks import with_guarded_watermark
+from reefwright.streaming.watermarks import end_marks, mark_end, with_guarded_watermark
 
 ship_with_tasks(__name__)
 
@@ -80,28 +81,32 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
-def append_window_figures(messages: DataFrame, output: Output, topic_ended: bool = False) -> StreamingQuery:
+def append_window_figures(messages: DataFrame, output: Output) -> StreamingQuery:
     """Append each zone's figures for a sliding week once that week has closed."""
-    return output.append(window_figures(_closed_windows(messages, topic_ended)))
+    return output.append(window_figures(_closed_windows(messages, output)))
 
 
-def append_alerts(messages: DataFrame, output: Output, topic_ended: bool = False) -> StreamingQuery:
+def append_alerts(messages: DataFrame, output: Output) -> StreamingQuery:
     """Append an alert for each closed sliding week in which a zone was above the bleaching threshold."""
-    return output.append(window_anomalies(_closed_windows(messages, topic_ended)))
+    return output.append(window_anomalies(_closed_windows(messages, output)))
 
 
-def _closed_windows(messages: DataFrame, topic_ended: bool) -> DataFrame:
-    """Totals per zone and sliding week, emitted and forgotten a day of event time after the week ends.
+def finish_weeks(job: Callable[[DataFrame, Output], StreamingQuery], topic: Topic, path: str) -> None:
+    """Run either weekly job to the last message of a topic that gets no more, then close weeks by event time alone."""
+    job(topic.stream(), Output(path, once=True)).awaitTermination()
+    mark_end(decode_messages(topic.read()), path)
+    job(topic.stream(), Output(path, once=True)).awaitTermination()
 
-    Whether a reading is too late for a week depends on its own ``received_at``, not on the watermark, so
-    the result does not depend on where batches are cut. While more messages can come, a week also stays
-    open until the topic's clock has passed that day.
+
+def _closed_windows(messages: DataFrame, output: Output) -> DataFrame:
+    """Totals per zone and sliding week, emitted and forgotten once event time and the topic's clock are a day past it.
+
+    Whether a reading is too late for a week depends on its own ``received_at``, not on the watermark, and no week
+    closes while a reading can still count in it. The result therefore does not depend on where batches are cut.
     """
-    readings = decode_messages(messages).dropna(subset="event_time")
-    if topic_ended:
-        readings = readings.withWatermark("event_time", f"{defaults.LATE_HOURS} hours")
-    else:
-        readings = with_guarded_watermark(readings, messages, defaults.LATE_HOURS)
+    ended = end_marks(messages.sparkSession, output.path)
+    dated = decode_messages(messages).dropna(subset="event_time").unionByName(ended, allowMissingColumns=True)
+    readings = with_guarded_watermark(dated, messages.unionByName(ended, allowMissingColumns=True), defaults.LATE_HOURS)
     week = F.window("event_time", f"{WINDOW_DAYS} days", "1 day")
     return (
         readings.select("reef_id", "sst_celsius", "bleaching_risk", "received_at", week)

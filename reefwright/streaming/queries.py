@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reefwright import schemas
+from reefwright.sources.scans import on_all_cores, stream_scan
 from reefwright.sources.scratch import new_folder
 from reefwright.sources.tables import Tables
-from reefwright.streaming import live_tables, logs
-from reefwright.streaming.sinks import Output, read_appended, read_merged, read_replaced
+from reefwright.sources.topics import FolderTopic
+from reefwright.streaming import live_tables, logs, monitor
+from reefwright.streaming.sinks import Output, read_appended, read_replaced
 
 
 def _drain(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], **arguments: object) -> str:
@@ -20,6 +22,13 @@ def _drain(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery
     return output.path
 
 
+def _finish(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> str:
+    """Run a weekly job over the recorded topic, which is finished, and return the folder that it wrote."""
+    path = new_folder(spark, "stream")
+    logs.finish_weeks(job, Tables(spark, data_dir).topic, path)
+    return path
+
+
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score readings as they arrive, storing each exactly once."""
     return read_appended(spark, _drain(spark, data_dir, logs.append_scores), logs.SCORES)
@@ -38,14 +47,12 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_windowed_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's final temperature and risk figures for every sliding week that has closed."""
-    return read_appended(
-        spark, _drain(spark, data_dir, logs.append_window_figures, topic_ended=True), logs.WINDOW_FIGURES
-    )
+    return read_appended(spark, _finish(spark, data_dir, logs.append_window_figures), logs.WINDOW_FIGURES)
 
 
 def stream_thermal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per zone and closed sliding week with a reading above the bleaching threshold."""
-    return read_appended(spark, _drain(spark, data_dir, logs.append_alerts, topic_ended=True), logs.ALERTS)
+    return read_appended(spark, _finish(spark, data_dir, logs.append_alerts), logs.ALERTS)
 
 
 def stream_zone_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,16 +63,25 @@ def stream_zone_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's newest reading and label, for a live status board."""
     path = _drain(spark, data_dir, live_tables.keep_latest_status)
-    return read_merged(spark, path, live_tables.LATEST_STATUS)
+    return live_tables.latest_status_table(spark, path).read()
 
 
 def stream_heat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's episodes of hot readings, separated by more than two quiet days."""
     path = _drain(spark, data_dir, live_tables.keep_heat_episodes)
-    return read_merged(spark, path, live_tables.EPISODES)
+    return live_tables.read_episodes(spark, path)
 
 
 def stream_replan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's allocation, planned again whenever readings change the risks."""
     path = _drain(spark, data_dir, live_tables.keep_plans, tables=Tables(spark, data_dir))
     return read_replaced(spark, path, live_tables.LIVE_PLAN)
+
+
+def live_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a reading for every poll of the temperature service, and keep the snapshot of those readings."""
+    tables, output = Tables(spark, data_dir), Output(new_folder(spark, "monitor"), once=True)
+    polls = on_all_cores(stream_scan(spark, schemas.RESPONSES, tables.path("grid_responses")), tables["grid_responses"])
+    for query in monitor.monitor(polls, tables["reef_zones"], FolderTopic(spark, new_folder(spark, "topic")), output):
+        query.awaitTermination()
+    return read_replaced(spark, output.path, monitor.LIVE_SNAPSHOT)

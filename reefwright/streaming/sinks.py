@@ -4,19 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reefwright import defaults
-from reefwright.schemas import column_names
 from reefwright.sources.scans import scan
-from reefwright.sources.scratch import checkpoint
-from reefwright.sources.stored import SplitTable, StoredTable
+from reefwright.sources.stored import StoredTable
 
-# A replaced table stays readable for this many triggers, so that running readers can finish.
-_VERSIONS_KEPT = 10
-
-_BUCKETS = "_buckets-"
+# A stream keeps this many of the versions that it wrote of a table.
+VERSIONS_KEPT = 10
 
 
 @dataclass(frozen=True)
@@ -24,13 +19,11 @@ class Output:
     """A stream's folder. Its checkpoint lies inside, so starting a job on it again resumes the job.
 
     With ``once`` the job stops after what has arrived; otherwise it runs every ``every_seconds``.
-    A merged table has ``buckets`` parts for its whole life; choose more for a larger catalogue.
     """
 
     path: str
     once: bool = False
     every_seconds: int = defaults.STREAM_TRIGGER_SECONDS
-    buckets: int = 16
 
     def append(self, rows: DataFrame, split_by: str | None = None) -> StreamingQuery:
         """Append rows to Parquet. Readers go by the sink's log, which lists each batch's files once."""
@@ -41,44 +34,22 @@ class Output:
         self, aggregate: DataFrame, schema: str, derive: Callable[[DataFrame], DataFrame] | None = None
     ) -> StreamingQuery:
         """Replace a stored table, on every trigger, by a running aggregate or what is derived from it."""
-        table = StoredTable(aggregate.sparkSession, self.path, schema, keep=_VERSIONS_KEPT)
+        table = StoredTable(aggregate.sparkSession, self.path, schema, keep=VERSIONS_KEPT)
 
         def write(rows: DataFrame, _batch_id: int) -> None:
             table.replace(derive(rows) if derive else rows)
 
         return self._start(aggregate.writeStream.outputMode("complete").foreachBatch(write))
 
-    def merge(self, rows: DataFrame, schema: str, condense: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-        """Keep a table that equals ``condense`` of all rows so far, which must work zone by zone and in stages.
-
-        Zones are hashed into buckets, and only the buckets that a batch touches are read and rewritten.
-        A batch that is replayed after a crash is skipped.
-        """
-        table = _bucketed_table(rows.sparkSession, self.path, schema)
-        layout = f"{_BUCKETS}{self.buckets}"
-        if others := {name for name in table.folder.names() if name.startswith(_BUCKETS)} - {layout}:
-            raise ValueError(f"{self.path} was begun with {others.pop().removeprefix(_BUCKETS)} buckets")
-        table.folder.add_marker(layout)
-        bucket = F.pmod(F.xxhash64("reef_id"), self.buckets)
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            label = f"trigger-{batch_id}"
-            if not table.has_applied(label):
-                incoming = checkpoint(condense(batch))
-                stored = table.read_parts_of(incoming.withColumn("bucket", bucket)).drop("bucket")
-                table.replace(condense(stored.unionByName(incoming)).withColumn("bucket", bucket), label)
-
-        return self._start(rows.select(column_names(schema)).writeStream.foreachBatch(write))
+    def each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> StreamingQuery:
+        """Apply each batch with a label, which is the same if the batch is replayed after a crash."""
+        return self._start(rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"trigger-{number}")))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.once else {"processingTime": f"{self.every_seconds} seconds"}
         return writer.option("checkpointLocation", f"{self.path}/_checkpoint").trigger(**trigger).start()
 
 
-def _bucketed_table(spark: SparkSession, path: str, schema: str) -> SplitTable:
-    return SplitTable(spark, path, f"{schema}, bucket bigint", "bucket", keep=_VERSIONS_KEPT)
-
-
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The committed rows of a table that a stream appends to."""
     return scan(spark, schema, path)
@@ -87,8 +58,3 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_replaced(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The current rows of a table that a stream replaces."""
     return StoredTable(spark, path, schema).read_or_empty()
-
-
-def read_merged(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The current rows of a table that a stream merges into."""
-    return _bucketed_table(spark, path, schema).read_or_empty().drop("bucket")

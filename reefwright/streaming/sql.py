@@ -1,16 +1,20 @@
 """What the streams must end up with, restated as batch queries in DuckDB SQL, for the tests."""
 
 from reefwright.sql_parts import (
+    BASELINE_E2,
     CANDIDATES,
     HEAT_FIGURES,
     IN_WEEKS,
+    MEANS,
     MESSAGES,
     PERIOD_FIGURES,
+    REPLIES,
     SNAPSHOT,
     TOPIC,
     ZONE_RISKS,
     allocated,
     label,
+    scored,
 )
 
 _ON_TIME = "received_at <= event_time + INTERVAL 24 HOURS"
@@ -64,3 +68,14 @@ FROM numbered GROUP BY reef_id, episode"""
 STREAM_REPLAN = f"""
 WITH {TOPIC}, {ZONE_RISKS}, {CANDIDATES}, {allocated()}
 SELECT portfolio_id, reef_id, risk_score, status, spend, area FROM allocated"""
+
+LIVE_MONITOR_JOB = f"""
+WITH {REPLIES},
+polled AS (
+    SELECT reef_id, name, lat, lon, event_time, celsius_e2, coalesce(celsius_e2, {BASELINE_E2}) AS sst_e2,
+           sst_e2 / 1e2 AS sst_celsius,
+           CASE WHEN sst_e2 IS NOT NULL THEN least(greatest(sst_e2 - 2900, 0), 200) / 2e2 END AS bleaching_risk
+    FROM replies JOIN reef_zones USING (reef_id)),
+{scored("polled")}
+SELECT reef_id, name, lat, lon, count(*) AS n_readings, count(*) - count(celsius_e2) AS n_mock, {MEANS}
+FROM scored GROUP BY ALL"""

@@ -1,8 +1,17 @@
 """Watermarks that a sender's wrong clock cannot push ahead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reefwright.functions.utc import hours_after
+from reefwright.sources.files import Folder
+from reefwright.sources.scans import stream_scan
+
+_END_MARKS = "_topic/end"
+
+# An end mark counts as received this late, so that it belongs to no window itself.
+_END_MARK_HOURS = 24 * 365
+
 
 def with_guarded_watermark(readings: DataFrame, messages: DataFrame, hours: int) -> DataFrame:
     """Watermark readings ``hours`` behind their newest ``event_time``, or the topic's clock if that is earlier.
@@ -16,3 +25,20 @@ def with_guarded_watermark(readings: DataFrame, messages: DataFrame, hours: int)
     clock = messages.select("received_at", F.col("received_at").alias("event_time"))
     no_rows = clock.withWatermark("event_time", delay).where(F.col("event_time").isNull())
     return readings.withWatermark("event_time", delay).unionByName(no_rows, allowMissingColumns=True)
+
+
+def end_marks(spark: SparkSession, output_path: str) -> DataFrame:
+    """A stream that stays empty until ``mark_end``. Added to both inputs, it frees the watermark from the clock."""
+    folder = Folder(spark, output_path) / _END_MARKS
+    folder.create()
+    return stream_scan(spark, "received_at timestamp, event_time timestamp", folder.path)
+
+
+def mark_end(readings: DataFrame, output_path: str) -> None:
+    """Tell the stream at a path that these were all its readings, of which it must have taken in the last.
+
+    The mark repeats their latest time, because a restarted stream remembers only the slower of its watermarks.
+    """
+    latest = F.max("event_time")
+    mark = readings.agg(hours_after(latest, _END_MARK_HOURS).alias("received_at"), latest.alias("event_time"))
+    mark.write.parquet(f"{output_path}/{_END_MARKS}", mode="append")

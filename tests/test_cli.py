@@ -50,7 +50,7 @@ def test_a_stream_takes_topic_options_from_a_file(spark, run, tmp_path):
     for _ in range(2):
         run("replay --readings {data}/reef_readings.parquet --topic {out}/topic")
     run("stream --job snapshot --topic {out}/topic --topic-options {out}/options --output {out}/live --once")
-    assert len(list(tmp_path.glob("live/version=*"))) == 2
+    assert len(list(tmp_path.glob("live/_versions/*"))) == 2
     assert_same_rows(read_snapshot(spark, f"{tmp_path}/live"), all_queries()["zone_risk"](spark, data_dir("sf0.001")))
 
 
@@ -65,6 +65,9 @@ def test_a_days_messages_are_taken_in_once(run, line):
     [
         f"validate {RECORDED}",
         f"upsert {RECORDED} --day 2025-04-03",
+        f"refresh {RECORDED} {PARAMS} --readings {{data}}/reef_readings.parquet --snapshot {{out}}/snapshot",
+        f"repair {ZONES} --readings {{data}}/reef_readings.parquet",
+        f"stream {RECORDED} --job weeks --topic-ended",
         f"stream-plans {RECORDED} --data-dir {{data}} --once",
         f"fetch {ZONES} --grid-url no-such-scheme://grid --first-day 2025-05-01 --last-day 2025-05-02",
         "train --model fit_latitude_baseline --data-dir {data}",
@@ -77,6 +80,11 @@ def test_other_commands_store_their_results(run, tmp_path, line):
     assert list(tmp_path.glob("result/**/*.parquet"))
 
 
+def test_the_live_flow_leaves_a_snapshot_to_plan_from(run):
+    run(f"live {ZONES} --polls {{data}}/grid_responses.parquet --topic {{out}}/topic --snapshot {{out}}/live --once")
+    assert "rows in" in run("check --snapshot {out}/live")
+
+
 def test_queries_are_listed_with_their_purpose(run):
     listed = run("queries").splitlines()
     assert [line.split()[0] for line in listed] == list(all_queries())

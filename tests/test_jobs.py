@@ -4,22 +4,26 @@ import json
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
+import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from reefwright import schemas
 from reefwright.functions.utc import utc_day
 from reefwright.ingest.messages import decode_messages
 from reefwright.jobs import daily_run, queries, sql
 from reefwright.jobs.daily_run import DailyRun
 from reefwright.jobs.incremental import Archive, DailyRiskTable, MergedSnapshot, batches_by_arrival, received_on
-from reefwright.jobs.planning import InfeasiblePlan, plan_budget
+from reefwright.jobs.planning import InfeasiblePlan, make_plan, plan_budget, refresh_results
 from reefwright.jobs.publishing import QUARANTINE, quarantine_rejects
 from reefwright.jobs.scoring import UnusableSnapshot, read_snapshot, store_snapshot
 from reefwright.risk.snapshot import zone_risk
 from reefwright.sources.stored import StoredTable, TableNotWritten
 from reefwright.sources.tables import Tables
 from reefwright.sources.topics import FolderTopic
-from tests.support import assert_same_rows, run_sql, tuples, utc
+from tests.support import assert_same_rows, frame, run_sql, tuples, utc
 
 DAY = date(2025, 5, 1)
 
@@ -49,7 +53,7 @@ def test_a_plan_is_stored_with_its_summary_and_rejects(tables, tmp_path):
     arguments = (f"{tmp_path}/snapshot", tables["zone_params"], f"{tmp_path}/plan")
     plan = plan_budget(*arguments, budget=0, fallback=tables["fallback_risk"], as_of=utc("2025-05-01T06:00"))
 
-    [summary_file] = tmp_path.glob("plan/summary/*/*.json")
+    [summary_file] = tmp_path.glob("plan/summary/*.json")
     assert json.loads(summary_file.read_text()) == {
         "timestamp": "2025-05-01T06:00:00+00:00",
         "budget": 0,
@@ -69,7 +73,22 @@ def test_a_plan_is_stored_with_its_summary_and_rejects(tables, tmp_path):
     assert tuples(plan.summary.read(), "budget") == [(0,)]
 
 
-@pytest.mark.parametrize("file, error", [("part.parquet", Py4JJavaError), ("version=1/part.parquet", TableNotWritten)])
+def test_ordinary_readers_find_only_the_last_complete_results(spark, tables, tmp_path):
+    readings, params = tables["reef_readings"], tables["zone_params"]
+    for budget in (100_000, 500_000):
+        stored = refresh_results(readings, params, f"{tmp_path}/snapshot", f"{tmp_path}/plan", budget)
+    larger = make_plan(zone_risk(readings), params, 10_000_000)
+    failing = larger.summary.withColumn("status", F.raise_error("made up for the test").cast("string"))
+    with pytest.raises(PySparkException):
+        stored.replace(larger._replace(summary=failing))
+
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/snapshot"), zone_risk(readings))
+    assert len(pd.read_parquet(tmp_path / "snapshot")) == zone_risk(readings).count()
+    spent = pd.read_parquet(tmp_path / "plan/lines")["cost_used"].sum()
+    assert tuples(spark.read.json(f"{tmp_path}/plan/summary"), "budget", "total_cost") == [(500_000, pytest.approx(spent))]
+
+
+@pytest.mark.parametrize("file, error", [("part.parquet", Py4JJavaError), ("_versions/1/a.parquet", TableNotWritten)])
 def test_a_damaged_or_unfinished_snapshot_does_not_fall_back(tables, tmp_path, file, error):
     damaged = tmp_path / "snapshot" / file
     damaged.parent.mkdir(parents=True)
@@ -106,11 +125,14 @@ class FlakyTopic:
 
 
 def test_a_daily_run_resumes_at_its_first_unfinished_step(run):
+    began = datetime.now(timezone.utc)
     assert run.run(DAY, until="publish") == ["publish"]
     assert replace(run).run(DAY) == ["score", "check", "plan"]
     assert replace(run).run(DAY) == []
     published = decode_messages(run.topic.read())
-    expected = [(*zone, "mock", utc("2025-05-01T06:00")) for zone in tuples(run.zones, "reef_id")]
+    [(time,)] = tuples(published.select("event_time").distinct(), "event_time")
+    assert began <= time <= datetime.now(timezone.utc)
+    expected = [(*zone, "mock", time) for zone in tuples(run.zones, "reef_id")]
     assert tuples(published, "reef_id", "data_source", "event_time") == expected
 
     assert run.run(date(2025, 5, 2), until="publish") == ["publish"]
@@ -155,6 +177,18 @@ def test_merging_batches_equals_recomputing_the_snapshot(spark, tables, deliveri
     assert_same_rows(read_snapshot(spark, str(tmp_path)), zone_risk(everything))
 
 
+def test_a_merged_snapshot_says_what_changed(spark, tmp_path):
+    merged = MergedSnapshot(spark, str(tmp_path))
+    merged.seed(frame(spark, schemas.READINGS, [(zone, None, None, None, 28.0, 0.0, None, None) for zone in "AAB"]))
+    bodies = [json.dumps({"reef_id": zone, "sst_celsius": 30, "bleaching_risk": 0.5}).encode() for zone in "BC"]
+    merged.merge(frame(spark, schemas.MESSAGES, [(i, None, body) for i, body in enumerate(bodies)]), "first")
+    assert tuples(merged.read(), "reef_id", "n_readings", "avg_sst", "avg_risk_score", "change") == [
+        ("A", 2, 28, 0.1, "unchanged"),
+        ("B", 2, 29, 0.35, "updated"),
+        ("C", 1, 30, 0.6, "inserted"),
+    ]
+
+
 def test_a_snapshot_without_totals_is_neither_merged_into_nor_seeded_over(spark, tables, tmp_path):
     store_snapshot(tables["reef_readings"], str(tmp_path))
     with pytest.raises(ValueError, match="totals"):

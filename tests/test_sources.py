@@ -4,13 +4,15 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reefwright.sources import scratch
 from reefwright.sources.files import Folder
-from reefwright.sources.stored import SplitTable, StoredTable, TableNotWritten
+from reefwright.sources.stored import SplitTable, StoredTable, TableNotWritten, UpsertedTable
 from reefwright.sources.topics import FolderTopic, KafkaTopic, open_topic, sasl_plain_options
 from tests.support import frame, tuples, utc
 
@@ -25,6 +27,18 @@ def test_a_folder_topic_continues_its_history_with_new_ids(spark, tmp_path):
     assert old.read().count() == 2
 
 
+def test_publishing_does_not_scan_a_topic_again_unless_others_added_to_it(spark, tmp_path):
+    topic, message = FolderTopic(spark, str(tmp_path)), frame(spark, "value binary", [(b"a",)])
+    topic.publish(message.limit(0))
+    topic.publish(message)
+    topic.read().withColumn("msg_id", F.lit(10**15)).write.parquet(topic.path, mode="append")
+    topic.publish(message)
+    assert topic.read().where(F.col("msg_id") > 10**15).count() == 1
+    for file in tmp_path.glob("*.parquet"):
+        file.write_text("made up for the test, and not Parquet")
+    topic.publish(message)
+
+
 def test_a_kafka_topic_passes_on_the_callers_options(spark):
     session = MagicMock()
     reader = session.read.format.return_value
@@ -73,19 +87,49 @@ def test_a_failed_write_leaves_the_last_complete_one(spark, tmp_path):
     table.replace(spark.range(3), "a/b: c-d")
     with pytest.raises(PySparkException):
         table.replace(failing, "second try")
-    assert table.read().count() == 3
+    assert table.read().count() == spark.read.parquet(str(tmp_path)).count() == len(pd.read_parquet(tmp_path)) == 3
     assert [table.has_applied(label) for label in ("first try", "a/b: c-d", "second try")] == [False, True, False]
 
     table.replace(table.read().where("id > 1"))
     assert tuples(StoredTable(spark, str(tmp_path), "id bigint").read(), "id") == [(2,)]
+    assert tuples(spark.read.parquet(str(tmp_path)), "id") == [(2,)]
+    assert pd.read_parquet(tmp_path).to_dict("list") == {"id": [2]}
+
+
+def test_a_crash_among_the_renames_shows_no_mixture_and_is_finished_later(spark, tmp_path, monkeypatch):
+    table, move_to, moves = StoredTable(spark, str(tmp_path), "id bigint"), Folder.move_to, []
 
+    def crash_at_the_fifth(source, target):
+        moves.append(source)
+        if len(moves) == 5:
+            raise ConnectionError
+        move_to(source, target)
 
-def test_a_plain_parquet_folder_can_be_read_and_replaced(spark, tmp_path):
+    table.replace(spark.range(0, 4, numPartitions=2))
+    monkeypatch.setattr(Folder, "move_to", crash_at_the_fifth)
+    with pytest.raises(ConnectionError):
+        table.replace(spark.range(4, 8, numPartitions=2))
+    with pytest.raises((pa.ArrowInvalid, OSError)):
+        pd.read_parquet(tmp_path)
+    assert StoredTable(spark, str(tmp_path), "id bigint").read().count() == 4
+    assert sorted(pd.read_parquet(tmp_path)["id"]) == [4, 5, 6, 7]
+
+
+def test_files_that_a_table_did_not_write_are_read_but_never_replaced(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "plain"))
     table = StoredTable(spark, str(tmp_path / "plain"), "id bigint")
+    with pytest.raises(FileExistsError, match="not written by this table"):
+        table.replace(spark.range(5))
     assert table.read().count() == 2
-    table.replace(spark.range(5))
-    assert table.read().count() == 5
+
+
+def test_small_changes_are_folded_in_now_and_then(spark, tmp_path):
+    table = UpsertedTable(StoredTable(spark, str(tmp_path), "id bigint"), lambda rows: rows.distinct(), max_pending=2)
+    counts = []
+    for start, end in ((0, 20), (19, 21), (21, 22), (22, 23), (23, 24), (23, 24), (24, 40)):
+        table.upsert(spark.range(start, end), f"from {start}")
+        counts.append((table.read().count(), len(pd.read_parquet(tmp_path))))
+    assert counts == [(20, 20), (21, 20), (22, 20), (23, 23), (24, 23), (24, 23), (40, 40)]
 
 
 def test_a_writer_prunes_only_its_own_versions(spark, tmp_path):
@@ -93,10 +137,10 @@ def test_a_writer_prunes_only_its_own_versions(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint", keep=2)
     for size in (2, 3, 4):
         table.replace(spark.range(size))
-    assert sorted(path.name for path in tmp_path.glob("version=*")) == ["version=1", "version=3", "version=4"]
+    assert sorted(path.name for path in tmp_path.glob("_versions/*")) == ["1", "3", "4"]
     assert table.read().count() == 4
     with pytest.raises(PermissionError):
-        Folder(spark, str(tmp_path)).remove_own("version=1")
+        Folder(spark, f"{tmp_path}/_versions").remove_own("1")
 
 
 def test_a_split_table_rewrites_only_the_parts_given(spark, tmp_path):
@@ -109,7 +153,8 @@ def test_a_split_table_rewrites_only_the_parts_given(spark, tmp_path):
         table.replace(frame(spark, schema, [(new_id, second)]))
     assert tuples(table.read(), "id", "day") == [(1, first), (4, second)]
     assert len(untouched) == 1 and table.read_parts_of(first_day).inputFiles() == untouched
-    assert sorted(path.name for path in tmp_path.glob("version=*")) == ["version=1", "version=3"]
+    assert sorted(path.name for path in tmp_path.glob("_versions/*")) == ["1", "3"]
+    assert tuples(spark.read.parquet(str(tmp_path)), "id", "day") == [(1, first), (4, second)]
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reefwright import schemas
+from reefwright.sources.scans import stream_scan
 from reefwright.sources.tables import Tables
 from reefwright.sources.topics import FolderTopic
-from reefwright.streaming import live_tables, logs, sql
-from reefwright.streaming.sinks import Output, read_appended, read_merged, read_replaced
+from reefwright.streaming import live_tables, logs, monitor, sql
+from reefwright.streaming.sinks import Output, read_appended, read_replaced
 from tests.support import arrow_table, assert_same_rows, run_sql, tuples, utc
 
 
@@ -27,20 +28,29 @@ class Feed:
     def deliver(self, messages):
         pq.write_table(messages, self.topic / f"{len(list(self.topic.iterdir()))}.parquet")
 
-    def deliver_readings(self, *readings):
+    def deliver_readings(self, *readings, zones=("A",)):
         """Each reading is its time of receipt, its own time and its temperature."""
-        bodies = [json.dumps({"reef_id": "A", "timestamp": time, "sst_celsius": sst}) for _, time, sst in readings]
-        rows = [(i, utc(reading[0]), body.encode()) for i, (reading, body) in enumerate(zip(readings, bodies))]
-        self.deliver(arrow_table(schemas.MESSAGES, rows))
-
-    def run(self, job, **options):
-        query = job(FolderTopic(self.spark, str(self.topic)).stream(), Output(str(self.output), once=True, **options))
+        arrivals = [
+            (utc(received_at), json.dumps({"reef_id": zone, "timestamp": time, "sst_celsius": sst}).encode())
+            for received_at, time, sst in readings
+            for zone in zones
+        ]
+        self.deliver(arrow_table(schemas.MESSAGES, [(i, *arrival) for i, arrival in enumerate(arrivals)]))
+
+    def run(self, job):
+        query = job(FolderTopic(self.spark, str(self.topic)).stream(), Output(str(self.output), once=True))
         query.awaitTermination()
         return query
 
-    def lose_last_commit(self):
+    def finish(self, job):
+        logs.finish_weeks(job, FolderTopic(self.spark, str(self.topic)), str(self.output))
+
+    def visible_files(self):
+        return {path for path in self.output.rglob("*.parquet") if "/_" not in f"/{path.relative_to(self.output)}"}
+
+    def lose_last_commit(self, of=""):
         """Leave the checkpoint as a crash would between writing a batch's output and recording that."""
-        commits = self.output / "_checkpoint" / "commits"
+        commits = self.output / of / "_checkpoint" / "commits"
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):
             (commits / name).unlink()
@@ -61,6 +71,10 @@ def read_quarantine(spark, path):
     return quarantine.withColumn("n_bytes", F.octet_length("value")).drop("value")
 
 
+def read_latest(spark, path):
+    return live_tables.latest_status_table(spark, path).read()
+
+
 JOBS = {
     "scores": (logs.append_scores, read_scores, sql.STREAM_SCORES_WITHOUT_CLOCK),
     "validated": (logs.append_validated, read_quarantine, sql.STREAM_QUARANTINE),
@@ -68,12 +82,8 @@ JOBS = {
     "weeks": (logs.append_window_figures, partial(read_appended, schema=logs.WINDOW_FIGURES), sql.STREAM_WINDOWED_RISK),
     "alerts": (logs.append_alerts, partial(read_appended, schema=logs.ALERTS), sql.STREAM_THERMAL_ANOMALIES),
     "snapshot": (live_tables.keep_snapshot, partial(read_replaced, schema=schemas.SNAPSHOT), sql.STREAM_ZONE_RISK),
-    "latest": (
-        live_tables.keep_latest_status, partial(read_merged, schema=live_tables.LATEST_STATUS), sql.STREAM_LATEST_STATUS
-    ),
-    "episodes": (
-        live_tables.keep_heat_episodes, partial(read_merged, schema=live_tables.EPISODES), sql.STREAM_HEAT_EPISODES
-    ),
+    "latest": (live_tables.keep_latest_status, read_latest, sql.STREAM_LATEST_STATUS),
+    "episodes": (live_tables.keep_heat_episodes, live_tables.read_episodes, sql.STREAM_HEAT_EPISODES),
     "plans": (live_tables.keep_plans, partial(read_replaced, schema=live_tables.LIVE_PLAN), sql.STREAM_REPLAN),
 }
 
@@ -91,7 +101,7 @@ def test_restarts_and_a_crash_change_nothing(spark, awkward_dir, feed, name):
         feed.run(job)
     feed.lose_last_commit()
     feed.deliver(messages[2 * third :])
-    feed.run(job)
+    (feed.finish if name in ("weeks", "alerts") else feed.run)(job)
     assert_same_rows(read(spark, str(feed.output)), run_sql(expected, awkward_dir))
 
 
@@ -121,6 +131,23 @@ def test_a_clock_far_ahead_neither_closes_weeks_nor_drops_readings(spark, feed):
     assert tuples(closed, "window_end", "n_readings", "max_sst") == [(utc("2025-04-02T00:00"), 2, 30)]
 
 
+@pytest.mark.parametrize("name, cut", [("weeks", 2), ("weeks", 3), ("alerts", 1), ("alerts", 2)])
+def test_a_clock_minutes_ahead_closes_a_week_only_when_the_topic_has_ended(spark, feed, name, cut):
+    job, read, _ = JOBS[name]
+    readings = [
+        ("2025-04-01T06:00", "2025-04-01T06:00:00Z", 28),
+        ("2025-04-02T23:55", "2025-04-03T00:02:00Z", 28),
+        ("2025-04-02T23:58", "2025-04-01T07:00:00Z", 31),
+    ]
+    feed.deliver_readings(*readings[:cut])
+    feed.run(job)
+    assert read(spark, str(feed.output)).isEmpty()
+    feed.deliver_readings(*readings[cut:])
+    feed.finish(job)
+    figure, value = ("max_sst", 31) if name == "weeks" else ("max_excess", 2)
+    assert tuples(read(spark, str(feed.output)), "window_end", "n_readings", figure) == [(utc("2025-04-02"), 2, value)]
+
+
 def test_closed_weeks_leave_no_state(feed):
     feed.deliver_readings(*[(f"2025-04-{day:02}T06:00", f"2025-04-{day:02}T06:00:00Z", 28) for day in (1, 2, 30)])
     [state] = feed.run(logs.append_window_figures).lastProgress["stateOperators"]
@@ -146,25 +173,52 @@ def test_a_reading_out_of_order_unites_two_episodes(spark, feed):
         ("2025-04-01T06:00", "2025-04-01T06:00:00Z", 30), ("2025-04-03T07:00", "2025-04-03T06:00:01Z", 31)
     )
     feed.run(live_tables.keep_heat_episodes)
-    assert read_merged(spark, str(feed.output), live_tables.EPISODES).count() == 2
+    assert live_tables.read_episodes(spark, str(feed.output)).count() == 2
     feed.deliver_readings(("2025-04-03T08:00", "2025-04-03T06:00:00Z", 29.01))
     feed.run(live_tables.keep_heat_episodes)
-    episodes = read_merged(spark, str(feed.output), live_tables.EPISODES)
+    episodes = live_tables.read_episodes(spark, str(feed.output))
     assert tuples(episodes, *episodes.columns) == [("A", first, first + timedelta(hours=48, seconds=1), 3, 31)]
 
 
-def test_an_upsert_rewrites_only_the_bucket_of_the_changed_zone(spark, awkward_dir, feed):
-    def files():
-        return set(read_merged(spark, str(feed.output), live_tables.LATEST_STATUS).inputFiles())
+def test_hundreds_of_changed_zones_leave_the_stored_statuses_unwritten(spark, feed):
+    feed.deliver_readings(("2025-04-01T06:00", "2025-04-01T06:00:00Z", 28), zones=range(3000))
+    feed.run(live_tables.keep_latest_status)
+    before = feed.visible_files()
+    feed.deliver_readings(("2025-04-02T06:00", "2025-04-02T06:00:00Z", 30), zones=range(300))
+    feed.run(live_tables.keep_latest_status)
+    assert before and feed.visible_files() == before
+    counts = read_latest(spark, str(feed.output)).groupBy("sst_celsius").count()
+    assert tuples(counts, "sst_celsius", "count") == [(28, 2700), (30, 300)]
+
+
+def test_hundreds_of_hot_zones_leave_closed_episodes_unwritten(spark, feed):
+    files = []
+    for day in (1, 10, 11):
+        feed.deliver_readings((f"2025-04-{day:02}T06:00", f"2025-04-{day:02}T06:00:00Z", 30), zones=range(300))
+        feed.run(live_tables.keep_heat_episodes)
+        files.append(feed.visible_files())
+    assert files[0] and files[0] == files[1] & files[2]
+    counts = spark.read.parquet(str(feed.output)).groupBy("n_readings").count()
+    assert tuples(counts, "n_readings", "count") == [(1, 300), (2, 300)]
+
+
+def test_the_live_flow_neither_loses_nor_repeats_a_poll(spark, awkward_dir, feed, tmp_path):
+    tables, folder = Tables(spark, awkward_dir), tmp_path / "polls"
+    polls = pq.read_table(tables.path("grid_responses"))
+    folder.mkdir()
+
+    def run(part, **pace):
+        pq.write_table(part, folder / f"{len(list(folder.iterdir()))}.parquet")
+        arriving, topic = stream_scan(spark, schemas.RESPONSES, str(folder)), FolderTopic(spark, str(feed.topic))
+        for query in monitor.monitor(arriving, tables["reef_zones"], topic, Output(str(feed.output), **pace)):
+            query.processAllAvailable()
+            query.stop()
 
-    feed.deliver(pq.read_table(Tables(spark, awkward_dir).path("reef_messages")))
-    feed.run(live_tables.keep_latest_status, buckets=4)
-    before = files()
-    feed.deliver_readings(("2025-05-01T06:00", "2025-05-01T06:00:00Z", 28))
-    feed.run(live_tables.keep_latest_status, buckets=4)
-    assert (len(before), len(before & files())) == (4, 3)
-    with pytest.raises(ValueError, match="4 buckets"):
-        feed.run(live_tables.keep_latest_status, buckets=8)
+    run(polls[:150], once=True)
+    run(polls[150:300], once=True)
+    feed.lose_last_commit(of="_publisher")
+    run(polls[300:], every_seconds=1)
+    assert_same_rows(spark.read.parquet(str(feed.output)), run_sql(sql.LIVE_MONITOR_JOB, awkward_dir))
 
 
 def test_a_continuous_stream_picks_up_new_messages(spark, feed):
