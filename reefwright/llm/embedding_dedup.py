@@ -114,7 +114,8 @@ def _tile_pairs(points: DataFrame, first_axis: np.ndarray, threshold: float, til
     paired = salted_join(placed, cells, ["space", "cell"], "point").select(
         "space_id", "point", "copies", "embedding", tile.alias("tile"), F.explode(partners).alias("partner")
     )
-    return paired.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}).drop("partner")
+    tile_pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
+    return paired.withColumns(tile_pair).drop("partner")
 
 
 def _compare_tiles(paired: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
@@ -135,7 +136,8 @@ def _compare_tiles(paired: DataFrame, axes: np.ndarray, threshold: float) -> Dat
             found = {"point": tiles["point"], "n_links": n_links, "reaches": tiles["point"].take(first)}
             yield pa.record_batch(found).filter(n_links > 0)
 
-    return sorted_groups(paired, "space_id", "low", "high").mapInArrow(compare, "point long, n_links long, reaches long")
+    by_tile_pair = sorted_groups(paired, "space_id", "low", "high")
+    return by_tile_pair.mapInArrow(compare, "point long, n_links long, reaches long")
 
 
 class Comparison:

@@ -33,7 +33,8 @@ def label_components(links: DataFrame) -> DataFrame:
     def contract(batches: Batches) -> Batches:
         ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
         nodes, numbers = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[smallest_connected(len(nodes), *numbers.reshape(2, -1))]})
+        smallest = smallest_connected(len(nodes), *numbers.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "component": nodes[smallest]})
 
     links = written_table(links.select("a", "b"))
     if links.count() <= LINKS_PER_TASK:

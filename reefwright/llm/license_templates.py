@@ -35,7 +35,8 @@ _NAMES = {
 # The GNU licences' header, and the name and version that each puts in it.
 _GNU_HEADER = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
-    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
 )
 _GNU = {
     "GPL-2.0": ("General", "2"),

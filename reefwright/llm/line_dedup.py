@@ -88,7 +88,8 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     trimmed = F.transform(F.split(_text(docs), "\n"), lambda line: F.btrim(line, F.lit(whitespace)))
     keys = docs.select(row_key(docs).alias("key"), F.transform(trimmed, key_if_long).alias("lines"))
     lines = keys.select("key", F.posexplode_outer("lines").alias("position", "line")).where(F.col("line").isNotNull())
-    return lines.select("key.*", "position", F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
+    high, low = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
+    return lines.select("key.*", "position", high, low)
 
 
 def _hot_lines(lines: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     labelled = sets.join(components, F.col("set_id") == F.col("node"), "left")
     labelled = labelled.where(F.col("node").isNotNull() | (F.col("n_rows") > 1))
-    labelled = written_table(labelled.select("fingerprint", "first", "n_rows", F.coalesce("component", "set_id").alias("id")))
+    class_id = F.coalesce("component", "set_id").alias("id")
+    labelled = written_table(labelled.select("fingerprint", "first", "n_rows", class_id))
     classes = labelled.groupBy("id").agg(F.min("first")["key"].alias("keeper"), F.sum("n_rows").alias("class_rows"))
     verdicts = salted_join(labelled, classes, ["id"], "fingerprint").select("fingerprint", "keeper", "class_rows")
     return salted_join(rows.drop("signature"), verdicts, ["fingerprint"], "key", "left")

@@ -86,7 +86,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, n_probes: int, signif
             turn, is_filled = np.arange(len(centroids)), sizes[order] > 0
             is_first = (sizes[order].cumsum(axis=1) - sizes[order] <= k) | (turn < n_probes * _FIRST_SHARE)
             for name, chosen in (("first", is_first & is_filled), ("later", ~is_first & is_filled & (turn < n_probes))):
-                batch = batch.append_column(name, pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), order[chosen]))
+                lists = pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), order[chosen])
+                batch = batch.append_column(name, lists)
             yield batch
 
     vector_type = queries.schema["embedding"].dataType.simpleString()
@@ -113,7 +114,8 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     def nearest_lists(batches: Batches) -> Batches:
         scores, lists = np.empty((len(ids), 0)), np.empty((len(ids), 0), np.int64)
         for batch in _few_rows_at_once(batches):
-            found = np.where(ids[:, None] == batch["vec_id"].to_numpy(), -np.inf, vectors @ matrix_of(batch["embedding"]).T)
+            found = vectors @ matrix_of(batch["embedding"]).T
+            found[ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
             scores, lists = np.hstack([scores, found]), np.hstack([lists, np.broadcast_to(batch["list"], found.shape)])
             best = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
             scores, lists = np.take_along_axis(scores, best, 1), np.take_along_axis(lists, best, 1)
@@ -123,7 +125,8 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     found = index.vectors.mapInArrow(nearest_lists, "trial long, list long, score double")
     rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "list"))
     nearest = found.withColumn("rank", rank).where(F.col("rank") <= k).toArrow()
-    turns = _probe_order(vectors, index.centroids).argsort(axis=1)[nearest["trial"].to_numpy(), nearest["list"].to_numpy()]
+    turn_of_list = _probe_order(vectors, index.centroids).argsort(axis=1)
+    turns = turn_of_list[nearest["trial"].to_numpy(), nearest["list"].to_numpy()]
     return 1 + int(np.quantile(turns, recall, method="higher")) if len(turns) else 1
 
 

@@ -52,7 +52,8 @@ class TokenFileWriter:
     def add(self, doc_ids: pa.Array, ids: Ragged) -> None:
         """Append some documents."""
         records = np.empty(len(ids), DOCUMENT)
-        records["doc_id"], records["has_id"], records["n_tokens"] = doc_ids.fill_null(0), doc_ids.is_valid(), ids.lengths
+        records["doc_id"], records["has_id"] = doc_ids.fill_null(0), doc_ids.is_valid()
+        records["n_tokens"] = ids.lengths
         self._documents += records.tobytes()
         data = self._pending + ids.values.astype(f"<u{self._id_bytes}").tobytes()
         in_full_frames = len(data) - len(data) % self._frame_bytes
@@ -94,7 +95,8 @@ class TokenFileReader:
     def read(self, first: int, stop: int) -> Ragged:
         """The ids of the file's documents numbered from ``first`` up to ``stop``."""
         starts = self.starts[first : stop + 1]
-        frames = range(self._frame_starts.searchsorted(starts[0], "right") - 1, self._frame_starts.searchsorted(starts[-1]))
+        first_frame = self._frame_starts.searchsorted(starts[0], "right") - 1
+        frames = range(first_frame, self._frame_starts.searchsorted(starts[-1]))
         ids = np.frombuffer(b"".join(map(self._plain, frames)), f"<u{self._id_bytes}")
         return Ragged(ids.astype(TOKEN_ID), starts - self._frame_starts[frames.start]).part(0, stop - first)
 

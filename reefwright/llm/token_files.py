@@ -53,7 +53,8 @@ def write_token_files(
     uri, id_bytes = folder.uri(), 2 if max(tokenizer.n_ids - 1, end_id) < 2**16 else 4
 
     def write(batches: Batches) -> Batches:
-        encoded = ((rows["doc_id"], tokenizer.encode(texts, end_id)) for rows, texts in with_texts(batches, BATCH_BYTES))
+        bounded = with_texts(batches, BATCH_BYTES)
+        encoded = ((batch["doc_id"], tokenizer.encode(texts, end_id)) for batch, texts in bounded)
         for number, parts in enumerate(_file_contents(encoded, file_tokens)):
             name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.zst"
             yield _write_file(uri, name, parts, id_bytes, frame_tokens)

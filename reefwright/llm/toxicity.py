@@ -77,17 +77,16 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int
         for preference, cut in enumerate(sorted(_THRESHOLDS, key=lambda cut: abs(cut - DEFAULT_THRESHOLD)))
     ]
     rarer = F.least(F.count_if(is_toxic), F.count_if(~is_toxic))
-    languages = labelled.groupBy("lang").agg(F.least(*cuts).alias("best"), rarer.alias("n_rarer"))
-    return languages.where(F.col("lang").isNotNull() & (F.col("n_rarer") >= min_examples)).select("lang", "best.threshold")
+    languages = labelled.dropna().groupBy("lang").agg(F.least(*cuts).alias("best"), rarer.alias("n_rarer"))
+    return languages.where(F.col("n_rarer") >= min_examples).select("lang", "best.threshold")
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
     """``doc_id, key, lang, score, threshold, rejected`` for every row. Without a ``model``, one is fitted."""
     scores = written_table(score_texts(docs, model or fit_classifier(docs, labels)))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return scores.join(lookup_side(language_thresholds(scores, labels)), "lang", "left").select(
-        "key.doc_id", "key", "lang", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
-    )
+    judged = scores.join(lookup_side(language_thresholds(scores, labels)), "lang", "left")
+    judged = judged.select("key.doc_id", "key", "lang", "score", "threshold").fillna({"threshold": DEFAULT_THRESHOLD})
+    return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:

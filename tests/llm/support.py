@@ -29,7 +29,7 @@ AWKWARD_TEXTS = [
 
 def words(rng: random.Random, count: int) -> list[str]:
     """Nonsense words, few of which repeat."""
-    return ["".join(rng.choices(["ka", "lo", "mi", "su", "ré", "tan", "vo", "pe", "di", "nu"], k=4)) for _ in range(count)]
+    return ["".join(rng.choices("ka lo mi su ré tan vo pe di nu".split(), k=4)) for _ in range(count)]
 
 
 def prose(rng: random.Random, count: int) -> str:
@@ -40,7 +40,7 @@ def prose(rng: random.Random, count: int) -> str:
 def awkward_rows() -> list[tuple]:
     """Ids and texts, with nulls, a very long text, a repeated row and a shared id."""
     rows = list(enumerate([*AWKWARD_TEXTS, prose(random.Random(0), 30_000)]))
-    return [*rows, rows[3], (4, "another text under a used id"), (None, "a text without an id"), (-(2**63), "the least id")]
+    return [*rows, rows[3], (4, "another text under a used id"), (None, "no id"), (-(2**63), "the least id")]
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -33,10 +33,12 @@ def by_loop(rows):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(1)
-    spellings = [BANNER, f" \t{BANNER.upper()}\r", f"\xa0{BANNER}", "é" * 39, "é" * 40, "É" * 40, "Ké" * 20, "ké" * 20, ""]
+    spellings = [BANNER, f" \t{BANNER.upper()}\r", f"\xa0{BANNER}"]
+    spellings += ["é" * 39, "é" * 40, "É" * 40, "Ké" * 20, "ké" * 20, ""]
     shared = [prose(rng, 6) for _ in range(60)]
     texts = ["\n".join(rng.choices([*spellings * 6, *[BANNER] * 40, *shared], k=rng.randrange(7))) for _ in range(200)]
-    on_the_edge = [(300 + i, "four " * 10 + "\n" + "four " * 10) for i in range(4)] + [(i, "five " * 10) for i in range(5)]
+    on_the_edge = [(300 + i, "four " * 10 + "\n" + "four " * 10) for i in range(4)]
+    on_the_edge += [(i, "five " * 10) for i in range(5)]
     long_text = "\n".join([BANNER, "short"] * 20_000)
     repeats = [(None, BANNER), (None, f"x\n{BANNER}"), (7, BANNER), (7, BANNER), (999, f"{BANNER}\n{BANNER}\n")]
     return [*enumerate(texts, 10), *on_the_edge, (500, long_text), *repeats, *awkward_rows()]

@@ -46,9 +46,11 @@ def rows():
     texts = [centre, *(edited(rng, centre, rng.randint(1, 4)) for _ in range(120))]
     texts += [edited(rng, text, 1) for text in texts[1:40]]
     texts += [" ".join(strip[start : start + 100]) for start in range(0, 300, 7)]
-    texts += [" ".join(base[:size]) for base in (words(rng, 104) for _ in range(40)) for size in (104, rng.choice([88, 89]))]
+    bases = (words(rng, 104) for _ in range(40))
+    texts += [" ".join(base[:size]) for base in bases for size in (104, rng.choice([88, 89]))]
     texts += [f"{passage} {prose(rng, 25)}" for _ in range(60)] + [passage] * 30
-    texts += [*AWKWARD_TEXTS, None, "", "One two", " one\tTWO\n", "one two one", "É", "é", "a\xa0b", "a b", "x " * 9, "x " * 5]
+    texts += [*AWKWARD_TEXTS, None, "", "One two", " one\tTWO\n", "one two one"]
+    texts += ["É", "é", "a\xa0b", "a b", "x " * 9, "x " * 5]
     texts += [long_text, edited(rng, long_text, 100), long_text[: len(long_text) // 2]]
     return list(zip(rng.sample(range(-1000, 1000), len(texts)), texts))
 
@@ -82,7 +84,8 @@ def test_an_empty_table(spark):
 def test_signatures_agree_like_independent_draws():
     """The number of trees rests on this."""
     bases = [words(random.Random(seed), 104) for seed in range(1000)]
-    sets = Similarity().sets(Ragged.from_arrow(pa.array([" ".join(base[:size]) for base in bases for size in (104, 89)])))
+    texts = [" ".join(base[:size]) for base in bases for size in (104, 89)]
+    sets = Similarity().sets(Ragged.from_arrow(pa.array(texts)))
     tokens = chosen_path.signatures(sets).values.reshape(len(bases), 2, -1)
     agreeing = (tokens[:, 0] == tokens[:, 1]).sum(axis=1)
     assert agreeing.mean() == pytest.approx(128 * 0.85, rel=0.005)
@@ -90,16 +93,16 @@ def test_signatures_agree_like_independent_draws():
 
 
 def test_trees_grow_with_the_recall_but_barely_with_the_corpus():
-    small, large, strict = (
-        chosen_path.Forest.for_recall(0.85, *wanted).n_trees for wanted in ((0.99, 10**5), (0.99, 10**11), (0.99999, 10**11))
-    )
+    demands = [(0.99, 10**5), (0.99, 10**11), (0.99999, 10**11)]
+    small, large, strict = (chosen_path.Forest.for_recall(0.85, *demand).n_trees for demand in demands)
     assert small <= large < strict <= 12
 
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_more_links_than_one_task_takes(spark, monkeypatch):
     monkeypatch.setattr(graph, "LINKS_PER_TASK", 10)
-    labels = tuples(graph.label_components(frame(spark, "a bigint, b bigint", [(i, i + 3) for i in range(90)])), "node", "component")
+    links = frame(spark, "a bigint, b bigint", [(i, i + 3) for i in range(90)])
+    labels = tuples(graph.label_components(links), "node", "component")
     assert [component for _, component in labels] == [component for _, component in labels[:3]] * 31
     assert all(node % 3 == component % 3 for node, component in labels)
 

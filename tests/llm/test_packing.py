@@ -44,11 +44,10 @@ def pieces_of(ids, capacity):
 @settings(deadline=None, max_examples=300)
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 25)))
 def test_planning_on_counts_equals_best_fit_on_pieces(histogram):
-    plan = plan_slots(histogram, 24)
     places = [
-        (slots.first_sequence + i // slots.per_sequence, slots.first_offset + i % slots.per_sequence * slots.length, slots.length)
-        for slots in plan
-        for i in range(slots.end_rank - slots.first_rank)
+        (first_sequence + i // per_sequence, first_offset + i % per_sequence * length, length)
+        for length, first_rank, end_rank, first_sequence, per_sequence, first_offset in plan_slots(histogram, 24)
+        for i in range(end_rank - first_rank)
     ]
     assert Counter(length for *_, length in places) == histogram
     assert_packed_by_best_fit(places, 24)

@@ -86,4 +86,5 @@ def test_the_query_on_sample_data(spark, library_ids):
         ids = np.array([*library_ids(text), 2], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert tuples(queries.stored_tokens(spark, data_dir("sf0.001")), "doc_id", "start", "n_tokens", "ids_crc32") == expected
+    stored = queries.stored_tokens(spark, data_dir("sf0.001"))
+    assert tuples(stored, "doc_id", "start", "n_tokens", "ids_crc32") == expected

@@ -1,10 +1,10 @@
 """Token counts and byte-level BPE against the libraries whose ids they must give."""
 
 import base64
-import hashlib
 import json
 import random
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -113,7 +113,8 @@ def test_bytes_that_are_not_text_count_as_replacement_characters(spark, tokenize
 
 
 def test_null_ids_decode_to_nothing_and_unknown_ids_fail(spark, vocabulary):
-    assert tuples(bpe.decode_ids(frame(spark, "doc_id bigint, ids binary", [(1, None)]), vocabulary), "decoded") == [(b"",)]
+    encoded = frame(spark, "doc_id bigint, ids binary", [(1, None)])
+    assert tuples(bpe.decode_ids(encoded, vocabulary), "decoded") == [(b"",)]
     with pytest.raises(IndexError):
         vocabulary.decode(Ragged.of_lengths(np.array([10**6], TOKEN_ID), [1]))
 
@@ -130,6 +131,6 @@ def test_the_queries_on_sample_data(spark, library_ids, by_ranks):
         (doc_id, len(text.encode()), len(ids := library_ids(text)), len(ids) > 1024) for doc_id, text in texts
     ]
     assert tuples(queries.bpe_round_trip(spark, folder), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == [
-        (doc_id, len(ids := by_ranks(text)), *(hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4"), text.encode())))
+        (doc_id, len(ids := by_ranks(text)), sha256(np.array(ids, "<u4")).hexdigest(), sha256(text.encode()).hexdigest())
         for doc_id, text in texts
     ]

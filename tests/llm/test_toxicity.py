@@ -53,7 +53,8 @@ def test_a_score_does_not_depend_on_the_neighbours_in_its_batch(model):
 
 def test_wider_filters_learn_word_order():
     rng, labels = random.Random(2), np.arange(1500) % 2
-    texts = [with_phrases(rng, *(["blib blob"] if label else rng.choice([["blob blib"], ["blib", "blob"]]))) for label in labels]
+    harmless = [["blob blib"], ["blib", "blob"]]
+    texts = [with_phrases(rng, *(["blib blob"] if label else rng.choice(harmless))) for label in labels]
     ordered = text_cnn.train(ragged(texts[:1200]), labels[:1200])
     assert ((ordered.score(ragged(texts[1200:])) >= 0.5) == labels[1200:]).mean() > 0.95
 
@@ -65,7 +66,8 @@ def test_the_filter_drops_just_the_toxic_among_awkward_rows(spark, labelled):
     labels = [(i, toxic) for i, _, toxic in labelled] + [(None, 1), (1, None), (2, 7), (100, 0), (10**9, 1)]
     kept = toxicity.drop_toxic(docs, with_clashing_columns(frame(spark, LABELS, labels)))
     assert kept.dtypes == docs.dtypes
-    assert Counter(tuples(kept, "doc_id", "text")) == Counter(awkward_rows() + [row[:2] for row in labelled if not row[2]])
+    clean = [(doc_id, text) for doc_id, text, toxic in labelled if not toxic]
+    assert Counter(tuples(kept, "doc_id", "text")) == Counter(awkward_rows() + clean)
 
 
 def test_held_out_labels_are_never_learnt_from(spark):
@@ -74,11 +76,11 @@ def test_held_out_labels_are_never_learnt_from(spark):
     assert tuples(toxicity.training_labels(labels), "doc_id") == expected
 
 
-@pytest.mark.parametrize("bound, most_docs, most_bytes", [({"sample_docs": 9}, 9, 10**6), ({"sample_bytes": 5000}, 99, 5000)])
-def test_the_training_sample_is_bounded(spark, labelled, monkeypatch, bound, most_docs, most_bytes):
+@pytest.mark.parametrize("most_docs, most_bytes", [(9, 10**6), (99, 5000)])
+def test_the_training_sample_is_bounded(spark, labelled, monkeypatch, most_docs, most_bytes):
     monkeypatch.setattr(toxicity, "train", lambda texts, labels: texts)
     docs, labels = documents(spark, [row[:2] for row in labelled]), frame(spark, LABELS, [row[::2] for row in labelled])
-    sample = toxicity.fit_classifier(docs, labels, **bound)
+    sample = toxicity.fit_classifier(docs, labels, most_docs, most_bytes)
     assert 0 < len(sample) <= most_docs and len(sample.values) <= most_bytes
 
 
@@ -86,7 +88,8 @@ def test_each_language_gets_the_cut_that_suits_its_scores(spark):
     usual_scores = {"shy": (0.05, 0.32), "loud": (0.72, 0.99), "clear": (0.01, 0.99), None: (0.05, 0.1)}
     cases = [(lang, scores[toxic], toxic) for lang, scores in usual_scores.items() for toxic in (0, 1)] * 40
     cases += [("rare", 0.1, 1), ("rare", 0.01, 0)] * 5
-    rows = frame(spark, "doc_id bigint, lang string, score double, toxic int", [(i, *case) for i, case in enumerate(cases)])
+    numbered = [(i, *case) for i, case in enumerate(cases)]
+    rows = frame(spark, "doc_id bigint, lang string, score double, toxic int", numbered)
     thresholds = toxicity.language_thresholds(rows.withColumn("key", F.struct("doc_id")), rows)
     assert tuples(thresholds, "lang", "threshold") == [("clear", 0.5), ("loud", 0.75), ("shy", 0.3)]
 

@@ -74,7 +74,8 @@ def test_recall_and_exact_scores_on_sample_data(spark):
     exact = list(nearest_by_all_pairs(vectors, 20))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.95 * len(exact)
-    assert [row[3] for row in found] == pytest.approx([np.dot(vectors[row[0]], vectors[row[2]]) for row in found], rel=1e-12)
+    products = [np.dot(vectors[query_id], vectors[vec_id]) for query_id, _, vec_id, _ in found]
+    assert [row[3] for row in found] == pytest.approx(products, rel=1e-12)
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +84,8 @@ def clustered():
     rng = np.random.default_rng(2)
     centre, angles = rng.normal(size=40), np.arange(25)[:, None] * 0.19
     arc = np.cos(angles) * np.eye(40)[0] + np.sin(angles) * np.eye(40)[1]
-    matrix = np.vstack([centre + rng.normal(0, 0.19, (150, 40)), [centre] * 20, [3 * centre], rng.normal(size=(100, 40)), arc])
+    cloud = centre + rng.normal(0, 0.19, (150, 40))
+    matrix = np.vstack([cloud, [centre] * 20, [3 * centre], rng.normal(size=(100, 40)), arc])
     labels = [*rng.choice([0, 0, 0, 1], len(matrix) - len(arc)).tolist(), *[0] * len(arc)]
     return list(zip(rng.permutation(len(matrix)).tolist(), matrix.astype(np.float32).tolist(), labels))
 
