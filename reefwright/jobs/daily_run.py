@@ -88,5 +88,6 @@ class DailyRun:
         ticks = self.zones.withColumn("event_time", F.lit(earlier or attempts.begin("publish")))
         messages = encode_readings(build_readings(ticks).fillna({"bleaching_risk": 0.0}))
         if earlier:
-            messages = messages.join(self.topic.read(earlier - _CLOCK_SLACK).select("value").distinct(), "value", "anti")
+            sent = self.topic.read(since=earlier - _CLOCK_SLACK).select("value").distinct()
+            messages = messages.join(sent, "value", "anti")
         self.topic.publish(messages)

@@ -14,6 +14,7 @@ from reefwright.sources.stored import StoredTable, replace_together
 
 KEPT = "kept"
 
+_QUARANTINE = f"{schemas.READINGS}, outcome string, zone_id string"
 _PLACE = ("name", "lat", "lon")
 
 
@@ -22,7 +23,7 @@ class RepairedArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self.clean = StoredTable(spark, path, schemas.READINGS, part="clean")
-        self.quarantine = StoredTable(spark, path, f"{schemas.READINGS}, outcome string, zone_id string", part="quarantine")
+        self.quarantine = StoredTable(spark, path, _QUARANTINE, part="quarantine")
 
     def outcomes(self) -> DataFrame:
         """Every reading under its zone's id with its outcome, and the repaired figures of those that were kept."""
@@ -41,28 +42,27 @@ def repair_archive(readings: DataFrame, zones: DataFrame, path: str) -> Repaired
         .when(sst.isNull() | ~F.col("data_source").eqNullSafe(defaults.MEASURED), "unmeasured")
         .when(~sst.between(*defaults.PLAUSIBLE_SST), "implausible")
     )
-    placed = salted_join(readings, written_table(_zones_of_ids(readings, zones)), ["reef_id"], F.spark_partition_id(), "left")
+    matches = written_table(_zones_of_ids(readings, zones))
+    placed = salted_join(readings, matches, ["reef_id"], F.spark_partition_id(), "left")
     screened = placed.withColumns({"outcome": defect, "zone_id": F.col("zone.reef_id")})
     order = [F.desc(sst), "reef_id", *_PLACE, "bleaching_risk"]
     ranked = with_running(screened.where(outcome.isNull()), ["zone_id", "event_time"], order, rank="rank")
     ranked = written_table(ranked.withColumn("outcome", F.when(F.col("rank") == 1, KEPT).otherwise("duplicate")))
 
     catalogued = {name: F.col("zone")[name] for name in schemas.ZONE_IDENTITY}
+    clean = ranked.where(outcome == KEPT).withColumns({**catalogued, "bleaching_risk": bleaching_risk(sst)})
+    others = ranked.where(outcome != KEPT).drop("rank").unionByName(screened.dropna(subset="outcome"))
     repaired = RepairedArchive(readings.sparkSession, path)
-    replace_together(
-        {
-            repaired.clean: ranked.where(outcome == KEPT).withColumns({**catalogued, "bleaching_risk": bleaching_risk(sst)}),
-            repaired.quarantine: ranked.where(outcome != KEPT).drop("rank").unionByName(screened.dropna(subset="outcome")),
-        }
-    )
+    replace_together({repaired.clean: clean, repaired.quarantine: others})
     return repaired
 
 
 def _zones_of_ids(readings: DataFrame, zones: DataFrame) -> DataFrame:
-    """For each id in use, its ``zone``: that of the very id, or else the only one alike but for case and outer spaces."""
+    """Each used id's ``zone``: that of the very id, or else the only one alike but for case and outer spaces."""
     loose_id = F.translate(F.trim("reef_id"), ascii_uppercase, ascii_lowercase).alias("loose_id")
     identity = F.struct(*schemas.ZONE_IDENTITY)
     alike = zones.groupBy(loose_id).agg(F.when(F.count("*") == 1, F.any_value(identity)).alias("alike"))
-    ids = readings.select("reef_id").distinct().join(zones.select("reef_id", identity.alias("exact")), "reef_id", "left")
+    exact = zones.select("reef_id", identity.alias("exact"))
+    ids = readings.select("reef_id").distinct().join(exact, "reef_id", "left")
     matched = ids.select("*", loose_id).join(alike, "loose_id", "left")
     return matched.select("reef_id", F.coalesce("exact", "alike").alias("zone")).dropna()

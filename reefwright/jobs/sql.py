@@ -71,7 +71,8 @@ DAILY_RISK_TABLE = f"WITH {TOPIC} SELECT reef_id, day, {PERIOD_FIGURES} FROM sco
 _LOOSE_ID = "translate(trim({}.reef_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 REPAIR_ARCHIVE_JOB = f"""
-WITH alike AS (SELECT {_LOOSE_ID.format("z")} AS loose, min(reef_id) AS only_id FROM reef_zones z GROUP BY 1 HAVING count(*) = 1),
+WITH alike AS (
+    SELECT {_LOOSE_ID.format("z")} AS loose, min(reef_id) AS only_id FROM reef_zones z GROUP BY 1 HAVING count(*) = 1),
 screened AS (
     SELECT r.*, coalesce(z.reef_id, only_id) AS zone_id,
            CASE WHEN zone_id IS NULL THEN 'unknown_zone' WHEN event_time IS NULL THEN 'undated'
@@ -82,5 +83,6 @@ judged AS (
     SELECT *, coalesce(defect, CASE row_number() OVER copies WHEN 1 THEN 'kept' ELSE 'duplicate' END) AS outcome
     FROM screened WINDOW copies AS (PARTITION BY zone_id, event_time, defect ORDER BY sst_celsius DESC))
 SELECT coalesce(zone_id, j.reef_id) AS reef_id, event_time, sst_celsius, outcome, z.name, z.lat, z.lon,
-       CASE WHEN outcome = 'kept' THEN least(greatest(round(sst_celsius * 100) - 2900, 0), 200) / 200 END AS bleaching_risk
+       CASE WHEN outcome = 'kept' THEN least(greatest(round(sst_celsius * 100) - 2900, 0), 200) / 200 END
+           AS bleaching_risk
 FROM judged j LEFT JOIN reef_zones z ON z.reef_id = CASE WHEN outcome = 'kept' THEN zone_id END"""

@@ -97,7 +97,8 @@ anchored AS (
     FROM corners LEFT JOIN rays USING (problem_id) WINDOW whole AS (PARTITION BY problem_id)),
 ordered AS (
     SELECT *, row_number() OVER (
-        PARTITION BY problem_id ORDER BY [dx, dy] <> [0, 0], atan2((1 - s) * dx + s * dy, s * dx - (1 - s) * dy)) AS turn
+        PARTITION BY problem_id
+        ORDER BY [dx, dy] <> [0, 0], atan2((1 - s) * dx + s * dy, s * dx - (1 - s) * dy)) AS turn
     FROM (SELECT *, x1 - anchor[2] AS dx, x2 - anchor[3] AS dy FROM anchored)),
 steps AS (
     SELECT *, turn + (gain IS NOT NULL)::INT AS step, NULL::DOUBLE[] AS ray FROM ordered

@@ -30,7 +30,8 @@ def standardize_problems(problems: DataFrame, constraints: DataFrame) -> DataFra
     has_slack = F.col("slack_coef").isNotNull()
     numbered = with_running(equalities, ["problem_id"], ["row_no"], sum_before={"earlier": has_slack.cast("int")})
     slack_no = F.when(has_slack, F.col("earlier") + 1).cast("int").alias("slack_no")
-    objectives = valid.select("problem_id", _over_non_negatives("objective", F.when(F.col("is_max"), -1.0).otherwise(1.0)))
+    to_minimise = F.when(F.col("is_max"), -1.0).otherwise(1.0)
+    objectives = valid.select("problem_id", _over_non_negatives("objective", to_minimise))
     return numbered.select("problem_id", "row_no", "coefs", slack_no, "slack_coef", "rhs").unionByName(
         objectives, allowMissingColumns=True
     )

@@ -77,8 +77,8 @@ class VersionedFolder:
 
     def _prepare_moves(self, number: int, old: dict[str, int], new: list[str], changed: set[str]) -> list[list[str]]:
         """The renames, in order, that show a version. A part that is new moves as a whole."""
-        home, top_level = f"{_VERSIONS}/{number}", {"", *self.folder.names()}
-        present = sorted(part for part in changed if part.partition("/")[0] in top_level and (self.folder / part).exists())
+        home = f"{_VERSIONS}/{number}"
+        present = sorted(part for part in changed if (self.folder / part).exists())
         for place, part in enumerate(present):
             if strangers := [name for name in (self.folder / part).visible_names() if join(part, name) not in old]:
                 raise FileExistsError(f"{join(self.folder.path, part, strangers[0])} was not written by this table")

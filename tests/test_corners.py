@@ -87,7 +87,8 @@ def test_right_sides_of_any_size(spark):
         a1, a2 = (100 * rng.randint(100, 300) for _ in range(2))
         caps = [(1, 0, "<=", rng.randint(1, 9) * budget / 10**5), (0, 1, "<=", rng.randint(1, 9) * budget / 10**5)]
         objective = rng.choice([(a1, a2), (rng.randint(1, 99) / 100, rng.randint(1, 99) / 100)])
-        cases.append((objective, [(a1, a2, rng.choice(["<=", "="]), budget), (3 * a1, 3 * a2, "<=", 3 * budget), *caps]))
+        money = [(a1, a2, rng.choice(["<=", "="]), budget), (3 * a1, 3 * a2, "<=", 3 * budget)]
+        cases.append((objective, money + caps))
     cases.append(((1, 1), [(3, 7, "<=", 1e10), (11, 3, "<=", 1e10), (14, 10, "<=", 2e10)]))
     _, answers = assert_exact(spark, cases)
     assert answers[0] == (0, "Optimal", 0, 1315.789473684, 1078.947368421)

@@ -118,7 +118,8 @@ def test_hours_ignore_daylight_saving_time(spark):
 def test_merged_totals_stay_exact_past_the_whole_numbers_of_doubles(spark):
     """Forty thousand million readings of mean 28.00005, but for one ten-thousandth, which decides the rounding."""
     count = 4 * 10**10
-    totals = frame(spark, "zone int, n_sst bigint, sst_units bigint", [(1, count, 280_000 * count + count // 2), (1, 0, -1)])
+    parts = [(1, count, 280_000 * count + count // 2), (1, 0, -1)]
+    totals = frame(spark, "zone int, n_sst bigint, sst_units bigint", parts)
     totals = totals.unionByName(frame(spark, TOTALS, []), allowMissingColumns=True)
     assert tuples(with_means(totals.groupBy("zone").agg(*merged_totals())), "avg_sst") == [(28.0,)]
     assert tuples(with_means(totals.where("n_sst > 0")), "avg_sst") == [(28.0001,)]

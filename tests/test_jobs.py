@@ -85,7 +85,8 @@ def test_ordinary_readers_find_only_the_last_complete_results(spark, tables, tmp
     assert_same_rows(spark.read.parquet(f"{tmp_path}/snapshot"), zone_risk(readings))
     assert len(pd.read_parquet(tmp_path / "snapshot")) == zone_risk(readings).count()
     spent = pd.read_parquet(tmp_path / "plan/lines")["cost_used"].sum()
-    assert tuples(spark.read.json(f"{tmp_path}/plan/summary"), "budget", "total_cost") == [(500_000, pytest.approx(spent))]
+    summary = spark.read.json(f"{tmp_path}/plan/summary")
+    assert tuples(summary, "budget", "total_cost") == [(500_000, pytest.approx(spent))]
 
 
 @pytest.mark.parametrize("file, error", [("part.parquet", Py4JJavaError), ("_versions/1/a.parquet", TableNotWritten)])
