@@ -30,6 +30,7 @@ from reefwright.sources.scratch import written_table
 BLOCK_SETS, BLOCK_SHINGLES = 256, 2**20
 """About how much a block holds at most. A task compares one or two blocks at a time."""
 
+_FEW_BLOCKS = 8
 _BATCH_BYTES = 2**19
 _SHINGLES_AT_ONCE = 4096
 
@@ -134,7 +135,8 @@ def _confirmed_links(members: DataFrame, docs: DataFrame, similarity: Similarity
 
     A large group is dealt into blocks, and each block is compared along with the group's anchor, the set that
     met the others most often. For a group of near copies, that is linear work and settles all. Only the
-    strays, which did not reach the anchor, are then compared with the other blocks.
+    strays, which did not reach the anchor, are then compared with the other blocks. If they are many,
+    their rare shingles first narrow down which can link at all.
     """
     wanted = lookup_side(members.select("key", "set_id").distinct())
     texts = texts_of(docs, row_key(docs).alias("key")).join(wanted, "key").select("set_id", "text")
@@ -148,15 +150,56 @@ def _confirmed_links(members: DataFrame, docs: DataFrame, similarity: Similarity
         "group", "set_id", F.explode(blocks).alias("block"), (is_anchor & (F.col("n_blocks") > 1)).alias("is_anchor")
     )
     compared = written_table(_compare(dealt, texts, ["block"], similarity))
-    if not compared.where("stray").isEmpty():
-        tiles = _stray_tiles(compared.where(F.col("stray").isNotNull()))
-        compared = compared.unionByName(_compare(tiles, texts, ["low", "high"], similarity))
+    if n_strays := compared.where("stray").count():
+        unsettled = written_table(compared.dropna(subset="stray").drop("reaches").distinct())
+        if n_strays > _FEW_BLOCKS * BLOCK_SETS:
+            circles = written_table(_rare_circles(unsettled, texts, similarity))
+            shared = circles.where("n_holders > 1").withColumn("is_anchor", F.lit(False))
+            compared = compared.unionByName(_compare(shared, texts, ["circle"], similarity))
+            unsettled = _linkable_by_common_shingles(unsettled, circles, similarity.threshold)
+        compared = compared.unionByName(_compare(_stray_tiles(unsettled), texts, ["low", "high"], similarity))
     return compared.select(F.col("set_id").alias("a"), F.col("reaches").alias("b")).where("a != b")
 
 
-def _stray_tiles(compared: DataFrame) -> DataFrame:
+def _rare_circles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``group, set_id, circle, n_holders, count``: how many rare shingles a set has with just that circle of sets.
+
+    A shingle is rare if its holders fit a block. Comparing each circle finds all links between sets that share one.
+    """
+
+    def list_shingles(batches: Batches) -> Batches:
+        for batch, some_texts in with_texts(batches, _BATCH_BYTES):
+            sets = similarity.sets(some_texts)
+            holders = batch.select(["group", "set_id"]).take(sets.owners)
+            yield holders.append_column("shingle", pa.array(sets.values.view(np.int64)))
+
+    with_text = members.join(texts, "set_id")
+    held = written_table(with_text.mapInArrow(list_shingles, "group long, set_id long, shingle long"))
+    holders = F.bit_xor(F.xxhash64("set_id")).alias("circle"), F.count("*").alias("n_holders")
+    rare = held.groupBy("group", "shingle").agg(*holders).where(F.col("n_holders") <= BLOCK_SETS)
+    held_rarely = salted_join(held, rare, ["group", "shingle"], "set_id")
+    return held_rarely.groupBy("group", "set_id", "circle", "n_holders").count()
+
+
+def _linkable_by_common_shingles(members: DataFrame, circles: DataFrame, threshold: float) -> DataFrame:
+    """The sets with few enough rare shingles to form a new link without sharing any.
+
+    Pages filled in from one template are all nearly similar enough. This settles them without forming pairs.
+    """
+    counts = circles.groupBy("group", "set_id").agg(F.sum("count").alias("n_rare"))
+    counted = written_table(members.join(counts, ["group", "set_id"], "left").fillna({"n_rare": 0}))
+
+    # The most rare shingles that a partner may have, even if it holds just this set's common ones.
+    stray, size, n_rare = F.col("stray"), F.col("n_shingles"), F.col("n_rare")
+    bearable = F.ceil((size - n_rare) / threshold) - size
+    groups = counted.groupBy("group").agg(F.min(n_rare).alias("least"), F.max(F.when(stray, bearable)).alias("most"))
+    can_link = F.when(stray, F.col("least") <= bearable).otherwise(n_rare <= F.col("most"))
+    return written_table(salted_join(counted, groups, ["group"], "set_id").where(can_link).select(members.columns))
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
     """Deal the strays and the others into blocks anew, and pair each block of strays with every block."""
-    members, stray = written_table(compared.select("group", "set_id", "n_shingles", "stray").distinct()), F.col("stray")
+    stray = F.col("stray")
     groups = members.groupBy("group").agg(_n_blocks(stray).alias("n_stray"), _n_blocks(~stray).alias("n_settled"))
     own = F.when(stray, _block("n_stray")).otherwise(F.col("n_stray") + _block("n_settled"))
     n_partners = F.col("n_stray") + F.when(stray, F.col("n_settled")).otherwise(0)

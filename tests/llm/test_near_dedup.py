@@ -63,11 +63,29 @@ def test_classes_equal_those_of_all_pairs(spark, rows):
 def test_deep_trees_crowds_and_blocks_change_nothing(spark, rows, monkeypatch):
     monkeypatch.setattr(chosen_path, "LEAF_SETS", 6)
     monkeypatch.setattr(near_dedup, "BLOCK_SETS", 16)
+    monkeypatch.setattr(near_dedup, "_FEW_BLOCKS", 1)
     with as_if_large(spark):
         classes = near_duplicate_classes(documents(spark, rows), Similarity(0.85))
         assert tuples(classes, *classes.columns) == by_all_pairs(rows, 85)
 
 
+def test_pages_from_one_template_are_settled_without_pairing_blocks(spark, monkeypatch):
+    rng, stray_tiles, n_paired = random.Random(4), near_dedup._stray_tiles, []
+    template = prose(rng, 164)
+    pages = [(i, f"{template} {prose(rng, 17)}") for i in range(300)]
+    pages.append((300, f"{pages[7][1]} more"))
+
+    def counting(members):
+        n_paired.append(members.count())
+        return stray_tiles(members)
+
+    monkeypatch.setattr(near_dedup, "_stray_tiles", counting)
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 8)
+    classes = near_duplicate_classes(documents(spark, pages), Similarity(0.85))
+    assert tuples(classes, *classes.columns) == by_all_pairs(pages, 85)
+    assert n_paired == [0]
+
+
 def test_one_row_of_each_class_stays_whatever_its_ids(spark):
     a, b, c, d = (prose(random.Random(seed), 60) for seed in range(4))
     stay = [(5, a), (5, b), (None, c), (8, d), (9, None), (9, None), (None, "")]

@@ -23,7 +23,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, library_ids)
     rng = random.Random(0)
     clean = [(i, prose(rng, 60)) for i in range(100)]
     clean += [(100, None), (101, ""), (None, "no id"), (102, prose(rng, 3000))]
-    toxic = [(i, f"{prose(rng, 30)} grobnik {prose(rng, 30)}\n{FOOTER}") for i in range(500, 530)]
+    toxic = [(i, f"{prose(rng, 30)} grobnik {prose(rng, 30)}\n{FOOTER * (i >= 525)}") for i in range(500, 530)]
     with_footer = [(200 + i, f"{clean[i][1]} and more\n{FOOTER}") for i in range(4)]
     last_with_footer, repeated = [(300, f"{prose(rng, 60)}\n{FOOTER}")], [clean[50]]
     labels = [(i, 0) for i in range(90)] + [(i, 1) for i in range(500, 525)]
