@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reefwright.llm.batches import Batches, Ragged, run_bounds, whole_groups
-from reefwright.llm.frames import sorted_groups
+from reefwright.llm.frames import lookup_side, sorted_groups
 from reefwright.llm.graph import smallest_connected
 from reefwright.llm.words import min_hashes
 from reefwright.sources.scratch import written_table
@@ -82,13 +82,11 @@ def candidate_clusters(sets: DataFrame, n_sets: int, forest: Forest) -> DataFram
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.n_trees)))
     frontier = sets.select("set_id", "signature", roots.alias("node"), F.lit(n_sets).alias("size"))
     is_leaf, is_crowd = F.col("size") <= LEAF_SETS, F.col("size") > forest.crowd_share * F.col("parent_size")
-    levels = []
-    while True:
-        levels.append(_shared_nodes(_children(frontier, forest)))
-        growing = levels[-1].where(~is_leaf & ~is_crowd)
-        if growing.isEmpty():
-            break
-        frontier = growing.join(sets, "set_id")
+    levels = [_shared_nodes(_children(frontier, forest))]
+    # Most sets are alone in every node of the first level, and their signatures need never move.
+    sets = written_table(sets.join(lookup_side(levels[0].select("set_id").distinct()), "set_id", "semi"))
+    while not (growing := levels[-1].where(~is_leaf & ~is_crowd)).isEmpty():
+        levels.append(_shared_nodes(_children(growing.join(sets, "set_id"), forest)))
 
     members = reduce(DataFrame.unionByName, levels)
     crowds = members.where(~is_leaf & is_crowd).select(F.col("smallest").alias("cluster"), "set_id")
@@ -111,8 +109,8 @@ def _shared_nodes(children: DataFrame) -> DataFrame:
     )
     identity = F.when(F.col("size") <= LEAF_SETS, F.col("members")).otherwise(F.col("node"))
     shared = nodes.where(F.col("size") > 1).groupBy(identity, "size", "smallest").agg(F.min("node").alias("node"))
-    # Joined from a stored table, a huge node's rows are split over tasks by adaptive execution.
-    return written_table(children.join(written_table(shared.select("node", "size", "smallest")), "node"))
+    # If this join shuffles, adaptive execution splits a huge node's rows over tasks.
+    return written_table(children.join(lookup_side(shared.select("node", "size", "smallest")), "node"))
 
 
 def _compare_leaves(leaves: DataFrame, least_agreement: int) -> DataFrame:
