@@ -79,7 +79,7 @@ def status(spark: SparkSession, snapshot: str, fallback: DataFrame | None = None
     """Show the headline figures of the stored snapshot and the zones at highest risk."""
     risks = scoring.read_snapshot(spark, snapshot, fallback)
     dashboard.risk_overview(risks).show()
-    dashboard.status_report(risks).show(_SHOWN_ROWS)
+    dashboard.status_report(risks).orderBy("risk_rank").show(_SHOWN_ROWS)
 
 
 def plan(

@@ -16,7 +16,7 @@ def _highest_risk_first() -> list[Column]:
 
 
 def status_report(snapshot: DataFrame) -> DataFrame:
-    """Every snapshot row with its rank, label and threshold flags, highest risk first."""
+    """Every snapshot row with its label, threshold flags and ``risk_rank``, which is 1 for the highest risk."""
     ranked = with_running(snapshot, by=[], order=_highest_risk_first(), rank="risk_rank")
     return ranked.select(
         "risk_rank",
@@ -29,7 +29,7 @@ def status_report(snapshot: DataFrame) -> DataFrame:
         risk_label("avg_risk_score").alias("status"),
         is_at_risk("avg_risk_score").alias("at_risk"),
         is_hot("avg_sst").alias("above_bleaching"),
-    ).orderBy("risk_rank")
+    )
 
 
 def rank_zones(snapshot: DataFrame, k: int = 100) -> DataFrame:

@@ -52,11 +52,11 @@ class Folder:
         return [name for name in self.names() if not name.startswith(_HIDDEN)]
 
     def data_files(self) -> list[str]:
-        """The relative paths of the visible files in this folder and all its subfolders."""
+        """The relative paths of the visible files in this folder and its subfolders, but for tasks' attempts."""
         files = []
         for entry in self._file_system.listStatus(self._hadoop_path):
             name = entry.getPath().getName()
-            if entry.isDirectory():
+            if entry.isDirectory() and name != "_temporary":
                 files += [f"{name}/{file}" for file in (self / name).data_files()]
             elif not name.startswith(_HIDDEN):
                 files.append(name)
