@@ -151,10 +151,14 @@ def _examples(texts: Ragged, labels: np.ndarray, word_characters: np.ndarray) ->
 
 def _text_counts(buckets: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The buckets found in two texts or more, with their numbers of negative and of positive texts."""
-    held = distinct(buckets)
-    known, totals = np.unique(held.values, return_counts=True)
-    positive = np.bincount(known.searchsorted(held.take(np.flatnonzero(labels)).values), minlength=len(known))
-    return known[totals > 1], (totals - positive)[totals > 1], positive[totals > 1]
+    counts = []
+    for label in (0, 1):
+        texts = np.flatnonzero(labels == label)
+        parts = (distinct(buckets.take(some)).values for some in np.array_split(texts, len(texts) // 256 + 1))
+        counts.append(pd.Series(np.concatenate(list(parts))).value_counts(sort=False))
+    both = pd.concat(counts, axis=1).fillna(0)
+    both = both[both.sum(axis=1) > 1].sort_index()
+    return both.index.to_numpy(np.uint32), *both.to_numpy(np.int64).T
 
 
 def _evidence(negative: np.ndarray, positive: np.ndarray, usual: float) -> np.ndarray:
