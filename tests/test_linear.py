@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from reefwright import schemas
-from reefwright.linear import audit, corners, queries, simplex, solve, sql, strips
+from reefwright.linear import audit, charts, corners, queries, simplex, solve, sql, strips
 from reefwright.sources.tables import Tables
 from tests import awkward_data, exact_lp
 from tests.support import assert_same_rows, data_dir, frame, records, run_sql, tuples
@@ -49,7 +49,7 @@ def test_worked_trade_offs(spark):
     assert tuples(corners.best_vertex(problems, constraints), "problem_id", "status", "x1", "x2", "f_value") == [
         (i, *case[4]) for i, case in enumerate(TRADE_OFFS)
     ]
-    outline = corners.feasible_outline(problems, constraints).where("problem_id = 1")
+    outline = charts.feasible_outline(problems, constraints).where("problem_id = 1")
     assert tuples(outline, "outline_no", "x1", "x2", "is_optimal") == [
         (1, 0, 5, False),
         (2, 1.2, 1.4, False),
