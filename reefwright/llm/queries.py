@@ -57,7 +57,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, the plain prediction, and the verdict under its language's threshold."""
-    return toxicity.judge_toxicity(documents(spark, data_dir), labels(spark, data_dir)).select(
+    return toxicity.assess_toxicity(documents(spark, data_dir), labels(spark, data_dir)).select(
         "doc_id",
         toxicity.is_held_out(F.col("doc_id")).alias("held_out"),
         "score",

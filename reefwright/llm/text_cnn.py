@@ -18,6 +18,7 @@ from reefwright.llm.batches import Ragged, stretches
 from reefwright.llm.words import Words, alphanumerics, distinct, min_hashes, shingles
 
 BATCH_BYTES = 2**18
+PLACES_AT_ONCE = 2**14
 FILTER_WIDTHS = np.repeat([1, 2, 3], 8)
 
 _STEM_BYTES = (None, 4, 6)
@@ -48,8 +49,14 @@ class TextCnn:
     def score(self, texts: Ragged) -> np.ndarray:
         """For each whole text, the chance that it is positive."""
         words = self._padded_rows(_buckets_of(texts, self.word_characters))
-        responses = self._convolve(self.embeddings.take(words.values, axis=0))
-        return self._classify(np.maximum.reduceat(responses, words.offsets[:-1], axis=1).T)[1]
+        pooled = np.full((len(texts), len(FILTER_WIDTHS)), -np.inf, np.float32)
+        for start in range(0, words.offsets[-1], PLACES_AT_ONCE):
+            stop = min(start + PLACES_AT_ONCE, words.offsets[-1])
+            responses = self._convolve(self.embeddings.take(words.values[start : stop + _SPAN - 1], axis=0))
+            rows = slice(words.offsets.searchsorted(start, "right") - 1, words.offsets.searchsorted(stop))
+            peaks = np.maximum.reduceat(responses, (words.offsets[rows] - start).clip(0), axis=1)
+            pooled[rows] = np.maximum(pooled[rows], peaks.T)
+        return self._classify(pooled)[1]
 
     def _padded_rows(self, buckets: Ragged) -> Ragged:
         """The embedding rows of each word, with padding around every text so that no filter spans two."""

@@ -81,15 +81,15 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int
     return languages.where(F.col("n_rarer") >= min_examples).select("lang", "best.threshold")
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
+def assess_toxicity(docs: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
     """``doc_id, key, lang, score, threshold, rejected`` for every row. Without a ``model``, one is fitted."""
     scores = written_table(score_texts(docs, model or fit_classifier(docs, labels)))
-    judged = scores.join(lookup_side(language_thresholds(scores, labels)), "lang", "left")
-    judged = judged.select("key.doc_id", "key", "lang", "score", "threshold").fillna({"threshold": DEFAULT_THRESHOLD})
-    return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
+    assessed = scores.join(lookup_side(language_thresholds(scores, labels)), "lang", "left")
+    rows = assessed.select("key.doc_id", "key", "lang", "score", "threshold").fillna({"threshold": DEFAULT_THRESHOLD})
+    return rows.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
     """The rows, with all their columns, that score under their language's threshold."""
-    rejected = lookup_side(judge_toxicity(docs, labels, model).where("rejected").select("key"))
+    rejected = lookup_side(assess_toxicity(docs, labels, model).where("rejected").select("key"))
     return docs.join(rejected, row_key(docs, "lang") == rejected["key"], "anti")

@@ -46,9 +46,12 @@ def test_one_insult_counts_anywhere_in_any_case_or_inflection(model):
     assert (scores >= 0.5).tolist() == [False, False, True, True, True]
 
 
-def test_a_score_does_not_depend_on_the_neighbours_in_its_batch(model):
-    texts = ["grobnik", "", "kalomisu", "zarfle", "...", "kalomisu kalomisu"]
-    assert model.score(ragged(texts)) == pytest.approx([model.score(ragged([text]))[0] for text in texts], rel=1e-4)
+def test_a_score_does_not_depend_on_its_batch_or_on_where_that_is_cut(model, monkeypatch):
+    texts = ["grobnik", "", "kalomisu", "a b c d zarfle e f", "...", "kalomisu kalomisu"]
+    one_by_one = [model.score(ragged([text]))[0] for text in texts]
+    for places in (1, 3, 4, 1000):
+        monkeypatch.setattr(text_cnn, "PLACES_AT_ONCE", places)
+        assert model.score(ragged(texts)) == pytest.approx(one_by_one, rel=1e-4)
 
 
 def test_wider_filters_learn_word_order():
