@@ -118,8 +118,8 @@ def _compare_leaves(leaves: DataFrame, least_agreement: int) -> DataFrame:
         for batch in whole_groups(batches, "node"):
             tokens = Ragged.from_arrow(batch["signature"], _TOKEN).values.reshape(-1, SIGNATURE_TOKENS)
             first = smallest_connected(len(batch), *_agreeing(tokens, run_bounds(batch, "node"), least_agreement))
-            linked = np.flatnonzero(np.bincount(first)[first] > 1)
-            yield pa.record_batch({"cluster": batch["set_id"].take(first[linked]), "set_id": batch["set_id"].take(linked)})
+            members = pa.record_batch({"cluster": batch["set_id"].take(first), "set_id": batch["set_id"]})
+            yield members.filter(np.bincount(first)[first] > 1)
 
     in_order = sorted_groups(leaves, "node").sortWithinPartitions("node", "set_id")
     return in_order.mapInArrow(compare, "cluster long, set_id long")

@@ -27,6 +27,10 @@ FRAGMENTS = [*" \n\t''stdmaé1².S\xa0　\x85\x1c᠎\0😀中", "re", "ll", "ve"
 TRICKY_TEXTS = st.lists(st.one_of(st.lists(st.sampled_from(FRAGMENTS)).map("".join), st.text()), min_size=1)
 
 
+def digest(data):
+    return sha256(data).hexdigest()
+
+
 def ragged(texts):
     return Ragged.from_arrow(pa.array(texts))
 
@@ -131,6 +135,6 @@ def test_the_queries_on_sample_data(spark, library_ids, by_ranks):
         (doc_id, len(text.encode()), len(ids := library_ids(text)), len(ids) > 1024) for doc_id, text in texts
     ]
     assert tuples(queries.bpe_round_trip(spark, folder), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == [
-        (doc_id, len(ids := by_ranks(text)), sha256(np.array(ids, "<u4")).hexdigest(), sha256(text.encode()).hexdigest())
+        (doc_id, len(ids := by_ranks(text)), digest(np.array(ids, "<u4")), digest(text.encode()))
         for doc_id, text in texts
     ]
