@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefwright.llm.batches import Batches, Ragged, run_bounds, whole_groups
@@ -41,8 +41,8 @@ def signatures(sets: Ragged) -> Ragged:
 class Forest:
     """The shape of the trees.
 
-    A node that keeps more than ``crowd_share`` of its parent is a crowd: its sets are about as similar as
-    the threshold, so that branching would not part them. Sets in a leaf are candidates if their signatures
+    A node that would pass more than ``crowd_share`` of its sets to one child is a crowd: they are about as
+    similar as the threshold, so it does not branch. Sets in a leaf are candidates if their signatures
     agree in ``least_agreement`` tokens.
     """
 
@@ -58,7 +58,7 @@ class Forest:
             raise ValueError("the threshold must be from 0.5 to 1, and the recall between 0 and 1")
         branches = math.ceil(_SHARED_CHILDREN / threshold**_TOKENS_PER_BRANCH)
         crowd_share = (0.9 * threshold) ** _TOKENS_PER_BRANCH
-        depth = 1 + max(0, math.floor(math.log(LEAF_SETS / max(n_sets, 1), crowd_share)))
+        depth = 1 + max(0, math.ceil(math.log(LEAF_SETS / max(n_sets, 1), crowd_share)))
 
         agreeing = np.arange(SIGNATURE_TOKENS + 1)
         ways = np.array([math.comb(SIGNATURE_TOKENS, n) for n in agreeing], float)
@@ -79,38 +79,49 @@ def candidate_clusters(sets: DataFrame, n_sets: int, forest: Forest) -> DataFram
     A cluster is named after its smallest set. All trees grow together, one level per pass. Nodes of up to
     ``LEAF_SETS`` sets are compared exhaustively, and a crowd, of any size, is one cluster as it is.
     """
-    roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.n_trees)))
-    frontier = sets.select("set_id", "signature", roots.alias("node"), F.lit(n_sets).alias("size"))
-    is_leaf, is_crowd = F.col("size") <= LEAF_SETS, F.col("size") > forest.crowd_share * F.col("parent_size")
-    levels = [_shared_nodes(_children(frontier, forest))]
+    roots = sets.withColumn("node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.n_trees))))
+    children = _children(roots, forest)
+    level = _members(children, _shared_nodes(children.select("node", "set_id")))
     # Most sets are alone in every node of the first level, and their signatures need never move.
-    sets = written_table(sets.join(lookup_side(levels[0].select("set_id").distinct()), "set_id", "semi"))
-    while not (growing := levels[-1].where(~is_leaf & ~is_crowd)).isEmpty():
-        levels.append(_shared_nodes(_children(growing.join(sets, "set_id"), forest)))
+    sets = written_table(sets.join(lookup_side(level.select("set_id").distinct()), "set_id", "semi"))
 
-    members = reduce(DataFrame.unionByName, levels)
-    crowds = members.where(~is_leaf & is_crowd).select(F.col("smallest").alias("cluster"), "set_id")
-    leaves = members.where(is_leaf).join(sets, "set_id").select("node", "set_id", "signature")
-    return crowds.unionByName(_compare_leaves(leaves, forest.least_agreement))
+    is_leaf = F.col("size") <= LEAF_SETS
+    leaves, crowds = [level.where(is_leaf)], []
+    while not (growing := level.where(~is_leaf)).isEmpty():
+        children = _children(growing.join(sets, "set_id"), forest, F.col("size").alias("parent_size"))
+        nodes = written_table(_shared_nodes(children))
+        crowded = lookup_side(nodes.where(F.col("size") > forest.crowd_share * F.col("parent_size")).select("parent"))
+        crowds.append(growing.join(crowded, F.col("node") == F.col("parent"), "semi").select("smallest", "set_id"))
+        level = _members(children, nodes.join(crowded, "parent", "anti"))
+        leaves.append(level.where(is_leaf))
 
+    signed = reduce(DataFrame.union, leaves).join(sets, "set_id").select("node", "set_id", "signature")
+    return reduce(DataFrame.union, crowds, _compare_leaves(signed, forest.least_agreement))
 
-def _children(frontier: DataFrame, forest: Forest) -> DataFrame:
-    branched = frontier.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(forest.n_branches))))
+
+def _children(members: DataFrame, forest: Forest, *more: Column) -> DataFrame:
+    branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(forest.n_branches))))
     picks = [F.pmod(F.xxhash64("node", "branch", F.lit(n)), SIGNATURE_TOKENS) for n in range(_TOKENS_PER_BRANCH)]
     tokens = [F.substring("signature", (pick * _TOKEN.itemsize + 1).cast("int"), _TOKEN.itemsize) for pick in picks]
     child = F.xxhash64("node", "branch", *tokens)
-    return branched.select(child.alias("node"), "set_id", F.col("size").cast("long").alias("parent_size"))
+    return branched.select(child.alias("node"), "set_id", F.col("node").alias("parent"), *more)
 
 
 def _shared_nodes(children: DataFrame) -> DataFrame:
-    """The members of nodes with two sets or more. Of leaves with the very same members, one is enough."""
-    nodes = children.groupBy("node").agg(
+    """The nodes with two sets or more. Of a parent's leaves with the very same members, one is enough."""
+    of_parent = children.drop("node", "set_id").columns
+    nodes = children.groupBy("node", *of_parent).agg(
         F.count("*").alias("size"), F.min("set_id").alias("smallest"), F.bit_xor(F.xxhash64("set_id")).alias("members")
     )
-    identity = F.when(F.col("size") <= LEAF_SETS, F.col("members")).otherwise(F.col("node"))
-    shared = nodes.where(F.col("size") > 1).groupBy(identity, "size", "smallest").agg(F.min("node").alias("node"))
-    # If this join shuffles, adaptive execution splits a huge node's rows over tasks.
-    return written_table(children.join(lookup_side(shared.select("node", "size", "smallest")), "node"))
+    identity = F.when(F.col("size") <= LEAF_SETS, F.col("members")).otherwise(F.col("node")).alias("identity")
+    shared = nodes.where(F.col("size") > 1).groupBy(identity, "size", "smallest", *of_parent)
+    return shared.agg(F.min("node").alias("node"))
+
+
+def _members(children: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, set_id, size, smallest``. If this join shuffles, adaptive execution splits a huge node over tasks."""
+    wanted = lookup_side(nodes.select("node", "size", "smallest"))
+    return written_table(children.select("node", "set_id").join(wanted, "node"))
 
 
 def _compare_leaves(leaves: DataFrame, least_agreement: int) -> DataFrame:
