@@ -6,6 +6,9 @@ tables pass through, as each operator's docstring states. Repeated rows stay unt
 which leaves one of them unless their text is blank.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,24 @@ from reefwright.llm import line_dedup, near_dedup, packing, tables, toxicity
 from reefwright.llm.queries import SEQUENCE_TOKENS, corpus_tokenizer
 from reefwright.sources.scratch import written_table
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python a few megabytes at a time, since each batch is copied several times outside the heap."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the folder's labels, rejects in their language."""
-    return toxicity.drop_toxic(docs, tables.labels(spark, sf_dir))
+    with _small_batches(spark):
+        return toxicity.drop_toxic(docs, tables.labels(spark, sf_dir))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,13 +43,16 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 or more in shingles of five words."""
-    return near_dedup.drop_near_duplicates(docs)
+    with _small_batches(spark):
+        return near_dedup.drop_near_duplicates(docs)
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document: its token ids, their checksum, and its place in a sequence."""
     pieces = packing.cut_into_pieces(docs, corpus_tokenizer(), SEQUENCE_TOKENS, end_id=0)
-    return packing.pack_pieces(pieces, SEQUENCE_TOKENS).select(
+    with _small_batches(spark):
+        placed = packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+    return placed.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
     )
 
