@@ -78,7 +78,9 @@ class TextCnn:
         hidden = np.maximum(pooled + self.filter_biases, 0)
         return hidden, 0.5 + 0.5 * np.tanh((hidden.astype(np.float64) @ self.weights + self.bias) / 2)
 
-    def _gradients(self, words: Ragged, embedded: np.ndarray, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    def _gradients(
+        self, words: Ragged, embedded: np.ndarray, labels: np.ndarray
+    ) -> tuple[list, np.ndarray, np.ndarray]:
         """The summed log loss's gradients: of the dense weights, and the embedding rows touched with theirs."""
         responses = self._convolve(embedded)
         peaks = np.stack([start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(words.offsets)])
@@ -142,30 +144,38 @@ def _buckets_of(texts: Ragged, word_characters: np.ndarray) -> Ragged:
 
 def _examples(texts: Ragged, labels: np.ndarray, word_characters: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """The texts' buckets and labels. Near copies count once, or every rare word of theirs would seem telling."""
-    seen, kept, rows = set(), [], []
+    seen, kept, lengths, gathered = (set(), set()), [], [], bytearray()
     for start, stop in stretches(texts.offsets, BATCH_BYTES):
         buckets = _buckets_of(texts.part(start, stop), word_characters)
         worded = np.flatnonzero(buckets.lengths)
         runs = shingles(Ragged(buckets.values.astype(np.uint64), buckets.offsets).take(worded), 3 * len(_STEM_BYTES))
         for row, bands in zip(worded, min_hashes(runs, 8).view(np.uint64).tolist()):
-            keys = {(band, labels[start + row]) for band in bands}
-            if seen.isdisjoint(keys):
+            if (alike := seen[labels[start + row]]).isdisjoint(bands):
                 kept.append(start + row)
-                rows.append(buckets[row])
-            seen |= keys
-    return Ragged.of_lengths(np.concatenate([np.empty(0, np.uint32), *rows]), [*map(len, rows)]), labels[kept]
+                lengths.append(len(buckets[row]))
+                gathered += buckets[row].tobytes()
+            alike.update(bands)
+    return Ragged.of_lengths(np.frombuffer(gathered, np.uint32), lengths), labels[kept]
 
 
 def _text_counts(buckets: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The buckets found in two texts or more, with their numbers of negative and of positive texts."""
-    counts = []
-    for label in (0, 1):
-        texts = np.flatnonzero(labels == label)
-        parts = (distinct(buckets.take(some)).values for some in np.array_split(texts, len(texts) // 256 + 1))
-        counts.append(pd.Series(np.concatenate(list(parts))).value_counts(sort=False))
-    both = pd.concat(counts, axis=1).fillna(0)
-    both = both[both.sum(axis=1) > 1].sort_index()
-    return both.index.to_numpy(np.uint32), *both.to_numpy(np.int64).T
+    negative, positive = (_held_by(buckets, np.flatnonzero(labels == label)) for label in (0, 1))
+    is_second = np.diff(negative[1:] == negative[:-1], prepend=False) & (negative[1:] == negative[:-1])
+    known = np.union1d(negative[1:][is_second], positive)
+    counts = np.stack([held.searchsorted(known, "right") - held.searchsorted(known) for held in (negative, positive)])
+    in_two = counts.sum(axis=0) > 1
+    return known[in_two], *counts[:, in_two]
+
+
+def _held_by(buckets: Ragged, texts: np.ndarray) -> np.ndarray:
+    """Each bucket once for each of these texts that holds it, sorted in place to spare memory."""
+    gathered = bytearray()
+    for some in np.array_split(texts, len(texts) // 64 + 1):
+        gathered += distinct(buckets.take(some)).values.tobytes()
+    held = np.frombuffer(gathered, np.uint32)
+    held.sort()
+    return held
 
 
 def _evidence(negative: np.ndarray, positive: np.ndarray, usual: float) -> np.ndarray:
