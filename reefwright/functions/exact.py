@@ -46,7 +46,8 @@ def divide_half_up(dividend: Column, divisor: Column | float) -> Column:
 
 def unit_sums(value: ColumnOrName, places: int = PLACES) -> tuple[Column, Column]:
     """Aggregates: the units of the ordinary values as a bigint, and those of any outsize ones as a double."""
-    units, is_ordinary = to_units(value, places), F.abs(value) <= _ORDINARY_UNITS / 10**places
+    units = to_units(value, places)
+    is_ordinary = F.abs(units) <= _ORDINARY_UNITS
     return F.sum(F.when(is_ordinary, units.cast("long"))), F.sum(F.when(~is_ordinary, units))
 
 
