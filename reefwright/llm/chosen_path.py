@@ -88,17 +88,23 @@ def candidate_clusters(sets: DataFrame, n_sets: int, forest: Forest) -> DataFram
     is_leaf = F.col("size") <= LEAF_SETS
     leaves, crowds = [level.where(is_leaf)], []
     while not (growing := level.where(~is_leaf)).isEmpty():
-        children = _children(growing.join(sets, "set_id"), forest, F.col("size").alias("parent_size"))
+        children = _children(_with_signatures(growing, sets), forest, F.col("size").alias("parent_size"))
         nodes = written_table(_shared_nodes(children))
         crowded = lookup_side(nodes.where(F.col("size") > forest.crowd_share * F.col("parent_size")).select("parent"))
         crowds.append(growing.join(crowded, F.col("node") == F.col("parent"), "semi").select("smallest", "set_id"))
         level = _members(children, nodes.join(crowded, "parent", "anti"))
         leaves.append(level.where(is_leaf))
 
-    signed = reduce(DataFrame.union, leaves).join(sets, "set_id").select("node", "set_id", "signature")
+    signed = _with_signatures(reduce(DataFrame.union, leaves), sets).drop("size")
     return reduce(DataFrame.union, crowds, _compare_leaves(signed, forest.least_agreement))
 
 
+def _with_signatures(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """A set is in a few nodes of every tree. They are gathered before the shuffle, so that it is joined once."""
+    places = members.groupBy("set_id").agg(F.collect_list(F.struct("node", "size")).alias("places"))
+    return places.join(sets, "set_id").select("set_id", "signature", F.inline("places"))
+
+
 def _children(members: DataFrame, forest: Forest, *more: Column) -> DataFrame:
     branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(forest.n_branches))))
     picks = [F.pmod(F.xxhash64("node", "branch", F.lit(n)), SIGNATURE_TOKENS) for n in range(_TOKENS_PER_BRANCH)]
