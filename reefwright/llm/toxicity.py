@@ -50,6 +50,7 @@ def fit_classifier(
         .where(F.col("so_far") <= sample_bytes)
     )
     sample = keyed.join(F.broadcast(chosen), "key").select("so_far", "text", "toxic").toArrow().sort_by("so_far")
+    pa.default_memory_pool().release_unused()
     return train(Ragged.from_arrow(sample["text"].combine_chunks()), sample["toxic"].to_numpy())
 
 
