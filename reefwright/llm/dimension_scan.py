@@ -33,6 +33,31 @@ class Vectors:
     originals: np.ndarray
     blocks: Sequence[np.ndarray]
 
+    def take(self, rows: np.ndarray) -> "Vectors":
+        """The vectors with these row numbers."""
+        return Vectors(self.ids[rows], self.originals[rows], [block[rows] for block in self.blocks])
+
+
+class Nearest:
+    """Each query's best ``k`` candidates so far. The last of them raises its floor for the blocks still to come."""
+
+    def __init__(self, queries: Vectors, floors: np.ndarray, k: int):
+        self._queries, self._floors, self._k = queries, floors, k
+        self._ids, self._scores = _no_candidates(len(floors), k)
+
+    def scan(self, rows: np.ndarray, candidates: Vectors, significance: float) -> None:
+        """Let the queries with these row numbers meet a block of candidates."""
+        floors = np.fmax(self._floors[rows], self._scores[rows, -1])
+        ids, scores = _best_candidates(self._queries.take(rows), floors, candidates, self._k, significance)
+        ids, scores = np.hstack([self._ids[rows], ids]), np.hstack([self._scores[rows], scores])
+        best = np.lexsort([ids, -scores])[:, : self._k]
+        self._ids[rows], self._scores[rows] = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
+
+    def pairs(self) -> list[np.ndarray]:
+        """The query ids, candidate ids and exact inner products."""
+        is_found = ~np.isnan(self._scores)
+        return [self._queries.ids[np.nonzero(is_found)[0]], self._ids[is_found], self._scores[is_found]]
+
 
 def surviving_cosines(queries: Vectors, candidates: Vectors, needed: np.ndarray, significance: float) -> np.ndarray:
     """Each pair's cosine, or minus infinity if a test found that it will not reach the ``needed`` one."""
@@ -51,10 +76,15 @@ def surviving_cosines(queries: Vectors, candidates: Vectors, needed: np.ndarray,
     return np.where(alive, 1 - distances / 2, -np.inf)
 
 
-def best_pairs(
+def _no_candidates(n_queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``k`` ids and of ``k`` scores. An empty place scores NaN, which sorts last."""
+    return np.zeros((n_queries, k), np.int64), np.full((n_queries, k), np.nan)
+
+
+def _best_candidates(
     queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int, significance: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query ids, candidate ids and exact inner products of each query's best ``k`` that reach its floor."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the ids and exact inner products of its best ``k`` that reach its floor."""
     scales = np.outer(polar(queries.originals)[0], polar(candidates.originals)[0]).clip(np.finfo(float).tiny)
     cosines = surviving_cosines(queries, candidates, floors[:, None] / scales, significance)
     contends = cosines > -np.inf
@@ -68,5 +98,9 @@ def best_pairs(
     for left, right in zip(queries.originals.T, candidates.originals.T):
         scores += left[rows] * right[columns]
     order = np.lexsort([candidates.ids[columns], -scores, rows])
-    best = order[(np.arange(len(rows)) - rows.searchsorted(rows) < k) & (scores[order] >= floors[rows])]
-    return queries.ids[rows[best]], candidates.ids[columns[best]], scores[best]
+    places = np.arange(len(rows)) - rows.searchsorted(rows)
+    is_best = (places < k) & (scores[order] >= floors[rows])
+    cells, best = (rows[is_best], places[is_best]), order[is_best]
+    best_ids, best_scores = _no_candidates(len(floors), k)
+    best_ids[cells], best_scores[cells] = candidates.ids[columns[best]], scores[best]
+    return best_ids, best_scores

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reefwright.llm.batches import Batches, offsets_of
-from reefwright.llm.dimension_scan import Vectors, best_pairs, column_blocks
+from reefwright.llm.batches import Batches, Ragged, offsets_of
+from reefwright.llm.dimension_scan import Nearest, Vectors, column_blocks
 from reefwright.llm.vectors import is_usable, matrix_of, polar, usual_dimension
 from reefwright.operators.skew import spread
 from reefwright.sources.scratch import written_table
@@ -23,6 +23,10 @@ from reefwright.sources.scratch import written_table
 BLOCK_VECTORS, SHARD_QUERIES = 2048, 8192
 """About how many vectors and queries a task meets at a time, however crowded or popular their list is."""
 
+SHELF_BLOCKS, FEW_SHELVES = 8, 64
+"""Lists are scanned in shelves of up to about so many full blocks; of fewer, while that would leave few shelves."""
+
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _ROWS_AT_ONCE = 256
 _K_MEANS_PASSES = 12
 _FIRST_SHARE = 1 / 8
@@ -63,8 +67,8 @@ def build_index(embeddings: DataFrame, max_lists: int = 4096, sample_per_list: i
         return pa.table(packed, ["list", "block", "ids", "originals", "columns"])
 
     vectors = written_table(usable.mapInArrow(assign, f"vec_id long, embedding {vector_type}, list long"))
-    sizes = _rows_per_list(vectors, len(centroids))
-    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), _n_parts(sizes, BLOCK_VECTORS)))
+    sizes = _rows_per("list", vectors, len(centroids))
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), _n_parts("list", sizes, BLOCK_VECTORS)))
     columns = f"list long, block long, ids array<long>, originals {vector_type}, columns array<binary>"
     blocks = spread(dealt, "list", "block").groupBy("list", "block").applyInArrow(pack, columns)
     return VectorIndex(rotation, centroids, sizes, vectors, written_table(blocks))
@@ -74,7 +78,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, n_probes: int, signif
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest found, never its own id, or all if fewer.
 
     A query probes its ``n_probes`` nearest lists, and more if those hold too few vectors. The very nearest
-    are scanned first. The ``k``-th score in them is the floor against which all other candidates are tested;
+    are scanned first. The ``k``-th score so far is the floor against which all further candidates are tested;
     a larger ``significance`` abandons them later and more surely. Scores are exact, on the original vectors.
     """
     centroids, sizes = index.centroids, index.list_sizes
@@ -86,12 +90,13 @@ def search(index: VectorIndex, queries: DataFrame, k: int, n_probes: int, signif
             turn, is_filled = np.arange(len(centroids)), sizes[order] > 0
             is_first = (sizes[order].cumsum(axis=1) - sizes[order] <= k) | (turn < n_probes * _FIRST_SHARE)
             for name, chosen in (("first", is_first & is_filled), ("later", ~is_first & is_filled & (turn < n_probes))):
-                lists = pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), order[chosen])
-                batch = batch.append_column(name, lists)
+                marks = np.zeros(order.shape, np.uint8)
+                np.put_along_axis(marks, order, chosen, axis=1)
+                batch = batch.append_column(name, pa.array(map(bytes, marks), pa.binary()))
             yield batch
 
     vector_type = queries.schema["embedding"].dataType.simpleString()
-    routed = queries.mapInArrow(route, f"vec_id long, embedding {vector_type}, first array<long>, later array<long>")
+    routed = queries.mapInArrow(route, f"vec_id long, embedding {vector_type}, first binary, later binary")
     routed = written_table(routed).withColumnRenamed("vec_id", "query_id")
     no_floor = routed.withColumn("floor", F.lit(-math.inf))
     first = written_table(_ranked(_scan(index, no_floor, "first", k, significance), k))
@@ -166,36 +171,71 @@ def _fit_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
     return centroids
 
 
-def _rows_per_list(rows: DataFrame, n_lists: int) -> np.ndarray:
-    counts, result = rows.groupBy("list").count().toArrow(), np.zeros(n_lists, np.int64)
-    result[counts["list"].to_numpy()] = counts["count"].to_numpy()
+def _rows_per(number: str, rows: DataFrame, n_lists: int) -> np.ndarray:
+    """How many rows have each list number in the column ``number``."""
+    counts, result = rows.groupBy(number).count().toArrow(), np.zeros(n_lists, np.int64)
+    result[counts[number].to_numpy()] = counts["count"].to_numpy()
     return result
 
 
-def _n_parts(counts: np.ndarray, rows_per_part: int) -> Column:
-    """Into how many parts a row's ``list`` is split, given a count for each list."""
-    return F.get(F.lit(np.maximum(-(-counts // rows_per_part), 1)), F.col("list").cast("int"))
+def _value_at(number: str, values: np.ndarray) -> Column:
+    return F.get(F.lit(values), F.col(number).cast("int"))
+
+
+def _n_parts(number: str, counts: np.ndarray, rows_per_part: int) -> Column:
+    """Into how many parts the list in the column ``number`` is split, given a count for each list."""
+    return _value_at(number, np.maximum(-(-counts // rows_per_part), 1))
 
 
-def _scan(index: VectorIndex, queries: DataFrame, lists: str, k: int, significance: float) -> DataFrame:
-    """Each query's best ``k`` above its ``floor`` in every block of its ``lists``."""
-    rotation, keys = index.rotation, ["list", "block", "shard"]
+def shelves_of(list_sizes: np.ndarray, shelf_vectors: int) -> np.ndarray:
+    """Each list's shelf, named after its first list. Neighbouring small lists share one, and a large list is alone."""
+    stretch = offsets_of(list_sizes)[:-1] // shelf_vectors
+    is_first = (np.diff(stretch, prepend=-1) > 0) | (list_sizes > shelf_vectors)
+    return np.maximum.accumulate(np.arange(len(list_sizes)) * is_first)
 
-    def scan(probes: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for candidates in _unpacked(block):
-            for batch in _few_rows_at_once(probes.to_batches()):
-                vectors = matrix_of(batch["embedding"])
-                asking = Vectors(batch["query_id"].to_numpy(), vectors, column_blocks(polar(vectors)[1], rotation))
-                found.append(best_pairs(asking, batch["floor"].to_numpy(), candidates, k, significance))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-    probes = queries.select("query_id", "embedding", "floor", F.explode(lists).alias("list"))
-    n_shards = _n_parts(_rows_per_list(probes, len(index.centroids)), SHARD_QUERIES)
-    probes = probes.withColumn("shard", F.pmod(F.xxhash64("query_id"), n_shards))
-    probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), _n_parts(index.list_sizes, BLOCK_VECTORS) - 1)))
-    blocks = index.blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    paired = spread(probes, *keys).groupBy(*keys).cogroup(spread(blocks, *keys).groupBy(*keys))
+def _scan(index: VectorIndex, queries: DataFrame, marks: str, k: int, significance: float) -> DataFrame:
+    """Each query's best ``k`` above its ``floor`` on every shelf, in the lists whose byte in ``marks`` is 1.
+
+    A query travels once to a shelf, however many of its lists it probes. A large shelf is split into parts,
+    and a popular one is copied to shards of its queries.
+    """
+    rotation, sizes, keys = index.rotation, index.list_sizes, ["shelf", "part", "shard"]
+
+    def scan(visits: pa.Table, blocks: pa.Table) -> pa.Table:
+        if not len(visits):
+            return _FOUND.empty_table()
+        vectors = matrix_of(visits["embedding"])
+        asking = Vectors(visits["query_id"].to_numpy(), vectors, column_blocks(polar(vectors)[1], rotation))
+        nearest = Nearest(asking, visits["floor"].to_numpy(), k)
+        probed = Ragged.from_arrow(visits["probed"].combine_chunks()).values.reshape(len(visits), -1)
+        # Floors rise from block to block, so a retried task must meet the blocks in the same order.
+        blocks = blocks.sort_by([("list", "ascending"), ("block", "ascending")])
+        for place, candidates in zip(blocks["list"].to_numpy() - blocks["shelf"].to_numpy(), _unpacked(blocks)):
+            rows = np.flatnonzero(probed[:, place])
+            for at in range(0, len(rows), _ROWS_AT_ONCE):
+                nearest.scan(rows[at : at + _ROWS_AT_ONCE], candidates, significance)
+        return pa.table(nearest.pairs(), schema=_FOUND)
+
+    part_blocks = int(np.clip(sizes.sum() // (FEW_SHELVES * BLOCK_VECTORS), 1, SHELF_BLOCKS))
+    shelves = shelves_of(sizes, part_blocks * BLOCK_VECTORS)
+    on_shelf = F.substring(marks, F.col("shelf").cast("int") + 1, _value_at("shelf", np.bincount(shelves)).cast("int"))
+    visits = (
+        queries.withColumn("shelf", F.explode(F.lit(np.unique(shelves))))
+        .select("query_id", "embedding", "floor", "shelf", on_shelf.alias("probed"))
+        .where(F.contains("probed", F.lit(b"\x01")))
+    )
+    n_visits = _rows_per("shelf", visits, len(sizes))
+    n_shards = _n_parts("shelf", n_visits, SHARD_QUERIES)
+    n_parts = _n_parts("shelf", sizes, part_blocks * BLOCK_VECTORS)
+    visits = visits.withColumn("shard", F.pmod(F.xxhash64("query_id"), n_shards))
+    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    blocks = (
+        index.blocks.withColumns({"shelf": _value_at("list", shelves), "part": F.floor(F.col("block") / part_blocks)})
+        .where(F.col("shelf").isin(np.flatnonzero(n_visits).tolist()))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    )
+    paired = spread(visits, *keys).groupBy(*keys).cogroup(spread(blocks, *keys).groupBy(*keys))
     return paired.applyInArrow(scan, "query_id long, vec_id long, score double")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reefwright.llm import neighbours, queries, sql, tables
-from reefwright.llm.dimension_scan import Vectors, column_blocks, surviving_cosines
+from reefwright.llm.dimension_scan import Nearest, Vectors, column_blocks, surviving_cosines
 from reefwright.llm.embedding_dedup import Comparison, embedding_classes, principal_axes
 from reefwright.llm.vectors import polar
 from tests.llm.support import run_sql, smallest_reachable, with_clashing_columns
@@ -34,7 +34,9 @@ def search(rows, k, n_probes, **options):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_probing_every_list_is_exact_with_ties_hot_lists_and_unusable_rows(spark, monkeypatch):
+@pytest.mark.parametrize("few_shelves", [64, 6])
+def test_probing_every_list_is_exact_with_ties_hot_lists_and_unusable_rows(spark, monkeypatch, few_shelves):
+    monkeypatch.setattr(neighbours, "FEW_SHELVES", few_shelves)
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 30)
     monkeypatch.setattr(neighbours, "SHARD_QUERIES", 8)
     rng = np.random.default_rng(0)
@@ -56,6 +58,21 @@ def test_with_few_vectors_every_candidate_is_returned(spark, count):
     assert tuples(found, "query_id", "rank", "vec_id", "score") == list(nearest_by_all_pairs(vectors, 20))
 
 
+def test_small_lists_share_a_shelf_and_a_large_one_is_alone():
+    assert neighbours.shelves_of(np.array([0, 4, 4, 4, 3, 25, 0, 2, 9, 1]), 10).tolist() == [0] * 4 + [4, 5, 6, 6, 6, 9]
+
+
+def test_a_later_block_displaces_worse_candidates_and_ties_with_larger_ids():
+    def along_one_axis(lengths):
+        originals = np.outer(list(lengths.values()), [1.0, 0.0])
+        return Vectors(np.array(list(lengths)), originals, column_blocks(polar(originals)[1], np.eye(2)))
+
+    nearest = Nearest(along_one_axis({0: 1, 20: 2, 40: 1}), np.array([-np.inf, -np.inf, 6]), k=2)
+    nearest.scan(np.array([0, 1, 2]), along_one_axis({7: 5, 8: 3, 9: 1}), significance=2.1)
+    nearest.scan(np.array([0, 2]), along_one_axis({1: 2, 2: 5, 3: 6}), significance=2.1)
+    assert list(zip(*nearest.pairs())) == [(0, 3, 6), (0, 2, 5), (20, 7, 10), (20, 8, 6), (40, 3, 6)]
+
+
 def test_far_candidates_are_abandoned_on_their_first_block_and_near_ones_hardly_ever():
     rng = np.random.default_rng(1)
     rotation, query = np.linalg.qr(rng.normal(size=(128, 128)))[0], polar(rng.normal(size=(1, 128)))[1]
