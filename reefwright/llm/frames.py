@@ -1,11 +1,18 @@
 """DataFrame steps that the operators share."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefwright.operators import skew
 from reefwright.sources.scratch import written_table
 
+FILTER_WORDS, FILTER_KEYS = 2**21, 2**25
+"""The most 64-bit words in a broadcast Bloom filter, and the most keys for which that many are of use."""
+
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 3
+
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """Just ``doc_id``, ``text`` and ``more``. Null text becomes empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -30,10 +37,46 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     shuffle. Otherwise both sides are shuffled, with the same result.
     """
     stored = written_table(rows)
-    n_bytes = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    _, n_bytes = _size(stored)
     return F.broadcast(stored) if n_bytes <= skew.MAX_BROADCAST_BYTES else stored
 
 
+def join_wide(rows: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
+    """Join wide ``rows`` to a narrow ``stored`` table on ``key``, moving few of them. ``how`` is inner, left or anti.
+
+    A table under ``skew.MAX_BROADCAST_BYTES`` is broadcast. For a larger one, a Bloom filter of its keys is, and
+    only the rows that may match are shuffled. Beyond ``FILTER_KEYS`` all are. The result is always the same.
+    """
+    n_keys, n_bytes = _size(stored)
+    if n_bytes <= skew.MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), "key", how)
+    if n_keys > FILTER_KEYS:
+        return rows.join(stored, "key", how)
+    may_match, others = sift(rows, stored, n_keys)
+    joined = may_match.join(stored, "key", how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without shuffling them, into those whose ``key`` may be among ``keys`` and those whose key is not."""
+    word = F.pmod(F.xxhash64("key"), min(n_keys // _KEYS_PER_WORD + 1, FILTER_WORDS))
+    places = [F.pmod(F.xxhash64("key", F.lit(n)), 64).cast("int") for n in range(_BITS_PER_KEY)]
+    mask = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places])
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    has_all_bits = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(words, has_all_bits, "semi"), rows.join(words, has_all_bits, "anti")
+
+
+def _size(stored: DataFrame) -> tuple[int, int]:
+    """The number of rows, and their bytes as JSON."""
+    return tuple(stored.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first())
+
+
+def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
+    """``key, row``: each ``row_key``, and all columns in one struct, where no name can clash."""
+    return docs.select(row_key(docs, *more).alias("key"), F.struct("*").alias("row"))
+
+
 def row_key(docs: DataFrame, *more: str) -> Column:
     """Tells rows apart without their texts, even if ids are null or repeat. Equal keys join, nulls and all."""
     content = F.xxhash64(*[docs[name].cast("string") for name in ("text", *more)])

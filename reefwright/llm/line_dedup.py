@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reefwright.llm.frames import lookup_side, row_key, shuffle_partitions
+from reefwright.llm.frames import join_wide, keyed_rows, row_key, shuffle_partitions
 from reefwright.sources.scratch import written_table
 
 # A line is hot if it fills about an eighth of a shuffle partition, going by a sample.
@@ -53,7 +53,7 @@ def kept_texts(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """``doc_id, n_lines, n_dropped, text`` for every row: its kept lines joined by newlines, never null."""
     keyed = docs.select(row_key(docs).alias("key"), _text(docs).alias("text"))
     flips = F.col("flips")
-    return keyed.join(lookup_side(bitmaps), "key", "left").select(
+    return join_wide(keyed, written_table(bitmaps), "left").select(
         "key.doc_id",
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
         F.zeroifnull(F.aggregate(flips, F.lit(0), lambda total, flip: flip - total)).cast("long").alias("n_dropped"),
@@ -63,8 +63,7 @@ def kept_texts(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: int = 5) -> DataFrame:
     """Every row with all its columns, without the repeated lines. ``n_chars``, if there, follows a changed text."""
-    bitmaps = lookup_side(keep_bitmaps(docs, min_length, min_documents))
-    rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row")).join(bitmaps, "key", "left")
+    rows = join_wide(keyed_rows(docs), written_table(keep_bitmaps(docs, min_length, min_documents)), "left")
     rows = rows.withColumn("text", _without_dropped(F.col("row.text").cast("string"), F.col("flips")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reefwright.llm.batches import Batches, Ragged, each_group, with_texts
 from reefwright.llm.chosen_path import Forest, candidate_clusters, signatures
-from reefwright.llm.frames import lookup_side, row_key, sorted_groups, texts_of
+from reefwright.llm.frames import join_wide, keyed_rows, row_key, sorted_groups, texts_of
 from reefwright.llm.graph import label_components, smallest_connected
 from reefwright.llm.words import Words, distinct, shingles
 from reefwright.operators.skew import salted_join
@@ -69,13 +69,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each class, that with the smallest id, with all its columns."""
     contested = _classified_rows(docs, similarity).where(F.col("class_rows") > 1)
     keys = contested.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
-    surplus = lookup_side(keys.where(~F.col("stays") | (F.col("count") > 1)).select("key", "stays"))
-    rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
-    kept, repeated = rows.join(surplus, "key", "anti").select("row.*"), surplus.where("stays")
+    surplus = written_table(keys.where(~F.col("stays") | (F.col("count") > 1)).select("key", "stays"))
+    rows = keyed_rows(docs)
+    kept, repeated = join_wide(rows, surplus, "anti").select("row.*"), surplus.where("stays")
     if repeated.isEmpty():
         return kept
     nth = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string")))
-    return kept.union(rows.join(repeated, "key").withColumn("nth", nth).where("nth = 1").select("row.*"))
+    return kept.union(join_wide(rows, repeated).withColumn("nth", nth).where("nth = 1").select("row.*"))
 
 
 def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,8 +138,8 @@ def _confirmed_links(members: DataFrame, docs: DataFrame, similarity: Similarity
     strays, which did not reach the anchor, are then compared with the other blocks. If they are many,
     their rare shingles first narrow down which can link at all.
     """
-    wanted = lookup_side(members.select("key", "set_id").distinct())
-    texts = texts_of(docs, row_key(docs).alias("key")).join(wanted, "key").select("set_id", "text")
+    wanted = written_table(members.select("key", "set_id").distinct())
+    texts = join_wide(texts_of(docs, row_key(docs).alias("key")), wanted).select("set_id", "text")
     texts = written_table(texts.dropDuplicates(["set_id"]))
 
     anchor = F.max(F.struct("meetings", "set_id"))["set_id"].alias("anchor")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefwright.llm.batches import Batches, Ragged, with_texts
-from reefwright.llm.frames import lookup_side, row_key, texts_of
+from reefwright.llm.frames import join_wide, keyed_rows, lookup_side, row_key, texts_of
 from reefwright.llm.text_cnn import BATCH_BYTES, TextCnn, train
 from reefwright.sources.scratch import written_table
 
@@ -92,5 +92,5 @@ def assess_toxicity(docs: DataFrame, labels: DataFrame, model: TextCnn | None =
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
     """The rows, with all their columns, that score under their language's threshold."""
-    rejected = lookup_side(assess_toxicity(docs, labels, model).where("rejected").select("key"))
-    return docs.join(rejected, row_key(docs, "lang") == rejected["key"], "anti")
+    rejected = written_table(assess_toxicity(docs, labels, model).where("rejected").select("key"))
+    return join_wide(keyed_rows(docs, "lang"), rejected, "anti").select("row.*")
