@@ -41,12 +41,12 @@ class StoredPlan:
 
 
 def make_plan(snapshot: DataFrame, params: DataFrame, budget: int, as_of: datetime | None = None) -> Plan:
-    """Spread a budget over a snapshot's zones. Raises ``InfeasiblePlan`` unless the plan's status is optimal."""
+    """Spread a budget over a snapshot's zones. Only a negative one has no plan, and raises ``InfeasiblePlan``."""
+    if budget < 0:
+        raise InfeasiblePlan(f"the plan for a budget of {budget} USD is {defaults.INFEASIBLE}")
     screened = checkpoint(screen_snapshot(snapshot, params))
     lines = cost_lines(spend_one_budget(accepted(screened), budget))
-    summary = checkpoint(summarise(plan_totals(lines, by=[]).withColumn("budget", F.lit(budget).cast("long")), as_of))
-    if (status := summary.first()["status"]) != defaults.OPTIMAL:
-        raise InfeasiblePlan(f"the plan for a budget of {budget} USD is {status}")
+    summary = summarise(plan_totals(lines, by=[]).withColumn("budget", F.lit(budget).cast("long")), as_of)
     return Plan(lines, rejected(screened), summary)
 
 

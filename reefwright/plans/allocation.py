@@ -109,17 +109,17 @@ def spend_one_budget(candidates: DataFrame, budget: int) -> DataFrame:
     bands are funded in full and worse ones not at all. Only the band in which the budget runs out is sorted.
     """
     band = F.floor(F.log2("value_per_usd") * _BANDS_PER_DOUBLING)
-    costs = sorted(candidates.groupBy(band).agg(F.sum(F.col("full_cost").cast("decimal(28)"))).collect(), reverse=True)
-    last_band, left = -math.inf, budget
-    for number, cost in costs:
+    bands = candidates.groupBy(band).agg(F.sum(F.col("full_cost").cast("decimal(28)")), F.count("*")).collect()
+    last_band, n_contested, left = -math.inf, 0, budget
+    for number, cost, n_zones in sorted(bands, reverse=True):
         if cost > left:
-            last_band = number
+            last_band, n_contested = number, n_zones
             break
         left -= int(cost)
     budgeted = candidates.withColumn("budget", F.lit(budget).cast("long"))
     all_or_nothing = F.when(band > last_band, F.col("full_cost")).otherwise(0)
     decided = _with_spend(budgeted.where(band != last_band), all_or_nothing, has_plan())
-    contested = funding_order(budgeted.where(band == last_band), by=[])
+    contested = funding_order(budgeted.where(band == last_band), by=[], largest_plan=n_contested)
     return decided.union(_with_spend(contested, _granted("full_cost", F.lit(left)), has_plan()).select(decided.columns))
 
 
