@@ -94,7 +94,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    stored = written_table(pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("length")))
+    rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("length"))
+    stored = written_table(rows.withColumn("draw", F.xxhash64("row")))
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
@@ -103,7 +104,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = spark.createDataFrame(pa.table(dict(zip(Slots._fields, plan.T))))
     place = F.col("rank") - F.col("first_rank")
     return (
-        _with_rank_in_length(stored, histogram)
+        _with_rank_in_length(_in_lanes(stored, histogram))
         .join(F.broadcast(slots), "length")
         .where((place >= 0) & (F.col("rank") < F.col("end_rank")))
         .select(
@@ -127,19 +128,21 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _with_rank_in_length(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number each length's pieces from 0. A frequent length is dealt into lanes, which are numbered side by side.
+def _in_lanes(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Deal a frequent length into lanes by a hash of the whole row, which also parts pieces with null or shared ids.
 
-    Both broadcasts have at most one row per length plus ``_LANES_PER_TASK`` per shuffle partition.
+    There is at most one lane per length plus ``_LANES_PER_TASK`` per shuffle partition: few enough to broadcast.
     """
     lengths, counts = np.array(list(histogram.items()), np.int64).reshape(-1, 2).T
     lane_rows = counts.sum() // (_LANES_PER_TASK * shuffle_partitions(stored)) + 1
     lanes = stored.sparkSession.createDataFrame(pa.table({"length": lengths, "n_lanes": -(-counts // lane_rows)}))
-    lane = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.col("n_lanes"))
-    laned = stored.join(F.broadcast(lanes), "length").withColumn("lane", lane)
+    return stored.join(F.broadcast(lanes), "length").withColumn("lane", F.pmod("draw", "n_lanes"))
 
+
+def _with_rank_in_length(laned: DataFrame) -> DataFrame:
+    """Number each length's pieces from 0, in all its lanes side by side."""
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     starts = laned.groupBy("length", "lane").count().select("length", "lane", (so_far - F.col("count")).alias("before"))
-    in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece", F.xxhash64("row"))
+    in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece", "draw")
     numbered = laned.withColumn("number", F.row_number().over(in_lane)).join(F.broadcast(starts), ["length", "lane"])
     return numbered.select("row", "length", (F.col("before") + F.col("number") - 1).alias("rank"))
