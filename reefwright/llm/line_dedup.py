@@ -28,11 +28,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5)
     turns to dropping or back. Only 128-bit hashes of lines are shuffled. They are range-partitioned and
     sorted by document and position, so that each key's first row names the document that keeps it.
     """
-    lines = written_table(_hashed_lines(docs, min_length))
-    laned = lines.join(F.broadcast(_hot_lines(lines)), ["high", "low"], "left")
-    laned = laned.withColumn("lane", F.when(F.col("hot_documents").isNotNull(), F.col("doc_id")))
-
-    # The ranges may part a hot line between its documents. Its totals then come with it.
+    laned = _in_lanes(written_table(_hashed_lines(docs, min_length)))
     in_order = Window.partitionBy("high", "low", "lane").orderBy(F.desc("doc_id"))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     streamed = (
@@ -91,6 +87,12 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     return lines.select("key.*", "position", high, low)
 
 
+def _in_lanes(lines: DataFrame) -> DataFrame:
+    """Give a hot line its totals and a lane for each text, so that ranges part it even if ids are null or shared."""
+    with_totals = lines.join(F.broadcast(_hot_lines(lines)), ["high", "low"], "left")
+    return with_totals.withColumn("lane", F.when(F.col("hot_documents").isNotNull(), F.xxhash64("doc_id", "content")))
+
+
 def _hot_lines(lines: DataFrame) -> DataFrame:
     """The exact totals of the few lines too frequent for one task. The sample only chooses which those are."""
     partitions = shuffle_partitions(lines)
