@@ -5,10 +5,12 @@ rest of a dot product is at most the product of the two vectors' remaining norms
 still reach the threshold leave the tile, which is finished once none is left. No link is lost on the way.
 
 Tiles follow the first axis, on which linked vectors lie close, so distant tiles never meet. The work is
-still quadratic in the distinct vectors of a label, but it is spread over tasks of bounded size.
+still quadratic in the distinct vectors of a label, but it is spread over tasks of bounded size. A vector is
+shuffled once for each tile that it meets, so the tiles of a large label grow as far as a task's memory allows.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,11 @@ from reefwright.llm.vectors import is_usable, matrix_of, polar, usual_dimension
 from reefwright.operators.skew import salted_join
 from reefwright.sources.scratch import written_table
 
+FEW_TILES, TILE_VALUES = 32, 2**22
+"""A label has more than so many tiles only if each already holds about so many components."""
+
 _CELLS_PER_UNIT = 256
-_STRIP_ROWS = 128
+_STRIP_ROWS, _STRIP_COLUMNS = 128, 2048
 _DIMENSION_STEPS = 4
 _ROUNDING = 1e-4
 
@@ -36,7 +41,7 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.98, tile_rows:
     vectors are compared as one, so any number of copies costs no more than one. Rows link with nothing if their
     id, label or vector is null, or the vector is zero or holds a null or non-finite component. Vectors of
     different lengths never link. A repeated row is one more vector. An empty table gives no rows, and other
-    columns are ignored.
+    columns are ignored. ``tile_rows`` is the least size of a full tile, and changes no result.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label")
     takes_part = is_usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
@@ -99,18 +104,22 @@ def _tile_pairs(points: DataFrame, first_axis: np.ndarray, threshold: float, til
     reach = math.ceil(math.sqrt(max(2 - 2 * threshold, 0)) * _CELLS_PER_UNIT + _ROUNDING)
     in_order = Window.partitionBy("space").orderBy("cell")
     cells = placed.groupBy("space", "cell").agg(F.count("*").alias("count"), F.min("point").alias("point"))
+    even_share = F.ceil(F.sum("count").over(Window.partitionBy("space")) / FEW_TILES)
+    grown = F.least(even_share, F.floor(TILE_VALUES / F.col("space.dimension")))
     cells = cells.select(
         "space",
         "cell",
         "count",
         F.first("point").over(in_order).alias("space_id"),
+        F.greatest(grown, F.lit(tile_rows)).alias("tile_rows"),
         *[
             F.zeroifnull(F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, last))).alias(name)
             for name, last in {"before_reach": -reach - 1, "before": -1, "through_reach": reach}.items()
         ],
     )
-    tile = F.floor((F.col("before") + F.pmod(F.xxhash64("point"), F.col("count"))) / tile_rows)
-    partners = F.sequence(F.floor(F.col("before_reach") / tile_rows), F.floor((F.col("through_reach") - 1) / tile_rows))
+    size = F.col("tile_rows")
+    tile = F.floor((F.col("before") + F.pmod(F.xxhash64("point"), F.col("count"))) / size)
+    partners = F.sequence(F.floor(F.col("before_reach") / size), F.floor((F.col("through_reach") - 1) / size))
     paired = salted_join(placed, cells, ["space", "cell"], "point").select(
         "space_id", "point", "copies", "embedding", tile.alias("tile"), F.explode(partners).alias("partner")
     )
@@ -128,11 +137,12 @@ def _compare_tiles(paired: DataFrame, axes: np.ndarray, threshold: float) -> Dat
             n_links, first = np.zeros(len(tiles), np.int64), rows
             comparison = Comparison(matrix_of(tiles["embedding"]), axes, threshold)
             is_one_tile = tiles["low"][0] == tiles["high"][0]
-            for start in range(0, len(left), _STRIP_ROWS):
-                a, b = comparison.links(left[start : start + _STRIP_ROWS], right[start * is_one_tile :])
+            for strip in _strips(left, right, is_one_tile):
+                a, b = comparison.links(*strip)
                 a, b = (a[a < b], b[a < b]) if is_one_tile else (a, b)
-                np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
-                first = smallest_connected(len(tiles), first[a], first[b])[first]
+                if len(a):
+                    np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
+                    first = smallest_connected(len(tiles), first[a], first[b])[first]
             found = {"point": tiles["point"], "n_links": n_links, "reaches": tiles["point"].take(first)}
             yield pa.record_batch(found).filter(n_links > 0)
 
@@ -140,6 +150,13 @@ def _compare_tiles(paired: DataFrame, axes: np.ndarray, threshold: float) -> Dat
     return by_tile_pair.mapInArrow(compare, "point long, n_links long, reaches long")
 
 
+def _strips(left: np.ndarray, right: np.ndarray, is_one_tile: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut the pairs of two tiles into parts that fit a processor's cache. One tile needs only its upper half."""
+    for row in range(0, len(left), _STRIP_ROWS):
+        for column in range(row if is_one_tile else 0, len(right), _STRIP_COLUMNS):
+            yield left[row : row + _STRIP_ROWS], right[column : column + _STRIP_COLUMNS]
+
+
 class Comparison:
     """Vectors prepared for early stopping: blocks of rotated dimensions, and the norm that is left after each."""
 
