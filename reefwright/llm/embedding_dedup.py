@@ -25,7 +25,7 @@ from reefwright.llm.vectors import is_usable, matrix_of, polar, usual_dimension
 from reefwright.operators.skew import salted_join
 from reefwright.sources.scratch import written_table
 
-FEW_TILES, TILE_VALUES = 32, 2**22
+FEW_TILES, TILE_VALUES = 32, 2**21
 """A label has more than so many tiles only if each already holds about so many components."""
 
 _CELLS_PER_UNIT = 256
