@@ -1,16 +1,22 @@
 """Sliding windows of whole UTC days, a week long by default."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefwright import defaults
 from reefwright.functions.thermal import excess_heat
 from reefwright.functions.utc import utc_instant
-from reefwright.risk.daily import daily_totals
-from reefwright.risk.totals import merged_totals, with_means
+from reefwright.operators.skew import merge_lane, tasks_for
+from reefwright.risk.daily import dated
+from reefwright.risk.totals import merged_totals, reading_totals, with_means
 
 WINDOW_DAYS = 7
 
+# Windows that a task has room for, for each row of its share. A reading in more of them counts as several rows.
+_WINDOWS_PER_ROW = 7
+
 
 def windows_of_day(days: int, slide: int) -> Column:
     """Generator: the first day, as ``first_day``, of each window that holds the row's ``day``."""
@@ -32,12 +38,19 @@ def window_totals(
     """Totals per zone and window. With ``slide`` equal to ``days`` the windows do not overlap.
 
     Days are copied into their windows only after a zone's daily totals have been brought together,
-    so the copies are never shuffled.
+    so the copies are never shuffled. Every reading may have a day and windows of its own, so the readings are
+    counted, and both aggregates get tasks in proportion. A flood on one zone's day is added up in lanes.
     """
+    windows = windows_of_day(days, slide)
+    n_tasks = tasks_for(readings.sparkSession, readings.count() * math.ceil(days / slide / _WINDOWS_PER_ROW))
     return (
-        daily_totals(readings, threshold)
-        .repartition("reef_id")
-        .select("*", windows_of_day(days, slide))
+        dated(readings)
+        .select("reef_id", "day", "sst_celsius", "bleaching_risk", merge_lane())
+        .repartition(n_tasks, "reef_id", "day", "lane")
+        .groupBy("reef_id", "day", "lane")
+        .agg(*reading_totals(threshold))
+        .repartition(n_tasks, "reef_id")
+        .select("*", windows)
         .groupBy("reef_id", "first_day")
         .agg(*merged_totals())
         .select("*", *window_bounds(days))
