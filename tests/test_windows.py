@@ -37,3 +37,9 @@ def test_a_task_holds_a_bounded_number_of_hot_weeks(spark, archive_dir):
     anomalies = queries.thermal_anomalies(spark, archive_dir)
     assert_same_rows(anomalies, run_sql(sql.THERMAL_ANOMALIES, archive_dir))
     assert most_in_a_task(anomalies) <= 3 * ROWS_PER_TASK
+
+
+def test_a_task_holds_a_bounded_number_of_weekly_figures(spark, archive_dir):
+    figures = queries.windowed_risk(spark, archive_dir)
+    assert_same_rows(figures, run_sql(sql.WINDOWED_RISK, archive_dir))
+    assert most_in_a_task(figures) <= 3 * ROWS_PER_TASK
